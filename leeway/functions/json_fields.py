@@ -33,9 +33,8 @@ def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     parsed = rows.withColumn("_frame", F.explode(F.array(frame))).withColumn(
         "_object", F.explode_outer(F.expr("if(_frame.__whole__ AND size(_frame.items) = 1, _frame.items, NULL)"))
     )
-    return parsed.selectExpr(
-        *map(quoted, rows.columns), "_object IS NOT NULL AS is_object", *_typed_columns("_object", fields)
-    )
+    flat = _unnest(parsed.withColumn("is_object", F.col("_object").isNotNull()), "_object", fields)
+    return flat.selectExpr(*map(quoted, rows.columns), "is_object", *_typed_columns(fields))
 
 
 def _wire_type(kind: "str | Fields") -> str:
@@ -44,14 +43,23 @@ def _wire_type(kind: "str | Fields") -> str:
     return "variant" if kind == "string" else kind
 
 
-def _typed_columns(parent: str, fields: Fields) -> Iterator[str]:
+def _unnest(rows: DataFrame, struct: str, fields: Fields) -> DataFrame:
+    """A generator reads all fields in one go; reading them one by one makes a method too long for the JIT."""
+    rows = rows.select("*", F.inline(F.array(quoted(struct)))).drop(struct)
+    for name, kind in fields.items():
+        if isinstance(kind, Mapping):
+            rows = _unnest(rows, name, kind)
+    return rows
+
+
+def _typed_columns(fields: Fields) -> Iterator[str]:
     for name, kind in fields.items():
-        field = f"{parent}.{quoted(name)}"
+        field = quoted(name)
         if isinstance(kind, Mapping):
-            yield from _typed_columns(field, kind)
+            yield from _typed_columns(kind)
         elif kind == "string":
-            yield f"{variant_text(field)} AS {quoted(name)}"
+            yield f"{variant_text(field)} AS {field}"
         elif kind == "double":
-            yield f"if(abs({field}) < double('inf'), {field}, NULL) AS {quoted(name)}"
+            yield f"if(abs({field}) < double('inf'), {field}, NULL) AS {field}"
         else:
-            yield f"{field} AS {quoted(name)}"
+            yield field

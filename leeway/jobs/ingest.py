@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leeway.errors import MissingInputError
+from leeway.operators.joins import salted_join
 from leeway.operators.registry import logged_promotions, number_entries, parse_entries
-from leeway.session import concurrently, materialize
+from leeway.session import concurrently, materialize, persisted
 from leeway.sources import profiles, storage
 from leeway.sources.audit_logs import JSON_LINES
 from leeway.sources.csv_files import CsvLayout, parse_csv_lines
@@ -28,16 +29,14 @@ def ingest_csv(
     if lines.isEmpty():
         raise MissingInputError(f"no {layout.file_name} was delivered")
     spec = layout.spec
-    parsed = parse_csv_lines(lines.select("line_id", file_key, "line_text"), layout, file_key).persist()
+    parsed = parse_csv_lines(lines.select("line_id", file_key, "line_text"), layout, file_key)
     good = parsed.where("problem IS NULL").drop("problem", "line_text").withColumn(spec.key, F.col("line_id"))
     bad = parsed.where("problem IS NOT NULL").select("line_id", file_key, "problem", "line_text")
-    try:
+    with persisted(parsed):
         return (
             storage.replace_table(good, deployment.table(f"training-{spec.dataset}")),
             storage.replace_table(bad, deployment.table(f"quarantine-{spec.dataset}")),
         )
-    finally:
-        parsed.unpersist()
 
 
 def quarantine_messages(messages: DataFrame, deployment: Deployment) -> DataFrame:
@@ -47,7 +46,7 @@ def quarantine_messages(messages: DataFrame, deployment: Deployment) -> DataFram
 
 
 def repair_repeated_batches(events: DataFrame, lake: str, spec: FeatureSpec) -> DataFrame:
-    """Deliver again, with each event once, every batch of ``events`` that holds an event twice.
+    """Deliver again, with each event once, every batch of ``events`` that holds copies of an event.
 
     Returns each batch's ``rows_before`` and whether it was ``replaced``.
     """
@@ -57,8 +56,8 @@ def repair_repeated_batches(events: DataFrame, lake: str, spec: FeatureSpec) ->
         .groupBy("batch_id")
         .agg(F.sum("count").alias("rows_before"), (F.max("count") > 1).alias("replaced"))
     )
-    affected = events.join(batches.where("replaced"), "batch_id", "left_semi")
-    replace_batches(affected.dropDuplicates(["batch_id", "event_id"]), lake, spec)
+    affected = salted_join(events, batches.where("replaced").select("batch_id"), ["batch_id"], spread_by=["event_id"])
+    replace_batches(affected.distinct(), lake, spec)
     return batches
 
 

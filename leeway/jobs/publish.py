@@ -17,14 +17,9 @@ from leeway.sources.training import read_training_table
 PHASES = {"normal": "NORMAL", "mild": "MILD DRIFT", "severe": "SEVERE DRIFT"}
 
 
-def score_and_publish(spark: SparkSession, source: str, catalog: ModelCatalog, version: str, channel: str) -> DataFrame:
-    """Publish a stored table as it is."""
-    table = spread_over_cores(read_training_table(spark, source, catalog.spec), source)
-    return publish_scored(table, catalog, version, channel)
-
-
-def publish_scored(
-    table: DataFrame,
+def score_and_publish(
+    spark: SparkSession,
+    source: str,
     catalog: ModelCatalog,
     version: str,
     channel: str,
@@ -37,6 +32,7 @@ def publish_scored(
     ever published. Returns the key, ``probability``, ``predicted_label`` and ``payload`` of what was sent.
     """
     spec, model = catalog.spec, catalog.load(version)
+    table = spread_over_cores(read_training_table(spark, source, spec), source)
     rows = (apply_shift(table, shift, spec.key) if shift else table).dropna(subset=spec.numeric)
     labelled = rows.withColumn("label", label_of(spec) if spec.positive_text else F.col(spec.label))
     tags = {"drift_mode": F.lit("synthetic" if shift else "natural"), "phase": F.lit(PHASES[scenario])}

@@ -36,7 +36,7 @@ def split_by_value(rows: DataFrame, column: str, like: DataFrame | None = None,
     """
     ranges = ranges or range_count(rows.sparkSession)
     probabilities = [cut / ranges for cut in range(1, ranges)]
-    cuts = approximate_quantiles(rows if like is None else like, [column], probabilities).get(column, [])
+    cuts = approximate_quantiles(rows if like is None else like, [column], probabilities)[column].points
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     bucketizer = Bucketizer(splits=splits, inputCol="_sort_value", outputCol="_bucket")
     bucketed = bucketizer.transform(rows.withColumn("_sort_value", F.col(column) + 0.0))

@@ -52,7 +52,7 @@ def deciles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def approximate_deciles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The inner deciles to within 0.001 in rank, each with the exact number of values below it."""
     sketched = approximate_quantiles(rows, features, [decile / 10 for decile in range(1, 10)], 2 * SKETCH_SIZE)
-    points = {feature: sketched.get(feature, [0.0] * 9) for feature in features}
+    points = {feature: quantiles.points or [0.0] * 9 for feature, quantiles in sketched.items()}
     return (
         counts_below(rows, points)
         .where(F.col("value_count") > 0)

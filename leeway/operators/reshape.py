@@ -49,15 +49,17 @@ def to_long(rows: DataFrame, spec: FeatureSpec, keep: Sequence[str]) -> DataFram
 def locate_values(values: DataFrame, points: Sequence[Sequence[float]]) -> DataFrame:
     """Add ``cell``, the place of each value among its feature's rising ``points``.
 
-    Cell ``2k`` is the gap below point ``k`` and cell ``2k + 1`` the point itself; a missing value is in cell 0.
+    Cell ``2k`` is the gap below point ``k`` and cell ``2k + 1`` the point itself; a missing value is in cell -1.
     The binary search is unrolled into projections, so it runs inside generated code.
     """
     table = small_table(values.sparkSession, enumerate(points), "feature_no int, _points array<double>")
     located = values.join(F.broadcast(table), "feature_no").withColumn("_passed", F.lit(0))
     for bit in reversed(range(max(map(len, points)).bit_length())):
         step = 1 << bit
-        located = located.withColumn("_passed", F.expr(f"_passed | if(get(_points, _passed | {step - 1}) < value, {step}, 0)"))
-    return located.select(*values.columns, F.expr("2 * _passed + if(get(_points, _passed) = value, 1, 0) AS cell"))
+        passed = f"_passed | if(get(_points, _passed | {step - 1}) < value, {step}, 0)"
+        located = located.withColumn("_passed", F.expr(passed))
+    cell = "if(value IS NULL, -1, 2 * _passed + if(get(_points, _passed) = value, 1, 0))"
+    return located.select(*values.columns, F.expr(cell).alias("cell"))
 
 
 def volume_gate(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leeway.functions.draws import Draw
@@ -92,16 +92,8 @@ def sample_keys_per_group(rows: DataFrame, size: int, key: str, by: Sequence[str
     Spark applies the rank limit before the shuffle, so a large group sends only ``size`` rows from each task.
     """
     copies = rows.groupBy(*by, key).agg(F.count("*").alias("copies"))
-    # Only the earliest lots of a key's copies can win. The gaps between the earliest of n exponential lots are
-    # themselves exponential, with rates n, n - 1, ..., so they are drawn directly however many copies there are.
-    gaps = F.transform(
-        F.sequence(F.lit(0), F.least("copies", F.lit(size)).cast("int") - 1),
-        lambda taken: -F.log(Draw([*by, key, taken], seed, "group sample").uniform()) / (F.col("copies") - taken),
-    )
-    lots = F.expr("transform(gaps, (gap, i) -> aggregate(slice(gaps, 1, i), gap, (lot, earlier) -> lot + earlier))")
     picks = (
-        copies.withColumn("gaps", gaps)
-        .select(*by, key, F.explode(lots).alias("lot"))
+        copies.select(*by, key, F.explode(_earliest_lots([*by, key], size, seed)).alias("lot"))
         .select(*by, F.row_number().over(Window.partitionBy(*by).orderBy("lot", key)).alias("pick_no"), key)
         .where(F.col("pick_no") <= size)
     )
@@ -130,6 +122,22 @@ def ordered_holdout(rows: DataFrame, key: str, label: str, skip_share: Fraction,
     return rest.where(F.col(label) == 1).unionByName(rest.where(F.col(label) == 0).orderBy("row_no").limit(negatives))
 
 
+def _earliest_lots(key: Sequence[str], size: int, seed: int) -> Column:
+    """The ``size`` earliest of the exponential lots of a key's ``copies``; no later one could be drawn.
+
+    The gaps between the earliest of n such lots are exponential too, with rates n, n - 1, and so on. So they are
+    drawn directly, however many copies there are.
+    """
+
+    def gap(taken: Column) -> Column:
+        return -F.log(Draw([*key, taken], seed, "group sample").uniform()) / (F.col("copies") - taken)
+
+    first = F.array(gap(F.lit(0)))
+    later = F.sequence(F.lit(1), F.least("copies", F.lit(size)).cast("int") - 1)
+    several = F.aggregate(later, first, lambda lots, taken: F.array_append(lots, F.element_at(lots, -1) + gap(taken)))
+    return F.when(F.least("copies", F.lit(size)) > 1, several).otherwise(first)
+
+
 def _test_side(rows: DataFrame, label: str, key: str, share: Fraction, seed: int) -> tuple[Ranking, dict[int, int]]:
     ranking = Ranking.shuffled(rows.where(F.col(label).isin(0, 1)), Draw([key], seed, "split"), label)
     return ranking, {value: math.floor(ranking.size(value) * share + Fraction(1, 2)) for value in (0, 1)}

@@ -1,6 +1,7 @@
 """Approximate quantiles in one pass, with fixed memory per column."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +14,34 @@ SKETCH_SIZE = 8192
 _MERGE_GROUPS = 1024
 
 
+@dataclass(frozen=True)
+class Quantiles:
+    """A column's exact ``count`` of numbers and, unless that is 0, one of its values near each probability."""
+
+    count: int = 0
+    points: Sequence[float] = ()
+
+
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], sketch_size: int = SKETCH_SIZE
-) -> dict[str, list[float]]:
-    """For each column that has numbers, one of its values near each probability. Null and NaN are ignored.
+) -> dict[str, Quantiles]:
+    """The quantiles of each column. Null and NaN are ignored.
 
     Sketches are merged in two steps, so that no task has to merge one from every input split.
     """
     sketches = ", ".join(f"kll_sketch_agg_double(double({quoted(name)}), {sketch_size})" for name in columns)
     ranks = ", ".join(f"{float(probability)!r}D" for probability in probabilities)
-    points = (
+    answers = (
         rows.select(*columns)
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"array({sketches})").alias("sketches"))
         .select(F.posexplode("sketches").alias("column_no", "sketch"))
         .groupBy("column_no")
         .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
-        .where(F.kll_sketch_get_n_double("sketch") > 0)
-        .selectExpr("column_no", f"kll_sketch_get_quantile_double(sketch, array({ranks}))")
+        .withColumn("size", F.kll_sketch_get_n_double("sketch"))
+        .where("size > 0")
+        .selectExpr("column_no", "size", f"kll_sketch_get_quantile_double(sketch, array({ranks}))")
     )
     # Adding zero turns a negative zero into the plain one.
-    return {columns[column_no]: [value + 0.0 for value in values] for column_no, values in sorted(points.collect())}
+    found = {columns[no]: Quantiles(size, [point + 0.0 for point in points]) for no, size, points in answers.collect()}
+    return {name: found.get(name, Quantiles()) for name in columns}

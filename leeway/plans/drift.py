@@ -53,7 +53,8 @@ def ks_full_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def ks_distance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KS distance, to within 0.01, of every card batch and feature from the whole training table."""
     events, training = load(spark, data_dir, "card_lake"), load(spark, data_dir, "card_transactions")
-    return _with_enough_values(numeric_drift.approximate_ks_distance(events, training, CARD.features, BY_BATCH))
+    estimated = numeric_drift.approximate_ks_distance(events, training, CARD.features, BY_BATCH)
+    return _with_enough_values(estimated).where("baseline_count > 0")
 
 
 def numeric_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

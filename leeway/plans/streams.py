@@ -90,7 +90,7 @@ def sustained_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment, log = Deployment.scratch(spark, "alerting"), table_path(data_dir, "psi_log")
     for verdicts in replay_in_order(spark, log, schemas.PSI_LOG, F.col("line_id"), LINES_PER_TRIGGER):
         start_alerting(verdicts, deployment).awaitTermination()
-    return read_alerts(spark, deployment).drop("ks_pvalue", "window_end")
+    return read_alerts(spark, deployment).select("monitor_id", "feature", "batch_id", "line_id", "run_length", "psi")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

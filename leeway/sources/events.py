@@ -1,6 +1,8 @@
 """Inference events: the JSON message that the serving side publishes for every prediction."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,10 @@ def parse_events(messages: DataFrame, specs: Sequence[FeatureSpec], with_feature
     """
     features = {name: kind for spec in specs for name, kind in spec.types.items()}
     fields = {**ENVELOPE, "features": features} if with_features else ENVELOPE
+    # A payload can name a dataset only in so many letters or with an escape; any other is not worth parsing.
+    may_match = reduce(or_, [F.col("payload").contains(text) for text in (*(spec.dataset for spec in specs), "\\")])
     return (
-        with_json_fields(messages, "payload", fields)
+        with_json_fields(messages.where(may_match), "payload", fields)
         .where(F.col("event_id").isNotNull() & F.col("dataset").isin([spec.dataset for spec in specs]))
         .withColumn("batch_id", batch_of("received_at"))
         .withColumnRenamed("timestamp", "event_time")

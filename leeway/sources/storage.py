@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,10 +24,22 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+def few_file_sizes(spark: SparkSession, path: str, at_most: int) -> dict[str, int]:
+    """The size of each data file at or in the path; nothing if there are more than ``at_most`` or there are folders."""
     system, location = _resolve(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    entries = system.listStatus(location)
+    if len(entries) > at_most or any(entry.isDirectory() for entry in entries):
+        return {}
+    return {entry.getPath().toString(): entry.getLen() for entry in entries if entry.getPath().getName()[0] not in "._"}
+
+
+def row_group_count(spark: SparkSession, parquet_file: str) -> int:
+    """How many tasks can share the reading of a Parquet file."""
+    system, location = _resolve(spark, parquet_file)
+    parquet = spark.sparkContext._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -38,16 +51,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def read_document(spark: SparkSession, path: str) -> str:
     """A small text: one file, or a folder whose parts continue each other."""
-    if files_and_bytes(spark, path)[1] > MAX_DOCUMENT_BYTES:
+    system, location = _resolve(spark, path)
+    if system.getContentSummary(location).getLength() > MAX_DOCUMENT_BYTES:
         raise TooLargeError(f"{path} is larger than {MAX_DOCUMENT_BYTES} bytes")
     content = bytearray()
     for part in matching(spark, f"{path}/part-*") or [path]:
-        system, location = _resolve(spark, part)
-        stream = system.open(location)
-        try:
+        with closing(system.open(_resolve(spark, part)[1])) as stream:
             content += stream.readAllBytes()
-        finally:
-            stream.close()
     return content.decode()
 
 
@@ -56,11 +66,8 @@ def write_document(spark: SparkSession, path: str, text: str) -> None:
     system, location = _resolve(spark, path)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft)
-    try:
+    with closing(system.create(draft)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)

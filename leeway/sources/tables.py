@@ -1,5 +1,6 @@
 """Parquet tables, and the folder that holds a set of them as ``<name>.parquet``."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,8 @@ from leeway.errors import MissingInputError
 from leeway.session import core_count
 from leeway.sources import schemas, storage
 
-# A Parquet row group, which one task has to read alone, and the least input worth a task of its own.
-_ROW_GROUP_BYTES = 128 << 20
+# The least input that Spark gives a task of its own, and the least that is worth one when rows are costly.
+_SMALLEST_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 384 << 10
 
 
@@ -29,11 +30,17 @@ def read_table(spark: SparkSession, path: str, schema: str, spread: bool = False
 
 
 def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Repartition rows read from too few row groups to occupy half the cores. A large table is left as it is."""
-    cores = core_count(rows.sparkSession)
-    files, size = storage.files_and_bytes(rows.sparkSession, path)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if 2 * max(1, files, size // _ROW_GROUP_BYTES) <= tasks else rows
+    """Repartition rows whose scan would leave most cores idle. A table of many files or row groups stays as it is."""
+    spark = rows.sparkSession
+    cores = core_count(spark)
+    sizes = storage.few_file_sizes(spark, path, cores)
+    scan_tasks = 0
+    for file, size in sizes.items():
+        splits = math.ceil(size / _SMALLEST_SPLIT)
+        is_worth_asking = splits > 1 and file.endswith(".parquet")
+        scan_tasks += min(splits, storage.row_group_count(spark, file)) if is_worth_asking else splits
+    tasks = min(cores, sum(sizes.values()) // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if 0 < 2 * scan_tasks <= tasks else rows
 
 
 def require_path(spark: SparkSession, path: str, what: str = "table") -> None:

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
+from leeway.functions.times import ISO_OPTIONS
+from leeway.operators.telemetry import SERIES
 from leeway.sources import storage
 from leeway.sources.audit_logs import ALERT_LOG, alert_records, append_records
 from leeway.sources.deployment import Deployment
@@ -18,14 +21,11 @@ from leeway.streaming.triggers import epoch_folder, start_stream
 # One task holds a series' lines of a trigger. A source should deliver no more than this many lines at a time.
 LINES_PER_TRIGGER = 5_000_000
 
-ALERTS = (
-    "monitor_id bigint, feature string, batch_id bigint, line_id bigint, run_length bigint, psi double, "
-    "ks_pvalue double, window_end timestamp"
+_LINE = (
+    "monitor_id bigint, feature string, batch_id bigint, line_id bigint, psi double, ks_pvalue double, "
+    "window_end timestamp"
 )
 
-# The figures only pass through the state function. As text they keep null apart from NaN, which pandas would not.
-_PASSED_THROUGH = "batch_id bigint, line_id bigint, psi string, ks_pvalue string, window_end bigint"
-
 
 def streaming_alerts(verdicts: DataFrame, policy: DriftPolicy = DEFAULT_POLICY) -> DataFrame:
     """The PSI log lines that raise an alert. Each monitor's lines must arrive in the order of their ``line_id``.
@@ -34,25 +34,18 @@ def streaming_alerts(verdicts: DataFrame, policy: DriftPolicy = DEFAULT_POLICY)
     ignored and an alert is never withdrawn. The state is two numbers per series.
     """
     period = policy.sustained_batches
-    lines = verdicts.where("is_drift IS NOT NULL").selectExpr(
-        *["monitor_id", "feature", "batch_id", "line_id", "is_drift"],
-        "string(psi) AS psi",
-        "string(ks_pvalue) AS ks_pvalue",
-        "unix_micros(window_end) AS window_end",
-    )
-    alerts = lines.groupBy("monitor_id", "feature").applyInPandasWithState(
+    # A line passes through the state function as one text: every column costs time per series, and pandas would
+    # not keep null apart from NaN.
+    line = F.to_json(F.struct(*StructType.fromDDL(_LINE).names), ISO_OPTIONS).alias("line")
+    lines = verdicts.where("is_drift IS NOT NULL").select(*SERIES, "batch_id", "line_id", "is_drift", line)
+    alerts = lines.groupBy(*SERIES).applyInPandasWithState(
         lambda _series, chunks, state: _count_runs(chunks, state, period),
-        outputStructType=f"monitor_id bigint, feature string, run_length bigint, {_PASSED_THROUGH}",
+        outputStructType="line string, run_length bigint",
         stateStructType="newest_batch bigint, run_length bigint",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return alerts.select(
-        *["monitor_id", "feature", "batch_id", "line_id", "run_length"],
-        F.col("psi").cast("double"),
-        F.col("ks_pvalue").cast("double"),
-        F.timestamp_micros("window_end").alias("window_end"),
-    )
+    return alerts.select(F.inline(F.array(F.from_json("line", _LINE, ISO_OPTIONS))), "run_length")
 
 
 def start_alerting(
@@ -68,7 +61,7 @@ def start_alerting(
 
 
 def read_alerts(spark: SparkSession, deployment: Deployment) -> DataFrame:
-    return storage.read_instalments(spark, deployment.table("alerts"), ALERTS)
+    return storage.read_instalments(spark, deployment.table("alerts"), f"{_LINE}, run_length bigint")
 
 
 def _count_runs(chunks: Iterator[pd.DataFrame], state: GroupState, period: int) -> Iterator[pd.DataFrame]:
@@ -86,4 +79,4 @@ def _count_runs(chunks: Iterator[pd.DataFrame], state: GroupState, period: int)
     state.update((int(newest_before[-1]), int(runs[-1])))
     fires = drifts & (runs % period == 0)
     if fires.any():
-        yield lines.iloc[accepted[fires]].drop(columns="is_drift").assign(run_length=runs[fires])
+        yield pd.DataFrame({"line": lines["line"].to_numpy()[accepted[fires]], "run_length": runs[fires]})

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leeway.session import concurrently
+from leeway.session import concurrently, persisted
 from leeway.sources.deployment import Deployment
 from leeway.sources.events import parse_events
 from leeway.sources.lake import add_delivery
@@ -15,26 +14,18 @@ from leeway.spec import FeatureSpec
 from leeway.streaming.triggers import start_stream
 
 
-def land(messages: DataFrame, epoch: int, deployment: Deployment, specs: Sequence[FeatureSpec]) -> range:
-    """Parse one trigger's messages once and add them to their datasets' lakes. Returns the batches that they span."""
-    events = parse_events(messages, specs).drop("payload").persist()
-    try:
-        first, last = events.agg(F.min("batch_id"), F.max("batch_id")).first()
-        if first is None:
-            return range(0)
-        writes = [
-            partial(add_delivery, events.where(F.col("dataset") == spec.dataset), deployment.lake(spec), spec, epoch)
-            for spec in specs
-        ]
-        concurrently(messages.sparkSession, writes)
-        return range(first, last + 1)
-    finally:
-        events.unpersist()
+def land(messages: DataFrame, epoch: int, deployment: Deployment, spec: FeatureSpec) -> None:
+    """Add one trigger's events of a dataset to its lake."""
+    add_delivery(parse_events(messages, [spec]), deployment.lake(spec), spec, epoch)
 
 
 def start_landing(
     messages: DataFrame, deployment: Deployment, specs: Sequence[FeatureSpec], live: bool = False
 ) -> StreamingQuery:
     """Store every event exactly once. A failed write fails the trigger, which a restart then repeats."""
-    sink = partial(land, deployment=deployment, specs=specs)
-    return start_stream(messages, sink, deployment.state("landing"), live)
+
+    def land_all(arrived: DataFrame, epoch: int) -> None:
+        with persisted(arrived):
+            concurrently(arrived.sparkSession, [partial(land, arrived, epoch, deployment, spec) for spec in specs])
+
+    return start_stream(messages, land_all, deployment.state("landing"), live)

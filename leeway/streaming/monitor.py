@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leeway.functions.columns import constant
+from leeway.functions.times import batch_of
 from leeway.models.classifier import Classifier
 from leeway.operators.alerts import is_alert, retrain_requests, run_length
 from leeway.operators.attribution import shap_drift
@@ -18,7 +19,7 @@ from leeway.operators.metrics import batch_performance
 from leeway.operators.numeric_drift import numeric_drift
 from leeway.operators.reshape import conform, union_all
 from leeway.operators.telemetry import last_lines
-from leeway.session import concurrently
+from leeway.session import concurrently, persisted
 from leeway.sources import metric_logs, storage
 from leeway.sources.audit_logs import ALERT_LOG, alert_records, append_records
 from leeway.sources.deployment import Deployment
@@ -85,12 +86,14 @@ class Progress:
     last_judged: int | None = None
     run_lengths: Mapping[str, int] = field(default_factory=dict)
 
-    def after_landing(self, epoch: int, batches: range) -> "Progress":
-        if not batches:
-            return replace(self, epoch=epoch)
-        first = batches[0] if self.first_unjudged is None else min(batches[0], self.first_unjudged)
-        newest = batches[-1] if self.newest_batch is None else max(batches[-1], self.newest_batch)
-        return replace(self, epoch=epoch, first_unjudged=first, newest_batch=newest)
+    def after_landing(self, epoch: int, first: int | None, last: int | None) -> "Progress":
+        """After a trigger whose messages span the batches from ``first`` to ``last``, if it had any."""
+        return replace(
+            self,
+            epoch=epoch,
+            first_unjudged=min({first, self.first_unjudged} - {None}, default=None),
+            newest_batch=max({last, self.newest_batch} - {None}, default=None),
+        )
 
 
 class DriftMonitor:
@@ -113,9 +116,12 @@ class DriftMonitor:
 
     def process(self, messages: DataFrame, epoch: int) -> None:
         """Handle one trigger. An epoch that has been committed before is skipped."""
-        if epoch > self._progress.epoch:
-            batches = land(messages, epoch, self.deployment, [self.watch.spec])
-            self._advance(self._progress.after_landing(epoch, batches), self.open_batches)
+        if epoch <= self._progress.epoch:
+            return
+        with persisted(messages):
+            first, last = messages.agg(batch_of(F.min("received_at")), batch_of(F.max("received_at"))).first()
+            land(messages, epoch, self.deployment, self.watch.spec)
+        self._advance(self._progress.after_landing(epoch, first, last), self.open_batches)
 
     def finish(self) -> None:
         """Judge the batches that are still open. For the end of a stream; a mere stop does not need it."""

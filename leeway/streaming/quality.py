@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leeway.functions.times import BATCH_SECONDS, batch_of, instant
 from leeway.operators.metrics import confusion_counts, if_judged, with_ratios
+from leeway.session import persisted
 from leeway.sources import storage
 from leeway.sources.deployment import Deployment
 from leeway.sources.events import parse_events
@@ -77,15 +78,13 @@ def _upsert(deployment: Deployment, changed: DataFrame, epoch: int) -> None:
     """
     spark, table = changed.sparkSession, deployment.table("quality")
     staged = deployment.state(f"quality/staged/{epoch_folder(epoch)}")
-    changed = changed.withColumn("day", F.floor(F.unix_seconds("window_start") / 86_400)).persist()
-    try:
+    changed = changed.withColumn("day", F.floor(F.unix_seconds("window_start") / 86_400))
+    with persisted(changed):
         # Spark commits the state of a partition only when the sink has read that partition to its end.
         changed.count()
         if not storage.current_generation(spark, staged):
             stored = storage.read_or_empty(spark, table, _STORED)
             kept = stored.join(changed.select("day").distinct(), "day", "left_semi").join(changed, _KEY, "left_anti")
             storage.write_generation(spark, staged, changed.unionByName(kept).repartition("day").write.parquet)
-    finally:
-        changed.unpersist()
     days = storage.read_or_empty(spark, storage.current_generation(spark, staged), _STORED)
     days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leeway.models.classifier import Classifier
 from leeway.operators.reshape import conform, union_all
 from leeway.operators.scoring import score
+from leeway.session import persisted
 from leeway.sources import storage
 from leeway.sources.catalog import ModelCatalog
 from leeway.sources.deployment import Deployment
@@ -36,13 +37,10 @@ class StreamScorer:
         return storage.read_instalments(self.spark, self._table, SCORED)
 
     def _process(self, events: DataFrame, epoch: int) -> None:
-        events.persist()
-        try:
+        with persisted(events):
             first, last = events.agg(F.min("arrival"), F.max("arrival")).first()
             if first is not None:
                 storage.replace_table(self._score(events, first, last + 1), f"{self._table}/{epoch_folder(epoch)}")
-        finally:
-            events.unpersist()
 
     def _score(self, events: DataFrame, start: int, stop: int) -> DataFrame:
         periods = self._periods(start, stop)
