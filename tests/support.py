@@ -1,9 +1,12 @@
 """Helpers shared by the tests."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -14,6 +17,20 @@ from leeway.sources.tables import table_path
 NAN = float("nan")
 
 
+@dataclass(frozen=True)
+class FixedAnswer:
+    """A stand-in for a serving model whose probability is a SQL expression, so that a gate's decision is certain."""
+
+    probability: str
+
+    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
+        return rows.selectExpr("*", f"{self.probability} AS {output}")
+
+
+def json_lines(log: str) -> list[dict]:
+    return [json.loads(line) for part in sorted(Path(log).rglob("part-*")) for line in part.read_text().splitlines()]
+
+
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
