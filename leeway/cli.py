@@ -7,10 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leeway import scenarios
 from leeway.errors import LeewayError
-from leeway.jobs import baseline, ingest, reports, retrain, train
-from leeway.jobs.publish import PHASES, score_and_publish
+from leeway.jobs import baseline, ingest, publish, reports, retrain, train
 from leeway.models.trained import TREES
 from leeway.plans import baselines, datasets, drift, fleet, ingestion, quality, scoring, streams, training
 from leeway.session import build_session
@@ -49,7 +47,8 @@ _OPTIONS = {
     "--lake": {"help": "event lake (default: the deployment's)"},
     "--fleet": {"help": "folder with a fleet's log tables (default: the deployment's own logs)"},
     "--trees": {"type": int, "default": TREES},
-    "--scenario": {"choices": list(PHASES), "default": "normal", "help": "drift to apply before scoring"},
+    "--scenario": {"choices": list(publish.PHASES), "help": "rehearse this phase instead of sending the table"},
+    "--drift-mode": {"choices": ["natural", "synthetic"], "default": "synthetic", "help": "how bank traffic drifts"},
     "--drain": {"action": "store_true", "help": "work off the messages that are there, then stop"},
     "--open-batches": {"type": int, "default": OPEN_BATCHES, "help": "newest batches that wait for late messages"},
     "--if-requested": {"action": "store_true", "help": "do nothing unless a monitor has asked for a retrain"},
@@ -124,13 +123,14 @@ def _baseline(run: Invocation) -> DataFrame:
 
 def _publish(run: Invocation) -> DataFrame:
     """Score a table, under a drift scenario if one is named, and publish every row as an event."""
-    scenario, shift = run.arguments.scenario, None
-    if scenario != "normal" and run.spec.categorical:
-        shift = scenarios.BANK_SCENARIOS[scenario]
-    elif scenario != "normal":
-        shift = scenarios.card_scenarios(read_numeric_baseline(run.spark, run.profiles).deviations)[scenario]
-    source, channel = run.arguments.source, run.arguments.channel
-    sent = score_and_publish(run.spark, source, run.catalog, run.version, channel, scenario, shift)
+    scenario, table = run.arguments.scenario, read_training_table(run.spark, run.arguments.source, run.spec)
+    if scenario is None:
+        traffic = publish.unchanged_traffic(table, run.spec)
+    elif not run.spec.categorical:
+        traffic = publish.card_rehearsal(table, read_numeric_baseline(run.spark, run.profiles).deviations, [scenario])
+    else:
+        traffic = publish.bank_rehearsal(table, run.arguments.drift_mode, [scenario])
+    sent = publish.score_and_publish(traffic, run.catalog, run.version, run.arguments.channel)
     return sent.groupBy("predicted_label").count()
 
 
@@ -220,7 +220,10 @@ COMMANDS: dict[str, tuple[Callable[[Invocation], DataFrame | None], list[str]]]
     "ingest": (_ingest, [*_OUT, "--dataset", "--files"]),
     "train": (_train, [*_OUT, "--dataset", "--source", "--trees"]),
     "baseline": (_baseline, [*_OUT, *_MODEL, "--dataset", "--source"]),
-    "publish": (_publish, [*_OUT, *_MODEL, "--dataset", "--source", "--channel", "--scenario", "--profiles"]),
+    "publish": (
+        _publish,
+        [*_OUT, *_MODEL, "--dataset", "--source", "--channel", "--scenario", "--drift-mode", "--profiles"],
+    ),
     "monitor": (_monitor, [*_OUT, *_MODEL, *_STREAM, "--dataset", "--profiles", "--open-batches"]),
     "closed-loop": (
         _closed_loop,

@@ -22,6 +22,10 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def as_double(name: str) -> Column:
+    return F.expr(f"double({quoted(name)})")
+
+
 def number(name: str) -> Column:
     """The column as a double, with NaN as null. Spark sorts NaN above every number, so it must not stay."""
     return F.expr(f"nanvl(double({quoted(name)}), NULL)")

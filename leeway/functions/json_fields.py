@@ -1,7 +1,7 @@
 """Strict reading of JSON objects held in a text column.
 
-``from_json`` alone is too forgiving for a data contract: it ignores whatever follows the first value, and it turns
-numbers and objects into text for a string field. Both gaps are closed here, with one parse per row.
+``from_json`` alone is too forgiving: it ignores whatever follows the first value, and it turns numbers and objects
+into text for a string field. Both gaps are closed here, with one parse per row.
 """
 
 from collections.abc import Iterator, Mapping

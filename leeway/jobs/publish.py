@@ -1,42 +1,69 @@
-"""Scoring a table and publishing every row as an inference event."""
+"""Scoring rows and publishing each as an inference event: a table as it is, or a rehearsal of drift.
 
-from pyspark.sql import DataFrame, SparkSession
+*Traffic* is labelled rows with an ``event_id``, the ``scenario`` that they stand for, and its ``drift_mode``.
+"""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leeway.operators.labelled import label_of
+from leeway import scenarios
+from leeway.functions.columns import constant
+from leeway.operators.labelled import assign_cohort, label_of
+from leeway.operators.sampling import ordered_holdout
 from leeway.operators.scoring import score
-from leeway.operators.stress import Shift, apply_shift
+from leeway.operators.stress import Shift, apply_scenarios
 from leeway.session import materialize
 from leeway.sources.catalog import ModelCatalog
 from leeway.sources.channels import publish_messages
 from leeway.sources.events import event_payload
-from leeway.sources.tables import spread_over_cores
-from leeway.sources.training import read_training_table
+from leeway.spec import BANK, CARD, FeatureSpec
 
 # How events name the traffic of each scenario.
 PHASES = {"normal": "NORMAL", "mild": "MILD DRIFT", "severe": "SEVERE DRIFT"}
 
 
-def score_and_publish(
-    spark: SparkSession,
-    source: str,
-    catalog: ModelCatalog,
-    version: str,
-    channel: str,
-    scenario: str = "normal",
-    shift: Shift | None = None,
-) -> DataFrame:
-    """Send one message per row that the model can score; a ``shift`` makes it a rehearsal of drift.
+def unchanged_traffic(table: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Every row once, under its own key."""
+    return _natural(table.withColumn("scenario", F.lit("normal")), spec)
+
+
+def card_rehearsal(table: DataFrame, deviations: Mapping[str, float], phases: Iterable[str] = PHASES) -> DataFrame:
+    """The replay pool at the end of the card table, once per phase, shifted by that phase's scenario."""
+    stretch, negatives = scenarios.CARD_TRAINING_STRETCH, scenarios.CARD_REPLAY_NEGATIVES
+    pool = ordered_holdout(table, CARD.key, CARD.label, stretch, negatives)
+    return _synthetic(pool, CARD, scenarios.card_scenarios(deviations), phases)
+
+
+def bank_rehearsal(table: DataFrame, drift_mode: str, phases: Iterable[str] = PHASES) -> DataFrame:
+    """'natural' drift sends each phase's job cohort unchanged; 'synthetic' drift shifts the normal cohort."""
+    cohorts = assign_cohort(table, "job", scenarios.JOB_COHORTS)
+    if drift_mode == "natural":
+        return _natural(cohorts.where(F.col("cohort").isin(*phases)).withColumnRenamed("cohort", "scenario"), BANK)
+    return _synthetic(cohorts.where("cohort = 'normal'"), BANK, scenarios.BANK_SCENARIOS, phases)
+
+
+def score_and_publish(traffic: DataFrame, catalog: ModelCatalog, version: str, channel: str) -> DataFrame:
+    """Send one message to the channel, a topic or a folder, for every row that the model can score.
 
     The model is loaded before anything is sent, and a row that misses a number is left out: no default score is
-    ever published. Returns the key, ``probability``, ``predicted_label`` and ``payload`` of what was sent.
+    ever published. Returns key, ``scenario``, ``probability``, ``predicted_label`` and ``payload`` of what was sent.
     """
     spec, model = catalog.spec, catalog.load(version)
-    table = spread_over_cores(read_training_table(spark, source, spec), source)
-    rows = (apply_shift(table, shift, spec.key) if shift else table).dropna(subset=spec.numeric)
-    labelled = rows.withColumn("label", label_of(spec) if spec.positive_text else F.col(spec.label))
-    tags = {"drift_mode": F.lit("synthetic" if shift else "natural"), "phase": F.lit(PHASES[scenario])}
+    label = label_of(spec) if spec.positive_text else F.col(spec.label)
+    scored = score(traffic.dropna(subset=spec.numeric).withColumn("label", label), model)
+    tags = {"drift_mode": F.col("drift_mode"), "phase": constant(PHASES, "map<string, string>")[F.col("scenario")]}
     payload = event_payload(spec, version, tags).alias("payload")
-    sent = materialize(score(labelled, model).select(spec.key, "probability", "predicted_label", payload))
-    publish_messages(sent.withColumnRenamed(spec.key, "message_id"), channel)
+    sent = materialize(scored.select(spec.key, "scenario", "probability", "predicted_label", payload))
+    publish_messages(sent.withColumn("message_id", F.xxhash64("scenario", spec.key)), channel)
     return sent
+
+
+def _natural(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    return rows.withColumns({"event_id": F.col(spec.key).cast("string"), "drift_mode": F.lit("natural")})
+
+
+def _synthetic(rows: DataFrame, spec: FeatureSpec, shifts: Mapping[str, Shift], phases: Iterable[str]) -> DataFrame:
+    copies = apply_scenarios(rows, {phase: shifts.get(phase, {}) for phase in phases}, spec.key)
+    return copies.withColumns({"event_id": F.concat_ws("-", spec.key, "scenario"), "drift_mode": F.lit("synthetic")})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leeway.errors import ModelError
-from leeway.functions.columns import category, quoted
+from leeway.functions.columns import as_double, category
 from leeway.models.trees import TreeEnsemble, input_matrix
 from leeway.spec import FeatureSpec
 
@@ -32,7 +32,7 @@ def slot_columns(trees: TreeEnsemble) -> list[Column]:
     columns = []
     for slot in trees.slots:
         feature, is_indicator, value = slot.partition("=")
-        columns.append((category(feature) == value).cast("double") if is_indicator else F.expr(f"double({quoted(slot)})"))
+        columns.append((category(feature) == value).cast("double") if is_indicator else as_double(slot))
     return columns
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leeway.errors import ModelError
-from leeway.functions.columns import category, quoted
+from leeway.functions.columns import as_double, category
 from leeway.spec import FeatureSpec
 
 _TENSOR_TYPES = {"tensor(float)": np.float32, "tensor(double)": np.float64, "tensor(int64)": np.int64}
@@ -38,7 +38,7 @@ def score_onnx(rows: DataFrame, model_file: bytes, spec: FeatureSpec) -> DataFra
                 names=["probability", "predicted_label"],
             )
 
-    inputs = [F.expr(f"double({quoted(name)})") if name in numeric else category(name) for name in features]
+    inputs = [as_double(name) if name in numeric else category(name) for name in features]
     prediction = F.arrow_udf(onnx_prediction, "probability double, predicted_label int")(*inputs)
     kept = [name for name in rows.columns if name not in ("probability", "predicted_label")]
     return rows.select(*kept, prediction.alias("_prediction")).select(*kept, "_prediction.*")

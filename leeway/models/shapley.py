@@ -30,7 +30,9 @@ class Explainer:
             self._descend(root, 0, {}, np.zeros(inputs.shape[1], np.intp), inputs, values)
         return values / self._trees.divisor
 
-    def _descend(self, node: int, depth: int, shares: dict, strayed: np.ndarray, inputs: np.ndarray, values: np.ndarray):
+    def _descend(
+        self, node: int, depth: int, shares: dict, strayed: np.ndarray, inputs: np.ndarray, values: np.ndarray
+    ) -> None:
         """``shares`` is the cover that stays on the path, per slot; ``strayed`` has a bit per slot and row."""
         trees, slot = self._trees, self._trees.slot[node]
         if slot < 0:
@@ -43,7 +45,7 @@ class Explainer:
             share = shares.get(slot, 1.0) * trees.cover[child] / (trees.cover[left] + trees.cover[right])
             self._descend(child, depth + 1, {**shares, slot: share}, strayed | strays, inputs, values)
 
-    def _add_leaf(self, leaf: int, depth: int, shares: dict, strayed: np.ndarray, values: np.ndarray):
+    def _add_leaf(self, leaf: int, depth: int, shares: dict, strayed: np.ndarray, values: np.ndarray) -> None:
         wanted = [(player, self._output_of[slot]) for player, slot in enumerate(shares) if slot in self._output_of]
         if not wanted or self._trees.value[leaf] == 0:
             return

@@ -32,6 +32,9 @@ from leeway.spec import NULL_CATEGORY, SEED, FeatureSpec
 
 TREES = 100
 DEEPEST = 30
+
+# A model goes to every task, so its size must not grow with the training table.
+MAX_LEAVES_PER_TREE = 2**16
 MAX_INDICATORS = 100_000
 
 _ROWS_PER_TASK = 500_000
@@ -130,9 +133,13 @@ def fit_forest(
     A caller that has counted the classes already saves a scan by passing their ``sizes``.
     """
     sizes = sizes or ClassSizes.of(train)
-    # MLlib bounds the children of a split; two children of half the bound make a parent of at least the bound.
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=math.ceil(min_split_rows / 2), seed=seed
+        numTrees=trees,
+        maxDepth=depth,
+        # MLlib bounds the children of a split; two children of half the bound make a parent of at least the bound.
+        minInstancesPerNode=math.ceil(min_split_rows / 2),
+        minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE if 2**depth > MAX_LEAVES_PER_TREE else 0.0,
+        seed=seed,
     )
     return _fit(train.withColumn("_weight", sizes.balanced_weight() if balanced else F.lit(1.0)), sizes, spec, forest)
 

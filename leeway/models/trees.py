@@ -29,7 +29,7 @@ class TreeEnsemble:
 
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame, slots: Sequence[str], averaged: bool) -> "TreeEnsemble":
-        """From columns ``tree_no``, ``node_no``, ``slot``, ``threshold``, ``left_no``, ``right_no``, ``cover``, ``value``."""
+        """From one row per node, named by ``tree_no`` and ``node_no``, with children ``left_no`` and ``right_no``."""
         index = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
         left, right = (
             index.get_indexer(pd.MultiIndex.from_arrays([nodes["tree_no"], nodes[side].fillna(-1).astype(int)]))
@@ -48,7 +48,8 @@ class TreeEnsemble:
             is_leaf = self.slot[nodes] < 0
             total += reach[is_leaf] @ self.value[nodes[is_leaf]]
             children = np.stack([self.left[nodes[~is_leaf]], self.right[nodes[~is_leaf]]])
-            nodes, reach = children.ravel(), (reach[~is_leaf] * self.cover[children] / self.cover[children].sum(0)).ravel()
+            shares = self.cover[children] / self.cover[children].sum(axis=0)
+            nodes, reach = children.ravel(), (reach[~is_leaf] * shares).ravel()
         return float(total / self.divisor)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:

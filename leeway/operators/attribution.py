@@ -29,9 +29,8 @@ def attributions(model: Classifier, features: Sequence[str]) -> Column:
     The indicators of a categorical feature are summed into that feature.
     """
     trees, width = model.trees, len(features)
-    output_of = {
-        slot: features.index(slot_feature(name)) for slot, name in enumerate(trees.slots) if slot_feature(name) in features
-    }
+    sources = map(slot_feature, trees.slots)
+    output_of = {slot: features.index(feature) for slot, feature in enumerate(sources) if feature in features}
 
     def shapley_values(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         explainer = Explainer(trees, output_of, width)
@@ -119,7 +118,11 @@ def _mean_magnitudes(explained: DataFrame, features: Sequence[str], by: Sequence
     means = ", ".join(f"coalesce(avg(abs(shap[{feature_no}])), 0)" for feature_no in range(len(features)))
     return (
         explained.groupBy(*by)
-        .agg(F.count("*").alias("record_count"), F.count("shap").alias("explained_rows"), F.expr(f"array({means}) AS means"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count("shap").alias("explained_rows"),
+            F.expr(f"array({means})").alias("means"),
+        )
         .select(*by, "record_count", "explained_rows", F.posexplode("means").alias("feature_no", "mean_abs_shap"))
     )
 

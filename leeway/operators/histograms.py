@@ -28,9 +28,8 @@ class Bins:
 def count_below(thresholds: Sequence[Sequence[float]], weight: str | None = None) -> Column:
     """Aggregate over long values: for each of the feature's thresholds, how many values lie below it."""
     tests = [F.col("value") < per_feature(nth, "double") for nth in zip(*thresholds, strict=True)]
-    if weight:
-        return F.array(*[F.sum(F.when(test, F.col(weight)).otherwise(0)) for test in tests])
-    return F.array(*map(F.count_if, tests))
+    counts = [F.sum(F.when(test, F.col(weight)).otherwise(0)) if weight else F.count_if(test) for test in tests]
+    return F.array(*counts).cast("array<bigint>")
 
 
 def counts_below(rows: DataFrame, thresholds: Mapping[str, Sequence[float]], by: Sequence[str] = ()) -> DataFrame:

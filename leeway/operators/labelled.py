@@ -83,6 +83,8 @@ def augment_corpus(baseline: DataFrame, events: DataFrame, spec: FeatureSpec, we
 
     def copies(rows: DataFrame, key: str, times: int) -> DataFrame:
         copy_no = F.explode(F.sequence(F.lit(1), F.lit(times))) if times > 1 else F.lit(1)
-        return rows.select(F.col(key).cast("string").alias("source_id"), copy_no.alias("copy_no"), *spec.features, "label")
+        source_id = F.col(key).cast("string").alias("source_id")
+        return rows.select(source_id, copy_no.alias("copy_no"), *spec.features, "label")
 
-    return tagged_union({"baseline": copies(baseline, spec.key, 1), "lake": copies(events, "event_id", weight)}, "origin")
+    origins = {"baseline": copies(baseline, spec.key, 1), "lake": copies(events, "event_id", weight)}
+    return tagged_union(origins, "origin")

@@ -76,7 +76,9 @@ def classification_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.select(*by, F.inline(lines)).where("occurs").drop("occurs")
 
 
-def ranking_metrics(scored: DataFrame, by: Sequence[str], label: str = "label", score: str = "probability") -> DataFrame:
+def ranking_metrics(
+    scored: DataFrame, by: Sequence[str], label: str = "label", score: str = "probability"
+) -> DataFrame:
     """Exact ``roc_auc`` and step-wise ``average_precision``, with ``positives``, ``negatives`` and ``thresholds``.
 
     Scores are not binned. Tied rows enter together, and a tied pair counts one half. A metric whose classes are
@@ -122,7 +124,7 @@ def batch_performance(events: DataFrame, by: Sequence[str], policy: DriftPolicy
 
 def flag_champion(metrics: DataFrame, preference: Column) -> DataFrame:
     """Add ``is_champion`` to one row of metrics per model: the best F1, on a tie the lowest ``preference``."""
-    standing = F.struct((-F.col("positive_f1")).alias("loss"), preference.alias("preference"), F.struct("*").alias("row"))
+    standing = F.struct(-F.col("positive_f1"), preference, F.struct("*").alias("row"))
     standings = metrics.agg(F.array_sort(F.collect_list(standing)).alias("standings"))
     return standings.select(F.posexplode("standings")).select("col.row.*", (F.col("pos") == 0).alias("is_champion"))
 

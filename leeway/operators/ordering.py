@@ -10,7 +10,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leeway.functions.draws import Draw
@@ -48,7 +48,9 @@ def split_by_sort(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
 
 
-def with_carried_rows(rows: DataFrame, carried: DataFrame, by: Sequence[str], order: Sequence[str]):
+def with_carried_rows(
+    rows: DataFrame, carried: DataFrame, by: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, WindowSpec]:
     """Put one carried-in row at the head of each range; returns the rows and the running window over a range."""
     combined = rows.withColumn(CARRIED, F.lit(False)).unionByName(
         carried.withColumn(CARRIED, F.lit(True)), allowMissingColumns=True

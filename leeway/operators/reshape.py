@@ -26,7 +26,8 @@ def feature_name(features: Iterable[str]) -> Column:
 
 def numeric_values(rows: DataFrame, features: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """``feature_no`` and ``value`` for every row and feature. Missing values stay, as null, so no group vanishes."""
-    return rows.select(*keep, F.posexplode(F.array(*map(number, features))).alias("feature_no", "value"))
+    values = F.array(*map(number, features)).cast("array<double>")
+    return rows.select(*keep, F.posexplode(values).alias("feature_no", "value"))
 
 
 def categorical_values(rows: DataFrame, features: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +55,7 @@ def locate_values(values: DataFrame, points: Sequence[Sequence[float]]) -> DataF
     """
     table = small_table(values.sparkSession, enumerate(points), "feature_no int, _points array<double>")
     located = values.join(F.broadcast(table), "feature_no").withColumn("_passed", F.lit(0))
-    for bit in reversed(range(max(map(len, points)).bit_length())):
+    for bit in reversed(range(max(map(len, points), default=0).bit_length())):
         step = 1 << bit
         passed = f"_passed | if(get(_points, _passed | {step - 1}) < value, {step}, 0)"
         located = located.withColumn("_passed", F.expr(passed))

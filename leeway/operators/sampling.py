@@ -102,8 +102,8 @@ def sample_keys_per_group(rows: DataFrame, size: int, key: str, by: Sequence[str
 
 def sample_per_group(rows: DataFrame, size: int, key: str, by: Sequence[str], seed: int = SEED) -> DataFrame:
     """The whole rows behind ``sample_keys_per_group``. Only keys and the drawn rows are shuffled."""
-    keys = [*by, key]
-    drawn = sample_keys_per_group(rows, size, key, by, seed).groupBy(*keys).agg(F.collect_list("pick_no").alias("picks"))
+    keys, picks = [*by, key], sample_keys_per_group(rows, size, key, by, seed)
+    drawn = picks.groupBy(*keys).agg(F.collect_list("pick_no").alias("picks"))
     found = lookup_join(rows, drawn, keys, spread_by=keys).dropDuplicates(keys)
     return found.select(*rows.columns, F.explode("picks").alias("pick_no"))
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leeway.functions.columns import predicted_label
 from leeway.models.classifier import Classifier
-from leeway.operators.metrics import binary_metrics
+from leeway.operators.metrics import confusion_counts, with_ratios
 
 
 def score(rows: DataFrame, model: Classifier) -> DataFrame:
@@ -17,14 +17,27 @@ def score(rows: DataFrame, model: Classifier) -> DataFrame:
 
 def score_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
     """One scored copy of every row per ``model_version``, from a single scan."""
-    scored, copies = rows, []
-    for position, (version, model) in enumerate(models.items()):
-        scored = model.score(scored, f"_score_{position}")
-        copies.append(F.struct(F.lit(version).alias("model_version"), F.col(f"_score_{position}").alias("probability")))
+    scored, columns = _side_by_side(rows, models)
+    copies = [_of_version(version, F.col(column).alias("probability")) for version, column in columns.items()]
     kept = [name for name in rows.columns if name != "model_version"]
     return scored.select(*kept, F.inline(F.array(*copies))).withColumn("predicted_label", predicted_label())
 
 
 def evaluate_models(rows: DataFrame, models: Mapping[str, Classifier], by: Sequence[str] = ()) -> DataFrame:
-    """The metrics of every ``model_version`` on the same labelled rows, per group."""
-    return binary_metrics(score_with_each(rows, models), [*by, "model_version"])
+    """The metrics of every ``model_version`` on the same labelled rows, per group, from a single scan."""
+    scored, columns = _side_by_side(rows, models)
+    predicted = scored.withColumns({column: predicted_label(column) for column in columns.values()})
+    counts = [_of_version(version, *confusion_counts("label", column)) for version, column in columns.items()]
+    return with_ratios(predicted.groupBy(*by).agg(F.array(*counts).alias("counts")).select(*by, F.inline("counts")))
+
+
+def _side_by_side(rows: DataFrame, models: Mapping[str, Classifier]) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with one probability column per model, and each version's column."""
+    columns = {version: f"_score_{position}" for position, version in enumerate(models)}
+    for version, model in models.items():
+        rows = model.score(rows, columns[version])
+    return rows, columns
+
+
+def _of_version(version: str, *figures: Column) -> Column:
+    return F.struct(F.lit(version).alias("model_version"), *figures)

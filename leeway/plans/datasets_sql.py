@@ -46,7 +46,8 @@ _STANDARDISED = ", ".join(
 
 ENCODE_BANK_FEATURES = f"""
     WITH slots AS (
-        SELECT *, (row_number() OVER (ORDER BY list_position({BANK.categorical}, feature), category) - 1)::INTEGER AS slot
+        SELECT *,
+            (row_number() OVER (ORDER BY list_position({BANK.categorical}, feature), category) - 1)::INTEGER AS slot
         FROM (SELECT DISTINCT feature, category FROM {sql.categories("bank_contacts")})),
     once AS (SELECT DISTINCT * FROM bank_lake),
     hot AS (

@@ -99,7 +99,8 @@ TOP_SHAP_DRIFT = f"""
         FROM {_newest("shap_log")})"""
 
 RECENT_AUDIT = f"""
-    SELECT monitor_id, kind, row_number() OVER (PARTITION BY monitor_id, kind ORDER BY line_id DESC)::INTEGER AS recency,
+    SELECT monitor_id, kind,
+        row_number() OVER (PARTITION BY monitor_id, kind ORDER BY line_id DESC)::INTEGER AS recency,
         line_id, {sql.instant(json_field("timestamp"))} AS logged_at,
         if(kind = 'alert', {json_field("feature")}, {json_field("status")}) AS subject,
         if(kind = 'alert', {json_field("psi_score", "double")}, {json_field("f1_recovery_delta", "double")}) AS figure,

@@ -46,8 +46,10 @@ def _kept_lines(name: str, feature: str, headline: str) -> str:
 
 def _summaries(profile: str, path: str) -> str:
     return f"""
-        SELECT '{profile}', feature, statistic, if(is_list, generate_subscripts(figures, 1)::VARCHAR, ''), unnest(figures)
-        FROM (SELECT *, json_type(figure) = 'ARRAY' AS is_list, if(is_list, figure, json_array(figure))::DOUBLE[] AS figures
+        SELECT '{profile}', feature, statistic,
+            if(is_list, generate_subscripts(figures, 1)::VARCHAR, ''), unnest(figures)
+        FROM (SELECT *, json_type(figure) = 'ARRAY' AS is_list,
+                if(is_list, figure, json_array(figure))::DOUBLE[] AS figures
             FROM (SELECT key AS feature, unnest(map_keys(value)) AS statistic, unnest(map_values(value)) AS figure
                 FROM {sql.profile_entries(profile, path, "MAP(VARCHAR, JSON)")}))"""
 
@@ -73,7 +75,8 @@ QUARANTINE_MESSAGES = f"""
         CASE WHEN trim(coalesce(payload, ''), ' ') = '' THEN 'empty'
             WHEN doc IS NULL THEN 'not_json_object'
             WHEN {sql.json_field("event_id")} IS NULL THEN 'no_event_id'
-            WHEN coalesce({sql.json_field("dataset")}, '') NOT IN ('creditcard', 'bank_marketing') THEN 'unknown_dataset'
+            WHEN coalesce({sql.json_field("dataset")}, '') NOT IN ('creditcard', 'bank_marketing')
+                THEN 'unknown_dataset'
         END AS reason, payload
     FROM (SELECT *, {sql.json_object("payload")} AS doc FROM inference_messages) WHERE reason IS NOT NULL"""
 
@@ -92,7 +95,8 @@ IMPORT_AUDIT_LOGS = f"""
     SELECT line_id, monitor_id, kind, doc IS NOT NULL AS is_valid,
         {sql.instant(sql.json_field("timestamp"))} AS logged_at, {sql.json_field("action")} AS action,
         {_of_kind("alert", "alert_type")} AS alert_type, {_of_kind("alert", "feature")} AS feature,
-        {_of_kind("alert", "psi_score", "double")} AS psi_score, {_of_kind("alert", "ks_pvalue", "double")} AS ks_pvalue,
+        {_of_kind("alert", "psi_score", "double")} AS psi_score,
+        {_of_kind("alert", "ks_pvalue", "double")} AS ks_pvalue,
         {_of_kind("alert", "batch_id", "bigint")} AS batch_id, {_of_kind("retrain", "status")} AS status,
         {_of_kind("retrain", "model_artifact")} AS model_artifact,
         {_of_kind("retrain", "baseline_v1_f1", "double")} AS old_f1,

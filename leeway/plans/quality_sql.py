@@ -18,7 +18,8 @@ BINARY_METRICS = f"""
 CLASSIFICATION_REPORT = f"""
     WITH classes AS (
         SELECT *, {sql.PRECISION} AS p, {sql.RECALL} AS r, {sql.F1} AS f, tp + fn AS n
-        FROM (SELECT model_version, class, {sql.confusion("(true_label = class)::INT", "(predicted_label = class)::INT")}
+        FROM (SELECT model_version, class,
+                {sql.confusion("(true_label = class)::INT", "(predicted_label = class)::INT")}
             FROM (SELECT *, unnest([0, 1]) AS class FROM {_PREDICTIONS})
             WHERE dataset = 'creditcard' AND predicted_label IN (0, 1) GROUP BY model_version, class)
         WHERE tp + fp + fn > 0)

@@ -1,5 +1,7 @@
 """Queries that run the stored models over tables: scores, explanations and comparisons."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from leeway.operators.stress import apply_scenarios
 from leeway.plans.inputs import BANK_VERSION, BASELINE_VERSION, BY_BATCH, RETRAINED_VERSION, card_baseline, catalog
 from leeway.scenarios import CARD_EVALUATION, card_feature_shifts
 from leeway.session import scratch_folder, small_table
+from leeway.sources.catalog import ModelCatalog
 from leeway.sources.deployment import Deployment
 from leeway.sources.tables import load, table_path
 from leeway.sources.telemetry import Telemetry
@@ -32,8 +35,21 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete transaction with the baseline model's score and the event that was published for it."""
-    source, channel = table_path(data_dir, "card_transactions"), scratch_folder(spark, "topic")
-    return publish.score_and_publish(spark, source, catalog(spark, data_dir), BASELINE_VERSION, channel)
+    traffic = publish.unchanged_traffic(load(spark, data_dir, "card_transactions", spread=True), CARD)
+    return _publish(traffic, catalog(spark, data_dir), BASELINE_VERSION).drop("scenario")
+
+
+def publish_card_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replay pool published three times: as it is, mildly shifted and severely shifted."""
+    deviations = card_baseline(spark, data_dir).deviations
+    traffic = publish.card_rehearsal(load(spark, data_dir, "card_transactions"), deviations)
+    return _publish(traffic, catalog(spark, data_dir), BASELINE_VERSION)
+
+
+def publish_bank_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bank contacts published as natural drift, each job cohort standing for one phase."""
+    traffic = publish.bank_rehearsal(load(spark, data_dir, "bank_contacts", spread=True), "natural")
+    return _publish(traffic, catalog(spark, data_dir, BANK), BANK_VERSION)
 
 
 def score_onnx_card(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +141,17 @@ def stress_test_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = usable_rows(load(spark, data_dir, "card_transactions", spread=True), CARD)
     copies = apply_scenarios(rows, shifts, CARD.key)
     quality = evaluate_models(copies, catalog(spark, data_dir).load_many([BASELINE_VERSION]), ["scenario"])
-    measured = numeric_psi(copies, baseline.bins, ["scenario"]).join(quality, "scenario")
-    return measured.select("scenario", "feature", F.col("judged_count").alias("eval_rows"), "psi", "positive_f1")
+    return (
+        small_table(spark, product(shifts, baseline.monitored), "scenario string, feature string")
+        .join(numeric_psi(copies, baseline.bins, ["scenario"]), ["scenario", "feature"], "left")
+        .join(quality, "scenario", "left")
+        .select("scenario", "feature", F.col("judged_count").alias("eval_rows"), "psi", "positive_f1")
+        .fillna(0)
+    )
+
+
+def _publish(traffic: DataFrame, models: ModelCatalog, version: str) -> DataFrame:
+    return publish.score_and_publish(traffic, models, version, scratch_folder(traffic.sparkSession, "topic"))
 
 
 def _score_from_file(spark: SparkSession, data_dir: str, lake: str, spec: FeatureSpec, version: str) -> DataFrame:

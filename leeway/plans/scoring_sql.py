@@ -47,8 +47,10 @@ SHAP_IMPORTANCE = f"({_importance('v1')}) UNION ALL ({_importance('v2')})"
 
 SHAP_DRIFT = f"""
     SELECT batch_id, feature, count(shap) AS explained_rows, coalesce(importance, 0.0001) AS baseline_shap,
-        coalesce(avg(abs(shap)), 0) AS batch_shap, abs(batch_shap - baseline_shap) / (baseline_shap + 1e-6) AS drift_ratio
-    FROM (SELECT batch_id, unnest({KEY_CARD_FEATURES}) AS feature FROM card_lake GROUP BY batch_id HAVING count(*) >= 10)
+        coalesce(avg(abs(shap)), 0) AS batch_shap,
+        abs(batch_shap - baseline_shap) / (baseline_shap + 1e-6) AS drift_ratio
+    FROM (SELECT batch_id, unnest({KEY_CARD_FEATURES}) AS feature
+        FROM card_lake GROUP BY batch_id HAVING count(*) >= 10)
     LEFT JOIN {sql.explained("card_lake", "v1", KEY_CARD_FEATURES)} USING (batch_id, feature)
     LEFT JOIN {sql.STORED_IMPORTANCE} USING (feature) GROUP BY batch_id, feature, importance"""
 

@@ -41,7 +41,8 @@ def numbers(table: str, features: Sequence[str], group: str = "0") -> str:
 def categories(table: str, group: str = "0") -> str:
     """``grp``, ``feature`` and ``category`` of the bank's categorical features."""
     values = ", ".join(f"coalesce({feature}, '__null__')" for feature in BANK.categorical)
-    return f"(SELECT {group} AS grp, unnest({BANK.categorical}) AS feature, unnest([{values}]) AS category FROM {table})"
+    return f"""(
+        SELECT {group} AS grp, unnest({BANK.categorical}) AS feature, unnest([{values}]) AS category FROM {table})"""
 
 
 def profile_entries(name: str, path: str, kind: str) -> str:
@@ -64,7 +65,7 @@ def confusion(label: str, prediction: str) -> str:
 
 def events(dataset: str, types: dict) -> str:
     """The flat events of one dataset among the messages."""
-    envelope = {"predicted_label": "int", "predicted_probability": "double", "true_label": "int", "model_version": "string"}
+    envelope = dict(predicted_label="int", predicted_probability="double", true_label="int", model_version="string")
     fields = [f"{json_field(f'features.{name}', kind)} AS {name}" for name, kind in types.items()]
     fields += [f"{json_field(name, kind)} AS {name}" for name, kind in envelope.items()]
     return f"""(
@@ -251,7 +252,8 @@ def explained(rows: str, version: str, features: Sequence[str]) -> str:
         paths AS (
             SELECT grp AS row_no, tree_no, leaf, sum(if(value <= above OR value > upto, 0, mark))::BIGINT AS followed
             FROM {numbers("inputs", CARD.features, "row_no")} JOIN players USING (feature) GROUP BY ALL)
-        SELECT * EXCLUDE (shap), coalesce(shap, 0) AS shap, (SELECT sum(worth) FROM worths WHERE known = 0) AS base_value
+        SELECT * EXCLUDE (shap), coalesce(shap, 0) AS shap,
+            (SELECT sum(worth) FROM worths WHERE known = 0) AS base_value
         FROM (SELECT *, unnest({list(features)}) AS feature FROM inputs)
         LEFT JOIN (SELECT row_no, feature, sum(shap) AS shap
             FROM paths JOIN solved USING (tree_no, leaf, followed) GROUP BY ALL) USING (row_no, feature))"""
@@ -279,13 +281,15 @@ COHORTS = """(
 STORED_PROFILE = profile_entries(
     "card_profile",
     "$.features",
-    "STRUCT(bin_edges DOUBLE[], expected_proportions DOUBLE[], min_val DOUBLE, max_val DOUBLE, mean DOUBLE, std DOUBLE)",
+    "STRUCT(bin_edges DOUBLE[], expected_proportions DOUBLE[], "
+    "min_val DOUBLE, max_val DOUBLE, mean DOUBLE, std DOUBLE)",
 )
 STORED_BINS = f"""(
     SELECT key AS feature, bin_no::INTEGER AS bin_no, value.bin_edges[bin_no] AS lower_edge,
         value.bin_edges[bin_no + 1] AS upper_edge, value.expected_proportions[bin_no] AS expected
     FROM (SELECT *, unnest(range(1, 11)) AS bin_no FROM {STORED_PROFILE}))"""
-STORED_SAMPLES = f"(SELECT key AS feature, unnest(value) AS value FROM {profile_entries('card_samples', '$', 'DOUBLE[]')})"
+STORED_SAMPLES = f"""(
+    SELECT key AS feature, unnest(value) AS value FROM {profile_entries("card_samples", "$", "DOUBLE[]")})"""
 STORED_IMPORTANCE = f"""(
     SELECT key AS feature, value AS importance FROM {profile_entries("shap_baseline", "$.features", "DOUBLE")})"""
 STORED_TOP_FEATURES = """(

@@ -20,7 +20,10 @@ def build_session(app_name: str = "leeway", master: str | None = None, settings:
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # These three cut the fixed cost of planning, which is most of a small trigger's time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

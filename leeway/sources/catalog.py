@@ -71,12 +71,13 @@ class ModelCatalog:
 
     def promote(self, version: str, artifact: str, at: datetime) -> None:
         """Let a saved pipeline serve from the given instant. Promoting a version again changes nothing."""
-        row = (version, self.spec.dataset, at, None, None, artifact)
-        storage.append_new(small_table(self.spark, [row], schemas.STORED_MODELS), self.path, ["dataset", "model_version"])
+        row = small_table(self.spark, [(version, self.spec.dataset, at, None, None, artifact)], schemas.STORED_MODELS)
+        storage.append_new(row, self.path, ["dataset", "model_version"])
 
     def _rows(self) -> DataFrame:
         require_path(self.spark, self.path, "model catalog")
-        return self.spark.read.schema(schemas.STORED_MODELS).parquet(self.path).where(F.col("dataset") == self.spec.dataset)
+        table = self.spark.read.schema(schemas.STORED_MODELS).parquet(self.path)
+        return table.where(F.col("dataset") == self.spec.dataset)
 
     def _load(self, wanted: Column) -> dict[str, Classifier]:
         nodes = F.when(F.size("nodes") <= MAX_STORED_NODES, F.col("nodes"))

@@ -58,9 +58,9 @@ def rejected_messages(messages: DataFrame, specs: Sequence[FeatureSpec]) -> Data
 
 
 def event_payload(spec: FeatureSpec, model_version: str, tags: Mapping[str, Column]) -> Column:
-    """A scored row with its ``label`` as one line of JSON. ``tags`` are further fields that say where it is from."""
+    """A scored row with its ``event_id`` and ``label`` as one line of JSON. ``tags`` say where it is from."""
     event = F.struct(
-        F.col(spec.key).cast("string").alias("event_id"),
+        "event_id",
         F.lit(spec.dataset).alias("dataset"),
         *[value.alias(name) for name, value in tags.items()],
         F.current_timestamp().alias("timestamp"),

@@ -30,8 +30,8 @@ class MetricLog:
 
     def lines(self, figures: DataFrame) -> DataFrame:
         """Unrounded figures as lines of this log."""
-        names = StructType.fromDDL(self.schema).names
-        return figures.select([F.round(name, self.places[name]).alias(name) if name in self.places else name for name in names])
+        rounded = figures.withColumns({name: F.round(name, places) for name, places in self.places.items()})
+        return rounded.select(StructType.fromDDL(self.schema).names)
 
     def write(self, figures: DataFrame, folder: str) -> None:
         """Write one instalment into a folder of its own; writing it again takes its place."""

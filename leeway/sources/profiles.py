@@ -11,7 +11,7 @@ from leeway.errors import MissingInputError, TooLargeError
 from leeway.functions.columns import constant
 from leeway.functions.times import utc_now
 from leeway.operators.histograms import Bins
-from leeway.operators.reshape import union_all
+from leeway.operators.reshape import conform, union_all
 from leeway.session import small_table
 from leeway.sources import schemas, storage
 from leeway.sources.tables import read_table, require_path
@@ -32,6 +32,11 @@ _LAYOUTS = {
 }
 PROFILE_NAMES = list(_LAYOUTS)
 
+_FLAT = "profile_name string, feature string, statistic string, item string, number double"
+
+# Where a line stands in the JSON object that it belongs to.
+_OPEN, _INSIDE, _CLOSE = range(3)
+
 
 @dataclass(frozen=True)
 class NumericBaseline:
@@ -98,49 +103,24 @@ def flatten_profiles(documents: DataFrame) -> DataFrame:
     ``item`` is a category, a position from 1 within a list, or empty for a single number.
     """
     binned, samples, importance, mixed = (
-        documents.where(F.col("profile_name") == name).select("profile_name", F.from_json("json_text", layout).alias("doc"))
+        documents.where(F.col("profile_name") == name).withColumn("doc", F.from_json("json_text", layout))
         for name, layout in _LAYOUTS.items()
     )
-
-    def unnest(rows: DataFrame, *generators: str) -> DataFrame:
-        for generator in generators:
-            rows = rows.selectExpr("*", generator)
-        return rows
-
-    def figures(rows: DataFrame, feature: str, statistic: str, item: str, number: str) -> DataFrame:
-        return rows.selectExpr(
-            "profile_name",
-            f"{feature} AS feature",
-            f"{statistic} AS statistic",
-            f"string({item}) AS item",
-            f"double({number}) AS number",
-        )
-
-    def summaries(rows: DataFrame, field: str) -> DataFrame:
-        as_list = "try_variant_get(figure, '$', 'array<double>')"
-        numbers = unnest(
-            rows,
-            f"explode(doc.{field}) AS (name, statistics)",
-            "explode(statistics) AS (label, figure)",
-            f"posexplode(coalesce({as_list}, array(try_variant_get(figure, '$', 'double')))) AS (place, value)",
-        )
-        return figures(numbers, "name", "label", f"if({as_list} IS NULL, '', string(place + 1))", "value")
-
-    shares = unnest(mixed, "explode(doc.categorical_profiles) AS (name, shares)", "explode(shares) AS (category, share)")
-    drawn = unnest(samples, "explode(doc) AS (name, sample)", "posexplode(sample) AS (place, value)")
-    ranked = unnest(importance, "posexplode(doc.top_5_features) AS (place, name)")
-    return union_all(
-        [
-            figures(binned, "''", "'num_bins'", "''", "doc.num_bins"),
-            summaries(binned, "features"),
-            figures(drawn, "name", "'sample'", "place + 1", "value"),
-            figures(unnest(importance, "explode(doc.features) AS (name, value)"), "name", "'mean_abs_shap'", "''", "value"),
-            figures(ranked, "name", "'top_rank'", "''", "place + 1"),
-            figures(mixed, "''", "'total_baseline_samples'", "''", "doc.total_baseline_samples"),
-            figures(shares, "name", "'share'", "category", "share"),
-            summaries(mixed, "numerical_profiles"),
-        ]
-    ).where("number IS NOT NULL")
+    drawn = _unnest(samples, "explode(doc) AS (feature, sample)", "posexplode(sample) AS (place, number)")
+    weights = _unnest(importance, "explode(doc.features) AS (feature, number)")
+    ranked = _unnest(importance, "posexplode(doc.top_5_features) AS (place, feature)")
+    shares = _unnest(mixed, "explode(doc.categorical_profiles) AS (feature, own)", "explode(own) AS (item, number)")
+    parts = [
+        binned.selectExpr("*", "'num_bins' AS statistic", "doc.num_bins AS number"),
+        _summary_figures(binned, "doc.features"),
+        drawn.selectExpr("*", "'sample' AS statistic", "place + 1 AS item"),
+        weights.selectExpr("*", "'mean_abs_shap' AS statistic"),
+        ranked.selectExpr("*", "'top_rank' AS statistic", "place + 1 AS number"),
+        mixed.selectExpr("*", "'total_baseline_samples' AS statistic", "doc.total_baseline_samples AS number"),
+        shares.selectExpr("*", "'share' AS statistic"),
+        _summary_figures(mixed, "doc.numerical_profiles"),
+    ]
+    return union_all(conform(part, _FLAT) for part in parts).fillna("", ["feature", "item"]).dropna(subset="number")
 
 
 def write_profile(spark: SparkSession, folder: str, name: str, document: Mapping) -> None:
@@ -150,30 +130,57 @@ def write_profile(spark: SparkSession, folder: str, name: str, document: Mapping
 def write_mixed_profile(figures: DataFrame, spec: FeatureSpec, folder: str) -> None:
     """Write the result of ``mixed_profile`` as one JSON document, in place of the stored one.
 
-    Category shares can be many, so Spark writes them as sorted lines; only the frame around them is built here.
+    Category shares can be many, so Spark writes them as sorted lines. Only the frame around them is built here,
+    and with it each feature's first share, the one that no comma precedes.
     """
-    is_share = F.col("statistic") == "share"
-    shares = figures.where(is_share)
-    first_shares = shares.groupBy("feature", "statistic").agg(F.min("item").alias("item"), F.min_by("number", "item").alias("number"))
-    frame = {(row.feature, row.statistic, row.item): row.number for row in figures.where(~is_share).unionByName(first_shares).collect()}
-    first = {feature: item for feature, statistic, item in frame if statistic == "share"}
-    head = {
+    shares = figures.where("statistic = 'share'")
+    firsts = dict(shares.groupBy("feature").agg(F.min(F.struct("item", "number"))).collect())
+    head = json.dumps(_mixed_head(figures, spec), indent=2).removesuffix("\n}")
+    frame = [(_OPEN, "", _OPEN, f'{head},\n  "categorical_profiles": {{'), (_CLOSE, "", _CLOSE, "  }\n}")]
+    for position, (feature, first) in enumerate(sorted(firsts.items())):
+        opening = f"{json.dumps(feature)}: {{{json.dumps(first['item'])}: {json.dumps(first['number'])}"
+        frame.append((_INSIDE, feature, _OPEN, f"    , {opening}" if position else f"    {opening}"))
+        frame.append((_INSIDE, feature, _CLOSE, "    }"))
+
+    first_items = constant({feature: first["item"] for feature, first in firsts.items()}, "map<string, string>")
+    pair = F.to_json(F.create_map("item", "number"))
+    line = F.concat(F.lit("      , "), F.substring(pair, 2, F.length(pair) - 2))
+    others = shares.where(F.col("item") != first_items[F.col("feature")])
+    lines = small_table(figures.sparkSession, frame, "section int, feature string, part int, line string").union(
+        others.select(F.lit(_INSIDE), "feature", F.lit(_INSIDE), line)
+    )
+    lines.orderBy(lines.columns).select("line").write.mode("overwrite").text(f"{folder}/{MIXED}.json")
+
+
+def _mixed_head(figures: DataFrame, spec: FeatureSpec) -> dict:
+    """Everything in a mixed profile but its category shares: thirteen figures per numeric feature."""
+    rows = figures.where("statistic != 'share'").collect()
+    number = {(row.feature, row.statistic, row["item"]): row.number for row in rows}
+    return {
         "dataset": spec.dataset,
         "created_at": utc_now().isoformat(),
-        "total_baseline_samples": int(frame["", "total_baseline_samples", ""]),
+        "total_baseline_samples": int(number["", "total_baseline_samples", ""]),
         "numerical_profiles": {
-            feature: {statistic: frame[feature, statistic, ""] for statistic in ("mean", "std", "min", "max")}
-            | {"quantiles": [frame[feature, "quantiles", str(decile)] for decile in range(1, 10)]}
+            feature: {statistic: number[feature, statistic, ""] for statistic in ("mean", "std", "min", "max")}
+            | {"quantiles": [number[feature, "quantiles", str(decile)] for decile in range(1, 10)]}
             for feature in spec.numeric
         },
     }
-    lines = [(0, "", 0, json.dumps(head, indent=2).removesuffix("\n}") + ',\n  "categorical_profiles": {'), (2, "", 0, "  }\n}")]
-    for position, (feature, item) in enumerate(sorted(first.items())):
-        opening = json.dumps({feature: {item: frame[feature, "share", item]}})[1:-2]
-        lines += [(1, feature, 0, "    " + ", " * (position > 0) + opening), (1, feature, 2, "    }")]
-    entry = F.to_json(F.create_map("item", "number"))
-    entries = shares.where(F.col("item") != constant(first, "map<string, string>")[F.col("feature")]).select(
-        F.lit(1), "feature", F.lit(1), F.concat(F.lit("      , "), F.substring(entry, 2, F.length(entry) - 2))
+
+
+def _unnest(rows: DataFrame, *generators: str) -> DataFrame:
+    for generator in generators:
+        rows = rows.selectExpr("*", generator)
+    return rows
+
+
+def _summary_figures(documents: DataFrame, field: str) -> DataFrame:
+    """The rows of an object that gives each feature some named numbers and lists of numbers."""
+    as_list = "try_variant_get(figure, '$', 'array<double>')"
+    figures = _unnest(
+        documents,
+        f"explode({field}) AS (feature, figures)",
+        "explode(figures) AS (statistic, figure)",
+        f"posexplode(coalesce({as_list}, array(try_variant_get(figure, '$', 'double')))) AS (place, number)",
     )
-    document = small_table(figures.sparkSession, lines, "section int, feature string, part int, line string").union(entries)
-    document.orderBy(document.columns).select("line").write.mode("overwrite").text(f"{folder}/{MIXED}.json")
+    return figures.selectExpr("*", f"if({as_list} IS NULL, NULL, place + 1) AS item")

@@ -22,12 +22,12 @@ def lake_schema(spec: FeatureSpec) -> str:
 MESSAGES = "message_id bigint, received_at timestamp, payload string"
 
 _LOG_LINE = "line_id bigint, monitor_id bigint, window_end timestamp, batch_id bigint"
-PSI_LOG = f"{_LOG_LINE}, record_count bigint, feature string, psi double, ks_stat double, ks_pvalue double, is_drift boolean"
-CATEGORICAL_LOG = (
-    f"{_LOG_LINE}, record_count bigint, feature string, psi double, chi2 double, p_value double, cramers_v double, "
-    "is_drift boolean"
+_DRIFT_LINE = f"{_LOG_LINE}, record_count bigint, feature string, psi double"
+PSI_LOG = f"{_DRIFT_LINE}, ks_stat double, ks_pvalue double, is_drift boolean"
+CATEGORICAL_LOG = f"{_DRIFT_LINE}, chi2 double, p_value double, cramers_v double, is_drift boolean"
+ACCURACY_LOG = (
+    f"{_LOG_LINE}, record_count bigint, model_version string, fraud_f1 double, macro_f1 double, accuracy double"
 )
-ACCURACY_LOG = f"{_LOG_LINE}, record_count bigint, model_version string, fraud_f1 double, macro_f1 double, accuracy double"
 SHAP_LOG = f"{_LOG_LINE}, feature string, baseline_shap double, batch_shap double, drift_ratio double"
 
 REGISTRY = (

@@ -24,6 +24,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether the path holds folders named after the column's values. The listing stops at the first one."""
+    system, location = _resolve(spark, path)
+    entries = system.listStatusIterator(location) if system.exists(location) else None
+    while entries is not None and entries.hasNext():
+        if (name := entries.next().getPath().getName())[0] not in "._":
+            return name.startswith(f"{column}=")
+    return False
+
+
 def few_file_sizes(spark: SparkSession, path: str, at_most: int) -> dict[str, int]:
     """The size of each data file at or in the path; nothing if there are more than ``at_most`` or there are folders."""
     system, location = _resolve(spark, path)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from leeway.errors import MissingInputError
 from leeway.operators.registry import parse_entries
-from leeway.operators.reshape import tagged_union
-from leeway.sources import metric_logs, schemas, storage
+from leeway.operators.reshape import conform, tagged_union
+from leeway.sources import schemas, storage
 from leeway.sources.audit_logs import ALERT_LOG, RETRAIN_LOG, audit_lines, parse_audit
 from leeway.sources.deployment import Deployment
+from leeway.sources.metric_logs import ACCURACY, CATEGORICAL, PSI, SHAP
 from leeway.sources.registry import read_registry
 from leeway.sources.tables import table_path
 from leeway.sources.text_files import read_lines
@@ -45,16 +46,23 @@ class Telemetry:
 
     @classmethod
     def of_deployment(cls, spark: SparkSession, deployment: Deployment) -> "Telemetry":
-        logs = [metric_logs.PSI, metric_logs.ACCURACY, metric_logs.SHAP]
-        paths = {f"{log.name} log": deployment.log(log.name) for log in logs}
-        paths |= {"audit log": deployment.log(RETRAIN_LOG), "registry": deployment.registry}
-        files = {name: read_lines(spark, deployment.log(name)) for name in (ALERT_LOG, RETRAIN_LOG)}
-        return cls(
-            *[log.read(spark, deployment.log(log.name)) for log in logs],
-            audit_lines(tagged_union(files, "file_name").withColumn("monitor_id", F.lit(deployment.monitor_id).cast("bigint"))),
-            read_registry(spark, deployment.registry).withColumn("entry_id", F.col("seq").cast("bigint")).drop("seq"),
-            [source for source, path in paths.items() if not storage.exists(spark, path)],
+        """The categorical log counts as part of the PSI log, with its chi-square p-value as the test's."""
+        psi, categorical, accuracy, shap = (
+            log.read(spark, deployment.log(log.name)) for log in (PSI, CATEGORICAL, ACCURACY, SHAP)
         )
+        drift = psi.unionByName(conform(categorical.withColumnRenamed("p_value", "ks_pvalue"), PSI.schema))
+        files = {name: read_lines(spark, deployment.log(name)) for name in (ALERT_LOG, RETRAIN_LOG)}
+        lines = tagged_union(files, "file_name").withColumn("monitor_id", F.lit(deployment.monitor_id).cast("bigint"))
+        entries = read_registry(spark, deployment.registry).withColumn("entry_id", F.col("seq").cast("bigint"))
+        paths = {
+            "psi log": [deployment.log(PSI.name), deployment.log(CATEGORICAL.name)],
+            "accuracy log": [deployment.log(ACCURACY.name)],
+            "shap log": [deployment.log(SHAP.name)],
+            "audit log": [deployment.log(RETRAIN_LOG)],
+            "registry": [deployment.registry],
+        }
+        missing = [source for source, own in paths.items() if not any(storage.exists(spark, path) for path in own)]
+        return cls(drift, accuracy, shap, audit_lines(lines), entries.drop("seq"), missing)
 
     @property
     def audit(self) -> DataFrame:

@@ -16,7 +16,7 @@ from leeway.sources import storage
 from leeway.sources.audit_logs import ALERT_LOG, alert_records, append_records
 from leeway.sources.deployment import Deployment
 from leeway.spec import DEFAULT_POLICY, DriftPolicy
-from leeway.streaming.triggers import epoch_folder, start_stream
+from leeway.streaming.triggers import epoch_folder, start_stream, state_store_defaults
 
 # One task holds a series' lines of a trigger. A source should deliver no more than this many lines at a time.
 LINES_PER_TRIGGER = 5_000_000
@@ -57,7 +57,8 @@ def start_alerting(
         stored = storage.replace_table(alerts, f"{deployment.table('alerts')}/{epoch_folder(epoch)}")
         append_records(alert_records(stored), deployment.log(ALERT_LOG), epoch_folder(epoch))
 
-    return start_stream(streaming_alerts(verdicts, policy), store, deployment.state("alerting"), live)
+    with state_store_defaults(verdicts.sparkSession):
+        return start_stream(streaming_alerts(verdicts, policy), store, deployment.state("alerting"), live)
 
 
 def read_alerts(spark: SparkSession, deployment: Deployment) -> DataFrame:

@@ -14,7 +14,7 @@ from leeway.sources import storage
 from leeway.sources.deployment import Deployment
 from leeway.sources.events import parse_events
 from leeway.spec import FeatureSpec
-from leeway.streaming.triggers import epoch_folder, start_stream
+from leeway.streaming.triggers import epoch_folder, start_stream, state_store_defaults
 
 _KEY = ["dataset", "window_start"]
 _STORED = (
@@ -22,9 +22,6 @@ _STORED = (
     "accuracy double, day bigint"
 )
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def quality_by_event_time(messages: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
     """Counts and quality per dataset and ten-second window of event time, for a stream or a table.
@@ -52,19 +49,10 @@ def quality_by_event_time(messages: DataFrame, specs: Sequence[FeatureSpec]) ->
 def start_quality_tracking(
     messages: DataFrame, deployment: Deployment, specs: Sequence[FeatureSpec], live: bool = False
 ) -> StreamingQuery:
-    """Keep one stored row per window up to date.
-
-    The digests of all messages stay in the state, so it is kept in RocksDB unless the session chooses a store.
-    """
-    settings, checkpoint = messages.sparkSession.conf, deployment.state("quality/checkpoint")
-    chosen = settings.get(_STATE_STORE, None)
-    settings.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
-        windows = quality_by_event_time(messages, specs)
+    """Keep one stored row per window up to date. The state grows by one digest per message."""
+    windows, checkpoint = quality_by_event_time(messages, specs), deployment.state("quality/checkpoint")
+    with state_store_defaults(messages.sparkSession):
         return start_stream(windows, partial(_upsert, deployment), checkpoint, live, mode="update")
-    finally:
-        if not chosen:
-            settings.unset(_STATE_STORE)
 
 
 def read_quality(spark: SparkSession, deployment: Deployment) -> DataFrame:

@@ -1,11 +1,20 @@
 """Starting a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from leeway.functions.times import BATCH_SECONDS
+from leeway.session import core_count
+
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_stream(
@@ -20,6 +29,23 @@ def start_stream(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+@contextmanager
+def state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream started in this block keeps its state in RocksDB, off the heap, with one partition per core.
+
+    Whatever the session has chosen itself stays as it is.
+    """
+    defaults = _ROCKSDB | {"spark.sql.shuffle.partitions": str(core_count(spark))}
+    unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
+
+
 def epoch_folder(epoch: int) -> str:
     """The name of an epoch's instalment. Names sort in the order of the epochs."""
     return f"epoch-{epoch:010d}"

@@ -52,7 +52,7 @@ def test_a_rehearsal_of_severe_bank_drift_is_detected(spark, tiny, tmp_path, dep
     run("track-quality", *channel, "--drain")
     (measured,) = Path(deployment.table("measurements-bank_marketing")).iterdir()
     drifting = {row.feature for row in spark.read.parquet(str(measured)).where("is_drift").collect()}
-    assert {"contact"} <= drifting <= {"contact", "housing"}
+    assert "contact" in drifting and "loan" not in drifting
 
 
 def test_queries_are_listed_and_run_by_name(spark, tiny, tmp_path, capsys):

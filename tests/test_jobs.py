@@ -4,17 +4,18 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from leeway.errors import MissingInputError
 from leeway.jobs import reports
 from leeway.jobs.baseline import build_numeric_baseline
 from leeway.jobs.history import retrain_through_history
-from leeway.jobs.publish import score_and_publish
+from leeway.jobs.publish import score_and_publish, unchanged_traffic
 from leeway.jobs.retrain import Retrainer, retrain_and_promote
 from leeway.jobs.train import train_mixed_model, train_numeric_model
+from leeway.operators.histograms import numeric_psi
 from leeway.operators.labelled import usable_events, usable_rows
 from leeway.operators.scoring import score
+from leeway.plans import datasets, scoring
 from leeway.plans.inputs import card_baseline, catalog
 from leeway.sources import profiles
 from leeway.sources.audit_logs import RETRAIN_LOG
@@ -75,10 +76,11 @@ def test_a_built_baseline_reads_back_and_repeats(spark, small, deployment):
 
 def test_published_events_parse_back_to_their_rows(spark, small, tmp_path):
     source, channel, models = table_path(small, "card_transactions"), str(tmp_path / "topic"), catalog(spark, small)
+    traffic = unchanged_traffic(spark.read.parquet(source), CARD)
     with pytest.raises(MissingInputError):
-        score_and_publish(spark, source, models, "v9", channel)
+        score_and_publish(traffic, models, "v9", channel)
     assert not Path(channel).exists()
-    sent = score_and_publish(spark, source, models, "v1", channel)
+    sent = score_and_publish(traffic, models, "v1", channel)
     assert {len(json.loads(row.payload)) for row in sent.collect()} == {10}
     events = parse_events(spark.read.parquet(channel), [CARD])
     expected = score(spark.read.parquet(source), models.load("v1")).where("probability IS NOT NULL")
@@ -89,6 +91,25 @@ def test_published_events_parse_back_to_their_rows(spark, small, tmp_path):
     )
 
 
+def test_a_card_rehearsal_drifts_more_with_each_phase(spark, small):
+    sent = scoring.publish_card_rehearsal(spark, small).selectExpr("scenario", "now() AS received_at", "payload")
+    events, pool = parse_events(sent, [CARD]), datasets.ordered_holdout(spark, small)
+    complete = load(spark, small, "card_transactions").dropna(subset=CARD.features).join(pool, CARD.key, "left_semi")
+    assert events.select("event_id").distinct().count() == sent.count() == 3 * complete.count()
+    measured = numeric_psi(events, card_baseline(spark, small).bins, ["scenario"]).where("feature = 'v14'")
+    psi = dict(measured.select("scenario", "psi").collect())
+    assert psi["normal"] < 0.1 < psi["mild"] < psi["severe"]
+
+
+def test_a_natural_bank_rehearsal_sends_each_cohort_as_a_phase(spark, tiny):
+    sent = scoring.publish_bank_rehearsal(spark, tiny)
+    scored = score(load(spark, tiny, "bank_contacts"), catalog(spark, tiny, BANK).load("v1_bank"))
+    expected = datasets.assign_cohorts(spark, tiny).join(scored.where("probability IS NOT NULL"), BANK.key)
+    assert_same_rows(sent.select(BANK.key, "scenario", "probability"), expected[BANK.key, "cohort", "probability"])
+    phases = {(row.scenario, json.loads(row.payload)["phase"]) for row in sent.collect()}
+    assert phases == {("normal", "NORMAL"), ("mild", "MILD DRIFT"), ("severe", "SEVERE DRIFT")}
+
+
 def test_a_promoted_candidate_is_released_once(spark, small, deployment, monkeypatch):
     training, lake = load(spark, small, "card_transactions"), load(spark, small, "card_lake")
     outcome = Retrainer(training, deployment, trees=TREES).run("first", lake, "v1", FixedAnswer("0D"))

@@ -58,6 +58,14 @@ def test_deliveries_add_up_and_can_be_repeated_and_replaced(spark, deployment):
     assert stored_keys(spark, lake, range(2, 1000)) == [(2, "e"), (3, "d")]
 
 
+def test_a_filter_on_the_batch_does_not_open_other_files(spark, deployment):
+    lake = deployment.lake(TOY)
+    replace_batches(events(spark, (1, "a"), (2, "b")), lake, TOY)
+    # Made up for the test: a file that would fail any task that opened it.
+    Path(lake, "batch_id=1", "unreadable.parquet").write_text("not Parquet")
+    assert stored_keys(spark, lake, range(2, 1000)) == [(2, "b")]
+
+
 def test_merged_log_keeps_awkward_values_exactly(spark, deployment):
     versions = [None, "", " padded ", 'a "quoted", comma', "two\nlines", "return\rfeed\r\n", "back\\slash\\", "#", "null", "版"]
     lines = [(n, 1, MOMENT, n, 10, version, NAN, None, 0.1 + 0.2) for n, version in enumerate(versions)]
