@@ -17,9 +17,12 @@ def is_blank(line: str) -> Column:
 
 
 def split_cells(line: str, separator: str) -> Column:
-    """The line's cells without their quoting, empty ones as null. Null if a quoted cell is not closed properly."""
+    """The line's cells without their quoting, empty ones as null. Null if a quote is never closed.
+
+    Only a quote at the start of a cell opens one. Text after the closing quote stays part of the cell.
+    """
     delimiter = re.escape(separator)
-    cell = rf'\G("(?:[^"]++|"")*+"|(?!")[^{delimiter}]*+){delimiter}'
+    cell = rf'\G("(?:[^"]++|"")*+"[^{delimiter}]*+|(?!")[^{delimiter}]*+){delimiter}'
     ended = F.concat(F.col(line), F.lit(separator))
     quoted_cells = F.transform(F.regexp_extract_all(ended, F.lit(cell)), _unquoted)
     cells = F.when(~F.col(line).contains('"'), F.split(line, delimiter)).when(
@@ -35,5 +38,5 @@ def typed_cell(cell: Column, kind: str) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inside).otherwise(cell)
+    inside = F.regexp_replace(cell, r'\A"((?:[^"]++|"")*+)"', "$1")
+    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

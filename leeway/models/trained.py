@@ -139,6 +139,8 @@ def fit_forest(
         # MLlib bounds the children of a split; two children of half the bound make a parent of at least the bound.
         minInstancesPerNode=math.ceil(min_split_rows / 2),
         minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE if 2**depth > MAX_LEAVES_PER_TREE else 0.0,
+        # Remembering each row's node, rather than descending from the root at every level, halves the time.
+        cacheNodeIds=True,
         seed=seed,
     )
     return _fit(train.withColumn("_weight", sizes.balanced_weight() if balanced else F.lit(1.0)), sizes, spec, forest)

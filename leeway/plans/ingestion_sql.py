@@ -9,7 +9,7 @@ _WHOLE = r" *[+-]?\d+ *"
 
 def _csv_lines(file_name: str, separator: str, types: dict, label: str, label_problem: str) -> str:
     """The data lines with their ``problem`` and their cells, still as text, under the header's names."""
-    cell = f"""("(?:[^"]|"")*"|[^"{separator}][^{separator}]*|){separator}"""
+    cell = f"""("(?:[^"]|"")*"(?:[^"{separator}][^{separator}]*)?|[^"{separator}][^{separator}]*|){separator}"""
     cells = ", ".join(f"nullif(cells[list_position(header, '{name}')], '') AS {name}" for name in [*types, label])
     unreadable = " OR ".join(
         f"({name} IS NOT NULL AND NOT (regexp_full_match({name}, '{_WHOLE if kind == 'int' else _DECIMAL}') "
@@ -21,11 +21,12 @@ def _csv_lines(file_name: str, separator: str, types: dict, label: str, label_pr
         WITH split AS (
             SELECT line_id, monitor_id, regexp_full_match(line_text || '{separator}', '(?:{cell})*') AS is_closed,
                 list_transform(regexp_extract_all(line_text || '{separator}', '{cell}', 1),
-                    lambda c: if(c[1] = '"', replace(c[2:-2], '""', '"'), c)) AS cells
+                    lambda c: if(c[1] = '"', replace(regexp_replace(c, '^"(([^"]|"")*)"', '\\1'), '""', '"'), c))
+                    AS cells
             FROM text_lines WHERE file_name = '{file_name}' AND trim(line_text, ' ') != ''),
         named AS (
-            SELECT line_id, monitor_id, is_closed AND len(cells) = len(header) AS fits, {cells}
-            FROM (SELECT *, first(cells) OVER file AS header FROM split
+            SELECT line_id, monitor_id, coalesce(is_closed AND len(cells) = len(header), false) AS fits, {cells}
+            FROM (SELECT *, first(if(is_closed, cells, NULL)) OVER file AS header FROM split
                 WINDOW file AS (PARTITION BY monitor_id ORDER BY line_id) QUALIFY row_number() OVER file > 1))
         SELECT *, CASE WHEN NOT fits THEN 'field_count' WHEN {unreadable} THEN 'bad_number'
             WHEN {label_problem} THEN 'bad_label' END AS problem

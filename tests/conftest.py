@@ -10,8 +10,9 @@ from tests.support import data_folder
 @pytest.fixture(scope="session")
 def spark():
     # The tests are thousands of tiny jobs, for which the optimising compiler costs more than it saves.
-    os.environ.setdefault("JDK_JAVA_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.buffer.pageSize": "1m"}
+    jvm = "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    os.environ.setdefault("_JAVA_OPTIONS", jvm)
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.buffer.pageSize": "1m"}
     session = build_session("leeway tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

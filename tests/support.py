@@ -56,7 +56,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(_same(a, b, tolerance) for a, b in zip(got, wanted)), f"{got} != {wanted}"
+        assert all(_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
 def physical_plan(table: DataFrame) -> str:

@@ -10,7 +10,9 @@ from tests.support import NAN, assert_same_rows
 VERDICTS = "feature string, batch_id bigint, is_drift boolean"
 
 
-@pytest.mark.parametrize("history, alerting", [("TTTTTTT", [3, 6]), ("TTFTTT", [6]), ("TT T", [4]), ("FFFTT", []), ("", [])])
+@pytest.mark.parametrize(
+    "history, alerting", [("TTTTTTT", [3, 6]), ("TTFTTT", [6]), ("TT T", [4]), ("FFFTT", []), ("", [])]
+)
 def test_alerts_fall_on_every_third_drifting_batch(spark, history, alerting):
     rows = [("x", batch, mark == "T") for batch, mark in enumerate(history, start=1) if mark != " "]
     alerts = sustained_alerts(small_table(spark, rows, VERDICTS), ["feature"])
@@ -42,7 +44,11 @@ def test_heatmap_fills_gaps_within_a_monitor_only(spark, as_if_large):
 
 
 def test_correlation_needs_three_pairs_that_vary(spark):
-    pairs = {1: [(0.9, 0.1), (0.5, 0.5), (0.1, 0.9), (NAN, 0.3)], 2: [(0.9, 0.1), (0.5, 0.1), (0.1, 0.1)], 3: [(0.9, 0.1), (0.2, 0.5)]}
+    pairs = {
+        1: [(0.9, 0.1), (0.5, 0.5), (0.1, 0.9), (NAN, 0.3)],
+        2: [(0.9, 0.1), (0.5, 0.1), (0.1, 0.1)],
+        3: [(0.9, 0.1), (0.2, 0.5)],
+    }
     lines = [(monitor, batch, batch, f1, psi) for monitor, own in pairs.items() for batch, (f1, psi) in enumerate(own)]
     log = small_table(spark, lines, "monitor_id int, batch_id int, line_id int, fraud_f1 double, psi double")
     accuracy = log.selectExpr("*", "10 AS record_count", "1D AS macro_f1", "1D AS accuracy")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,15 +24,18 @@ SHARES = "feature string, category string, share double"
 
 
 def distance(first, second) -> float:
-    first, second = (np.sort([value for value in side if value is not None and value == value]) for side in (first, second))
+    first, second = (np.sort(pd.Series(side, dtype=float).dropna()) for side in (first, second))
     if not len(first) or not len(second):
         return 0.0
     pooled = np.concatenate([first, second])
-    return float(np.abs(first.searchsorted(pooled, "right") / len(first) - second.searchsorted(pooled, "right") / len(second)).max())
+    shares = [side.searchsorted(pooled, "right") / len(side) for side in (first, second)]
+    return float(np.abs(shares[0] - shares[1]).max())
 
 
 def grouped(spark, groups: dict):
-    return small_table(spark, [(name, value) for name, values in groups.items() for value in values], "name string, x double")
+    return small_table(
+        spark, [(name, value) for name, values in groups.items() for value in values], "name string, x double"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +59,12 @@ def sample() -> list[float]:
 
 
 def test_numeric_psi_known_answers(spark):
-    counts = {"even": [10] * 10, "tilted": [5] * 5 + [15] * 5, "one empty": [0, 20] + [10] * 8, "one bin": [0] * 9 + [7]}
-    groups = {name: [bin_no + 0.5 for bin_no, size in enumerate(sizes) for _ in range(size)] for name, sizes in counts.items()}
+    counts = {
+        "even": [10] * 10, "tilted": [5] * 5 + [15] * 5, "one empty": [0, 20] + [10] * 8, "one bin": [0] * 9 + [7]
+    }
+    groups = {
+        name: [bin_no + 0.5 for bin_no, size in enumerate(sizes) for _ in range(size)] for name, sizes in counts.items()
+    }
     measured = numeric_psi(grouped(spark, groups | {"no values": [None, NAN]}), TENTHS, ["name"])
     expected = {"even": 0.0, "tilted": 0.274653, "one empty": 1.220596, "one bin": 12.433856, "no values": 0.0}
     assert_same_rows(measured.select("name", "psi"), expected.items(), tolerance=1e-6)
@@ -96,7 +104,8 @@ def test_ks_without_a_baseline_finds_nothing(spark):
 
 def test_approximate_ks_keeps_its_bound_on_ties_and_constants(spark, odd_groups, sample):
     for baseline in (sample, [4.0] * 50, [1.0, 7.0]):
-        for row in approximate_ks_distance(grouped(spark, odd_groups), grouped(spark, {"": baseline}), ["x"], ["name"]).collect():
+        rows, table = grouped(spark, odd_groups), grouped(spark, {"baseline": baseline})
+        for row in approximate_ks_distance(rows, table, ["x"], ["name"]).collect():
             assert row.baseline_count == len(baseline)
             assert row.ks_estimate == pytest.approx(distance(odd_groups[row.name], baseline), abs=0.01)
 

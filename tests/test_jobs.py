@@ -28,7 +28,9 @@ from leeway.spec import BANK, CARD
 from tests.support import FixedAnswer, assert_same_rows, json_lines, rows_of
 
 TREES = 8
-RETRAIN_FIELDS = ["timestamp", "status", "baseline_v1_f1", "retrained_v2_f1", "f1_recovery_delta", "model_artifact", "action"]
+RETRAIN_FIELDS = [
+    "timestamp", "status", "baseline_v1_f1", "retrained_v2_f1", "f1_recovery_delta", "model_artifact", "action"
+]
 
 
 def test_card_training_releases_the_better_model(spark, small, deployment):
@@ -39,7 +41,9 @@ def test_card_training_releases_the_better_model(spark, small, deployment):
     assert best.train_rows + best.test_rows == usable_rows(spark.read.parquet(source), CARD).count()
     (entry,) = read_registry(spark, deployment.registry).collect()
     assert (entry.model_version, entry.status, entry.model_type) == ("v1", "active", best.model_type)
-    assert (entry.positive_f1, entry.features, entry.test_samples) == (round(best.positive_f1, 4), CARD.features, best.test_rows)
+    assert (entry.positive_f1, entry.features, entry.test_samples) == (
+        round(best.positive_f1, 4), CARD.features, best.test_rows
+    )
     assert ModelCatalog(spark, deployment.catalog, CARD).load("v1").model_type == best.model_type
     assert spark.read.parquet(deployment.report("training-creditcard/classes")).count() == 10
     assert spark.read.parquet(deployment.report("training-creditcard/class_balance")).first().positives > 0
@@ -114,7 +118,9 @@ def test_a_promoted_candidate_is_released_once(spark, small, deployment, monkeyp
     training, lake = load(spark, small, "card_transactions"), load(spark, small, "card_lake")
     outcome = Retrainer(training, deployment, trees=TREES).run("first", lake, "v1", FixedAnswer("0D"))
     assert (outcome.status, outcome.version, outcome.old_f1) == ("SUCCESS", "v2", 0) and outcome.new_roc_auc > 0.8
-    assert outcome.corpus_rows + outcome.eval_rows == usable_rows(training, CARD).count() + usable_events(lake, CARD).count()
+    assert outcome.corpus_rows + outcome.eval_rows == usable_rows(
+        training, CARD
+    ).count() + usable_events(lake, CARD).count()
 
     monkeypatch.delattr("leeway.jobs.retrain.fit_forest")
     assert Retrainer(training, deployment).run("first", lake, "v1", FixedAnswer("0D")) == outcome
@@ -144,8 +150,12 @@ def test_retraining_needs_a_model_but_no_lake(spark, tiny, deployment):
 
 def test_versions_succeed_each_other_through_the_history(spark, small, deployment):
     lake = load(spark, small, "card_lake").where("batch_id < 30")
-    retrainer = Retrainer(load(spark, small, "card_transactions"), deployment, shift={}, trees=TREES, hold_out_traffic=True)
-    history = sorted(retrain_through_history(lake, retrainer, card_baseline(spark, small), "v1", FixedAnswer("0D")).collect())
+    retrainer = Retrainer(
+        load(spark, small, "card_transactions"), deployment, shift={}, trees=TREES, hold_out_traffic=True
+    )
+    history = sorted(
+        retrain_through_history(lake, retrainer, card_baseline(spark, small), "v1", FixedAnswer("0D")).collect()
+    )
     assert len(history) >= 2 and sum(row.served_rows for row in history) == lake.count()
     for earlier, later in zip(history, history[1:]):
         assert (earlier.status, earlier.successor) == ("SUCCESS", later.model_version)
@@ -168,7 +178,9 @@ def test_reports_say_what_is_missing(spark, tiny, deployment, caplog):
     with pytest.raises(MissingInputError, match="no psi log and no accuracy log"):
         reports.report_drift_against_accuracy(spark, nothing, deployment)
     source, lake = table_path(tiny, "card_transactions"), table_path(tiny, "card_lake")
-    assert reports.verify_recovery(spark, source, catalog(spark, tiny), "v1", "v2", lake, nothing, deployment).count() == 4
+    assert reports.verify_recovery(
+        spark, source, catalog(spark, tiny), "v1", "v2", lake, nothing, deployment
+    ).count() == 4
     assert "no registry" in caplog.text and "no audit log" in caplog.text
     batches = spark.read.parquet(lake).select("batch_id").distinct().count()
     assert spark.read.parquet(deployment.report("recovery/lake")).first().batch_count == batches

@@ -12,7 +12,9 @@ SCORES = "name string, label int, probability double"
 
 
 def test_ratios_known_answers(spark):
-    counts = [("rare", 74, 3, 24, 56861), ("weak", 271, 111, 787, 7874), ("all negative", 0, 0, 0, 12), ("none", 0, 0, 0, 0)]
+    counts = [
+        ("rare", 74, 3, 24, 56861), ("weak", 271, 111, 787, 7874), ("all negative", 0, 0, 0, 12), ("none", 0, 0, 0, 0)
+    ]
     measured = metrics.with_ratios(small_table(spark, counts, COUNTS))
     expected = [
         ("rare", 0.9610, 0.7551, 0.8457, 0.9227),
@@ -48,7 +50,9 @@ def test_ranking_metrics_known_answers(spark):
 
 def test_ranking_metrics_equal_counting_all_pairs(spark, as_if_large):
     chance = random.Random(5)
-    rows = [("a", int(chance.random() < score), round(score, 2)) for score in (chance.random() ** 3 for _ in range(600))]
+    rows = [
+        ("a", int(chance.random() < score), round(score, 2)) for score in (chance.random() ** 3 for _ in range(600))
+    ]
     positives, negatives = ([score for _, label, score in rows if label == wanted] for wanted in (1, 0))
     area = sum((p > n) + (p == n) / 2 for p in positives for n in negatives) / len(positives) / len(negatives)
     precisions = [sum(q >= p for q in positives) / sum(q >= p for q in positives + negatives) for p in positives]
@@ -59,13 +63,17 @@ def test_ranking_metrics_equal_counting_all_pairs(spark, as_if_large):
 def test_batch_version_is_that_of_the_earliest_instant(spark):
     times = ["unknown", None, "2025-01-01T08:00:00Z", "2025-01-01T09:30:00+02:00", "2025-01-01T01:00:00"] * 2
     rows = [(1, f"event {number}", time, f"v{number}", None, 0) for number, time in enumerate(times)]
-    schema = "batch_id int, event_id string, event_time string, model_version string, true_label int, predicted_label int"
+    schema = (
+        "batch_id int, event_id string, event_time string, model_version string, true_label int, predicted_label int"
+    )
     measured = metrics.batch_performance(small_table(spark, rows, schema), ["batch_id"])
     assert_same_rows(measured, [(1, 10, "v3", 0, None, None, None)])
 
 
 def test_a_tie_goes_to_the_preferred_model(spark):
-    measured = metrics.with_ratios(small_table(spark, [("c", 5, 1, 1, 9), ("b", 5, 0, 2, 9), ("a", 1, 9, 5, 1)], COUNTS))
+    measured = metrics.with_ratios(
+        small_table(spark, [("c", 5, 1, 1, 9), ("b", 5, 0, 2, 9), ("a", 1, 9, 5, 1)], COUNTS)
+    )
     flagged = metrics.flag_champion(measured, F.col("model_version")).select("model_version", "is_champion")
     assert_same_rows(flagged, [("a", False), ("b", True), ("c", False)])
 

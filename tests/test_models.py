@@ -61,7 +61,9 @@ def worth(nodes: dict, row: dict, known: set) -> float:
 def shapley(nodes: dict, row: dict, feature: str) -> float:
     others = [name for name in row if name != feature]
     return sum(
-        (worth(nodes, row, {*known, feature}) - worth(nodes, row, set(known))) / (len(row) * math.comb(len(others), size))
+        (worth(nodes, row, {*known, feature}) - worth(nodes, row, set(known))) / (
+            len(row) * math.comb(len(others), size)
+        )
         for size in range(len(row))
         for known in combinations(others, size)
     )
@@ -92,7 +94,9 @@ def test_scores_and_attributions_follow_their_definitions(spark):
     base = worth(nodes, {}, set())
     expected = [(key, name, shapley(nodes, row, name), base) for key, row in enumerate(rows) for name in row]
     assert_same_rows(shap_values(table, model, ["id"]), expected, tolerance=1e-12)
-    without_rows = shap_importance(table.where("id > 99"), {"v": model}).select("feature", "mean_abs_shap", "importance_rank")
+    without_rows = shap_importance(table.where("id > 99"), {"v": model}).select(
+        "feature", "mean_abs_shap", "importance_rank"
+    )
     assert_same_rows(without_rows, [(name, 0.0, rank) for rank, name in enumerate(TOY.features, start=1)])
 
 
@@ -131,9 +135,12 @@ def test_bank_importance_sums_indicators_into_their_features(spark, tiny):
 def test_sampled_attribution_drift_is_close_to_the_full_one(spark, small):
     keys, monitored = ["batch_id", "feature"], card_baseline(spark, small).monitored
     explained = shap_values(load(spark, small, "card_lake"), catalog(spark, small).load("v1"), ["batch_id"])
-    spreads = explained.where(F.col("feature").isin(monitored)).groupBy(keys).agg(F.stddev_pop(F.abs("shap")).alias("spread"))
+    spreads = explained.where(F.col("feature").isin(monitored)).groupBy(keys).agg(
+        F.stddev_pop(F.abs("shap")).alias("spread")
+    )
     full = scoring.shap_drift(spark, small).select(*keys, "explained_rows", F.col("batch_shap").alias("full"))
-    both = scoring.shap_drift_sampled(spark, small).join(full, keys, "full").join(spreads, keys, "left").toArrow().to_pandas()
+    sampled = scoring.shap_drift_sampled(spark, small)
+    both = sampled.join(full, keys, "full").join(spreads, keys, "left").toArrow().to_pandas()
     assert (both.sampled_rows == both.explained_rows.clip(upper=50)).all()
     error, is_whole = (both.batch_shap - both.full).abs(), both.explained_rows <= 50
     assert is_whole.any() and (error[is_whole] < 1e-12).all()
@@ -144,7 +151,9 @@ def test_a_deep_trained_forest_is_explained_exactly_and_fitted_repeatably(cards)
     model = fit_forest(cards, CARD, DEEPEST, trees=4)
     assert largest_unexplained(score(cards, model), model, "probability") < 1e-9
     again = fit_forest(cards.orderBy("amount").repartition(3), CARD, DEEPEST, trees=4)
-    assert_same_rows(score(cards, again).select("txn_id", "probability"), score(cards, model).select("txn_id", "probability"))
+    assert_same_rows(
+        score(cards, again).select("txn_id", "probability"), score(cards, model).select("txn_id", "probability")
+    )
 
 
 def test_boosted_attributions_add_up_to_the_log_odds(cards):

@@ -25,7 +25,9 @@ def skewed(spark):
     return small_table(spark, rows, "name string, id bigint, amount int").repartition(5)
 
 
-@pytest.mark.parametrize("split", [lambda rows: split_by_value(rows, "id"), lambda rows: split_by_sort(rows, ["name", "id"])])
+@pytest.mark.parametrize(
+    "split", [lambda rows: split_by_value(rows, "id"), lambda rows: split_by_sort(rows, ["name", "id"])]
+)
 def test_running_totals_equal_a_plain_window(skewed, split, as_if_large):
     ranged = split(skewed)
     assert ranged.groupBy("name", RANGE).count().agg(F.max("count")).first()[0] < 150
@@ -65,7 +67,9 @@ def test_exact_quantiles_equal_numpy_beyond_the_size_of_the_sketch(spark):
     rows = spark.range(200_001, numPartitions=7).select(
         Draw(["id"]).normal().alias("smooth"),
         F.when(F.col("id") % 3 == 0, 5.0).otherwise(F.floor(F.exp(Draw(["id"], 7).normal(2, 2)))).alias("tied"),
-        F.when(F.col("id") % 4 > 0, 1e9 + Draw(["id"], 8).uniform()).otherwise(F.when(F.col("id") > 9, NAN)).alias("gappy"),
+        F.when(F.col("id") % 4 > 0, 1e9 + Draw(["id"], 8).uniform()).otherwise(
+            F.when(F.col("id") > 9, NAN)
+        ).alias("gappy"),
     )
     columns = rows.toArrow().to_pandas()
     expected = [

@@ -53,7 +53,9 @@ def test_a_mistyped_field_is_null_and_spares_the_others(spark):
 
 def test_a_time_needs_a_zone(spark):
     readable = ["2025-03-18T12:00:00Z", "2025-03-18T14:00:00.000+02:00", "2025-03-18T06:30:00-0530"]
-    unreadable = ["2025-03-18T12:00:00", "2025-03-18", "2025-02-30T12:00:00Z", "2025-03-18T12:00:00Z\n", "now", "", None]
+    unreadable = [
+        "2025-03-18T12:00:00", "2025-03-18", "2025-02-30T12:00:00Z", "2025-03-18T12:00:00Z\n", "now", "", None
+    ]
     parsed = texts(spark, readable + unreadable).select("text", instant("text"))
     assert_same_rows(parsed, [(text, NOON) for text in readable] + [(text, None) for text in unreadable])
 
@@ -73,7 +75,9 @@ def test_every_message_is_an_event_or_has_one_reason(spark):
     }
     messages = small_table(spark, [(number, NOON, payload) for number, payload in enumerate(reasons)], schemas.MESSAGES)
     events = parse_events(messages, [CARD, BANK]).select("payload", F.lit(None))
-    assert_same_rows(rejected_messages(messages, [CARD, BANK]).select("payload", "reason").union(events), reasons.items())
+    assert_same_rows(
+        rejected_messages(messages, [CARD, BANK]).select("payload", "reason").union(events), reasons.items()
+    )
 
 
 def test_a_payload_is_parsed_once(spark, tiny):
@@ -81,7 +85,11 @@ def test_a_payload_is_parsed_once(spark, tiny):
 
 
 def test_kafka_records_become_messages(spark):
-    records = small_table(spark, [(0, 5, NOON, b"{}"), (1, 5, NOON, None)], "partition int, offset bigint, timestamp timestamp, value binary")
+    records = small_table(
+        spark,
+        [(0, 5, NOON, b"{}"), (1, 5, NOON, None)],
+        "partition int, offset bigint, timestamp timestamp, value binary",
+    )
     assert_same_rows(from_kafka_records(records), [(5, NOON, "{}"), (2**48 + 5, NOON, None)])
     assert brokers_and_topic("kafka://one:9092,two:9092/events") == ("one:9092,two:9092", "events")
     with pytest.raises(MissingInputError):
@@ -93,6 +101,7 @@ def test_cells(spark):
         "a;;b;": ["a", None, "b", None],
         '"a;b";"say ""hi""";""; c ': ["a;b", 'say "hi"', None, " c "],
         '5" disk;x': ['5" disk', "x"],
+        '"a;b" c;x': ["a;b c", "x"],
         '"open;x': None,
         'x;"a""': None,
         '"' + "long; " * 20_000 + '";x': ["long; " * 20_000, "x"],
@@ -117,7 +126,9 @@ def test_each_file_is_read_by_its_own_header(spark):
         *[("second", f"{cell};1", ("bad_number", *nothing)) for cell in ("NaN", "1e999", "1d", "0x10", " ")],
         ("second", "3;", ("bad_label", *nothing)),
     ]
-    table = small_table(spark, [(number, *line[:2]) for number, line in enumerate(lines)], "line_id int, file string, line_text string")
+    table = small_table(
+        spark, [(number, *line[:2]) for number, line in enumerate(lines)], "line_id int, file string, line_text string"
+    )
     parsed = parse_csv_lines(table, LAYOUT, "file").drop("file", "line_text")
     assert_same_rows(parsed, [(number, *line[2]) for number, line in enumerate(lines) if line[2]])
 

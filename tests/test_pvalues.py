@@ -40,7 +40,9 @@ def test_exact_ks_equals_enumeration(n, m):
 @given(st.integers(1, 60), st.integers(1, 90), st.floats(0.001, 1))
 def test_exact_ks_equals_path_counting(n, m, distance):
     gap = max(1, round(distance * n * m))
-    assert ks_tail(gap / (n * m), n, m) == pytest.approx(float(share_of_interleavings_reaching(n, m, gap)), rel=1e-9, abs=0)
+    assert ks_tail(gap / (n * m), n, m) == pytest.approx(
+        float(share_of_interleavings_reaching(n, m, gap)), rel=1e-9, abs=0
+    )
 
 
 @pytest.mark.parametrize("distance", [0.02, 0.06, 0.25])

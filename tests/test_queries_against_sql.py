@@ -15,19 +15,23 @@ from leeway.plans import (
     scoring_sql,
     streams_sql,
 )
+from tests.rough_tables import write_rough_copy
 from tests.support import assert_same_rows, data_folder, duckdb_over, physical_plan
 
+MODULES = [ingestion_sql, datasets_sql, baselines_sql, drift_sql, scoring_sql, quality_sql, fleet_sql, streams_sql]
 STATEMENTS = {
     name.lower(): statement
-    for module in (ingestion_sql, datasets_sql, baselines_sql, drift_sql, scoring_sql, quality_sql, fleet_sql, streams_sql)
+    for module in MODULES
     for name, statement in vars(module).items()
     if isinstance(statement, str) and not name.startswith("_")
 }
 
 
 @pytest.fixture(scope="module")
-def folder() -> str:
-    return data_folder(os.environ.get("TEST_SCALE", "sf0.001"))
+def folder(tiny, tmp_path_factory) -> str:
+    """A roughened copy of the smallest tables, unless TEST_SCALE names tables to take as they are."""
+    scale = os.environ.get("TEST_SCALE")
+    return data_folder(scale) if scale else write_rough_copy(tiny, tmp_path_factory.mktemp("rough"))
 
 
 @pytest.fixture(scope="module")

@@ -58,7 +58,9 @@ def test_split_of_a_tiny_single_class(spark, rows, held_out):
 def test_class_samples_have_their_sizes_and_gapless_picks(spark, small, transactions):
     sample = frame(datasets.sample_per_class(spark, small))
     sizes = transactions.is_fraud.value_counts()
-    expected = {("attribution", 1): 50, ("attribution", 0): 950, ("retraining", 1): sizes[1], ("retraining", 0): sizes[0]}
+    expected = {
+        ("attribution", 1): 50, ("attribution", 0): 950, ("retraining", 1): sizes[1], ("retraining", 0): sizes[0]
+    }
     assert sample.groupby(["preset", "is_fraud"]).size().to_dict() == expected
     for (_, label), rows in sample.groupby(["preset", "is_fraud"]):
         assert sorted(rows.pick_no) == list(range(1, len(rows) + 1)) and rows.txn_id.is_unique
@@ -93,7 +95,9 @@ def test_group_sample_gives_every_copy_its_own_chance(spark):
 
 
 def test_a_small_group_is_sampled_whole_with_its_copies(spark):
-    rows = small_table(spark, [(1, "a", 0.5)] * 3 + [(1, "b", NAN), (None, "a", None)], "batch int, event string, x double")
+    rows = small_table(
+        spark, [(1, "a", 0.5)] * 3 + [(1, "b", NAN), (None, "a", None)], "batch int, event string, x double"
+    )
     assert_same_rows(sampling.sample_per_group(rows, 50, "event", ["batch"]).drop("pick_no"), rows)
 
 
@@ -121,7 +125,9 @@ def test_card_scenarios(spark, small, transactions):
     assert shifted.where("isnan(v14) OR isnan(v4) OR isnan(amount)").isEmpty()
     mild, severe = (frame(shifted.where(F.col("scenario") == name), "txn_id") for name in ("mild", "severe"))
     deviation = card_baseline(spark, small).deviations
-    for feature, mildly, severely in [("v14", 0.8, -3), ("v4", 0, 2.8), ("v12", 0, -2.6), ("v10", 0, -2.4), ("v11", 0, 2.5)]:
+    for feature, mildly, severely in [
+        ("v14", 0.8, -3), ("v4", 0, 2.8), ("v12", 0, -2.6), ("v10", 0, -2.4), ("v11", 0, 2.5)
+    ]:
         np.testing.assert_allclose(mild[feature], transactions[feature] + mildly * deviation[feature])
         np.testing.assert_allclose(severe[feature], transactions[feature] + severely * deviation[feature])
     noise = (mild.amount - 2.5 * transactions.amount)[transactions.amount > 15]
@@ -132,7 +138,8 @@ def test_card_scenarios(spark, small, transactions):
 
 
 def test_bank_scenarios(spark, small):
-    contacts, shifted = frame(load(spark, small, "bank_contacts"), "contact_id"), datasets.shift_bank_features(spark, small)
+    contacts = frame(load(spark, small, "bank_contacts"), "contact_id")
+    shifted = datasets.shift_bank_features(spark, small)
     mild, severe = (frame(shifted.where(F.col("scenario") == name), "contact_id") for name in ("mild", "severe"))
     np.testing.assert_array_equal(mild.age, (contacts.age + 8).clip(18, 95))
     np.testing.assert_allclose(severe.balance, 0.2 * contacts.balance - 500)
@@ -147,7 +154,9 @@ def test_bank_scenarios(spark, small):
 @pytest.mark.parametrize("positives, weight", [(0, 100), (1, 100), (30, 3), (51, 1), (200, 1)])
 def test_every_lake_row_is_repeated_while_positives_are_few(spark, positives, weight):
     spec = FeatureSpec("toy", {"x": "double"}, key="id", label="label")
-    events = spark.range(positives + 2).selectExpr("string(id) AS event_id", "1D AS x", f"int(id < {positives}) AS label")
+    events = spark.range(positives + 2).selectExpr(
+        "string(id) AS event_id", "1D AS x", f"int(id < {positives}) AS label"
+    )
     assert lake_weight(events) == weight
     corpus = augment_corpus(spark.range(3).selectExpr("id", "0D AS x", "0 AS label"), events, spec, weight)
     sizes = corpus.groupBy("origin").agg(F.count("*"), F.max("copy_no"))

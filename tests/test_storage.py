@@ -67,7 +67,9 @@ def test_a_filter_on_the_batch_does_not_open_other_files(spark, deployment):
 
 
 def test_merged_log_keeps_awkward_values_exactly(spark, deployment):
-    versions = [None, "", " padded ", 'a "quoted", comma', "two\nlines", "return\rfeed\r\n", "back\\slash\\", "#", "null", "版"]
+    versions = [
+        None, "", " padded ", 'a "quoted", comma', "two\nlines", "return\rfeed\r\n", "back\\slash\\", "#", "null", "版"
+    ]
     lines = [(n, 1, MOMENT, n, 10, version, NAN, None, 0.1 + 0.2) for n, version in enumerate(versions)]
     merged = metric_logs.ACCURACY.merge(small_table(spark, lines, schemas.ACCURACY_LOG), deployment.table("log"))
     assert_same_rows(merged.drop("times_logged"), lines, tolerance=0)
@@ -75,7 +77,9 @@ def test_merged_log_keeps_awkward_values_exactly(spark, deployment):
 
 def test_merging_in_any_instalments_gives_the_same_log(spark, tiny, deployment):
     log, lines = metric_logs.PSI, load(spark, tiny, "psi_log")
-    assert log.read_merged(spark, deployment.table("pieces")).isEmpty() and log.read(spark, deployment.log("psi")).isEmpty()
+    assert log.read_merged(spark, deployment.table("pieces")).isEmpty() and log.read(
+        spark, deployment.log("psi")
+    ).isEmpty()
     for instalment in ("line_id % 2 = 1", "line_id > 100", "true"):
         merged = log.merge(lines.where(instalment), deployment.table("pieces"))
     assert_same_rows(merged, log.merge(lines, deployment.table("whole")))
@@ -112,9 +116,17 @@ def test_messages_are_quarantined_once(spark, tiny, deployment):
 
 
 def test_promotions_supersede_only_active_card_models_and_merge_once(spark, deployment, as_if_large):
-    entries = [{"version": "v1", "status": "active", "f1": 0.5}, {"dataset": "bank_marketing", "status": "active"}, {"status": "Active"}]
-    registry = small_table(spark, [(10 * n, 1, json.dumps(entry)) for n, entry in enumerate(entries)], schemas.TABLES["registry_entries"])
-    outcomes = [(1, "SUCCESS", 0.6), (1, "REJECTED", 0.1), (1, "SUCCESS", 0.7), (1, "SUCCESS", 0.6), (2, "SUCCESS", 0.6)]
+    entries = [
+        {"version": "v1", "status": "active", "f1": 0.5},
+        {"dataset": "bank_marketing", "status": "active"},
+        {"status": "Active"},
+    ]
+    registry = small_table(
+        spark, [(10 * n, 1, json.dumps(entry)) for n, entry in enumerate(entries)], schemas.TABLES["registry_entries"]
+    )
+    outcomes = [
+        (1, "SUCCESS", 0.6), (1, "REJECTED", 0.1), (1, "SUCCESS", 0.7), (1, "SUCCESS", 0.6), (2, "SUCCESS", 0.6)
+    ]
     lines = [
         (n, monitor, "retrain_events.log", json.dumps({"status": status, "retrained_v2_f1": f1}))
         for n, (monitor, status, f1) in enumerate(outcomes)
@@ -142,7 +154,9 @@ def test_mixed_profile_is_one_document_however_many_tasks_write_it(spark, deploy
         figures = store_mixed_profile(small_table(spark, rows, "x double, kind string, mood string"), TOY, deployment)
         flat = profiles.flatten_profiles(profiles.profile_table(spark, deployment.profiles, [profiles.MIXED]))
         assert_same_rows(flat.drop("profile_name"), figures.where("number IS NOT NULL"), tolerance=0)
-        assert profiles.read_documents(spark, deployment.profiles, [profiles.MIXED])[0]["total_baseline_samples"] == len(rows)
+        assert profiles.read_documents(
+            spark, deployment.profiles, [profiles.MIXED]
+        )[0]["total_baseline_samples"] == len(rows)
 
 
 def test_missing_profiles_are_named(spark, deployment):

@@ -134,13 +134,17 @@ def test_messages_later_than_allowed_revise_their_batches(spark, messages, card_
 
 def test_bank_backfill_in_slices_equals_one_trigger(spark, small, deployment):
     watch, triggers = Watch(BANK, category_shares=bank_shares(spark, small)), 0
-    for stream in replay_in_order(spark, table_path(small, "inference_messages"), schemas.MESSAGES, batch_of("received_at"), 1200):
+    for stream in replay_in_order(
+        spark, table_path(small, "inference_messages"), schemas.MESSAGES, batch_of("received_at"), 1200
+    ):
         monitor, triggers = DriftMonitor(spark, deployment, watch, open_batches=0), triggers + 1
         monitor.start(stream).awaitTermination()
     expected = streams.monitor_bank_stream(spark, small)
     assert triggers == 3 and logged_alerts(deployment) == rows_of(expected.where("alert").select("batch_id", "feature"))
     assert_same_rows(
-        metric_logs.CATEGORICAL.read(spark, deployment.log("categorical")).select("batch_id", "feature", "psi", "chi2", "p_value"),
+        metric_logs.CATEGORICAL.read(spark, deployment.log("categorical")).select(
+            "batch_id", "feature", "psi", "chi2", "p_value"
+        ),
         expected.selectExpr("batch_id", "feature", "round(psi, 4)", "round(chi2, 2)", "p_value"),
     )
 
@@ -159,7 +163,9 @@ def test_a_failed_lake_write_fails_the_stream(spark, tiny, deployment):
     Path(deployment.root).mkdir()
     Path(deployment.root, "lake").write_text("a file where the folder should be")
     with pytest.raises(StreamingQueryException):
-        start_landing(read_messages(spark, table_path(tiny, "inference_messages")), deployment, [CARD]).awaitTermination()
+        start_landing(
+            read_messages(spark, table_path(tiny, "inference_messages")), deployment, [CARD]
+        ).awaitTermination()
 
 
 def test_late_and_retried_events_update_their_windows(spark, messages, topic, deployment):
@@ -205,17 +211,25 @@ def test_run_lengths_outlive_restarts(spark, small, deployment):
 
 def test_replayed_and_late_verdicts_are_ignored(spark, messages, topic, deployment):
     moment = messages.first().received_at.astimezone(timezone.utc)
-    arrivals = [[(5, True, 0.3), (6, True, 0.3), (6, False, 0.0)], [(2, False, 0.0), (7, None, 0.0), (9, True, NAN), (9, True, 0.3)]]
+    arrivals = [
+        [(5, True, 0.3), (6, True, 0.3), (6, False, 0.0)],
+        [(2, False, 0.0), (7, None, 0.0), (9, True, NAN), (9, True, 0.3)],
+    ]
     arrivals += [[(10, True, 0.3), (11, True, 0.3), (40, True, None)]]
     for trigger, lines in enumerate(arrivals):
-        rows = [(10 * trigger + n, 1, moment, batch, 50, "x", psi, 0.5, 0.0, drifts) for n, (batch, drifts, psi) in enumerate(lines)]
+        rows = [
+            (10 * trigger + n, 1, moment, batch, 50, "x", psi, 0.5, 0.0, drifts)
+            for n, (batch, drifts, psi) in enumerate(lines)
+        ]
         deliver(small_table(spark, rows[::-1], schemas.PSI_LOG), topic)
         start_alerting(stream_table(spark, topic, schemas.PSI_LOG), deployment).awaitTermination()
     alerts = read_alerts(spark, deployment).select("batch_id", "run_length", "psi", "window_end")
     assert_same_rows(alerts, [(9, 3, NAN, moment), (40, 6, None, moment)])
 
 
-def test_the_loop_retrains_once_and_resumes_with_the_winner(spark, small, messages, uninterrupted, topic, deployment, monkeypatch):
+def test_the_loop_retrains_once_and_resumes_with_the_winner(
+    spark, small, messages, uninterrupted, topic, deployment, monkeypatch
+):
     def run() -> ClosedLoop:
         retrainer = Retrainer(load(spark, small, "card_transactions"), deployment, trees=4)
         loop = ClosedLoop(retrainer, Watch(CARD, card_baseline(spark, small)), "v1", FixedAnswer("0D"))
