@@ -52,7 +52,7 @@ _OPTIONS = {
     "--drain": {"action": "store_true", "help": "work off the messages that are there, then stop"},
     "--open-batches": {"type": int, "default": OPEN_BATCHES, "help": "newest batches that wait for late messages"},
     "--if-requested": {"action": "store_true", "help": "do nothing unless a monitor has asked for a retrain"},
-    "--old": {"required": True, "help": "version before the retrain"},
+    "--old": {"required": True, "help": "the version that serves before the retrain"},
     "--data": {"required": True, "help": "folder of the standard tables"},
     "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "see the list command"},

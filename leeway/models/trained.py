@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import zip_longest
 
 import numpy as np
 from py4j.protocol import Py4JJavaError
@@ -22,12 +23,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leeway.errors import MissingInputError, ModelError, TooLargeError
+from leeway.errors import MissingInputError, ModelError
 from leeway.functions.columns import is_complete, quoted
 from leeway.models.trees import TreeEnsemble
 from leeway.operators.labelled import ClassSizes
 from leeway.operators.reshape import categorical_values
-from leeway.session import core_count, scratch_folder, shared_folder
+from leeway.session import collect_bounded, core_count, scratch_folder, shared_folder, small_table
 from leeway.spec import NULL_CATEGORY, SEED, FeatureSpec
 
 TREES = 100
@@ -170,26 +171,41 @@ def _fit(weighted: DataFrame, sizes: ClassSizes, spec: FeatureSpec, classifier:
     rows = weighted.select(*spec.features, F.col("label").alias("label", metadata=_TWO_CLASSES), "_weight").checkpoint()
     classifier.setFeaturesCol("_features").setWeightCol("_weight").setPredictionCol("_prediction")
     classifier.setRawPredictionCol("_raw").setProbabilityCol("_probability")
-    return TrainedModel(spark, spec, Pipeline(stages=[*_encoding_stages(rows, spec), classifier]).fit(rows))
+    stages = [*_encoding_stages(rows, spec, classifier.getMinInstancesPerNode()), classifier]
+    return TrainedModel(spark, spec, Pipeline(stages=stages).fit(rows))
 
 
-def _encoding_stages(rows: DataFrame, spec: FeatureSpec) -> list:
+def _encoding_stages(rows: DataFrame, spec: FeatureSpec, min_leaf_rows: int) -> list:
     """Numbers as they are; or, for mixed data, standardised numbers and one indicator per known category."""
     if not spec.categorical:
         return [VectorAssembler(inputCols=spec.numeric, outputCol="_features", handleInvalid="keep")]
-    if categorical_values(rows, spec.categorical).distinct().count() > MAX_INDICATORS:
-        raise TooLargeError(f"more than {MAX_INDICATORS} categories; group the rare ones before training")
     texts, codes, indicators = ([f"_{step}_{name}" for name in spec.categorical] for step in ("text", "code", "hot"))
     slot_texts = ", ".join(
         f"'{name}=' || coalesce({quoted(name)}, '{NULL_CATEGORY}') AS {quoted(text)}"
         for name, text in zip(spec.categorical, texts)
     )
+    slots = zip_longest(*_indicator_slots(rows, spec, min_leaf_rows))
+    vocabulary = small_table(rows.sparkSession, slots, ", ".join(f"{quoted(text)} string" for text in texts))
     # An unseen category gets the last code, which the encoder drops: it sets no indicator.
+    indexer = StringIndexer(inputCols=texts, outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc")
     return [
         SQLTransformer(statement=f"SELECT *, {slot_texts} FROM __THIS__"),
-        StringIndexer(inputCols=texts, outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        indexer.fit(vocabulary),
         OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=True),
         VectorAssembler(inputCols=spec.numeric, outputCol="_numbers", handleInvalid="keep"),
         StandardScaler(inputCol="_numbers", outputCol="_scaled", withMean=True),
         VectorAssembler(inputCols=["_scaled", *indicators], outputCol="_features", handleInvalid="keep"),
     ]
+
+
+def _indicator_slots(rows: DataFrame, spec: FeatureSpec, min_leaf_rows: int) -> list[list[str]]:
+    """Each categorical feature's ``feature=category`` slots.
+
+    No tree can split on a category with fewer rows than a leaf needs, so such a one, typically free text, gets none.
+    """
+    counts = categorical_values(rows, spec.categorical).groupBy("feature_no", "category").count()
+    known = sorted(collect_bounded(counts.where(F.col("count") >= min_leaf_rows), MAX_INDICATORS, "categories"))
+    return [
+        [f"{name}={row.category}" for row in known if row.feature_no == feature_no] or [f"{name}={NULL_CATEGORY}"]
+        for feature_no, name in enumerate(spec.categorical)
+    ]

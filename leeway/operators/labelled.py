@@ -75,7 +75,9 @@ def assign_cohort(rows: DataFrame, column: str, cohorts: Mapping[str, Sequence[s
 
 def lake_weight(events: DataFrame, target: int = TARGET_LAKE_POSITIVES) -> int:
     """How often each usable lake row is repeated, so that a few recent positives can move the model."""
-    return max(1, target // max(1, events.where(F.col("label") == 1).count()))
+    # From ``target`` positives on the weight is 1, so the count can stop there instead of scanning the whole lake.
+    positives = len(events.where(F.col("label") == 1).select("label").take(target))
+    return target // max(1, positives)
 
 
 def augment_corpus(baseline: DataFrame, events: DataFrame, spec: FeatureSpec, weight: int) -> DataFrame:

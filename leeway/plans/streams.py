@@ -13,7 +13,7 @@ from leeway.sources.deployment import Deployment
 from leeway.sources.lake import read_lake
 from leeway.sources.tables import load, table_path
 from leeway.spec import BANK, CARD, FeatureSpec
-from leeway.streaming.alerts import LINES_PER_TRIGGER, read_alerts, start_alerting
+from leeway.streaming.alerts import read_alerts, start_alerting
 from leeway.streaming.closed_loop import ClosedLoop
 from leeway.streaming.landing import start_landing
 from leeway.streaming.monitor import DriftMonitor, Watch
@@ -88,7 +88,7 @@ def event_time_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sustained_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that a live reader of the PSI log would have raised."""
     deployment, log = Deployment.scratch(spark, "alerting"), table_path(data_dir, "psi_log")
-    for verdicts in replay_in_order(spark, log, schemas.PSI_LOG, F.col("line_id"), LINES_PER_TRIGGER):
+    for verdicts in replay_in_order(spark, log, schemas.PSI_LOG, F.col("line_id")):
         start_alerting(verdicts, deployment).awaitTermination()
     return read_alerts(spark, deployment).select("monitor_id", "feature", "batch_id", "line_id", "run_length", "psi")
 

@@ -1,83 +1,56 @@
-"""Sustained alerts from a live stream of verdicts, with the run lengths in Spark's state store."""
+"""Sustained alerts from a live stream of verdicts.
 
-from collections.abc import Iterator
+The run lengths are kept in a table rather than in Spark's keyed state, which would give all of a trigger's lines
+of one series to one task.
+"""
+
+from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
-from leeway.functions.times import ISO_OPTIONS
+from leeway.operators.alerts import continue_runs, is_alert, latest_runs
+from leeway.operators.reshape import conform
 from leeway.operators.telemetry import SERIES
+from leeway.session import concurrently, persisted
 from leeway.sources import storage
 from leeway.sources.audit_logs import ALERT_LOG, alert_records, append_records
 from leeway.sources.deployment import Deployment
 from leeway.spec import DEFAULT_POLICY, DriftPolicy
-from leeway.streaming.triggers import epoch_folder, start_stream, state_store_defaults
-
-# One task holds a series' lines of a trigger. A source should deliver no more than this many lines at a time.
-LINES_PER_TRIGGER = 5_000_000
-
-_LINE = (
-    "monitor_id bigint, feature string, batch_id bigint, line_id bigint, psi double, ks_pvalue double, "
-    "window_end timestamp"
-)
+from leeway.streaming.triggers import epoch_folder, start_stream
 
-
-def streaming_alerts(verdicts: DataFrame, policy: DriftPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The PSI log lines that raise an alert. Each monitor's lines must arrive in the order of their ``line_id``.
-
-    A line counts only if its batch is newer than all that its series has had, so replayed and late batches are
-    ignored and an alert is never withdrawn. The state is two numbers per series.
-    """
-    period = policy.sustained_batches
-    # A line passes through the state function as one text: every column costs time per series, and pandas would
-    # not keep null apart from NaN.
-    line = F.to_json(F.struct(*StructType.fromDDL(_LINE).names), ISO_OPTIONS).alias("line")
-    lines = verdicts.where("is_drift IS NOT NULL").select(*SERIES, "batch_id", "line_id", "is_drift", line)
-    alerts = lines.groupBy(*SERIES).applyInPandasWithState(
-        lambda _series, chunks, state: _count_runs(chunks, state, period),
-        outputStructType="line string, run_length bigint",
-        stateStructType="newest_batch bigint, run_length bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return alerts.select(F.inline(F.array(F.from_json("line", _LINE, ISO_OPTIONS))), "run_length")
+_RUNS = "monitor_id bigint, feature string, batch_id bigint, run_length bigint"
+_ALERTS = f"{_RUNS}, line_id bigint, psi double, ks_pvalue double, window_end timestamp"
 
 
 def start_alerting(
     verdicts: DataFrame, deployment: Deployment, policy: DriftPolicy = DEFAULT_POLICY, live: bool = False
 ) -> StreamingQuery:
-    """Write every alert once to the alert table and once to the alert log."""
-
-    def store(alerts: DataFrame, epoch: int) -> None:
-        stored = storage.replace_table(alerts, f"{deployment.table('alerts')}/{epoch_folder(epoch)}")
-        append_records(alert_records(stored), deployment.log(ALERT_LOG), epoch_folder(epoch))
+    """Write every alert in a stream of PSI log lines once to the alert table and once to the alert log.
 
-    with state_store_defaults(verdicts.sparkSession):
-        return start_stream(streaming_alerts(verdicts, policy), store, deployment.state("alerting"), live)
+    Each monitor's lines must arrive in the order of their ``line_id``. Replayed and late batches are ignored, so an
+    alert is never withdrawn.
+    """
+    sink = partial(_raise_alerts, verdicts.sparkSession, deployment, policy)
+    return start_stream(verdicts.where("is_drift IS NOT NULL"), sink, deployment.state("alerting/checkpoint"), live)
 
 
 def read_alerts(spark: SparkSession, deployment: Deployment) -> DataFrame:
-    return storage.read_instalments(spark, deployment.table("alerts"), f"{_LINE}, run_length bigint")
-
-
-def _count_runs(chunks: Iterator[pd.DataFrame], state: GroupState, period: int) -> Iterator[pd.DataFrame]:
-    newest, run = state.get if state.exists else (np.iinfo(np.int64).min, 0)
-    lines = pd.concat(chunks, ignore_index=True)
-    order = np.argsort(lines["line_id"].to_numpy())
-    batches = lines["batch_id"].to_numpy()[order]
-    newest_before = np.maximum.accumulate(np.concatenate([[newest], batches]))
-    accepted = order[batches > newest_before[:-1]]
-    if not len(accepted):
-        return
-    drifts = lines["is_drift"].to_numpy(bool)[accepted]
-    total = run + np.cumsum(drifts)
-    runs = total - np.maximum.accumulate(np.where(drifts, 0, total))
-    state.update((int(newest_before[-1]), int(runs[-1])))
-    fires = drifts & (runs % period == 0)
-    if fires.any():
-        yield pd.DataFrame({"line": lines["line"].to_numpy()[accepted[fires]], "run_length": runs[fires]})
+    return storage.read_instalments(spark, deployment.table("alerts"), _ALERTS)
+
+
+def _raise_alerts(spark: SparkSession, deployment: Deployment, policy: DriftPolicy, lines: DataFrame, epoch: int):
+    # Spark repeats at most the latest epoch, so two tables that take turns always hold the runs before it.
+    before, after = (deployment.state(f"alerting/runs-{turn % 2}") for turn in (epoch - 1, epoch))
+    with persisted(lines):
+        counted = continue_runs(lines, storage.read_or_empty(spark, before, _RUNS), SERIES)
+        counted = storage.replace_table(counted, deployment.state("alerting/counted"))
+    alerts, instalment = conform(counted.where(is_alert(policy)), _ALERTS), epoch_folder(epoch)
+    concurrently(
+        spark,
+        [
+            partial(storage.replace_table, latest_runs(counted, SERIES), after),
+            partial(storage.replace_table, alerts, f"{deployment.table('alerts')}/{instalment}"),
+            partial(append_records, alert_records(alerts), deployment.log(ALERT_LOG), instalment),
+        ],
+    )

@@ -1,8 +1,9 @@
 """Live model quality by event time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +15,12 @@ from leeway.sources import storage
 from leeway.sources.deployment import Deployment
 from leeway.sources.events import parse_events
 from leeway.spec import FeatureSpec
-from leeway.streaming.triggers import epoch_folder, start_stream, state_store_defaults
+from leeway.streaming.triggers import start_stream
 
 _KEY = ["dataset", "window_start"]
 _STORED = (
     "dataset string, window_start timestamp, event_count bigint, judged_count bigint, positive_f1 double, "
-    "accuracy double, day bigint"
+    "accuracy double, hour bigint"
 )
 
 
@@ -28,18 +29,18 @@ def quality_by_event_time(messages: DataFrame, specs: Sequence[FeatureSpec]) ->
 
     A retried message counts once. There is no watermark, because no event may be dropped for being late.
     """
+    events = parse_events(messages, specs, with_features=False).select(
+        F.unhex(F.sha2("payload", 256)).alias("digest"),
+        "dataset",
+        batch_of(instant("event_time")).alias("window_no"),
+        "true_label",
+        "predicted_label",
+    )
     counts = (
-        parse_events(messages, specs, with_features=False)
-        .select(
-            F.unhex(F.sha2("payload", 256)).alias("digest"),
-            "dataset",
-            F.timestamp_seconds(batch_of(instant("event_time")) * BATCH_SECONDS).alias("window_start"),
-            "true_label",
-            "predicted_label",
-        )
-        .where("window_start IS NOT NULL")
+        events.mapInArrow(_thin_out_copies, events.schema)
+        .where("window_no IS NOT NULL")
         .dropDuplicates(["digest"])
-        .groupBy(*_KEY)
+        .groupBy("dataset", F.timestamp_seconds(F.col("window_no") * BATCH_SECONDS).alias("window_start"))
         .agg(F.count("*").alias("event_count"), *confusion_counts("true_label", "predicted_label"))
     )
     quality = map(if_judged, ["positive_f1", "accuracy"])
@@ -51,28 +52,34 @@ def start_quality_tracking(
 ) -> StreamingQuery:
     """Keep one stored row per window up to date. The state grows by one digest per message."""
     windows, checkpoint = quality_by_event_time(messages, specs), deployment.state("quality/checkpoint")
-    with state_store_defaults(messages.sparkSession):
-        return start_stream(windows, partial(_upsert, deployment), checkpoint, live, mode="update")
+    return start_stream(windows, partial(_upsert, deployment), checkpoint, live, mode="update")
 
 
 def read_quality(spark: SparkSession, deployment: Deployment) -> DataFrame:
-    return storage.read_or_empty(spark, deployment.table("quality"), _STORED).drop("day")
+    return storage.read_or_empty(spark, deployment.table("quality"), _STORED).drop("hour")
+
+
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream drops duplicates only after its shuffle, where a storm of retries would all reach one task."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def _upsert(deployment: Deployment, changed: DataFrame, epoch: int) -> None:
-    """Rewrite the days that have a changed window.
+    """Rewrite the hours that have a changed window.
 
-    The merged days are staged first. If the rewrite fails half way, the repeated epoch finishes it from there.
+    The merged hours are staged first. If the rewrite fails half way, the repeated epoch finishes it from there.
     """
     spark, table = changed.sparkSession, deployment.table("quality")
-    staged = deployment.state(f"quality/staged/{epoch_folder(epoch)}")
-    changed = changed.withColumn("day", F.floor(F.unix_seconds("window_start") / 86_400))
-    with persisted(changed):
+    staged, staged_epoch = deployment.state("quality/staged"), deployment.state("quality/staged-epoch")
+    with persisted(changed.withColumn("hour", F.floor(F.unix_seconds("window_start") / 3600))) as windows:
         # Spark commits the state of a partition only when the sink has read that partition to its end.
-        changed.count()
-        if not storage.current_generation(spark, staged):
-            stored = storage.read_or_empty(spark, table, _STORED)
-            kept = stored.join(changed.select("day").distinct(), "day", "left_semi").join(changed, _KEY, "left_anti")
-            storage.write_generation(spark, staged, changed.unionByName(kept).repartition("day").write.parquet)
-    days = storage.read_or_empty(spark, storage.current_generation(spark, staged), _STORED)
-    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
+        first, last = windows.agg(F.min("hour"), F.max("hour")).first()
+        if not storage.exists(spark, staged_epoch) or storage.read_document(spark, staged_epoch) != str(epoch):
+            stored = storage.read_or_empty(spark, table, _STORED).where(F.col("hour").between(first, last))
+            kept = stored.join(windows, "hour", "left_semi").join(windows, _KEY, "left_anti")
+            storage.replace_table(windows.unionByName(kept).repartition("hour"), staged)
+            storage.write_document(spark, staged_epoch, str(epoch))
+    hours = storage.read_or_empty(spark, staged, _STORED)
+    hours.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(table)

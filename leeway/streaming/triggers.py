@@ -1,6 +1,6 @@
 """Starting a stream."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from leeway.functions.times import BATCH_SECONDS
 from leeway.session import core_count
 
-_ROCKSDB = {
+_STREAM_DEFAULTS = {
+    # State is kept off the heap, where it can outgrow memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A trigger that catches up writes many small batches, and their cost is per file, not per byte.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -24,28 +27,26 @@ def start_stream(
 
     After a failure Spark hands the sink the same rows under the same epoch again, so the sink must be idempotent.
     """
+    spark = rows.sparkSession
     trigger = {"processingTime": f"{BATCH_SECONDS} seconds"} if live else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    with _defaults(spark, _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(core_count(spark))}):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
-@contextmanager
-def state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream started in this block keeps its state in RocksDB, off the heap, with one partition per core.
+def epoch_folder(epoch: int) -> str:
+    """The name of an epoch's instalment. Names sort in the order of the epochs."""
+    return f"epoch-{epoch:010d}"
 
-    Whatever the session has chosen itself stays as it is.
-    """
-    defaults = _ROCKSDB | {"spark.sql.shuffle.partitions": str(core_count(spark))}
-    unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set what the session has not chosen itself, just long enough for a starting stream to copy it."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unchosen:
-        spark.conf.set(name, defaults[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
         for name in unchosen:
             spark.conf.unset(name)
-
-
-def epoch_folder(epoch: int) -> str:
-    """The name of an epoch's instalment. Names sort in the order of the epochs."""
-    return f"epoch-{epoch:010d}"

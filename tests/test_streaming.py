@@ -203,7 +203,7 @@ def test_a_running_scorer_picks_up_a_promotion(spark, small, messages, topic, de
 def test_run_lengths_outlive_restarts(spark, small, deployment):
     for verdicts in replay_in_order(spark, table_path(small, "psi_log"), schemas.PSI_LOG, F.col("line_id"), 800):
         start_alerting(verdicts, deployment).awaitTermination()
-        forget_last_commit(deployment.state("alerting"))
+        forget_last_commit(deployment.state("alerting/checkpoint"))
     expected = streams.sustained_alerts_stream(spark, small)
     assert_same_rows(read_alerts(spark, deployment).select(expected.columns), expected)
     assert logged_alerts(deployment) == rows_of(expected.select("batch_id", "feature"))
