@@ -119,11 +119,14 @@ def test_each_file_is_read_by_its_own_header(spark):
         ("first", "0;a;b;1", ("field_count", *nothing)),
         ("first", '0;a;"b;1;2', ("field_count", *nothing)),
         ("first", "7;a;b;1.0;2", ("bad_number", *nothing)),
-        ("first", "0;a;b;2147483648;2", ("bad_number", *nothing)),
+        *[("first", f"0;a;b;{cell};2", ("bad_number", *nothing)) for cell in ("2147483648", "1e2", "1.", "+", " ")],
         ("first", " 1;a;b;1;2", ("bad_label", *nothing)),
         ("second", "x;label", None),
         ("second", "3.;1", (None, 3.0, None, None, 1)),
-        *[("second", f"{cell};1", ("bad_number", *nothing)) for cell in ("NaN", "1e999", "1d", "0x10", " ")],
+        *[
+            ("second", f"{cell};1", ("bad_number", *nothing))
+            for cell in ("NaN", "1e999", "1d", "0x1p3", " ", "-", ".", "1e", "1 2")
+        ],
         ("second", "3;", ("bad_label", *nothing)),
     ]
     table = small_table(

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state is compared with that statement, row for row."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -39,10 +40,22 @@ def duck(folder):
     return duckdb_over(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder, request) -> dict[str, Future]:
+    """The selected queries, run a few at a time: on small tables each of them mostly waits for the scheduler."""
+
+    def run(name: str) -> tuple:
+        result = QUERIES[name](spark, folder)
+        return result.columns, result.collect(), physical_plan(result)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, folder, duck, name):
-    result, expected = QUERIES[name](spark, folder), duck.execute(STATEMENTS[name])
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
+def test_query_equals_its_statement(results, duck, name):
+    (columns, rows, plan), expected = results[name].result(), duck.execute(STATEMENTS[name])
+    assert columns == [column[0] for column in expected.description]
+    assert_same_rows(rows, expected.fetchall())
+    assert not any(operator in plan for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
