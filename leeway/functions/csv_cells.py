@@ -38,5 +38,5 @@ def typed_cell(cell: Column, kind: str) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    inside = F.regexp_replace(cell, r'\A"((?:[^"]++|"")*+)"', "$1")
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    inside, after = (F.regexp_extract(cell, r'(?s)"((?:[^"]++|"")*+)"(.*)', group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)

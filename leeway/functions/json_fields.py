@@ -25,7 +25,7 @@ def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     ``is_object`` says whether the text is exactly one JSON object. A field that is absent, of another type or not
     a finite number is null and leaves the other fields alone.
     """
-    # The parser reaches the closing marker only if the text is well formed to its last character.
+    # A text that is cut off, broken or followed by more keeps the parser from reaching the closing marker.
     framed = F.concat(F.lit('{"items":['), F.col(text), F.lit('],"__whole__":true}'))
     schema = f"items array<{_wire_type(fields)}>, __whole__ boolean"
     frame = F.from_json(framed, schema, {"allowSingleQuotes": "false"})

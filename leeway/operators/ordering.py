@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leeway.functions.draws import Draw
-from leeway.operators.sketches import approximate_quantiles
+from leeway.operators.sketches import MAX_SKETCH_SIZE, approximate_quantiles
 from leeway.session import collect_bounded, core_count, materialize, small_table
 
 RANGE = "_range"
@@ -36,7 +36,8 @@ def split_by_value(rows: DataFrame, column: str, like: DataFrame | None = None,
     """
     ranges = ranges or range_count(rows.sparkSession)
     probabilities = [cut / ranges for cut in range(1, ranges)]
-    cuts = approximate_quantiles(rows if like is None else like, [column], probabilities)[column].points
+    sketch_size = min(16 * ranges, MAX_SKETCH_SIZE)
+    cuts = approximate_quantiles(rows if like is None else like, [column], probabilities, sketch_size)[column].points
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     bucketizer = Bucketizer(splits=splits, inputCol="_sort_value", outputCol="_bucket")
     bucketed = bucketizer.transform(rows.withColumn("_sort_value", F.col(column) + 0.0))

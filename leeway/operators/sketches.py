@@ -10,6 +10,7 @@ from leeway.functions.columns import quoted
 
 # A KLL sketch of this size has a rank error of about 0.00036 at 99% confidence.
 SKETCH_SIZE = 8192
+MAX_SKETCH_SIZE = 65_535
 
 _MERGE_GROUPS = 1024
 

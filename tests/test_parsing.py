@@ -101,7 +101,7 @@ def test_cells(spark):
         "a;;b;": ["a", None, "b", None],
         '"a;b";"say ""hi""";""; c ': ["a;b", 'say "hi"', None, " c "],
         '5" disk;x': ['5" disk', "x"],
-        '"a;b" c;x': ["a;b c", "x"],
+        '"a;b" c"";x': ['a;b c""', "x"],
         '"open;x': None,
         'x;"a""': None,
         '"' + "long; " * 20_000 + '";x': ["long; " * 20_000, "x"],
