@@ -127,7 +127,8 @@ def _publish(run: Invocation) -> DataFrame:
     if scenario is None:
         traffic = publish.unchanged_traffic(table, run.spec)
     elif not run.spec.categorical:
-        traffic = publish.card_rehearsal(table, read_numeric_baseline(run.spark, run.profiles).deviations, [scenario])
+        deviations = read_numeric_baseline(run.spark, run.profiles).deviations
+        traffic = publish.card_rehearsal(publish.replay_pool(table), deviations, [scenario])
     else:
         traffic = publish.bank_rehearsal(table, run.arguments.drift_mode, [scenario])
     sent = publish.score_and_publish(traffic, run.catalog, run.version, run.arguments.channel)

@@ -29,11 +29,15 @@ def unchanged_traffic(table: DataFrame, spec: FeatureSpec) -> DataFrame:
     return _natural(table.withColumn("scenario", F.lit("normal")), spec)
 
 
-def card_rehearsal(table: DataFrame, deviations: Mapping[str, float], phases: Iterable[str] = PHASES) -> DataFrame:
-    """The replay pool at the end of the card table, once per phase, shifted by that phase's scenario."""
+def replay_pool(table: DataFrame) -> DataFrame:
+    """Card rows for a short rehearsal: after the training stretch, every fraud and the first normal transactions."""
     stretch, negatives = scenarios.CARD_TRAINING_STRETCH, scenarios.CARD_REPLAY_NEGATIVES
-    pool = ordered_holdout(table, CARD.key, CARD.label, stretch, negatives)
-    return _synthetic(pool, CARD, scenarios.card_scenarios(deviations), phases)
+    return ordered_holdout(table, CARD.key, CARD.label, stretch, negatives)
+
+
+def card_rehearsal(rows: DataFrame, deviations: Mapping[str, float], phases: Iterable[str] = PHASES) -> DataFrame:
+    """The card rows once per phase, shifted by that phase's scenario."""
+    return _synthetic(rows, CARD, scenarios.card_scenarios(deviations), phases)
 
 
 def bank_rehearsal(table: DataFrame, drift_mode: str, phases: Iterable[str] = PHASES) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from leeway import scenarios
 from leeway.functions.columns import number
 from leeway.jobs.baseline import SAMPLE_ROWS
+from leeway.jobs.publish import replay_pool
 from leeway.operators import labelled, sampling
 from leeway.operators.encoding import Encoding
 from leeway.operators.reshape import tagged_union
@@ -45,13 +46,7 @@ def sample_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replay pool: after the training stretch, every fraud and the first normal transactions."""
-    pool = sampling.ordered_holdout(
-        load(spark, data_dir, "card_transactions"),
-        CARD.key,
-        CARD.label,
-        scenarios.CARD_TRAINING_STRETCH,
-        scenarios.CARD_REPLAY_NEGATIVES,
-    )
+    pool = replay_pool(load(spark, data_dir, "card_transactions"))
     return pool.select(CARD.key, "row_no", CARD.label, number("amount").alias("amount"))
 
 

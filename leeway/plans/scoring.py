@@ -40,9 +40,9 @@ def score_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_card_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replay pool published three times: as it is, mildly shifted and severely shifted."""
+    """Every complete transaction published three times: as it is, mildly shifted and severely shifted."""
     deviations = card_baseline(spark, data_dir).deviations
-    traffic = publish.card_rehearsal(load(spark, data_dir, "card_transactions"), deviations)
+    traffic = publish.card_rehearsal(load(spark, data_dir, "card_transactions", spread=True), deviations)
     return _publish(traffic, catalog(spark, data_dir), BASELINE_VERSION)
 
 

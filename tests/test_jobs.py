@@ -97,8 +97,7 @@ def test_published_events_parse_back_to_their_rows(spark, small, tmp_path):
 
 def test_a_card_rehearsal_drifts_more_with_each_phase(spark, small):
     sent = scoring.publish_card_rehearsal(spark, small).selectExpr("scenario", "now() AS received_at", "payload")
-    events, pool = parse_events(sent, [CARD]), datasets.ordered_holdout(spark, small)
-    complete = load(spark, small, "card_transactions").dropna(subset=CARD.features).join(pool, CARD.key, "left_semi")
+    events, complete = parse_events(sent, [CARD]), load(spark, small, "card_transactions").dropna(subset=CARD.features)
     assert events.select("event_id").distinct().count() == sent.count() == 3 * complete.count()
     measured = numeric_psi(events, card_baseline(spark, small).bins, ["scenario"]).where("feature = 'v14'")
     psi = dict(measured.select("scenario", "psi").collect())

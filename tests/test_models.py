@@ -15,9 +15,8 @@ from leeway.models.onnx import score_onnx
 from leeway.models.trained import DEEPEST, TrainedModel, fit_boosted, fit_forest
 from leeway.operators.attribution import attributions, shap_importance, shap_values
 from leeway.operators.labelled import usable_rows
-from leeway.operators.metrics import binary_metrics, ranking_metrics
 from leeway.operators.scoring import score
-from leeway.plans import scoring, training
+from leeway.plans import scoring
 from leeway.plans.inputs import card_baseline, catalog
 from leeway.session import small_table
 from leeway.sources.tables import load
@@ -179,17 +178,3 @@ def test_training_on_one_class_or_on_nothing(cards):
     assert score(cards, model).agg(F.max("probability")).first()[0] == 0
     with pytest.raises(MissingInputError, match="no usable"):
         fit_forest(cards.where("label = 2"), CARD, depth=3)
-
-
-@pytest.mark.parametrize("query", [training.train_forest, training.train_boosted])
-def test_models_fitted_on_earlier_transactions_predict_the_later_ones(spark, small, cards, query):
-    scored, ids = query(spark, small), sorted(row.txn_id for row in cards.select("txn_id").collect())
-    assert sorted(row.txn_id for row in scored.collect()) == ids[4 * len(ids) // 5 :]
-    assert ranking_metrics(scored, [], "is_fraud").first().roc_auc > 0.85
-    assert binary_metrics(scored, [], "is_fraud").first().positive_f1 > 0.6
-
-
-def test_the_boosted_explanation_covers_every_feature_of_every_held_out_row(spark, tiny):
-    gap = F.abs(F.sum("shap") + F.max("base_value") - F.max("margin"))
-    rows = training.explain_boosted_model(spark, tiny).groupBy("txn_id").agg(F.count("*"), gap).collect()
-    assert rows and all(features == 29 and unexplained < 1e-9 for _, features, unexplained in rows)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from leeway.functions.times import batch_of
 from leeway.jobs.retrain import Retrainer
-from leeway.operators.reshape import conform
-from leeway.plans import streams
+from leeway.operators.numeric_drift import numeric_drift
+from leeway.operators.profiling import fit_bins
+from leeway.operators.reshape import conform, union_all
+from leeway.plans import drift, streams
 from leeway.plans.inputs import bank_shares, card_baseline, catalog
 from leeway.session import small_table
 from leeway.sources import metric_logs, schemas
@@ -20,6 +22,7 @@ from leeway.sources.channels import read_messages, stream_table
 from leeway.sources.deployment import Deployment
 from leeway.sources.events import parse_events
 from leeway.sources.lake import read_lake
+from leeway.sources.profiles import NumericBaseline
 from leeway.sources.tables import load, table_path
 from leeway.spec import BANK, CARD
 from leeway.streaming.alerts import read_alerts, start_alerting
@@ -149,6 +152,16 @@ def test_bank_backfill_in_slices_equals_one_trigger(spark, small, deployment):
     )
 
 
+def test_one_watch_covers_numbers_and_categories(spark, tiny):
+    events, training = load(spark, tiny, "bank_lake"), load(spark, tiny, "bank_contacts")
+    bins, samples = fit_bins(training, ["age"]), {"age": [row.age for row in training.dropna(subset="age").collect()]}
+    numeric = NumericBaseline(["age"], bins, deviations={}, samples=samples, importance={})
+    measured = Watch(BANK, numeric, bank_shares(spark, tiny)).measure(events).where("is_drift IS NOT NULL")
+    reports = [numeric_drift(events, bins, training, ["batch_id"]), drift.categorical_drift_report(spark, tiny)]
+    shown = ["batch_id", "feature", "psi", "ks_pvalue", "chi2", "is_drift"]
+    assert_same_rows(measured.select(shown), union_all(reports).where("nvl(sample_size, 10) >= 10").select(shown))
+
+
 def test_landing_stores_every_event_once(spark, messages, topic, deployment):
     for cut in CUTS:
         deliver(messages.where(cut), topic)
