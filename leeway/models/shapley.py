@@ -27,7 +27,7 @@ class Explainer:
         """An outputs-by-rows matrix for a slots-by-rows matrix."""
         values = np.zeros((self._outputs, inputs.shape[1]))
         for root in self._trees.roots:
-            self._descend(root, 0, {}, np.zeros(inputs.shape[1], np.intp), inputs, values)
+            self._descend(root, 0, {}, np.zeros(inputs.shape[1], np.uint8), inputs, values)
         return values / self._trees.divisor
 
     def _descend(
@@ -39,7 +39,9 @@ class Explainer:
             self._add_leaf(node, depth, shares, strayed, values)
             return
         bit = 1 << list({**shares, slot: None}).index(slot)
-        goes_left = (inputs[slot] <= trees.threshold[node]) * bit
+        # The masks stay one byte wide until a path has more than eight slots.
+        bit = np.min_scalar_type(bit).type(bit)
+        goes_left = (inputs[slot] <= trees.threshold[node]).view(np.uint8) * bit
         left, right = trees.left[node], trees.right[node]
         for child, strays in ((left, goes_left ^ bit), (right, goes_left)):
             share = shares.get(slot, 1.0) * trees.cover[child] / (trees.cover[left] + trees.cover[right])
@@ -54,8 +56,9 @@ class Explainer:
             table = self._solve(leaf, shares, patterns)
         elif (table := self._tables.get(leaf)) is None:
             table = self._tables[leaf] = self._solve(leaf, shares, np.arange(1 << len(shares)))
+        pattern_of_row = strayed.astype(np.intp)
         for player, output in wanted:
-            values[output] += table[player].take(strayed)
+            values[output] += table[player][pattern_of_row]
 
     def _solve(self, leaf: int, shares: dict, patterns: np.ndarray) -> np.ndarray:
         """Players-by-patterns Shapley values of one leaf's game.
