@@ -27,8 +27,9 @@ class Bins:
 
 def count_below(thresholds: Sequence[Sequence[float]], weight: str | None = None) -> Column:
     """Aggregate over long values: for each of the feature's thresholds, how many values lie below it."""
-    tests = [F.col("value") < per_feature(nth, "double") for nth in zip(*thresholds, strict=True)]
-    counts = [F.sum(F.when(test, F.col(weight)).otherwise(0)) if weight else F.count_if(test) for test in tests]
+    # A sum of zeros and ones has no branch to mispredict, which makes it much faster than count_if here.
+    tests = [(F.col("value") < per_feature(nth, "double")).cast("bigint") for nth in zip(*thresholds, strict=True)]
+    counts = [F.sum(test * F.col(weight) if weight else test) for test in tests]
     return F.array(*counts).cast("array<bigint>")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from leeway.functions.csv_cells import is_blank
 from leeway.functions.json_fields import with_json_fields
 from leeway.functions.times import ISO_OPTIONS, instant
+from leeway.sources import storage
 
 ALERT_LOG = "drift_alerts.log"
 RETRAIN_LOG = "retrain_events.log"
@@ -83,4 +84,5 @@ def retrain_records(decisions: DataFrame) -> DataFrame:
 
 def append_records(records: DataFrame, log: str, instalment: str) -> None:
     """Append records to a log as a named instalment. Appending the same instalment again adds nothing."""
-    records.write.mode("overwrite").options(**JSON_LINES).json(f"{log}/{instalment}")
+    folder = f"{log}/{instalment}"
+    storage.replacing_writer(records, folder).options(**JSON_LINES).json(folder)

@@ -35,7 +35,7 @@ class MetricLog:
 
     def write(self, figures: DataFrame, folder: str) -> None:
         """Write one instalment into a folder of its own; writing it again takes its place."""
-        self.lines(figures).write.mode("overwrite").options(**_WRITE).csv(folder)
+        storage.replacing_writer(self.lines(figures), folder).options(**_WRITE).csv(folder)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """All instalments below the path. A missing log is empty."""

@@ -149,7 +149,8 @@ def write_mixed_profile(figures: DataFrame, spec: FeatureSpec, folder: str) -> N
     lines = small_table(figures.sparkSession, frame, "section int, feature string, part int, line string").union(
         others.select(F.lit(_INSIDE), "feature", F.lit(_INSIDE), line)
     )
-    lines.orderBy(lines.columns).select("line").write.mode("overwrite").text(f"{folder}/{MIXED}.json")
+    path = f"{folder}/{MIXED}.json"
+    storage.replacing_writer(lines.orderBy(lines.columns).select("line"), path).text(path)
 
 
 def _mixed_head(figures: DataFrame, spec: FeatureSpec) -> dict:

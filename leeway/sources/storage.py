@@ -4,10 +4,10 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from leeway.errors import TooLargeError
+from leeway.errors import LeewayError, TooLargeError
 from leeway.session import small_table
 
 MAX_DOCUMENT_BYTES = 256 << 20
@@ -99,9 +99,18 @@ def read_instalments(
     return read_or_empty(spark, path, schema, file_format, recursiveFileLookup="true", **options)
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier output, and refuses a folder that holds anything else."""
+    system, everything = _resolve(rows.sparkSession, f"{path}/*")
+    _, written_by_spark = _resolve(rows.sparkSession, f"{path}/{{part-,_,.}}*")
+    if len(system.globStatus(everything) or ()) > len(system.globStatus(written_by_spark) or ()):
+        raise LeewayError(f"{path} holds files that no job wrote, so it is not replaced")
+    return rows.write.mode("overwrite")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Publish a result in place of the previous run's, and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from leeway.errors import MissingInputError
+from leeway.errors import LeewayError, MissingInputError
 from leeway.jobs import ingest
 from leeway.jobs.baseline import store_mixed_profile
 from leeway.session import materialize, shared_folder, small_table
@@ -101,6 +101,16 @@ def test_a_failed_merge_leaves_the_current_generation(spark, deployment):
     assert spark.read.parquet(storage.current_generation(spark, path)).count() == 5
 
 
+def test_only_earlier_output_is_ever_replaced(spark, deployment):
+    path = deployment.report("totals")
+    for size in (3, 5):
+        assert storage.replace_table(spark.range(size), path).count() == size
+    Path(path, "notes.txt").write_text("kept")
+    with pytest.raises(LeewayError, match="not replaced"):
+        storage.replace_table(spark.range(1), path)
+    assert Path(path, "notes.txt").exists()
+
+
 def test_audit_records_read_back_unchanged_and_are_imported_once(spark, small, deployment):
     for _ in range(2):
         records = ingest.import_audit_logs(Telemetry.of_fleet(spark, small), deployment)
