@@ -47,16 +47,16 @@ def standard_sequences(docs: DataFrame) -> DataFrame:
     return pack_documents(docs, read_tokenizer(TOKENIZER_FILE), END_OF_DOCUMENT_ID)
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the sequences, with a checksum of the ids that stand in its place."""
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of the sequences, with the ``ids`` that stand in its place and their checksum."""
 
     def checked(piece: Column) -> Column:
         ids = F.substring("ids", (4 * piece.offset + 1).cast("int"), (4 * piece.length).cast("int"))
-        return piece.withField("ids_crc32", F.crc32(ids))
+        return piece.withField("ids_crc32", F.crc32(ids)).withField("ids", ids)
 
     pieces = sequences.select("sequence_id", "tier", "step", "device", F.inline(F.transform("pieces", checked)))
     return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step", "device"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step", "device", "ids"
     )
 
 
@@ -120,7 +120,7 @@ def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def tiered_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return piece_manifest(standard_sequences(load(spark, folder, "documents", "doc_id", "text")))
+    return pieces_of(standard_sequences(load(spark, folder, "documents", "doc_id", "text"))).drop("ids")
 
 
 def perplexity_filter(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
         (prose(1, 80), "en", ["no_stop_words"]),
         (prose(1, 80), "fi", []),
         (CLEAN + "\nok" * 7, "en", ["repeated_lines"]),
-        ("\n".join(f"•{pair}" for pair in pairs), "en", ["bullet_lines"]),
+        ("\n".join(f"• {pair}longer" for pair in pairs), "en", ["bullet_lines"]),
         ("... \n".join(pairs), "en", ["unfinished_lines"]),
     ]
     docs = documents(spark, [(doc_id, text, lang) for doc_id, (text, lang, _) in enumerate(cases)], "lang string")
