@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leeway.llm.jaccard_join import drop_near_duplicates
 from leeway.llm.quality_rules import apply_rules
-from leeway.llm.queries import load, piece_manifest, standard_mix, standard_sequences
+from leeway.llm.queries import load, pieces_of, standard_mix, standard_sequences
 from leeway.llm.rows import Shielded, staged
 from leeway.llm.substring_dedup import remove_repeated_passages
 
@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and return where each piece lies."""
-    return piece_manifest(standard_sequences(docs))
+    """Pack every row, repeats included, and return each piece's token ids with its sequence and offset."""
+    return pieces_of(standard_sequences(docs))
 
 
 STAGES = [
