@@ -5,13 +5,16 @@ is first cut into ranges of similar size. Windows then run per group *and range*
 carried in from a summary that has one row per range.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from leeway.functions.draws import Draw
 from leeway.operators.sketches import MAX_SKETCH_SIZE, approximate_quantiles
@@ -22,6 +25,9 @@ CARRIED = "_carried"
 
 MAX_STRATA = 16
 
+# So few rows are sorted sooner than their range is narrowed by another scan.
+FEW_ROWS = 20_000
+
 
 def range_count(spark: SparkSession) -> int:
     """Several ranges per shuffle task, so that hashing them to tasks stays even."""
@@ -90,19 +96,31 @@ def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str], output
     return counted.withColumnRenamed("_one_upto", output).drop("_one", "_one_total", RANGE)
 
 
+class _Range(NamedTuple):
+    """A stratum has ``size`` rows here and ``before`` in earlier ranges. Their sort values lie in ``low``..``high``."""
+
+    stratum: int
+    number: int
+    size: int
+    low: float
+    high: float
+    before: int
+
+
 class Ranking:
     """A table in a total order within each of a few strata, such as the two classes.
 
     The size of every range is counted up front, so asking for some positions sorts only the ranges that hold
-    them. A table without strata is the single stratum 0.
+    them. Where those are few and large, and the order begins with a number, they are cut finer and counted again. What
+    is sorted then follows the number of positions, not the table. A table without strata is the single stratum 0.
     """
 
     def __init__(self, ranged: DataFrame, order: Sequence[str], stratum: str | None = None):
-        spark = ranged.sparkSession
         self._order = list(order)
         self._rows = ranged.withColumn("_stratum", F.col(stratum) if stratum else F.lit(0))
-        sizes = self._rows.where(F.col("_stratum").isNotNull()).groupBy("_stratum", RANGE).count()
-        self._ranges = sorted(collect_bounded(sizes, MAX_STRATA * range_count(spark), "ranges over all strata"))
+        is_numeric = isinstance(ranged.schema[order[0]].dataType, NumericType)
+        self._value = (F.col(order[0]) if is_numeric else F.lit(0)).cast("double")
+        self._ranges = self._count(self._rows)
 
     @classmethod
     def shuffled(cls, rows: DataFrame, draw: Draw, stratum: str | None = None) -> "Ranking":
@@ -123,7 +141,7 @@ class Ranking:
         return cls(split_by_sort(rows, order), order)
 
     def size(self, stratum: int = 0) -> int:
-        return sum(size for name, _, size in self._ranges if name == stratum)
+        return sum(own.size for own in self._ranges if own.stratum == stratum)
 
     def between(self, spans: Mapping[int, tuple[int, int]], output: str) -> DataFrame:
         """The rows from a first to a last position of each stratum, with their position, from 1, in ``output``."""
@@ -153,18 +171,43 @@ class Ranking:
         return self._rows.withColumn(output, reduce(or_, tests, F.lit(False))).drop("_stratum", "_lot", RANGE)
 
     def _between(self, spans: Mapping[int, tuple[int, int]], output: str) -> DataFrame:
-        wanted, seen = [], dict.fromkeys(spans, 0)
-        for stratum, range_no, size in self._ranges:
-            if stratum in spans:
-                first, last = spans[stratum]
-                if seen[stratum] < last and seen[stratum] + size >= first:
-                    wanted.append((stratum, range_no, seen[stratum], first, last))
-                seen[stratum] += size
+        rows, holding = self._narrowed(spans)
+        wanted = [(own.stratum, own.number, own.before, *spans[own.stratum]) for own in holding]
         schema = f"_stratum int, {RANGE} int, _before bigint, _first bigint, _last bigint"
         within_range = Window.partitionBy("_stratum", RANGE).orderBy(*self._order)
         return (
-            self._rows.join(F.broadcast(small_table(self._rows.sparkSession, wanted, schema)), ["_stratum", RANGE])
+            rows.join(F.broadcast(small_table(rows.sparkSession, wanted, schema)), ["_stratum", RANGE])
             .withColumn(output, F.col("_before") + F.row_number().over(within_range))
             .where(F.col(output).between(F.col("_first"), F.col("_last")))
             .drop("_before", "_first", "_last")
         )
+
+    def _count(self, rows: DataFrame) -> list[_Range]:
+        bounds = [F.coalesce(extreme(self._value), F.lit(0.0)) for extreme in (F.min, F.max)]
+        sizes = rows.where(F.col("_stratum").isNotNull()).groupBy("_stratum", RANGE).agg(F.count("*"), *bounds)
+        ranges, seen = [], Counter()
+        for stratum, number, size, *bounds in sorted(
+            collect_bounded(sizes, MAX_STRATA * range_count(rows.sparkSession), "ranges over all strata")
+        ):
+            ranges.append(_Range(stratum, number, size, *bounds, seen[stratum]))
+            seen[stratum] += size
+        return ranges
+
+    def _narrowed(self, spans: Mapping[int, tuple[int, int]]) -> tuple[DataFrame, list[_Range]]:
+        """The rows, in ranges that are fine around the wanted positions, and the ranges that hold those."""
+        rows, ranges, cuts, zooms = self._rows, self._ranges, range_count(self._rows.sparkSession), {}
+        while True:
+            holding, finer = [], dict(zooms)
+            for stratum, (first, last) in spans.items():
+                own = [one for one in ranges if one.stratum == stratum and first - one.size <= one.before < last]
+                holding += own
+                if 4 * len(own) < cuts and sum(one.size for one in own) > FEW_ROWS and own[0].low < own[-1].high:
+                    finer[stratum] = own[0].low, own[-1].high
+            if finer == zooms:
+                return rows, holding
+            zooms, number = finer, F.col(RANGE)
+            for stratum, (low, high) in zooms.items():
+                scaled = F.least(F.greatest((self._value - low) / (high - low) * cuts, F.lit(-1)), F.lit(cuts + 1))
+                number = F.when(F.col("_stratum") == stratum, F.floor(scaled).cast("int")).otherwise(number)
+            rows = self._rows.withColumn(RANGE, number)
+            ranges = self._count(rows)

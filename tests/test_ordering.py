@@ -98,3 +98,15 @@ def test_salted_and_measured_joins_equal_a_plain_join(spark, skewed, how, as_if_
     for joined in (salted_join(skewed, lookup, ["name"], ["id"], how), fitting, too_large):
         assert_same_rows(joined.select("id", "code"), plain)
     assert "Broadcast" in physical_plan(fitting) and "Broadcast" not in physical_plan(too_large)
+
+
+def test_the_rows_that_are_sorted_follow_the_positions_and_not_the_table(spark):
+    rows, draw = spark.range(3_000_000), Draw(["id"])
+    ranking = Ranking.shuffled(rows, draw)
+    for first, last in (1, 1000), (600_000, 600_000):
+        _, ranges = ranking._narrowed({0: (first, last)})
+        assert sum(own.size for own in ranges) < 8000
+    sample = ranking.first({0: 1000}, "place").orderBy("place").select("id")
+    assert sample.collect() == rows.orderBy(draw.uniform()).take(1000)
+    assert ranking.flag_first({0: 600_000}, "is_first").where("is_first").count() == 600_000
+    assert_same_rows(Ranking.by_key(rows, "id").between({0: (777_777, 777_777)}, "place"), [(777_776, 777_777)])
