@@ -1,79 +1,99 @@
 """Exact Shapley values of a tree ensemble for one Arrow batch.
 
 The game is the path-dependent one of Lundberg, Erion and Lee (arXiv:1802.03888): a split on a known input follows
-the row, any other split follows the training cover. It is a sum of one small game per leaf, in which a row matters
-only through the inputs on whose splits it leaves the leaf's path. Each such pattern is solved once.
+the row, any other split follows the training cover. It is a sum of one small game per leaf, whose players are the
+inputs on the leaf's path. Games of the same size are solved together, as stacks of matrices.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
 from leeway.models.trees import TreeEnsemble
 
-# Leaves down to this depth keep the solution of all their patterns from batch to batch.
-_TABULATED_DEPTH = 7
+# Together these keep the arrays of one step within a processor's cache.
+_ROWS_AT_ONCE = 256
+_PLAYERS_AT_ONCE = 256
 
 
 class Explainer:
     """Adds each slot's Shapley value to the output that ``output_of`` names for it; other slots are skipped."""
 
     def __init__(self, trees: TreeEnsemble, output_of: Mapping[int, int], outputs: int):
-        self._trees, self._output_of, self._outputs = trees, output_of, outputs
-        self._tables: dict[int, np.ndarray] = {}
-        self._quadratures: dict[int, tuple] = {}
+        self._outputs = outputs
+        self._games = list(_leaf_games(trees, np.array([output_of.get(slot, -1) for slot in range(len(trees.slots))])))
 
     def explain(self, inputs: np.ndarray) -> np.ndarray:
         """An outputs-by-rows matrix for a slots-by-rows matrix."""
         values = np.zeros((self._outputs, inputs.shape[1]))
-        for root in self._trees.roots:
-            self._descend(root, 0, {}, np.zeros(inputs.shape[1], np.uint8), inputs, values)
-        return values / self._trees.divisor
-
-    def _descend(
-        self, node: int, depth: int, shares: dict, strayed: np.ndarray, inputs: np.ndarray, values: np.ndarray
-    ) -> None:
-        """``shares`` is the cover that stays on the path, per slot; ``strayed`` has a bit per slot and row."""
-        trees, slot = self._trees, self._trees.slot[node]
-        if slot < 0:
-            self._add_leaf(node, depth, shares, strayed, values)
-            return
-        bit = 1 << list({**shares, slot: None}).index(slot)
-        # The masks stay one byte wide until a path has more than eight slots.
-        bit = np.min_scalar_type(bit).type(bit)
-        goes_left = (inputs[slot] <= trees.threshold[node]).view(np.uint8) * bit
-        left, right = trees.left[node], trees.right[node]
-        for child, strays in ((left, goes_left ^ bit), (right, goes_left)):
-            share = shares.get(slot, 1.0) * trees.cover[child] / (trees.cover[left] + trees.cover[right])
-            self._descend(child, depth + 1, {**shares, slot: share}, strayed | strays, inputs, values)
-
-    def _add_leaf(self, leaf: int, depth: int, shares: dict, strayed: np.ndarray, values: np.ndarray) -> None:
-        wanted = [(player, self._output_of[slot]) for player, slot in enumerate(shares) if slot in self._output_of]
-        if not wanted or self._trees.value[leaf] == 0:
-            return
-        if depth > _TABULATED_DEPTH:
-            patterns, strayed = np.unique(strayed, return_inverse=True)
-            table = self._solve(leaf, shares, patterns)
-        elif (table := self._tables.get(leaf)) is None:
-            table = self._tables[leaf] = self._solve(leaf, shares, np.arange(1 << len(shares)))
-        pattern_of_row = strayed.astype(np.intp)
-        for player, output in wanted:
-            values[output] += table[player][pattern_of_row]
-
-    def _solve(self, leaf: int, shares: dict, patterns: np.ndarray) -> np.ndarray:
-        """Players-by-patterns Shapley values of one leaf's game.
-
-        A Shapley value is a player's mean gain when each other player takes part with probability t, for t uniform
-        on [0, 1]. That gain is a polynomial in t, so Gauss-Legendre quadrature integrates it exactly.
-        """
-        players = len(shares)
-        if players not in self._quadratures:
-            self._quadratures[players] = np.polynomial.legendre.leggauss((players + 1) // 2)
-        points, weights = self._quadratures[players]
-        t = (points + 1) / 2
-        share = np.maximum(np.fromiter(shares.values(), float), 1e-300)[:, None]
-        strays = (patterns >> np.arange(players)[:, None] & 1).astype(float)
+        for start in range(0, inputs.shape[1], _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            some = np.ascontiguousarray(inputs[:, rows])
+            for games in self._games:
+                values[games.outputs, rows] += games.solve(some)
+        return values
+
+
+class _Games:
+    """Leaves with equally many players, of which the first ``outputs.shape[1]`` are asked for.
+
+    A Shapley value is a player's mean gain when each other player takes part with probability t, for t uniform on
+    [0, 1]. That gain is a polynomial in t, so Gauss-Legendre quadrature integrates it exactly.
+    """
+
+    def __init__(self, value: np.ndarray, outputs: np.ndarray, *players: np.ndarray):
+        self._slot, low, high, share = players
+        self._low, self._high, self._asked = low[..., None], high[..., None], outputs.shape[1]
+        points, weights = np.polynomial.legendre.leggauss((share.shape[1] + 1) // 2)
+        t, share = (points + 1) / 2, np.maximum(share, 1e-300)[..., None]
         off_path, on_path = share * (1 - t), share * (1 - t) + t
-        reach = np.exp(np.log(off_path / on_path).T @ strays + np.log(on_path).sum(axis=0)[:, None])
-        reach *= self._trees.value[leaf] * weights[:, None] / 2
-        return np.where(strays, -(share / off_path) @ reach, ((1 - share) / on_path) @ reach)
+        worth = value[:, None, None] * on_path.prod(axis=1, keepdims=True) * weights / 2
+        self._stray_logs = np.log(off_path / on_path).transpose(0, 2, 1).copy()
+        # One row for each asked player who keeps to the path, and a last one for any who leaves it.
+        self._gains = np.concatenate([((1 - share) / on_path)[:, : self._asked] * worth, -worth / (1 - t)], axis=1)
+        self.outputs = np.unique(outputs)
+        self._sums = (self.outputs[:, None] == outputs.ravel()).astype(float)
+
+    def solve(self, inputs: np.ndarray) -> np.ndarray:
+        """What these leaves add to each of ``outputs``, for each row."""
+        values = inputs[self._slot]
+        strays = ((values <= self._low) | (values > self._high)).astype(float)
+        gains = self._gains @ np.exp(self._stray_logs @ strays)
+        keeping, leaving = gains[:, :-1], gains[:, -1:]
+        return self._sums @ (keeping + strays[:, : self._asked] * (leaving - keeping)).reshape(-1, inputs.shape[1])
+
+
+def _leaf_games(trees: TreeEnsemble, output_of: np.ndarray) -> Iterator[_Games]:
+    leaf, *players = _players(trees)
+    order = np.lexsort((output_of[players[0]] < 0, leaf))
+    players = [column[order] for column in players]
+    outputs = output_of[players[0]]
+    leaves, starts, sizes = np.unique(leaf[order], return_index=True, return_counts=True)
+    asked = np.add.reduceat(outputs >= 0, starts, dtype=np.intp)
+    for size, count in sorted(set(zip(sizes[asked > 0].tolist(), asked[asked > 0].tolist()))):
+        alike = np.flatnonzero((sizes == size) & (asked == count))
+        for some in np.array_split(alike, min(len(alike), -(-len(alike) * size // _PLAYERS_AT_ONCE))):
+            places = starts[some, None] + np.arange(size)
+            value = trees.value[leaves[some]] / trees.divisor
+            yield _Games(value, outputs[places[:, :count]], *[column[places] for column in players])
+
+
+def _players(trees: TreeEnsemble) -> tuple[np.ndarray, ...]:
+    """Per leaf with a value and slot on its path: both, the interval that keeps to the path, and its share of cover."""
+    inner, parent = np.flatnonzero(trees.slot >= 0), np.full(len(trees.slot), -1)
+    parent[trees.left[inner]] = parent[trees.right[inner]] = inner
+    steps = [np.tile(np.flatnonzero((trees.slot < 0) & (trees.value != 0) & (parent >= 0)), (2, 1))]
+    while steps[-1].size:
+        leaf, node = steps[-1]
+        steps.append(np.stack([leaf, parent[node]])[:, parent[parent[node]] >= 0])
+    leaf, node = np.concatenate(steps, axis=1)
+    keys = leaf * len(trees.slots) + trees.slot[parent[node]]
+    node = node[np.argsort(keys, kind="stable")]
+    keys, starts = np.unique(np.sort(keys), return_index=True)
+    split = parent[node]
+    goes_left, threshold = trees.left[split] == node, trees.threshold[split]
+    share = trees.cover[node] / (trees.cover[trees.left[split]] + trees.cover[trees.right[split]])
+    # An open end is NaN, which no input is above or below.
+    low = np.fmax.reduceat(np.where(goes_left, np.nan, threshold), starts)
+    high = np.fmin.reduceat(np.where(goes_left, threshold, np.nan), starts)
+    return *np.divmod(keys, len(trees.slots)), low, high, np.multiply.reduceat(share, starts)

@@ -7,6 +7,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+_WALKS_AT_ONCE = 1 << 14
+_STEPS_AT_ONCE = 3
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -53,18 +56,23 @@ class TreeEnsemble:
         return float(total / self.divisor)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """The output for each column of a slots-by-rows matrix."""
-
-        def leaf_reached(node: int):
-            if self.slot[node] < 0:
-                return np.int32(node)
-            right = leaf_reached(self.right[node])
-            return right + (inputs[self.slot[node]] <= self.threshold[node]) * (leaf_reached(self.left[node]) - right)
-
-        total = np.zeros(inputs.shape[1])
-        for root in self.roots:
-            total += self.value.take(leaf_reached(root))
-        return total / self.divisor
+        """The output for each column of a slots-by-rows matrix. Rows step down all trees level by level."""
+        is_leaf, trees = self.slot < 0, len(self.roots)
+        # A leaf leads to itself, so that rows which have arrived need only be set aside now and then.
+        children = np.where(is_leaf, np.arange(len(is_leaf)), np.stack([self.right, self.left])).T.ravel()
+        slots, outputs = np.maximum(self.slot, 0), []
+        for some in np.array_split(inputs.T, 1 + inputs.shape[1] * trees // _WALKS_AT_ONCE):
+            numbers, reached = some.ravel(), np.repeat(self.roots, len(some))
+            walks, nodes, rows = np.arange(len(reached)), reached, np.tile(np.arange(len(some)) * len(inputs), trees)
+            while len(walks):
+                for _ in range(_STEPS_AT_ONCE):
+                    goes_left = numbers.take(rows + slots.take(nodes)) <= self.threshold.take(nodes)
+                    nodes = children.take(2 * nodes + goes_left)
+                reached[walks] = nodes
+                going = np.flatnonzero(~is_leaf.take(nodes))
+                walks, nodes, rows = walks.take(going), nodes.take(going), rows.take(going)
+            outputs.append(sum(self.value.take(reached).reshape(trees, len(some))))
+        return np.concatenate(outputs) / self.divisor
 
 
 def input_matrix(columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
