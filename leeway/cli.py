@@ -2,30 +2,40 @@
 
 import argparse
 import inspect
+import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leeway.errors import LeewayError
-from leeway.jobs import baseline, ingest, publish, reports, retrain, train
+from leeway.errors import DescriptionError, LeewayError
+from leeway.functions.times import period_of
+from leeway.jobs import baseline, ingest, publish, reports, retrain, review, train
+from leeway.models.onnx import OnnxModel
 from leeway.models.trained import TREES
 from leeway.plans import baselines, datasets, drift, fleet, ingestion, quality, scoring, streams, training
+from leeway.scenarios import PHASES
 from leeway.session import build_session
+from leeway.sources import schemas, storage
 from leeway.sources.catalog import ModelCatalog
-from leeway.sources.channels import read_messages
-from leeway.sources.csv_files import CSV_LAYOUTS
+from leeway.sources.channels import is_topic, read_messages
+from leeway.sources.csv_files import layout_of
 from leeway.sources.deployment import Deployment
+from leeway.sources.lake import PERIOD_BATCHES, compact_lake
 from leeway.sources.profiles import read_category_shares, read_numeric_baseline
+from leeway.sources.tables import read_table, require_columns, require_path
 from leeway.sources.telemetry import Telemetry
 from leeway.sources.text_files import read_lines
 from leeway.sources.training import read_training_table
-from leeway.spec import CARD, SPECS, FeatureSpec
+from leeway.spec import CARD, SPECS, FeatureSpec, described
 from leeway.streaming.closed_loop import ClosedLoop
 from leeway.streaming.landing import start_landing
 from leeway.streaming.monitor import OPEN_BATCHES, DriftMonitor, Watch
 from leeway.streaming.quality import start_quality_tracking
-from leeway.streaming.scoring import StreamScorer
+from leeway.streaming.scoring import StreamScorer, start_scoring
 
 QUERIES = {
     name: query
@@ -37,7 +47,8 @@ QUERIES = {
 _OPTIONS = {
     "--deployment": {"required": True, "help": "folder for everything that the jobs produce"},
     "--monitor-id": {"type": int, "default": 1, "help": "marks this deployment's log lines and registry entries"},
-    "--dataset": {"choices": list(SPECS), "default": CARD.dataset},
+    "--dataset": {"default": CARD.dataset, "help": f"{', '.join(SPECS)}, or one described to this deployment before"},
+    "--describe": {"help": "JSON file that describes the dataset or its column names; the deployment remembers it"},
     "--source": {"required": True, "help": "labelled rows: a Parquet table, or a path that ends in .csv"},
     "--files": {"required": True, "help": "a delivered CSV file, or a folder of them"},
     "--channel": {"required": True, "help": "kafka://brokers/topic, or a folder of Parquet messages"},
@@ -47,8 +58,16 @@ _OPTIONS = {
     "--lake": {"help": "event lake (default: the deployment's)"},
     "--fleet": {"help": "folder with a fleet's log tables (default: the deployment's own logs)"},
     "--trees": {"type": int, "default": TREES},
-    "--scenario": {"choices": list(publish.PHASES), "help": "rehearse this phase instead of sending the table"},
+    "--scenario": {"choices": list(PHASES), "help": "rehearse this phase instead of sending the table"},
     "--drift-mode": {"choices": ["natural", "synthetic"], "default": "synthetic", "help": "how bank traffic drifts"},
+    "--replay-pool": {"action": "store_true", "help": "rehearse only the late frauds and 3,000 other card rows"},
+    "--fail-on-data-loss": {"action": "store_true", "help": "stop if a topic has dropped unread messages"},
+    "--explained-rows": {"type": int, "help": "explain a sample of this size from each batch (default: every event)"},
+    "--period-batches": {"type": int, "default": PERIOD_BATCHES, "help": "batches whose files are merged"},
+    "--table": {"required": True, "help": "a Parquet table"},
+    "--date-column": {"required": True, "help": "the column that dates the rows"},
+    "--since": {"required": True, "type": date.fromisoformat, "help": "earlier rows are the baseline"},
+    "--days": {"type": int, "default": 7, "help": "length of a period"},
     "--drain": {"action": "store_true", "help": "work off the messages that are there, then stop"},
     "--open-batches": {"type": int, "default": OPEN_BATCHES, "help": "newest batches that wait for late messages"},
     "--if-requested": {"action": "store_true", "help": "do nothing unless a monitor has asked for a retrain"},
@@ -64,7 +83,37 @@ class Invocation:
 
     def __init__(self, spark: SparkSession, arguments: argparse.Namespace):
         self.spark, self.arguments = spark, arguments
-        self.spec: FeatureSpec = SPECS[getattr(arguments, "dataset", CARD.dataset)]
+        dataset = getattr(arguments, "dataset", CARD.dataset)
+        if file := getattr(arguments, "describe", None):
+            dataset = self._read_description(file).dataset
+            storage.write_document(spark, self.deployment.description(dataset), storage.read_document(spark, file))
+        self.spec = self.spec_of(dataset) if "deployment" in arguments else CARD
+
+    def spec_of(self, dataset: str) -> FeatureSpec:
+        """The dataset as it was last described to this deployment, or else as it is built in."""
+        stored = self.deployment.description(dataset)
+        is_built_in = dataset in SPECS and not storage.exists(self.spark, stored)
+        return SPECS[dataset] if is_built_in else self._read_description(stored)
+
+    def catalog_of(self, spec: FeatureSpec, onnx_only: bool = False) -> ModelCatalog:
+        own = self.deployment.catalog
+        return ModelCatalog(self.spark, self.arguments.models or own, spec, successors=own, onnx_only=onnx_only)
+
+    def watch_of(self, spec: FeatureSpec) -> Watch:
+        if spec.categorical:
+            return Watch(spec, category_shares=read_category_shares(self.spark, self.profiles))
+        return Watch(spec, read_numeric_baseline(self.spark, self.profiles))
+
+    def _read_description(self, file: str) -> FeatureSpec:
+        require_path(self.spark, file, "description")
+        try:
+            return described(json.loads(storage.read_document(self.spark, file)))
+        except json.JSONDecodeError as error:
+            raise DescriptionError(f"{file} is not JSON: {error}") from error
+
+    @property
+    def built_in_specs(self) -> list[FeatureSpec]:
+        return [self.spec_of(dataset) for dataset in SPECS]
 
     @property
     def deployment(self) -> Deployment:
@@ -72,7 +121,7 @@ class Invocation:
 
     @property
     def catalog(self) -> ModelCatalog:
-        return ModelCatalog(self.spark, self.arguments.models or self.deployment.catalog, self.spec)
+        return self.catalog_of(self.spec)
 
     @property
     def version(self) -> str:
@@ -88,7 +137,8 @@ class Invocation:
 
     @property
     def messages(self) -> DataFrame:
-        return read_messages(self.spark, self.arguments.channel)
+        is_strict = self.arguments.fail_on_data_loss and is_topic(self.arguments.channel)
+        return read_messages(self.spark, self.arguments.channel, **{"failOnDataLoss": "true"} if is_strict else {})
 
     @property
     def live(self) -> bool:
@@ -104,7 +154,7 @@ class Invocation:
 def _ingest(run: Invocation) -> DataFrame:
     """Load delivered CSV files into the training table and quarantine bad lines."""
     lines = read_lines(run.spark, run.arguments.files)
-    good, bad = ingest.ingest_csv(lines, CSV_LAYOUTS[run.spec.dataset], "file_path", run.deployment)
+    good, bad = ingest.ingest_csv(lines, layout_of(run.spec), "file_path", run.deployment)
     return good.unionByName(bad, allowMissingColumns=True).groupBy("file_path", "problem").count()
 
 
@@ -128,7 +178,8 @@ def _publish(run: Invocation) -> DataFrame:
         traffic = publish.unchanged_traffic(table, run.spec)
     elif not run.spec.categorical:
         deviations = read_numeric_baseline(run.spark, run.profiles).deviations
-        traffic = publish.card_rehearsal(publish.replay_pool(table), deviations, [scenario])
+        rows = publish.replay_pool(table) if run.arguments.replay_pool else table
+        traffic = publish.card_rehearsal(rows, deviations, [scenario])
     else:
         traffic = publish.bank_rehearsal(table, run.arguments.drift_mode, [scenario])
     sent = publish.score_and_publish(traffic, run.catalog, run.version, run.arguments.channel)
@@ -137,11 +188,9 @@ def _publish(run: Invocation) -> DataFrame:
 
 def _monitor(run: Invocation) -> DataFrame:
     """Watch a stream for drift: store events, write logs, raise alerts and ask for retrains."""
-    if run.spec.categorical:
-        watch = Watch(run.spec, category_shares=read_category_shares(run.spark, run.profiles))
-    else:
-        numeric = read_numeric_baseline(run.spark, run.profiles)
-        watch = Watch(run.spec, numeric, explained_model=run.catalog.load(run.version))
+    watch = run.watch_of(run.spec)
+    if watch.numeric and not isinstance(model := run.catalog.load(run.version), OnnxModel):
+        watch = replace(watch, explained_model=model, explained_rows=run.arguments.explained_rows)
     return _watch(DriftMonitor(run.spark, run.deployment, watch, run.arguments.open_batches), run)
 
 
@@ -149,9 +198,9 @@ def _closed_loop(run: Invocation) -> DataFrame:
     """Monitor a card stream, retrain on its first alert, and go on scoring with the winner."""
     version, numeric = run.arguments.old, read_numeric_baseline(run.spark, run.profiles)
     table = read_training_table(run.spark, run.arguments.source, run.spec)
-    retrainer = retrain.Retrainer(table, run.deployment, trees=run.arguments.trees)
-    model = run.catalog.load(version)
-    return _watch(ClosedLoop(retrainer, Watch(run.spec, numeric), version, model, run.arguments.open_batches), run)
+    retrainer = retrain.Retrainer.for_catalog(table, run.deployment, run.catalog, run.arguments.trees)
+    watch, model = Watch(run.spec, numeric), run.catalog.load(version)
+    return _watch(ClosedLoop(retrainer, watch, version, model, run.arguments.open_batches, run.live), run)
 
 
 def _watch(monitor: DriftMonitor, run: Invocation) -> DataFrame:
@@ -162,7 +211,7 @@ def _watch(monitor: DriftMonitor, run: Invocation) -> DataFrame:
 
 def _land(run: Invocation) -> None:
     """Store a stream's card and bank events in their lakes."""
-    start_landing(run.messages, run.deployment, list(SPECS.values()), run.live).awaitTermination()
+    start_landing(run.messages, run.deployment, run.built_in_specs, run.live).awaitTermination()
 
 
 def _score(run: Invocation) -> None:
@@ -170,13 +219,46 @@ def _score(run: Invocation) -> None:
     StreamScorer(run.spark, run.deployment, run.catalog).start(run.messages, run.live).awaitTermination()
 
 
+def _serve(run: Invocation) -> None:
+    """Score card and bank events in one stream from their ONNX files, switching on each promotion."""
+    catalogs = [run.catalog_of(spec, onnx_only=True) for spec in run.built_in_specs]
+    scorers = [StreamScorer(run.spark, run.deployment, catalog) for catalog in catalogs]
+    start_scoring(scorers, run.messages, run.live).awaitTermination()
+
+
+def _compact(run: Invocation) -> None:
+    """Merge the small files of a lake's closed periods."""
+    print(f"Merged {compact_lake(run.spark, run.lake, run.spec, run.arguments.period_batches)} periods.")
+
+
+def _review(run: Invocation) -> DataFrame:
+    """Test each period of any described table against its earlier rows, and log drift and alerts."""
+    require_path(run.spark, run.arguments.table)
+    table, day = run.spark.read.parquet(run.arguments.table), run.arguments.date_column
+    require_columns(table, [day], run.arguments.table)
+    period = period_of(day, run.arguments.since, run.arguments.days)
+    return review.review_table(table, run.spec, period, run.deployment).where("alert")
+
+
+def _scorecard(run: Invocation) -> DataFrame:
+    """Judge both monitors against the drift phases that a table of messages declares."""
+    watches = [run.watch_of(spec) for spec in run.built_in_specs]
+    episodes = review.score_detection(read_table(run.spark, run.arguments.table, schemas.MESSAGES), watches)
+    return storage.replace_table(episodes, run.deployment.report("detection"))
+
+
+def _fleet_recovery(run: Invocation) -> DataFrame:
+    """Report how far each served model fell under drift and how much its successor won back."""
+    return reports.report_fleet_recovery(run.telemetry, run.deployment)
+
+
 def _track_quality(run: Invocation) -> None:
     """Keep a stream's model quality by event time up to date."""
-    start_quality_tracking(run.messages, run.deployment, list(SPECS.values()), run.live).awaitTermination()
+    start_quality_tracking(run.messages, run.deployment, run.built_in_specs, run.live).awaitTermination()
 
 
 def _retrain(run: Invocation) -> None:
-    """Retrain the card model on baseline and lake, and promote or reject the candidate."""
+    """Retrain the model on baseline and lake, and promote or reject the candidate."""
     source, only_if_requested, trees = run.arguments.source, run.arguments.if_requested, run.arguments.trees
     outcome = retrain.retrain_and_promote(
         run.spark, source, run.lake, run.catalog, run.deployment, run.version, only_if_requested, trees
@@ -186,7 +268,7 @@ def _retrain(run: Invocation) -> None:
 
 def _dashboard(run: Invocation) -> DataFrame:
     """Refresh the headline figures and the tables behind the dashboard's panels."""
-    return reports.refresh_dashboard(run.spark, run.telemetry, run.profiles, run.deployment)
+    return reports.refresh_dashboard(run.spark, run.telemetry, run.profiles, run.deployment, run.spec)
 
 
 def _drift_report(run: Invocation) -> DataFrame:
@@ -215,27 +297,33 @@ def _query(run: Invocation) -> DataFrame | None:
 
 _OUT = ["--deployment", "--monitor-id"]
 _MODEL = ["--models", "--version"]
-_STREAM = ["--channel", "--drain"]
+_DATA = ["--dataset", "--describe"]
+_STREAM = ["--channel", "--drain", "--fail-on-data-loss"]
 
 COMMANDS: dict[str, tuple[Callable[[Invocation], DataFrame | None], list[str]]] = {
-    "ingest": (_ingest, [*_OUT, "--dataset", "--files"]),
-    "train": (_train, [*_OUT, "--dataset", "--source", "--trees"]),
-    "baseline": (_baseline, [*_OUT, *_MODEL, "--dataset", "--source"]),
+    "ingest": (_ingest, [*_OUT, *_DATA, "--files"]),
+    "train": (_train, [*_OUT, *_DATA, "--source", "--trees"]),
+    "baseline": (_baseline, [*_OUT, *_MODEL, *_DATA, "--source"]),
     "publish": (
         _publish,
-        [*_OUT, *_MODEL, "--dataset", "--source", "--channel", "--scenario", "--drift-mode", "--profiles"],
+        [*_OUT, *_MODEL, *_DATA, "--source", "--channel", "--scenario", "--drift-mode", "--replay-pool", "--profiles"],
     ),
-    "monitor": (_monitor, [*_OUT, *_MODEL, *_STREAM, "--dataset", "--profiles", "--open-batches"]),
+    "monitor": (_monitor, [*_OUT, *_MODEL, *_STREAM, *_DATA, "--profiles", "--open-batches", "--explained-rows"]),
     "closed-loop": (
         _closed_loop,
         [*_OUT, *_STREAM, "--models", "--old", "--source", "--profiles", "--open-batches", "--trees"],
     ),
+    "review": (_review, [*_OUT, *_DATA, "--table", "--date-column", "--since", "--days"]),
     "land": (_land, [*_OUT, *_STREAM]),
-    "score": (_score, [*_OUT, *_STREAM, "--dataset", "--models"]),
+    "compact": (_compact, [*_OUT, *_DATA, "--lake", "--period-batches"]),
+    "score": (_score, [*_OUT, *_STREAM, *_DATA, "--models"]),
+    "serve": (_serve, [*_OUT, *_STREAM, "--models"]),
     "track-quality": (_track_quality, [*_OUT, *_STREAM]),
-    "retrain": (_retrain, [*_OUT, *_MODEL, "--source", "--lake", "--if-requested", "--trees"]),
-    "dashboard": (_dashboard, [*_OUT, "--fleet", "--profiles"]),
+    "retrain": (_retrain, [*_OUT, *_MODEL, *_DATA, "--source", "--lake", "--if-requested", "--trees"]),
+    "dashboard": (_dashboard, [*_OUT, *_DATA, "--fleet", "--profiles"]),
     "drift-report": (_drift_report, [*_OUT, "--fleet"]),
+    "fleet-recovery": (_fleet_recovery, [*_OUT, "--fleet"]),
+    "scorecard": (_scorecard, [*_OUT, "--table", "--profiles"]),
     "verify-recovery": (_verify_recovery, [*_OUT, *_MODEL, "--old", "--source", "--lake", "--fleet"]),
     "compare-scenarios": (_compare_scenarios, [*_OUT, "--source", "--profiles"]),
     "query": (_query, ["name", "--data", "--output"]),
@@ -259,6 +347,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:<28}{query.__doc__.splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("leeway").setLevel(logging.INFO)
     handler, _ = COMMANDS[arguments.command]
     spark = SparkSession.getActiveSession() or build_session(f"leeway {arguments.command}")
     try:

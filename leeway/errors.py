@@ -15,3 +15,7 @@ class ModelError(LeewayError):
 
 class TooLargeError(LeewayError):
     """Something that has to fit in one process, such as a profile or a model list, exceeds its bound."""
+
+
+class DescriptionError(LeewayError):
+    """A user's description of a dataset is incomplete or contradicts itself."""

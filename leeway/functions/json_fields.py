@@ -1,51 +1,62 @@
 """Strict reading of JSON objects held in a text column.
 
 ``from_json`` alone is too forgiving: it ignores whatever follows the first value, and it turns numbers and objects
-into text for a string field. Both gaps are closed here, with one parse per row.
+into text for a string field. Both gaps are closed here.
 """
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leeway.functions.columns import quoted
 
 Fields = Mapping[str, "str | Fields"]
 
+_STRICT = {"allowSingleQuotes": "false"}
+
 
 def variant_text(variant: str) -> str:
     """SQL for the text in a variant, null if the variant holds anything else."""
     return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
 
 
-def with_json_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
+def is_json_object(text: str) -> Column:
+    """Whether the column holds exactly one JSON object, in which a bare NaN is allowed. Never null.
+
+    The text is read as the first item of a list whose second item holds the text's own hash. A text that is broken or
+    followed by more keeps the parser from finding that item there, and no text can supply its own hash. None of its
+    fields is declared, since the parser would recover from damage inside a declared one.
+    """
+    seal = F.xxhash64(text)
+    framed = F.concat(F.lit("["), F.col(text), F.lit(',{"__seal__":'), seal.cast("string"), F.lit("}]"))
+    seals = F.from_json(framed, "array<struct<__seal__: bigint>>", _STRICT)["__seal__"]
+    return seals.eqNullSafe(F.array(F.lit(None), seal)) & F.coalesce(F.col(text).rlike(r"\A\s*\{"), F.lit(False))
+
+
+def with_json_fields(rows: DataFrame, text: str, fields: Fields, keys: Mapping[str, str] | None = None) -> DataFrame:
     """Add ``is_object`` and one column per declared field; the fields of nested objects are flattened.
 
     ``is_object`` says whether the text is exactly one JSON object. A field that is absent, of another type or not
-    a finite number is null and leaves the other fields alone.
+    a finite number is null and leaves the other fields alone. ``keys`` has the fields that the JSON names otherwise.
     """
-    # A text that is cut off, broken or followed by more keeps the parser from reaching the closing marker.
-    framed = F.concat(F.lit('{"items":['), F.col(text), F.lit('],"__whole__":true}'))
-    schema = f"items array<{_wire_type(fields)}>, __whole__ boolean"
-    frame = F.from_json(framed, schema, {"allowSingleQuotes": "false"})
-    # Behind a generator the parse is not copied into later filters and projections.
-    parsed = rows.withColumn("_frame", F.explode(F.array(frame))).withColumn(
-        "_object", F.explode_outer(F.expr("if(_frame.__whole__ AND size(_frame.items) = 1, _frame.items, NULL)"))
-    )
-    flat = _unnest(parsed.withColumn("is_object", F.col("_object").isNotNull()), "_object", fields)
+    parse = F.when(F.col("is_object"), F.from_json(text, _wire_type(fields, keys or {}), _STRICT))
+    # Behind a generator a parse is not copied into later filters and projections.
+    checked = rows.withColumn("is_object", F.explode(F.array(is_json_object(text))))
+    flat = _unnest(checked.withColumn("_object", F.explode(F.array(parse))), "_object", fields)
     return flat.selectExpr(*map(quoted, rows.columns), "is_object", *_typed_columns(fields))
 
 
-def _wire_type(kind: "str | Fields") -> str:
+def _wire_type(kind: "str | Fields", keys: Mapping[str, str]) -> str:
     if isinstance(kind, Mapping):
-        return "struct<" + ", ".join(f"{quoted(name)}: {_wire_type(inner)}" for name, inner in kind.items()) + ">"
+        members = [f"{quoted(keys.get(name, name))}: {_wire_type(inner, keys)}" for name, inner in kind.items()]
+        return f"struct<{', '.join(members)}>"
     return "variant" if kind == "string" else kind
 
 
 def _unnest(rows: DataFrame, struct: str, fields: Fields) -> DataFrame:
     """A generator reads all fields in one go; reading them one by one makes a method too long for the JIT."""
-    rows = rows.select("*", F.inline(F.array(quoted(struct)))).drop(struct)
+    rows = rows.select("*", F.inline(F.array(quoted(struct))).alias(*fields)).drop(struct)
     for name, kind in fields.items():
         if isinstance(kind, Mapping):
             rows = _unnest(rows, name, kind)

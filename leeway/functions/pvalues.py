@@ -85,6 +85,8 @@ def _share_of_paths_leaving_band(n: int, m: int, gap: int) -> float:
 
 def _per_test(tail: Callable[..., float]) -> Callable[..., Column]:
     def p_value(*arguments: pa.Array) -> pa.Array:
-        return pa.array(map(tail, *(argument.to_pylist() for argument in arguments)), pa.float64())
+        tests = list(zip(*(argument.to_pylist() for argument in arguments)))
+        tails = {test: tail(*test) for test in set(tests)}
+        return pa.array([tails[test] for test in tests], pa.float64())
 
     return F.arrow_udf(p_value, "double")

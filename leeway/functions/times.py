@@ -1,6 +1,6 @@
 """Time texts and the batch that an arrival time belongs to."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,5 +23,10 @@ def batch_of(time: str | Column) -> Column:
     return F.floor(F.unix_seconds(time) / BATCH_SECONDS)
 
 
+def period_of(day: str, start: date, days: int) -> Column:
+    """The number of the period of so many days that holds the date; period 0 begins at ``start``."""
+    return F.floor(F.datediff(day, F.lit(start)) / days)
+
+
 def utc_now() -> datetime:
     return datetime.now(timezone.utc)

@@ -30,6 +30,7 @@ def ingest_csv(
         raise MissingInputError(f"no {layout.file_name} was delivered")
     spec = layout.spec
     parsed = parse_csv_lines(lines.select("line_id", file_key, "line_text"), layout, file_key)
+    parsed = parsed.withColumn("line_text", F.when(F.col("problem").isNotNull(), F.col("line_text")))
     good = parsed.where("problem IS NULL").drop("problem", "line_text").withColumn(spec.key, F.col("line_id"))
     bad = parsed.where("problem IS NOT NULL").select("line_id", file_key, "problem", "line_text")
     with persisted(parsed):

@@ -14,15 +14,13 @@ from leeway.operators.labelled import assign_cohort, label_of
 from leeway.operators.sampling import ordered_holdout
 from leeway.operators.scoring import score
 from leeway.operators.stress import Shift, apply_scenarios
+from leeway.scenarios import PHASES
 from leeway.session import materialize
 from leeway.sources.catalog import ModelCatalog
 from leeway.sources.channels import publish_messages
 from leeway.sources.events import event_payload
 from leeway.spec import BANK, CARD, FeatureSpec
 
-# How events name the traffic of each scenario.
-PHASES = {"normal": "NORMAL", "mild": "MILD DRIFT", "severe": "SEVERE DRIFT"}
-
 
 def unchanged_traffic(table: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Every row once, under its own key."""

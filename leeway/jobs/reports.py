@@ -1,7 +1,7 @@
 """Reports for people: the dashboard, drift against accuracy, recovery after a retrain, and scenario comparisons."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,13 @@ from leeway.jobs.retrain import log_decisions
 from leeway.models.classifier import Classifier
 from leeway.operators import telemetry as panels
 from leeway.operators.alerts import retrain_requests
-from leeway.operators.categorical_drift import compare_scenarios
+from leeway.operators.categorical_drift import drift_of_counts
+from leeway.operators.episodes import recovery_by_stint
 from leeway.operators.labelled import usable_rows
 from leeway.operators.metrics import compare_models, promotion_decisions
 from leeway.operators.registry import number_entries, registry_report
-from leeway.operators.sampling import flag_share
-from leeway.operators.scoring import evaluate_models
+from leeway.operators.reshape import categorical_values, feature_name
+from leeway.operators.scoring import evaluate_groups
 from leeway.operators.stress import apply_shift
 from leeway.scenarios import CARD_EVALUATION, JOBS_WITHOUT_WAGE, SYNTHETIC_HOUSING_SHARE
 from leeway.session import concurrently
@@ -30,17 +31,26 @@ from leeway.sources.profiles import IMPORTANCE, read_category_shares, read_docum
 from leeway.sources.tables import spread_over_cores
 from leeway.sources.telemetry import Telemetry
 from leeway.sources.training import read_training_table
-from leeway.spec import BANK, CARD
+from leeway.spec import BANK, CARD, FeatureSpec
 
 logger = logging.getLogger(__name__)
 
 
-def refresh_dashboard(spark: SparkSession, telemetry: Telemetry, profiles: str, deployment: Deployment) -> DataFrame:
-    """Replace the tables behind the six panels and the headline figures, which are returned."""
-    (baseline,) = read_documents(spark, profiles, [IMPORTANCE])
-    monitored, importance, audit = baseline["top_5_features"], baseline["features"], telemetry.audit
+def refresh_dashboard(
+    spark: SparkSession, telemetry: Telemetry, profiles: str, deployment: Deployment, spec: FeatureSpec = CARD
+) -> DataFrame:
+    """Replace the tables behind the six panels and the headline figures, which are returned, for one dataset's model.
+
+    A dataset that is not watched by feature importance has all its features shown.
+    """
+    monitored, importance, audit = spec.features, {}, telemetry.audit
+    if not spec.categorical and (spec.dataset == CARD.dataset or storage.exists(spark, profiles)):
+        (baseline,) = read_documents(spark, profiles, [IMPORTANCE])
+        monitored, importance = baseline["top_5_features"], baseline["features"]
     tables = {
-        "headlines": partial(panels.headlines, telemetry.psi, telemetry.accuracy, audit, telemetry.entries),
+        "headlines": partial(
+            panels.headlines, telemetry.psi, telemetry.accuracy, audit, telemetry.entries, spec.dataset
+        ),
         "psi_heatmap": partial(panels.psi_heatmap, telemetry.psi),
         "psi_timeseries": partial(panels.psi_timeseries, telemetry.psi, monitored),
         "latest_pvalues": partial(panels.latest_pvalues, telemetry.psi),
@@ -62,6 +72,13 @@ def report_drift_against_accuracy(spark: SparkSession, telemetry: Telemetry, dep
     return _publish(spark, tables, deployment.report("drift_accuracy"))["batches"]
 
 
+def report_fleet_recovery(telemetry: Telemetry, deployment: Deployment) -> DataFrame:
+    """How far each served model's F1 fell under drift, and how much its successor won back."""
+    telemetry.require("psi log", "accuracy log")
+    stints = recovery_by_stint(telemetry.accuracy, telemetry.psi)
+    return storage.replace_table(stints, deployment.report("fleet_recovery"))
+
+
 def request_retrains(telemetry: Telemetry, deployment: Deployment) -> DataFrame:
     """Add a request for every monitor and model version whose logs hold an alert and that has none yet."""
     alerts = panels.with_serving_version(panels.logged_alerts(telemetry.psi), telemetry.accuracy)
@@ -84,7 +101,7 @@ def verify_recovery(
         logger.warning("There is no %s, so its part of the recovery report is empty.", name)
     retrains = telemetry.audit.where("kind = 'retrain' AND is_valid")
     tables = {
-        "comparison": lambda: _compare_under_drift(spark, source, models, old).drop("model_version"),
+        "comparison": lambda: _compare_under_drift(source, catalog, [models], old).drop("model_version"),
         "lake": lambda: read_lake(spark, lake, catalog.spec).agg(F.count_distinct("batch_id").alias("batch_count")),
         "versions": lambda: registry_report(number_entries(telemetry.entries)),
         "retrain_counts": lambda: panels.audit_counts(retrains).drop("alert_count"),
@@ -97,10 +114,9 @@ def gate_candidates(
     spark: SparkSession, source: str, catalog: ModelCatalog, incumbent: str, deployment: Deployment
 ) -> DataFrame:
     """Decide for every other model of the catalog whether it may replace the incumbent, and log the decisions."""
-    models = catalog.load_all()
-    if incumbent not in models:
+    if incumbent not in catalog.versions():
         raise MissingInputError(f"no model {incumbent} in {catalog.path}")
-    decisions = promotion_decisions(_compare_under_drift(spark, source, models, incumbent))
+    decisions = promotion_decisions(_compare_under_drift(source, catalog, catalog.load_in_groups(), incumbent))
     stored = storage.replace_table(decisions, deployment.report("promotion_decisions"))
     artifact = F.concat(F.lit(f"{catalog.path}#"), "model_version")
     log_decisions(stored.withColumn("model_artifact", artifact), deployment, utc_now())
@@ -108,19 +124,34 @@ def gate_candidates(
 
 
 def compare_bank_scenarios(spark: SparkSession, source: str, profiles: str) -> DataFrame:
-    """Categorical drift of the bank table as it is, with two features overwritten, and of one sub-population."""
-    shares = read_category_shares(spark, profiles)
-    clean = read_training_table(spark, source, BANK)
-    synthetic = flag_share(clean, SYNTHETIC_HOUSING_SHARE, BANK.key, "has_loan").withColumns(
-        {"housing": F.when(F.col("has_loan"), "yes").otherwise("no"), "contact": F.lit("telephone")}
+    """Categorical drift of the bank table as it is, with two features overwritten, and of one sub-population.
+
+    Only counts matter, so all three scenarios follow from one count of the table.
+    """
+    shares, share = read_category_shares(spark, profiles), SYNTHETIC_HOUSING_SHARE
+    table = read_training_table(spark, source, BANK).withColumn("is_natural", F.col("job").isin(JOBS_WITHOUT_WAGE))
+    overwritten = "CASE feature WHEN 'contact' THEN 'telephone' WHEN 'housing' THEN 'no' ELSE category END"
+    scenarios = f"stack(3, 'clean', category, n, 'natural', category, natural_n, 'synthetic', {overwritten}, n)"
+    with_loan = f"if(scenario = 'synthetic' AND feature = 'housing', n * {share.numerator} div {share.denominator}, 0)"
+    counts = (
+        categorical_values(table, BANK.categorical, ["is_natural"])
+        .groupBy(feature_name(BANK.categorical), "category")
+        .agg(F.count("*").alias("n"), F.count_if("is_natural").alias("natural_n"))
+        .selectExpr("feature", f"{scenarios} AS (scenario, category, n)")
+        .groupBy("scenario", "feature", "category")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("loans", F.expr(with_loan))
+        .selectExpr("scenario", "feature", "stack(2, category, n - loans, 'yes', loans) AS (category, category_count)")
     )
-    natural = clean.where(F.col("job").isin(JOBS_WITHOUT_WAGE))
-    return compare_scenarios({"clean": clean, "synthetic": synthetic, "natural": natural}, shares, BANK.categorical)
+    return drift_of_counts(counts.where("category_count > 0"), shares, ["scenario"])
 
 
-def _compare_under_drift(spark: SparkSession, source: str, models: Mapping[str, Classifier], old: str) -> DataFrame:
-    rows = usable_rows(spread_over_cores(read_training_table(spark, source, CARD), source), CARD)
-    return compare_models(evaluate_models(apply_shift(rows, CARD_EVALUATION, CARD.key), models), old)
+def _compare_under_drift(
+    source: str, catalog: ModelCatalog, groups: Iterable[Mapping[str, Classifier]], old: str
+) -> DataFrame:
+    spec = catalog.spec
+    rows = usable_rows(spread_over_cores(read_training_table(catalog.spark, source, spec), source), spec)
+    return compare_models(evaluate_groups(apply_shift(rows, CARD_EVALUATION, spec.key), groups), old)
 
 
 def _publish(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:

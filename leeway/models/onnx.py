@@ -1,6 +1,8 @@
 """Scoring with a supplied ONNX file. Needs ``onnxruntime``, which nothing else in the package does."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from typing import NoReturn
 
 import numpy as np
 import pyarrow as pa
@@ -14,34 +16,78 @@ from leeway.spec import FeatureSpec
 _TENSOR_TYPES = {"tensor(float)": np.float32, "tensor(double)": np.float64, "tensor(int64)": np.int64}
 
 
-def score_onnx(rows: DataFrame, model_file: bytes, spec: FeatureSpec) -> DataFrame:
-    """Add the model's ``probability`` of class 1 and its ``predicted_label``; null where a number is missing.
+@dataclass(frozen=True)
+class OnnxModel:
+    """An ONNX file that takes either one tensor of all features or one named input per feature.
 
-    The model takes either one tensor of all features or one named input per feature, and gives its probabilities
-    as a matrix or as maps. It is checked here, before any task starts, and opened once per task.
+    It may give a label, probabilities (as maps, a matrix or one number per row), or both. Its inputs and outputs are
+    checked here, before any task starts, and it is opened once per task.
     """
-    _check_inputs(_open(model_file), spec)
-    features, numeric = spec.features, spec.numeric
-
-    def onnx_prediction(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        session = _open(model_file)
-        for batch in batches:
-            arrays = batch if isinstance(batch, tuple) else (batch,)
-            columns = {name: array.to_numpy(zero_copy_only=False) for name, array in zip(features, arrays)}
-            incomplete = np.zeros(len(arrays[0]), bool)
-            for name in numeric:
-                incomplete |= np.isnan(columns[name])
-            labels, probabilities = session.run(None, _feed(session, columns))[:2]
-            positive = [row[1] for row in probabilities] if isinstance(probabilities, list) else probabilities[:, 1]
-            yield pa.StructArray.from_arrays(
-                [pa.array(np.asarray(positive, float), mask=incomplete), pa.array(labels, pa.int32(), mask=incomplete)],
-                names=["probability", "predicted_label"],
-            )
-
-    inputs = [as_double(name) if name in numeric else category(name) for name in features]
-    prediction = F.arrow_udf(onnx_prediction, "probability double, predicted_label int")(*inputs)
-    kept = [name for name in rows.columns if name not in ("probability", "predicted_label")]
-    return rows.select(*kept, prediction.alias("_prediction")).select(*kept, "_prediction.*")
+
+    spec: FeatureSpec
+    file: bytes = field(repr=False)
+
+    def __post_init__(self):
+        session = _open(self.file)
+        _check_inputs(session, self.spec)
+        trial = {name: np.full(3, "" if kind == "string" else 0.0) for name, kind in self.spec.types.items()}
+        try:
+            outputs = session.run(None, _feed(session, trial))
+        except Exception as error:
+            raise ModelError(f"the ONNX model cannot score rows of {self.spec.dataset}: {error}") from error
+        read_outputs(outputs, 3)
+
+    @property
+    def trees(self) -> NoReturn:
+        raise ModelError("a model that is only an ONNX file cannot be explained")
+
+    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
+        return self.predict(rows, output, "_label").drop("_label")
+
+    def predict(self, rows: DataFrame, probability: str = "probability", label: str = "predicted_label") -> DataFrame:
+        """Add the probability of class 1, if the model gives one, and its label; null where a number is missing."""
+        model_file, features, numeric = self.file, self.spec.features, self.spec.numeric
+
+        def onnx_prediction(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            session = _open(model_file)
+            for batch in batches:
+                arrays = batch if isinstance(batch, tuple) else (batch,)
+                columns = {name: array.to_numpy(zero_copy_only=False) for name, array in zip(features, arrays)}
+                incomplete = np.zeros(len(arrays[0]), bool)
+                for name in numeric:
+                    incomplete |= np.isnan(columns[name])
+                shares, labels = read_outputs(session.run(None, _feed(session, columns)), len(incomplete))
+                yield pa.StructArray.from_arrays(
+                    [pa.array(shares, mask=incomplete | np.isnan(shares)), pa.array(labels, mask=incomplete)],
+                    names=["probability", "label"],
+                )
+
+        inputs = [as_double(name) if name in numeric else category(name) for name in features]
+        prediction = F.arrow_udf(onnx_prediction, "probability double, label int")(*inputs)
+        parts = {probability: F.col("_prediction.probability"), label: F.col("_prediction.label")}
+        return rows.withColumn("_prediction", prediction).withColumns(parts).drop("_prediction")
+
+
+def score_onnx(rows: DataFrame, model_file: bytes, spec: FeatureSpec) -> DataFrame:
+    """Add the model's ``probability`` of class 1 and its ``predicted_label``; null where a number is missing."""
+    return OnnxModel(spec, model_file).predict(rows)
+
+
+def read_outputs(outputs: list, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of class 1, NaN if there is none, and the label. The first output of either kind counts."""
+    shares, labels = [], []
+    for output in outputs:
+        if isinstance(output, list):
+            if all(isinstance(row, dict) and (1 in row or "1" in row) for row in output):
+                shares.append(np.array([row.get(1, row.get("1")) for row in output]))
+        elif output.dtype.kind == "f" and output.shape in [(rows,), (rows, 1), (rows, 2)]:
+            shares.append(output if output.ndim == 1 else output[:, -1])
+        elif output.dtype.kind in "iub" and output.shape in [(rows,), (rows, 1)]:
+            labels.append(output.ravel())
+    if not shares and not labels:
+        raise ModelError("the ONNX model gives neither a label nor a probability of class 1 for each row")
+    probability = shares[0].astype(float) if shares else np.full(rows, np.nan)
+    return probability, (labels[0] if labels else probability > 0.5).astype(np.int32)
 
 
 def _open(model_file: bytes):

@@ -1,7 +1,7 @@
 """Fitting, saving and loading MLlib tree ensembles."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import zip_longest
 
@@ -23,22 +23,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leeway.errors import MissingInputError, ModelError
+from leeway.errors import MissingInputError, ModelError, TooLargeError
 from leeway.functions.columns import is_complete, quoted
 from leeway.models.trees import TreeEnsemble
 from leeway.operators.labelled import ClassSizes
 from leeway.operators.reshape import categorical_values
-from leeway.session import collect_bounded, core_count, scratch_folder, shared_folder, small_table
+from leeway.session import collect_bounded, scratch_folder, shared_folder, small_table
+from leeway.sources import storage
 from leeway.spec import NULL_CATEGORY, SEED, FeatureSpec
 
 TREES = 100
 DEEPEST = 30
 
-# A model goes to every task, so its size must not grow with the training table.
-MAX_LEAVES_PER_TREE = 2**16
+# A model goes to every task. One that is larger than this is refused, not cut down.
+MAX_NODES = 5_000_000
 MAX_INDICATORS = 100_000
 
 _ROWS_PER_TASK = 500_000
+_FEWEST_TASKS = 8
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -131,20 +133,14 @@ def fit_forest(
 ) -> TrainedModel:
     """A random forest on usable rows. ``balanced`` weights the rows so that both classes count the same.
 
-    A caller that has counted the classes already saves a scan by passing their ``sizes``.
+    No node of fewer than ``min_split_rows`` rows is split. The same rows give the same model on any cluster and in any
+    layout. A caller that has counted the classes already saves a scan by passing their ``sizes``.
     """
     sizes = sizes or ClassSizes.of(train)
-    forest = RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=depth,
-        # MLlib bounds the children of a split; two children of half the bound make a parent of at least the bound.
-        minInstancesPerNode=math.ceil(min_split_rows / 2),
-        minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE if 2**depth > MAX_LEAVES_PER_TREE else 0.0,
-        # Remembering each row's node, rather than descending from the root at every level, halves the time.
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    return _fit(train.withColumn("_weight", sizes.balanced_weight() if balanced else F.lit(1.0)), sizes, spec, forest)
+    # Remembering each row's node, rather than descending from the root at every level, halves the time.
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, cacheNodeIds=True, seed=seed)
+    model = _fit(train.withColumn("_weight", sizes.balanced_weight() if balanced else F.lit(1.0)), sizes, spec, forest)
+    return _without_small_splits(model, min_split_rows) if min_split_rows > 2 else model
 
 
 def fit_boosted(
@@ -161,21 +157,34 @@ def _fit(weighted: DataFrame, sizes: ClassSizes, spec: FeatureSpec, classifier:
         raise MissingInputError(f"no usable {spec.dataset} rows to train on")
     spark = weighted.sparkSession
     shared_folder(spark)
-    tasks = max(core_count(spark), math.ceil(sizes.rows / _ROWS_PER_TASK))
-    # Bootstrap draws follow the row order. A checkpoint fixes that order against executor loss, and a key fixes
-    # it from run to run.
-    if spec.key in weighted.columns:
-        weighted = weighted.repartition(tasks, spec.key).sortWithinPartitions(spec.key)
-    else:
-        weighted = weighted.repartition(tasks)
+    tasks = max(_FEWEST_TASKS, math.ceil(sizes.rows / _ROWS_PER_TASK))
+    # Bootstrap draws follow the row order. A checkpoint fixes that order against executor loss, and the key, or else
+    # the whole row, fixes it from run to run.
+    place = F.col(spec.key) if spec.key in weighted.columns else F.xxhash64(*map(quoted, weighted.columns))
+    weighted = weighted.repartition(tasks, place).sortWithinPartitions(place)
     rows = weighted.select(*spec.features, F.col("label").alias("label", metadata=_TWO_CLASSES), "_weight").checkpoint()
     classifier.setFeaturesCol("_features").setWeightCol("_weight").setPredictionCol("_prediction")
     classifier.setRawPredictionCol("_raw").setProbabilityCol("_probability")
-    stages = [*_encoding_stages(rows, spec, classifier.getMinInstancesPerNode()), classifier]
-    return TrainedModel(spark, spec, Pipeline(stages=stages).fit(rows))
-
-
-def _encoding_stages(rows: DataFrame, spec: FeatureSpec, min_leaf_rows: int) -> list:
+    pipeline = Pipeline(stages=[*_encoding_stages(rows, spec), classifier]).fit(rows)
+    if (nodes := pipeline.stages[-1].totalNumNodes) > MAX_NODES:
+        raise TooLargeError(f"a model of {nodes} nodes is too large to send to every task; fit fewer or lower trees")
+    return TrainedModel(spark, spec, pipeline)
+
+
+def _without_small_splits(model: TrainedModel, min_rows: int) -> TrainedModel:
+    """MLlib can bound only the children of a split. Making leaves of small nodes afterwards bounds the parent."""
+    *encoding, forest = model.pipeline.stages
+    path = scratch_folder(model.spark, "forest")
+    forest.write().save(path)
+    storage.move(model.spark, f"{path}/data", f"{path}/unpruned")
+    node = F.col("nodeData")
+    leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+    nodes = model.spark.read.parquet(f"{path}/unpruned")
+    nodes.withColumn("nodeData", F.when(node.rawCount < min_rows, leaf).otherwise(node)).write.parquet(f"{path}/data")
+    return replace(model, pipeline=PipelineModel([*encoding, type(forest).load(path)]))
+
+
+def _encoding_stages(rows: DataFrame, spec: FeatureSpec) -> list:
     """Numbers as they are; or, for mixed data, standardised numbers and one indicator per known category."""
     if not spec.categorical:
         return [VectorAssembler(inputCols=spec.numeric, outputCol="_features", handleInvalid="keep")]
@@ -184,7 +193,7 @@ def _encoding_stages(rows: DataFrame, spec: FeatureSpec, min_leaf_rows: int) ->
         f"'{name}=' || coalesce({quoted(name)}, '{NULL_CATEGORY}') AS {quoted(text)}"
         for name, text in zip(spec.categorical, texts)
     )
-    slots = zip_longest(*_indicator_slots(rows, spec, min_leaf_rows))
+    slots = zip_longest(*_indicator_slots(rows, spec))
     vocabulary = small_table(rows.sparkSession, slots, ", ".join(f"{quoted(text)} string" for text in texts))
     # An unseen category gets the last code, which the encoder drops: it sets no indicator.
     indexer = StringIndexer(inputCols=texts, outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc")
@@ -198,13 +207,9 @@ def _encoding_stages(rows: DataFrame, spec: FeatureSpec, min_leaf_rows: int) ->
     ]
 
 
-def _indicator_slots(rows: DataFrame, spec: FeatureSpec, min_leaf_rows: int) -> list[list[str]]:
-    """Each categorical feature's ``feature=category`` slots.
-
-    No tree can split on a category with fewer rows than a leaf needs, so such a one, typically free text, gets none.
-    """
-    counts = categorical_values(rows, spec.categorical).groupBy("feature_no", "category").count()
-    known = sorted(collect_bounded(counts.where(F.col("count") >= min_leaf_rows), MAX_INDICATORS, "categories"))
+def _indicator_slots(rows: DataFrame, spec: FeatureSpec) -> list[list[str]]:
+    """Each categorical feature's ``feature=category`` slots, one for every category that occurs."""
+    known = sorted(collect_bounded(categorical_values(rows, spec.categorical).distinct(), MAX_INDICATORS, "categories"))
     return [
         [f"{name}={row.category}" for row in known if row.feature_no == feature_no] or [f"{name}={NULL_CATEGORY}"]
         for feature_no, name in enumerate(spec.categorical)

@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leeway.functions.columns import constant, denoised
+from leeway.functions.columns import denoised
 from leeway.functions.pvalues import chi_square_pvalue
 from leeway.functions.verdicts import is_drift, psi_term
-from leeway.operators.joins import salted_join
-from leeway.operators.profiling import category_frequencies, group_sizes
+from leeway.operators.joins import lookup_join, salted_join
+from leeway.operators.profiling import category_counts, sample_sizes, with_sample_sizes
 from leeway.operators.reshape import tagged_union, union_all
 from leeway.spec import DEFAULT_POLICY, DriftPolicy
 
@@ -42,13 +42,20 @@ def categorical_drift(
     ``p_value``, ``cramers_v``, ``is_drift`` and the group's ``any_drift``. One row of an unseen category adds about
     1,000 to ``chi2``; it is the PSI half of the verdict that keeps this from being a false alarm.
     """
+    return drift_of_counts(category_counts(rows, features, by), baseline, by, policy)
+
+
+def drift_of_counts(
+    counts: DataFrame, baseline: DataFrame, by: Sequence[str], policy: DriftPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """``categorical_drift`` from the positive ``category_count`` of each group, ``feature`` and ``category``."""
     size = F.col("sample_size")
     observed = F.greatest(F.col("count"), F.lit(COUNT_FLOOR))
     expected = F.greatest(F.col("share") * size, F.lit(COUNT_FLOOR))
     actual_share = F.coalesce(F.col("count") / size, F.lit(0.0)) + SHARE_SMOOTHING
     expected_share = F.coalesce("share", F.lit(0.0)) + SHARE_SMOOTHING
     sums = (
-        _aligned_categories(rows, baseline, features, by)
+        _aligned_categories(counts, baseline, by)
         .groupBy(*by, "feature", "sample_size")
         .agg(
             F.count("*").alias("category_count"),
@@ -91,10 +98,10 @@ def compare_scenarios(
     return categorical_drift(stacked, baseline, features, ["scenario"], policy)
 
 
-def _aligned_categories(rows: DataFrame, baseline: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _aligned_categories(counts: DataFrame, baseline: DataFrame, by: Sequence[str]) -> DataFrame:
     """A group's ``count`` beside the baseline's ``share``; either is null where that side lacks the category."""
     keys = [*by, "feature", "category", "sample_size"]
-    seen = category_frequencies(rows, features, by).select(*keys, F.col("category_count").alias("count"))
-    tests = group_sizes(rows, by).withColumn("feature", F.explode(constant(list(features), "array<string>")))
-    due = salted_join(baseline.select("feature", "category", "share"), tests, ["feature"], spread_by=["category"])
+    seen = with_sample_sizes(counts, by).select(*keys, F.col("category_count").alias("count"))
+    shares = baseline.select("feature", "category", "share")
+    due = lookup_join(sample_sizes(counts, by), shares, ["feature"], spread_by=[*by, "feature"])
     return union_all([seen, due]).groupBy(*keys).agg(F.max("count").alias("count"), F.max("share").alias("share"))

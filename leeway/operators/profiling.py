@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from leeway.operators.histograms import Bins, bin_counts, counts_below
@@ -104,8 +104,12 @@ def equal_frequency_bins(rows: DataFrame, features: Sequence[str], bin_count: in
 
 def fit_bins(rows: DataFrame, features: Sequence[str], bin_count: int = 10) -> dict[str, Bins]:
     """The equal-frequency bins as the baseline that the drift operators take."""
-    table = sorted(equal_frequency_bins(rows, features, bin_count).collect())
-    by_feature = {feature: [row for row in table if row.feature == feature] for feature in features}
+    return bins_of(equal_frequency_bins(rows, features, bin_count).collect(), features)
+
+
+def bins_of(table: Sequence[Row], features: Sequence[str]) -> dict[str, Bins]:
+    """The rows of ``equal_frequency_bins`` by feature."""
+    by_feature = {feature: sorted(row for row in table if row.feature == feature) for feature in features}
     return {
         feature: Bins([bins[0].lower_edge, *(row.upper_edge for row in bins)], [row.proportion for row in bins])
         for feature, bins in by_feature.items()
@@ -113,20 +117,24 @@ def fit_bins(rows: DataFrame, features: Sequence[str], bin_count: int = 10) -> d
     }
 
 
-def group_sizes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``sample_size`` of every group that has rows."""
-    return rows.groupBy(*by).agg(F.count("*").alias("sample_size")).where(F.col("sample_size") > 0)
+def category_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``category_count`` of each ``feature`` and ``category`` that occurs in a group."""
+    counts = categorical_values(rows, features, by).groupBy(*by, "feature_no", "category").count()
+    return counts.select(*by, feature_name(features), "category", F.col("count").alias("category_count"))
+
+
+def sample_sizes(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``sample_size`` per group and feature. Spark reuses the shuffle of the counts, so nothing is scanned again."""
+    return counts.groupBy(*by, "feature").agg(F.sum("category_count").alias("sample_size"))
+
+
+def with_sample_sizes(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return salted_join(counts, sample_sizes(counts, by), [*by, "feature"], spread_by=["category"])
 
 
 def category_frequencies(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``category_count``, ``sample_size`` and ``share`` of each category that occurs in a group."""
-    counts = (
-        categorical_values(rows, features, by)
-        .groupBy(*by, "feature_no", "category")
-        .count()
-        .select(*by, feature_name(features), "category", F.col("count").alias("category_count"))
-    )
-    sized = salted_join(counts, group_sizes(rows, by), by, spread_by=["category"])
+    sized = with_sample_sizes(category_counts(rows, features, by), by)
     return sized.withColumn("share", F.col("category_count") / F.col("sample_size"))
 
 

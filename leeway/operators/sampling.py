@@ -79,12 +79,6 @@ def sample_rows(rows: DataFrame, size: int, key: str, seed: int = SEED) -> DataF
     return ranking.first({0: size}, "pick_no").withColumn("source_rows", F.lit(ranking.size()).cast("bigint"))
 
 
-def flag_share(rows: DataFrame, share: Fraction, key: str, output: str, seed: int = SEED) -> DataFrame:
-    """Set ``output`` on a random choice of exactly that share of the rows, rounded down."""
-    ranking = Ranking.shuffled(rows, Draw([key], seed, "share"))
-    return ranking.flag_first({0: math.floor(ranking.size() * share)}, output)
-
-
 def sample_keys_per_group(rows: DataFrame, size: int, key: str, by: Sequence[str], seed: int = SEED) -> DataFrame:
     """Draw up to ``size`` rows from every group and return their ``key``, ``pick_no`` and ``eligible_rows``.
 

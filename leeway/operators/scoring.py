@@ -1,41 +1,57 @@
 """Scoring tables with one model, with several side by side, or with whichever was in force at the time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leeway.functions.columns import predicted_label
 from leeway.models.classifier import Classifier
+from leeway.models.onnx import OnnxModel
 from leeway.operators.metrics import confusion_counts, with_ratios
+from leeway.operators.reshape import union_all
 
 
 def score(rows: DataFrame, model: Classifier) -> DataFrame:
     """Add ``probability`` and ``predicted_label``, replacing a logged label. Both are null for an incomplete row."""
-    return model.score(rows).withColumn("predicted_label", predicted_label())
+    return _predict(rows, model, "probability", "predicted_label")
 
 
 def score_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
     """One scored copy of every row per ``model_version``, from a single scan."""
     scored, columns = _side_by_side(rows, models)
-    copies = [_of_version(version, F.col(column).alias("probability")) for version, column in columns.items()]
-    kept = [name for name in rows.columns if name != "model_version"]
-    return scored.select(*kept, F.inline(F.array(*copies))).withColumn("predicted_label", predicted_label())
+    copies = [
+        _of_version(version, F.col(probability).alias("probability"), F.col(label).alias("predicted_label"))
+        for version, (probability, label) in columns.items()
+    ]
+    kept = [name for name in rows.columns if name not in ("model_version", "predicted_label")]
+    return scored.select(*kept, F.inline(F.array(*copies)))
 
 
 def evaluate_models(rows: DataFrame, models: Mapping[str, Classifier], by: Sequence[str] = ()) -> DataFrame:
     """The metrics of every ``model_version`` on the same labelled rows, per group, from a single scan."""
     scored, columns = _side_by_side(rows, models)
-    predicted = scored.withColumns({column: predicted_label(column) for column in columns.values()})
-    counts = [_of_version(version, *confusion_counts("label", column)) for version, column in columns.items()]
-    return with_ratios(predicted.groupBy(*by).agg(F.array(*counts).alias("counts")).select(*by, F.inline("counts")))
+    counts = [_of_version(version, *confusion_counts("label", label)) for version, (_, label) in columns.items()]
+    return with_ratios(scored.groupBy(*by).agg(F.array(*counts).alias("counts")).select(*by, F.inline("counts")))
 
 
-def _side_by_side(rows: DataFrame, models: Mapping[str, Classifier]) -> tuple[DataFrame, dict[str, str]]:
-    """The rows with one probability column per model, and each version's column."""
-    columns = {version: f"_score_{position}" for position, version in enumerate(models)}
+def evaluate_groups(rows: DataFrame, groups: Iterable[Mapping[str, Classifier]], by: Sequence[str] = ()) -> DataFrame:
+    """``evaluate_models`` for any number of models, with one scan for each group of them."""
+    return union_all(evaluate_models(rows, models, by) for models in groups)
+
+
+def _predict(rows: DataFrame, model: Classifier, probability: str, label: str) -> DataFrame:
+    """An ONNX file may decide its labels itself."""
+    if isinstance(model, OnnxModel):
+        return model.predict(rows, probability, label)
+    return model.score(rows, probability).withColumn(label, predicted_label(probability))
+
+
+def _side_by_side(rows: DataFrame, models: Mapping[str, Classifier]) -> tuple[DataFrame, dict[str, tuple[str, str]]]:
+    """The rows with a probability and a label column per model, and each version's two columns."""
+    columns = {version: (f"_score_{position}", f"_label_{position}") for position, version in enumerate(models)}
     for version, model in models.items():
-        rows = model.score(rows, columns[version])
+        rows = _predict(rows, model, *columns[version])
     return rows, columns
 
 

@@ -1,18 +1,40 @@
 """Queries that measure how far stored traffic has drifted from a baseline."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leeway.functions.columns import version_or_unknown
+from leeway.functions.times import period_of
 from leeway.functions.verdicts import psi_band
 from leeway.jobs.reports import compare_bank_scenarios
+from leeway.jobs.review import review_table, score_detection
 from leeway.operators import histograms, numeric_drift, profiling, reshape
 from leeway.operators.categorical_drift import categorical_drift, flag_new_categories
 from leeway.operators.labelled import assign_cohort
 from leeway.plans.inputs import BY_BATCH, bank_shares, card_baseline, shown
 from leeway.scenarios import JOB_COHORTS
-from leeway.sources.tables import load, table_path
-from leeway.spec import BANK, CARD, DEFAULT_POLICY, KEY_CARD_FEATURES
+from leeway.sources.deployment import Deployment
+from leeway.sources.tables import load, require_path, table_path
+from leeway.spec import BANK, CARD, DEFAULT_POLICY, KEY_CARD_FEATURES, FeatureSpec
+from leeway.streaming.monitor import Watch
+
+# A table that no classifier of this package knows, described as a user would describe theirs.
+ORDER_LINES = FeatureSpec(
+    dataset="order_lines",
+    types=dict.fromkeys(["quantity", "price", "discount", "tax"], "double")
+    | dict.fromkeys(["flag", "status", "supplier"], "string"),
+    columns={
+        "l_quantity": "quantity",
+        "l_extendedprice": "price",
+        "l_discount": "discount",
+        "l_tax": "tax",
+        "l_returnflag": "flag",
+        "l_linestatus": "status",
+        "l_suppkey": "supplier",
+    },
+)
 
 
 def feature_values_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +139,20 @@ def compare_drift_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("scenario", "feature", "sample_size", *_verdict())
 
 
+def monitor_own_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift and alerts of each week's order lines from 1997 on, against all lines shipped before."""
+    require_path(spark, path := table_path(data_dir, "lineitem"))
+    weeks = period_of("l_shipdate", date(1997, 1, 1), days=7)
+    verdicts = review_table(spark.read.parquet(path), ORDER_LINES, weeks, Deployment.scratch(spark, "review"))
+    return verdicts.withColumn("p_value", shown("p_value"))
+
+
+def detection_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which declared drift episodes the two monitors catch, how late, and where they raise false alarms."""
+    card, bank = Watch(CARD, card_baseline(spark, data_dir)), Watch(BANK, category_shares=bank_shares(spark, data_dir))
+    return score_detection(load(spark, data_dir, "inference_messages", spread=True), [card, bank])
+
+
 def _bank_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load(spark, data_dir, "bank_lake")
     return categorical_drift(events, bank_shares(spark, data_dir), BANK.categorical, BY_BATCH)

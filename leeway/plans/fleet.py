@@ -25,6 +25,11 @@ def drift_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_drift_against_accuracy(spark, logs, Deployment.scratch(spark, "report"))
 
 
+def fleet_recovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model's stint at each monitor, how far its F1 fell under drift and how much it won back."""
+    return reports.report_fleet_recovery(Telemetry.of_fleet(spark, data_dir), Deployment.scratch(spark, "report"))
+
+
 def drift_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each monitor's F1 follows its PSI."""
     return telemetry.drift_quality_correlation(load(spark, data_dir, "accuracy_log"), load(spark, data_dir, "psi_log"))

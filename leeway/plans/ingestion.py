@@ -1,5 +1,7 @@
 """Queries that turn raw deliveries, messages and logs into typed tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from leeway.functions.times import instant
 from leeway.jobs import ingest
 from leeway.operators.labelled import label_of
 from leeway.operators.reshape import tagged_union, union_all
+from leeway.session import concurrently, materialize
+from leeway.sources import lake as lakes
 from leeway.sources import metric_logs
 from leeway.sources.csv_files import BANK_CSV, CARD_CSV, CsvLayout
 from leeway.sources.deployment import Deployment
@@ -15,7 +19,7 @@ from leeway.sources.events import parse_events
 from leeway.sources.lake import read_lake, replace_batches
 from leeway.sources.tables import load, table_path
 from leeway.sources.telemetry import Telemetry
-from leeway.spec import BANK, CARD
+from leeway.spec import BANK, CARD, FeatureSpec
 
 
 def ingest_card_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +69,13 @@ def lake_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "batch_id")
 
 
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both lakes by batch and compact them; each minute's totals, and its files before and after."""
+    tables = [(CARD, "card_lake", "amount"), (BANK, "bank_lake", "balance")]
+    jobs = {spec.dataset: partial(_compact, load(spark, data_dir, name), spec, money) for spec, name, money in tables}
+    return tagged_union(dict(zip(jobs, concurrently(spark, jobs.values()))), "dataset")
+
+
 def metric_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that stay in the three metric logs once replays have replaced their earlier lines."""
     merged = ingest.merge_metric_logs(Telemetry.of_fleet(spark, data_dir), Deployment.scratch(spark, "logs"))
@@ -93,6 +104,29 @@ def import_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.import_profiles(spark, table_path(data_dir, "profile_files"), Deployment.scratch(spark, "profiles"))
 
 
+def _compact(events: DataFrame, spec: FeatureSpec, money: str) -> DataFrame:
+    spark = events.sparkSession
+    path, period = Deployment.scratch(spark, "lake").lake(spec), F.floor(F.col("batch_id") / lakes.PERIOD_BATCHES)
+    replace_batches(events, path, spec)
+    loose = lakes.read_with_files(spark, path, spec).groupBy(period.alias("period_no"))
+    before = materialize(loose.agg(F.count_distinct("file").alias("files_before")))
+    lakes.compact_lake(spark, path, spec)
+    after = (
+        lakes.read_with_files(spark, path, spec)
+        .groupBy(period.alias("period_no"))
+        .agg(
+            F.bool_and("is_compacted").alias("is_closed"),
+            F.count_distinct("batch_id").alias("batch_count"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("event_id").alias("distinct_events"),
+            F.count_if(F.col("true_label") == 1).alias("positives"),
+            F.coalesce(F.sum(number(money)), F.lit(0.0)).alias("money_sum"),
+            F.count_distinct("file").alias("files_after"),
+        )
+    )
+    return after.join(before, "period_no").select(*after.columns[:-1], "files_before", "files_after")
+
+
 def _ingest(spark: SparkSession, data_dir: str, layout: CsvLayout) -> tuple[DataFrame, DataFrame]:
     lines = load(spark, data_dir, "text_lines", spread=True).where(F.col("file_name") == layout.file_name)
     return ingest.ingest_csv(lines, layout, "monitor_id", Deployment.scratch(spark, "ingest"))

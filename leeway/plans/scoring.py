@@ -11,7 +11,7 @@ from leeway.operators import attribution
 from leeway.operators.histograms import numeric_psi
 from leeway.operators.labelled import usable_events, usable_rows
 from leeway.operators.metrics import flag_champion
-from leeway.operators.scoring import evaluate_models, score
+from leeway.operators.scoring import evaluate_groups, evaluate_models, score
 from leeway.operators.stress import apply_scenarios
 from leeway.plans.inputs import BANK_VERSION, BASELINE_VERSION, BY_BATCH, RETRAINED_VERSION, card_baseline, catalog
 from leeway.scenarios import CARD_EVALUATION, card_feature_shifts
@@ -100,7 +100,7 @@ def shap_drift_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored card models on the same labelled transactions, with the best F1 marked."""
     rows = usable_rows(load(spark, data_dir, "card_transactions", spread=True), CARD)
-    ranked = flag_champion(evaluate_models(rows, catalog(spark, data_dir).load_all()), F.col("model_version"))
+    ranked = flag_champion(evaluate_groups(rows, catalog(spark, data_dir).load_in_groups()), F.col("model_version"))
     f1 = F.col("positive_f1").alias("f1")
     return ranked.select("model_version", "tp", "fp", "fn", "tn", "precision", "recall", f1, "is_champion")
 
@@ -128,7 +128,7 @@ def verify_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every stored card model would have done on each stored batch."""
     events = usable_events(load(spark, data_dir, "card_lake", spread=True), CARD)
-    metrics = evaluate_models(events, catalog(spark, data_dir).load_all(), BY_BATCH)
+    metrics = evaluate_groups(events, catalog(spark, data_dir).load_in_groups(), BY_BATCH)
     return metrics.where(F.col("judged_count") >= DEFAULT_POLICY.min_values).selectExpr(
         "batch_id", "model_version", "judged_count", "tp + fp AS flagged", "positive_f1", "accuracy"
     )

@@ -9,6 +9,7 @@ from leeway.jobs.retrain import Retrainer
 from leeway.operators.reshape import tagged_union
 from leeway.plans.inputs import BASELINE_VERSION, bank_shares, card_baseline, catalog, shown
 from leeway.sources import schemas
+from leeway.sources.catalog import ModelCatalog
 from leeway.sources.deployment import Deployment
 from leeway.sources.lake import read_lake
 from leeway.sources.tables import load, table_path
@@ -19,7 +20,7 @@ from leeway.streaming.landing import start_landing
 from leeway.streaming.monitor import DriftMonitor, Watch
 from leeway.streaming.quality import read_quality, start_quality_tracking
 from leeway.streaming.replay import replay, replay_in_order
-from leeway.streaming.scoring import StreamScorer
+from leeway.streaming.scoring import StreamScorer, start_scoring
 
 
 def monitor_card_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,9 @@ def monitor_bank_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_loop_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch by batch: the alerts, the one retrain request, and the F1 of the baseline model or its successor."""
-    retrainer = Retrainer(load(spark, data_dir, "card_transactions"), Deployment.scratch(spark, "loop"))
-    watch, model = Watch(CARD, numeric=card_baseline(spark, data_dir)), catalog(spark, data_dir).load(BASELINE_VERSION)
+    training, models = load(spark, data_dir, "card_transactions"), catalog(spark, data_dir)
+    retrainer = Retrainer.for_catalog(training, Deployment.scratch(spark, "loop"), models)
+    watch, model = Watch(CARD, numeric=card_baseline(spark, data_dir)), models.load(BASELINE_VERSION)
     loop = _backfill(ClosedLoop(retrainer, watch, BASELINE_VERSION, model, open_batches=0), data_dir)
     role = F.when(F.col("model_version") == BASELINE_VERSION, BASELINE_VERSION).otherwise("candidate")
     return loop.served().withColumn("model_version", role)
@@ -60,6 +62,16 @@ def score_stream_hot_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer.scored()
 
 
+def serve_onnx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card and bank events in one stream, each scored by the ONNX file that was in force for its dataset."""
+    deployment, models = Deployment.scratch(spark, "serving"), table_path(data_dir, "stored_models")
+    catalogs = [ModelCatalog(spark, models, spec, onnx_only=True) for spec in (CARD, BANK)]
+    scorers = [StreamScorer(spark, deployment, own) for own in catalogs]
+    start_scoring(scorers, _messages(spark, data_dir)).awaitTermination()
+    scored = tagged_union({scorer.dataset: scorer.scored() for scorer in scorers}, "dataset")
+    return scored.select("message_id", "event_id", "dataset", "model_version", "probability", "predicted_label")
+
+
 def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of every batch in the two lakes, after the whole stream has landed in them."""
     deployment = Deployment.scratch(spark, "landing")

@@ -1,7 +1,8 @@
 """The model catalog: the table from which scoring takes its models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from itertools import batched
 from typing import NamedTuple
 
 import pandas as pd
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leeway.errors import MissingInputError, ModelError
 from leeway.models.classifier import Classifier, StoredForest
+from leeway.models.onnx import OnnxModel
 from leeway.models.trained import TrainedModel
 from leeway.session import collect_bounded, small_table
 from leeway.sources import schemas, storage
@@ -32,12 +34,21 @@ class Promotion(NamedTuple):
 class ModelCatalog:
     """One dataset's rows of a catalog table. Every call reads the table again, so a new row is seen at once.
 
-    A row holds a forest as ``nodes``, possibly with an ``onnx_file``, or names the ``artifact`` folder of an
-    MLlib pipeline.
+    A row names the ``artifact`` folder of an MLlib pipeline, holds a forest as ``nodes``, or holds an ``onnx_file``.
+    The first of these that it has is loaded, unless ``onnx_only`` is set. ``successors`` is a second table, which need
+    not exist yet, where a deployment promotes the successors of a catalog that it shares with others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: FeatureSpec):
+    def __init__(
+        self, spark: SparkSession, path: str, spec: FeatureSpec, successors: str | None = None, onnx_only: bool = False
+    ):
         self.spark, self.path, self.spec = spark, path, spec
+        self._successors, self._onnx_only = successors, onnx_only
+
+    def versions(self) -> list[str]:
+        """Every version, promoted or not."""
+        versions = self._rows().select("model_version")
+        return sorted({version for (version,) in collect_bounded(versions, MAX_PROMOTIONS, "models")})
 
     def promotions(self) -> list[Promotion]:
         """The promoted models in the order in which they took over; on a tie the greater version is later."""
@@ -58,9 +69,10 @@ class ModelCatalog:
             raise MissingInputError(f"no {self.spec.dataset} model {', '.join(missing)} in {self.path}")
         return models
 
-    def load_all(self) -> dict[str, Classifier]:
-        if models := self._load(F.lit(True)):
-            return models
+    def load_in_groups(self) -> Iterator[dict[str, Classifier]]:
+        """All models, as many at a time as one task may hold."""
+        if versions := self.versions():
+            return map(self.load_many, batched(versions, MAX_LOADED_MODELS))
         raise MissingInputError(f"no {self.spec.dataset} model in {self.path}")
 
     def onnx_file(self, version: str) -> bytes:
@@ -77,17 +89,24 @@ class ModelCatalog:
     def _rows(self) -> DataFrame:
         require_path(self.spark, self.path, "model catalog")
         table = self.spark.read.schema(schemas.STORED_MODELS).parquet(self.path)
+        if self._successors not in (None, self.path):
+            later = storage.read_or_empty(self.spark, self._successors, schemas.STORED_MODELS)
+            table = table.unionByName(later.join(table, ["dataset", "model_version"], "left_anti"))
         return table.where(F.col("dataset") == self.spec.dataset)
 
     def _load(self, wanted: Column) -> dict[str, Classifier]:
         nodes = F.when(F.size("nodes") <= MAX_STORED_NODES, F.col("nodes"))
-        rows = self._rows().where(wanted).select("model_version", nodes, "artifact")
+        forms = [F.lit(None), F.lit(None)] if self._onnx_only else [nodes, "artifact"]
+        rows = self._rows().where(wanted).select("model_version", *forms, "onnx_file")
         models = {}
-        for version, stored, artifact in collect_bounded(rows, MAX_LOADED_MODELS, "models at once"):
+        for version, stored, artifact, onnx_file in collect_bounded(rows, MAX_LOADED_MODELS, "models at once"):
             if artifact:
                 models[version] = TrainedModel.load(self.spark, self.spec, artifact)
             elif stored:
                 models[version] = StoredForest.from_nodes(self.spec, pd.DataFrame(stored, columns=stored[0].__fields__))
+            elif onnx_file:
+                models[version] = OnnxModel(self.spec, bytes(onnx_file))
             else:
-                raise ModelError(f"model {version} needs an artifact or between 1 and {MAX_STORED_NODES} nodes")
+                others = "" if self._onnx_only else f", an artifact or between 1 and {MAX_STORED_NODES} nodes"
+                raise ModelError(f"model {version} needs an ONNX file{others}")
         return dict(sorted(models.items()))

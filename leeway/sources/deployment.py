@@ -43,9 +43,15 @@ class Deployment:
     def artifact(self, name: str) -> str:
         return f"{self.root}/models/artifacts/{name}"
 
+    def description(self, dataset: str) -> str:
+        return f"{self.root}/datasets/{dataset}.json"
+
     def lake(self, spec: FeatureSpec) -> str:
         return f"{self.root}/lake/{spec.dataset}"
 
+    def measurements(self, spec: FeatureSpec) -> str:
+        return self.table(f"measurements-{spec.dataset}")
+
     def log(self, name: str) -> str:
         return f"{self.root}/logs/{name}"
 

@@ -23,17 +23,21 @@ ENVELOPE = {
 }
 
 
-def parse_events(messages: DataFrame, specs: Sequence[FeatureSpec], with_features: bool = True) -> DataFrame:
+def parse_events(
+    messages: DataFrame, specs: Sequence[FeatureSpec], with_features: bool = True, tags: Sequence[str] = ()
+) -> DataFrame:
     """The messages that are events of these datasets, flat and typed, with their ``batch_id``.
 
     The event's own time stays text, in ``event_time``. Its batch follows from its arrival at the broker.
+    ``tags`` are further text fields to read.
     """
     features = {name: kind for spec in specs for name, kind in spec.types.items()}
-    fields = {**ENVELOPE, "features": features} if with_features else ENVELOPE
+    keys = {name: spec.source_name(name) for spec in specs for name in spec.features}
+    fields = ENVELOPE | dict.fromkeys(tags, "string") | ({"features": features} if with_features else {})
     # A payload can name a dataset only in so many letters or with an escape; any other is not worth parsing.
     may_match = reduce(or_, [F.col("payload").contains(text) for text in (*(spec.dataset for spec in specs), "\\")])
     return (
-        with_json_fields(messages.where(may_match), "payload", fields)
+        with_json_fields(messages.where(may_match), "payload", fields, keys)
         .where(F.col("event_id").isNotNull() & F.col("dataset").isin([spec.dataset for spec in specs]))
         .withColumn("batch_id", batch_of("received_at"))
         .withColumnRenamed("timestamp", "event_time")
@@ -64,7 +68,7 @@ def event_payload(spec: FeatureSpec, model_version: str, tags: Mapping[str, Colu
         F.lit(spec.dataset).alias("dataset"),
         *[value.alias(name) for name, value in tags.items()],
         F.current_timestamp().alias("timestamp"),
-        F.struct(*spec.features).alias("features"),
+        F.struct(*[F.col(name).alias(spec.source_name(name)) for name in spec.features]).alias("features"),
         "predicted_label",
         F.round("probability", 4).alias("predicted_probability"),
         F.col("label").alias("true_label"),

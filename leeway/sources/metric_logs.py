@@ -9,12 +9,16 @@ from pyspark.sql.types import StructType
 
 from leeway.functions.times import ISO_OPTIONS
 from leeway.operators.telemetry import BATCH, last_lines
-from leeway.session import concurrently
+from leeway.session import collect_bounded, concurrently
 from leeway.sources import schemas, storage
 
+PART_BATCHES = 8640
+
 # Together these keep text exactly: spaces, quotes, line breaks, and the difference between empty and null.
 _CSV = {**ISO_OPTIONS, "header": "true", "escape": '"', "lineSep": "\n"}
 _WRITE = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A file that may have line breaks inside its values is read by one task, so none gets long.
+_WRITE["maxRecordsPerFile"] = "1000000"
 _READ = {**_CSV, "multiLine": "true", "nullValue": "\0", "mode": "FAILFAST"}
 
 
@@ -43,34 +47,44 @@ class MetricLog:
 
     def read_merged(self, spark: SparkSession, path: str) -> DataFrame:
         """The log that ``merge`` keeps: one line per key, with ``times_logged``. A missing log is empty."""
-        generation = storage.current_generation(spark, path)
-        schema = f"{self.schema}, times_logged bigint"
-        return storage.read_or_empty(spark, generation and f"{generation}/lines", schema, "csv", **_READ)
+        return self._read_parts(spark, storage.parts_of(spark, storage.current_generation(spark, path)))
 
     def merge(self, lines: DataFrame, path: str) -> DataFrame:
         """Merge lines into a log in which a replayed batch takes the place of its earlier lines.
 
-        The ids of all lines ever merged are kept beside it, so instalments may repeat, overlap or come out of order.
+        The log is kept in parts of a day's batches, and only those that get new lines are rewritten. The ids of all
+        lines merged into a part are kept beside it, so instalments may repeat, overlap or come out of order.
         """
         spark = lines.sparkSession
-        generation = storage.current_generation(spark, path)
-        seen = storage.read_or_empty(spark, generation and f"{generation}/seen", "line_id bigint")
-        fresh = lines.join(seen, "line_id", "left_anti")
-        stored = self.read_merged(spark, path)
+        part = F.floor(F.coalesce("batch_id", F.lit(0)) / PART_BATCHES).alias("part")
+        touched = {row.part for row in collect_bounded(lines.select(part).distinct(), storage.MAX_PARTS, "log parts")}
+        current = storage.parts_of(spark, storage.current_generation(spark, path))
+        parts = {number: folder for number, folder in current.items() if number in touched}
+        folders = [f"{folder}/seen/part={number}" for number, folder in parts.items()]
+        seen = _read_folders(spark, folders, "line_id bigint, batch_id bigint", "parquet")
+        fresh = lines.join(seen.select("line_id"), "line_id", "left_anti")
+        stored = self._read_parts(spark, parts)
         merged = last_lines(stored.unionByName(fresh.withColumn("times_logged", F.lit(1))), self.keys)
+        line_writer = merged.select(*stored.columns, part).write.partitionBy("part").options(**_WRITE)
+        id_writer = seen.union(fresh.select(seen.columns)).select("*", part).write.partitionBy("part")
 
         def write(folder: str) -> None:
-            concurrently(
-                spark,
-                [
-                    lambda: merged.select(stored.columns).write.options(**_WRITE).csv(f"{folder}/lines"),
-                    lambda: seen.union(fresh.select("line_id")).write.parquet(f"{folder}/seen"),
-                ],
-            )
-
-        storage.write_generation(spark, path, write)
+            writes = [lambda: line_writer.csv(f"{folder}/lines"), lambda: id_writer.parquet(f"{folder}/seen")]
+            concurrently(spark, writes)
+
+        storage.replace_parts(spark, path, touched, write)
         return self.read_merged(spark, path)
 
+    def _read_parts(self, spark: SparkSession, parts: Mapping[int, str]) -> DataFrame:
+        folders = [f"{folder}/lines/part={number}" for number, folder in parts.items()]
+        return _read_folders(spark, folders, f"{self.schema}, times_logged bigint", "csv", **_READ)
+
+
+def _read_folders(spark: SparkSession, folders: list[str], schema: str, file_format: str, **options: str) -> DataFrame:
+    if not folders:
+        return storage.read_or_empty(spark, None, schema)
+    return spark.read.load(folders, file_format, schema, recursiveFileLookup="true", **options)
+
 
 _PER_FEATURE = [*BATCH, "feature"]
 

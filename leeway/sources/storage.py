@@ -1,7 +1,8 @@
-"""File access on any Hadoop file system, and the three ways in which jobs update a stored table."""
+"""File access on any Hadoop file system, and the ways in which jobs update a stored table."""
 
+import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +12,7 @@ from leeway.errors import LeewayError, TooLargeError
 from leeway.session import small_table
 
 MAX_DOCUMENT_BYTES = 256 << 20
+MAX_PARTS = 1_000_000
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -143,6 +145,38 @@ def write_generation(spark: SparkSession, path: str, write: Callable[[str], obje
     return folder
 
 
+def parts_of(spark: SparkSession, generation: str | None) -> dict[int, str]:
+    """For each part of a table that is replaced part by part, the folder of the generation that last wrote it."""
+    if generation is None:
+        return {}
+    path, listed = generation.rpartition("/")[0], json.loads(read_document(spark, f"{generation}/_PARTS"))
+    return {int(part): f"{path}/{name}" for part, name in listed.items()}
+
+
+def replace_parts(spark: SparkSession, path: str, parts: Iterable[int], write: Callable[[str], object]) -> None:
+    """Have ``write`` put these parts into a new generation. All other parts keep the files that they have."""
+
+    def write_and_list(folder: str) -> None:
+        write(folder)
+        folders = parts_of(spark, current_generation(spark, path)) | dict.fromkeys(parts, folder)
+        names = {part: own.rpartition("/")[2] for part, own in folders.items()}
+        write_document(spark, f"{folder}/_PARTS", json.dumps(names))
+
+    write_generation(spark, path, write_and_list)
+
+
+def claim(spark: SparkSession, path: str, stream: str) -> None:
+    """Reserve a table for one stream. Streams name their instalments by epoch, so two would overwrite each other."""
+    require_unclaimed(spark, path, stream)
+    if not exists(spark, f"{path}/_OWNER"):
+        write_document(spark, f"{path}/_OWNER", stream)
+
+
+def require_unclaimed(spark: SparkSession, path: str, stream: str) -> None:
+    if exists(spark, f"{path}/_OWNER") and (owner := read_document(spark, f"{path}/_OWNER")) != stream:
+        raise LeewayError(f"{path} is written by the stream {owner}, so {stream} needs a deployment of its own")
+
+
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)

@@ -3,11 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leeway.errors import MissingInputError
+from leeway.functions.columns import quoted
 from leeway.session import core_count
 from leeway.sources import schemas, storage
+from leeway.spec import FeatureSpec
 
 # The least input that Spark gives a task of its own, and the least that is worth one when rows are costly.
 _SMALLEST_SPLIT = 4 << 20
@@ -53,3 +56,11 @@ def require_columns(rows: DataFrame, columns: Sequence[str], source: str) -> Dat
     if missing := [name for name in columns if name not in rows.columns]:
         raise MissingInputError(f"{source} lacks the columns {', '.join(missing)}")
     return rows.select(*columns)
+
+
+def described_columns(rows: DataFrame, spec: FeatureSpec, names: Sequence[str], source: str) -> list[Column]:
+    """These columns under the spec's names. The rows may have the user's names or, once ingested, the spec's."""
+    found = [theirs if (theirs := spec.source_name(name)) in rows.columns else name for name in names]
+    if missing := [spec.source_name(name) for name, own in zip(names, found) if own not in rows.columns]:
+        raise MissingInputError(f"{source} lacks the columns {', '.join(missing)}")
+    return [F.col(quoted(own)).alias(name) for name, own in zip(names, found)]

@@ -1,7 +1,10 @@
 """What is monitored (the datasets' columns) and how strictly (the drift thresholds)."""
 
+from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, fields, replace
+
+from leeway.errors import DescriptionError
 
 SEED = 42
 NULL_CATEGORY = "__null__"
@@ -12,16 +15,27 @@ UNKNOWN_VERSION = "unknown"
 class FeatureSpec:
     """The columns of one classifier's data. Every schema in the package is derived from one of these.
 
-    ``types`` maps each feature, in model order, to ``double``, ``int`` or ``string``; string features are
-    categorical. ``key`` identifies a training row. ``label`` holds 0 or 1, unless ``positive_text`` names the
-    text that marks a positive.
+    ``types`` maps each feature, in model order, to ``double``, ``int`` or ``string``; string features are categorical.
+    ``key`` identifies a training row. ``label`` holds 0 or 1, unless ``positive_text`` names the text that marks a
+    positive. ``columns`` maps the names that files, tables and events use to these, where they differ.
     """
 
     dataset: str
     types: Mapping[str, str]
-    key: str
-    label: str
+    key: str = "row_id"
+    label: str = "outcome"
     positive_text: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if not self.types or set(self.types.values()) - {"double", "int", "string"}:
+            raise DescriptionError(f"{self.dataset} needs features of the types double, int or string")
+        if twice := [name for name, uses in Counter(self.columns.values()).items() if uses > 1]:
+            raise DescriptionError(f"several columns are mapped to {', '.join(twice)}")
+
+    def source_name(self, name: str) -> str:
+        """What the user's data calls a column."""
+        return next((theirs for theirs, own in self.columns.items() if own == name), name)
 
     @property
     def features(self) -> list[str]:
@@ -90,3 +104,12 @@ SPECS = {spec.dataset: spec for spec in (CARD, BANK)}
 
 # The card features that reports show when no attribution baseline chooses others.
 KEY_CARD_FEATURES = ["v14", "v4", "v12", "v10", "v11"]
+
+
+def described(description: Mapping) -> FeatureSpec:
+    """The spec with a description's fields. What it leaves out for a built-in dataset stays as built in."""
+    if "dataset" not in description or set(description) - {own.name for own in fields(FeatureSpec)}:
+        raise DescriptionError("a description has a dataset, and may have types, key, label, positive_text and columns")
+    if built_in := SPECS.get(description["dataset"]):
+        return replace(built_in, **description)
+    return FeatureSpec(**{"types": {}, **description})

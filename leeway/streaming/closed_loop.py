@@ -1,5 +1,7 @@
 """The whole loop on one stream: score, detect, alert, retrain, gate, and go on with the winner."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +24,25 @@ class ClosedLoop(DriftMonitor):
     """A monitor that acts on its own first alert. The serving model scores up to and including that batch.
 
     The request and the retrain's outcome are both stored, so a restart finds the model in force and does not
-    train again.
+    train again. ``in_background`` lets landing and alerts go on during the fit; the batches after the request are then
+    scored once it is known which model serves them.
     """
 
     def __init__(
-        self, retrainer: Retrainer, watch: Watch, version: str, model: Classifier, open_batches: int = OPEN_BATCHES
+        self,
+        retrainer: Retrainer,
+        watch: Watch,
+        version: str,
+        model: Classifier,
+        open_batches: int = OPEN_BATCHES,
+        in_background: bool = False,
     ):
         super().__init__(retrainer.spark, retrainer.deployment, watch, open_batches)
         self.retrainer, self.version, self.model = retrainer, version, model
         self._served = self.deployment.table("served")
         self._request_batch: int | None = None
+        self._in_background = in_background
+        self._retrain: Future | None = None
         self._outcome: Outcome | None = None
 
     def served(self) -> DataFrame:
@@ -41,9 +52,31 @@ class ClosedLoop(DriftMonitor):
         return newest.select("batch.*").drop("instalment")
 
     def respond(self, events: DataFrame, alerts: DataFrame, has_alerts: bool, instalment: str) -> None:
-        if self._outcome is None:
+        if self._retrain is None:
             super().respond(events, alerts.withColumn("model_version", F.lit(self.version)), has_alerts, instalment)
             self._retrain_if_requested()
+        self._take_outcome(wait=not self._in_background)
+        self._record_service(events, alerts, instalment)
+
+    def finish(self) -> None:
+        """Also waits for a retrain that is under way."""
+        if self._retrain is None:
+            self._retrain_if_requested()
+        self._in_background = False
+        self._take_outcome(wait=True)
+        super().finish()
+
+    def _take_outcome(self, wait: bool) -> None:
+        if self._outcome or not self._retrain or not (wait or self._retrain.done()):
+            return
+        self._outcome = self._retrain.result()
+        last_served, last_judged = self.served().agg(F.max("batch_id")).first()[0], self._progress.last_judged
+        if last_served is not None and last_judged is not None and (waiting := range(last_served + 1, last_judged + 1)):
+            events = read_lake(self.spark, self.deployment.lake(self.watch.spec), self.watch.spec, waiting)
+            instalment = f"{self._instalment(self._progress.step - 1)}-deferred"
+            self._record_service(events, self.verdicts().where("alert"), instalment)
+
+    def _record_service(self, events: DataFrame, alerts: DataFrame, instalment: str) -> None:
         counts = (
             self._score(events)
             .groupBy("batch_id", "model_version")
@@ -67,11 +100,13 @@ class ClosedLoop(DriftMonitor):
         if request := requests.where(F.col("model_version") == self.version).first():
             lake = read_lake(self.spark, self.deployment.lake(self.watch.spec), self.watch.spec)
             self._request_batch = request.batch_id
-            self._outcome = self.retrainer.run(
-                f"request-{self.version}", lake.where(F.col("batch_id") <= request.batch_id), self.version, self.model
-            )
+            seen, thread = lake.where(F.col("batch_id") <= request.batch_id), ThreadPoolExecutor(1)
+            self._retrain = thread.submit(self.retrainer.run, f"request-{self.version}", seen, self.version, self.model)
+            thread.shutdown(wait=False)
 
     def _score(self, events: DataFrame) -> DataFrame:
+        if self._retrain and not self._outcome:
+            events = events.where(F.col("batch_id") <= self._request_batch)
         periods = [(self.version, self.model, events)]
         if self._outcome and self._outcome.is_promoted:
             is_later = F.col("batch_id") > self._request_batch

@@ -7,25 +7,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from leeway.session import concurrently, persisted
+from leeway.sources import storage
 from leeway.sources.deployment import Deployment
 from leeway.sources.events import parse_events
 from leeway.sources.lake import add_delivery
 from leeway.spec import FeatureSpec
 from leeway.streaming.triggers import start_stream
 
+_STREAM = "landing"
 
-def land(messages: DataFrame, epoch: int, deployment: Deployment, spec: FeatureSpec) -> None:
-    """Add one trigger's events of a dataset to its lake."""
-    add_delivery(parse_events(messages, [spec]), deployment.lake(spec), spec, epoch)
+
+def land(events: DataFrame, stream: str, epoch: int, deployment: Deployment, spec: FeatureSpec) -> None:
+    """Add one trigger's events of a dataset to its lake, which from then on refuses any other stream."""
+    storage.claim(events.sparkSession, deployment.lake(spec), stream)
+    add_delivery(events, deployment.lake(spec), spec, epoch)
 
 
 def start_landing(
     messages: DataFrame, deployment: Deployment, specs: Sequence[FeatureSpec], live: bool = False
 ) -> StreamingQuery:
     """Store every event exactly once. A failed write fails the trigger, which a restart then repeats."""
+    for spec in specs:
+        storage.require_unclaimed(messages.sparkSession, deployment.lake(spec), _STREAM)
 
     def land_all(arrived: DataFrame, epoch: int) -> None:
         with persisted(arrived):
-            concurrently(arrived.sparkSession, [partial(land, arrived, epoch, deployment, spec) for spec in specs])
+            lands = [partial(land, parse_events(arrived, [spec]), _STREAM, epoch, deployment, spec) for spec in specs]
+            concurrently(arrived.sparkSession, lands)
 
-    return start_stream(messages, land_all, deployment.state("landing"), live)
+    return start_stream(messages, land_all, deployment.state(_STREAM), live)

@@ -1,7 +1,7 @@
 """The live drift monitor."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -13,17 +13,18 @@ from leeway.functions.columns import constant
 from leeway.functions.times import batch_of
 from leeway.models.classifier import Classifier
 from leeway.operators.alerts import is_alert, retrain_requests, run_length
-from leeway.operators.attribution import shap_drift
+from leeway.operators.attribution import sampled_shap_drift, shap_drift
 from leeway.operators.categorical_drift import categorical_drift
 from leeway.operators.metrics import batch_performance
 from leeway.operators.numeric_drift import numeric_drift
 from leeway.operators.reshape import conform, union_all
-from leeway.operators.telemetry import last_lines
 from leeway.session import concurrently, persisted
 from leeway.sources import metric_logs, storage
 from leeway.sources.audit_logs import ALERT_LOG, alert_records, append_records
 from leeway.sources.deployment import Deployment
+from leeway.sources.events import parse_events
 from leeway.sources.lake import read_lake
+from leeway.sources.measurements import MEASUREMENTS, read_verdicts
 from leeway.sources.profiles import NumericBaseline
 from leeway.spec import DEFAULT_POLICY, DriftPolicy, FeatureSpec
 from leeway.streaming.landing import land
@@ -32,23 +33,20 @@ from leeway.streaming.triggers import start_stream
 # The newest batch is still filling, and partitions of a topic may lag it by up to thirty seconds.
 OPEN_BATCHES = 4
 
-MEASUREMENTS = (
-    "line_id bigint, monitor_id bigint, window_end timestamp, batch_id bigint, feature string, record_count bigint, "
-    "psi double, ks_stat double, ks_pvalue double, chi2 double, p_value double, cramers_v double, is_drift boolean, "
-    "run_length bigint, alert boolean, model_version string, positive_f1 double, macro_f1 double, accuracy double, "
-    "baseline_shap double, batch_shap double, drift_ratio double"
-)
-
 
 @dataclass(frozen=True)
 class Watch:
-    """What a monitor compares traffic with. Each part that is given adds its measurements."""
+    """What a monitor compares traffic with. Each part that is given adds its measurements.
+
+    Every complete event is explained, unless ``explained_rows`` asks for a sample of that size from each batch.
+    """
 
     spec: FeatureSpec
     numeric: NumericBaseline | None = None
     category_shares: DataFrame | None = None
     explained_model: Classifier | None = None
     policy: DriftPolicy = DEFAULT_POLICY
+    explained_rows: int | None = None
 
     @property
     def features(self) -> list[str]:
@@ -69,32 +67,29 @@ class Watch:
         )
         if not (self.explained_model and self.numeric):
             return measured
-        importance, monitored = self.numeric.importance, self.numeric.monitored
-        attribution = shap_drift(events, self.explained_model, importance, monitored, by, self.policy)
+        subject = events, self.explained_model, self.numeric.importance, self.numeric.monitored, by
+        if self.explained_rows:
+            attribution = sampled_shap_drift(*subject, "event_id", self.explained_rows, self.policy)
+        else:
+            attribution = shap_drift(*subject, self.policy)
         return measured.join(attribution, keys, "left")
 
 
 @dataclass(frozen=True)
 class Progress:
-    """All that a monitor carries from trigger to trigger. Storing it is what commits a trigger's outputs."""
+    """All that a monitor carries from trigger to trigger. Storing it is what commits a trigger's outputs.
+
+    ``newest_events`` has the batches of the newest few events, newest first.
+    """
 
     epoch: int = -1
     step: int = 0
     next_line_id: int = 1
-    newest_batch: int | None = None
+    newest_events: Sequence[int] = ()
     first_unjudged: int | None = None
     last_judged: int | None = None
     run_lengths: Mapping[str, int] = field(default_factory=dict)
 
-    def after_landing(self, epoch: int, first: int | None, last: int | None) -> "Progress":
-        """After a trigger whose messages span the batches from ``first`` to ``last``, if it had any."""
-        return replace(
-            self,
-            epoch=epoch,
-            first_unjudged=min({first, self.first_unjudged} - {None}, default=None),
-            newest_batch=max({last, self.newest_batch} - {None}, default=None),
-        )
-
 
 class DriftMonitor:
     """Lands every event, judges every batch, and writes the logs, the alerts and the retrain requests.
@@ -102,12 +97,16 @@ class DriftMonitor:
     A batch is an interval of arrival time, not a trigger, so verdicts do not depend on how the stream is cut. It is
     judged from the lake once ``open_batches`` newer ones have begun. Should a message arrive even later, the
     batches from there on are judged again: their new log lines follow the old ones, and no alert is logged twice.
+
+    Time is told by accepted events alone. It has reached a batch when as many events as a verdict needs lie in that
+    batch or later, not counting those dated in the future. So no stray message can close a batch early.
     """
 
     def __init__(self, spark: SparkSession, deployment: Deployment, watch: Watch, open_batches: int = OPEN_BATCHES):
         self.spark, self.deployment, self.watch, self.open_batches = spark, deployment, watch, open_batches
-        self._state = deployment.state(f"monitor-{watch.spec.dataset}")
-        self._table = deployment.table(f"measurements-{watch.spec.dataset}")
+        self._stream = f"monitor-{watch.spec.dataset}"
+        self._state, self._table = deployment.state(self._stream), deployment.measurements(watch.spec)
+        storage.require_unclaimed(spark, deployment.lake(watch.spec), self._stream)
         stored = storage.exists(spark, self._progress_file)
         self._progress = Progress(**json.loads(storage.read_document(spark, self._progress_file)) if stored else {})
 
@@ -118,10 +117,11 @@ class DriftMonitor:
         """Handle one trigger. An epoch that has been committed before is skipped."""
         if epoch <= self._progress.epoch:
             return
-        with persisted(messages):
-            first, last = messages.agg(batch_of(F.min("received_at")), batch_of(F.max("received_at"))).first()
-            land(messages, epoch, self.deployment, self.watch.spec)
-        self._advance(self._progress.after_landing(epoch, first, last), self.open_batches)
+        events = parse_events(messages, [self.watch.spec]).drop("payload")
+        with persisted(events):
+            land(events, self._stream, epoch, self.deployment, self.watch.spec)
+            progress = self._after_landing(events, epoch)
+        self._advance(progress, self.open_batches)
 
     def finish(self) -> None:
         """Judge the batches that are still open. For the end of a stream; a mere stop does not need it."""
@@ -129,8 +129,7 @@ class DriftMonitor:
 
     def verdicts(self) -> DataFrame:
         """The current, unrounded measurements of every batch and feature that had enough values."""
-        stored = storage.read_instalments(self.spark, self._table, MEASUREMENTS)
-        return last_lines(stored.where("is_drift IS NOT NULL"), ["batch_id", "feature"]).drop("times_logged")
+        return read_verdicts(self.spark, self.deployment, self.watch.spec)
 
     def respond(self, events: DataFrame, alerts: DataFrame, has_alerts: bool, instalment: str) -> None:
         """React to newly judged batches: ask for one retrain per alerting model version."""
@@ -141,13 +140,31 @@ class DriftMonitor:
     def _progress_file(self) -> str:
         return f"{self._state}/progress.json"
 
+    def _instalment(self, step: int) -> str:
+        return f"{self.watch.spec.dataset}-{step:010d}"
+
+    def _after_landing(self, events: DataFrame, epoch: int) -> Progress:
+        before, quorum = self._progress, self.watch.policy.min_values
+        begun = events.select("batch_id").where(F.col("batch_id") <= batch_of(F.current_timestamp()))
+        (first,), newest = concurrently(
+            self.spark, [events.agg(F.min("batch_id")).first, partial(begun.orderBy(F.desc("batch_id")).take, quorum)]
+        )
+        return replace(
+            before,
+            epoch=epoch,
+            first_unjudged=min({first, before.first_unjudged} - {None}, default=None),
+            newest_events=sorted([*before.newest_events, *(row.batch_id for row in newest)], reverse=True)[:quorum],
+        )
+
     def _advance(self, progress: Progress, open_batches: int) -> None:
-        if progress.first_unjudged is not None:
-            last = progress.newest_batch - open_batches
-            if progress.last_judged is not None:
-                last = max(last, progress.last_judged)
-            if due := range(progress.first_unjudged, last + 1):
-                progress = self._judge(due, progress)
+        """Batches up to the clock are closed for good. Those beyond hold too few events for any verdict."""
+        newest = progress.newest_events
+        by_clock = newest[-1] - open_batches if len(newest) >= self.watch.policy.min_values else None
+        closed = max({by_clock, progress.last_judged} - {None}, default=None)
+        last = newest[0] if newest and open_batches == 0 else closed
+        if last is not None and (due := range(progress.first_unjudged, last + 1)):
+            first_open = due.start if closed is None else closed + 1
+            progress = replace(self._judge(due, progress), last_judged=closed, first_unjudged=first_open)
         storage.write_document(self.spark, self._progress_file, json.dumps(asdict(progress)))
         self._progress = progress
 
@@ -155,7 +172,7 @@ class DriftMonitor:
         runs = progress.run_lengths
         if is_revision := progress.last_judged is not None and due.start <= progress.last_judged:
             runs, _ = _last_runs(self.verdicts().where(F.col("batch_id") < due.start))
-        instalment = f"{self.watch.spec.dataset}-{progress.step:010d}"
+        instalment = self._instalment(progress.step)
         events = read_lake(self.spark, self.deployment.lake(self.watch.spec), self.watch.spec, due)
         numbered = self._as_lines(self._with_alerts(self.watch.measure(events), runs), due.start, progress.next_line_id)
         measured = storage.replace_table(numbered, f"{self._table}/{instalment}")
@@ -165,20 +182,19 @@ class DriftMonitor:
             self.spark,
             [
                 partial(_last_runs, measured),
-                partial(self._log_alerts, alerts, instalment, is_revision),
                 *[
                     partial(log.write, figures, f"{self.deployment.log(log.name)}/{instalment}")
                     for log, figures in self._logged_figures(measured)
                 ],
             ],
         )
+        if has_alerts:
+            self._log_alerts(alerts, instalment, is_revision)
         self.respond(events, alerts, has_alerts, instalment)
         return replace(
             progress,
             step=progress.step + 1,
             next_line_id=progress.next_line_id + len(due) * len(self.watch.features),
-            first_unjudged=due.stop if due.stop <= progress.newest_batch else None,
-            last_judged=due[-1],
             run_lengths={**runs, **new_runs},
         )
 
@@ -212,9 +228,9 @@ class DriftMonitor:
 
     def _log_alerts(self, alerts: DataFrame, instalment: str, is_revision: bool) -> None:
         log = self.deployment.log(ALERT_LOG)
-        if is_revision:
-            earlier = [path for path in storage.matching(self.spark, f"{log}/*") if not path.endswith(instalment)]
-            logged = self.spark.read.schema("feature string, batch_id bigint").json(earlier)
+        if is_revision and storage.exists(self.spark, log):
+            logged = storage.read_instalments(self.spark, log, "feature string, batch_id bigint", "json")
+            logged = logged.where(~F.col("_metadata.file_path").contains(f"/{instalment}/"))
             alerts = alerts.join(logged, logged.columns, "left_anti")
         tested = alerts.withColumn("ks_pvalue", F.coalesce("ks_pvalue", "p_value"))
         append_records(alert_records(tested), log, instalment)

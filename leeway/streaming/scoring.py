@@ -1,65 +1,101 @@
 """Scoring a live stream with whichever model was in force when each message arrived."""
 
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leeway.errors import ModelError
 from leeway.models.classifier import Classifier
 from leeway.operators.reshape import conform, union_all
 from leeway.operators.scoring import score
-from leeway.session import persisted
+from leeway.session import concurrently, persisted
 from leeway.sources import storage
-from leeway.sources.catalog import ModelCatalog
+from leeway.sources.catalog import ModelCatalog, Promotion
 from leeway.sources.deployment import Deployment
 from leeway.sources.events import parse_events
 from leeway.streaming.triggers import epoch_folder, start_stream
 
 SCORED = "message_id bigint, event_id string, model_version string, probability double, predicted_label int"
 
+logger = logging.getLogger(__name__)
+
 
 class StreamScorer:
-    """Looks at the catalog on every trigger, so a promoted model takes over without a restart."""
+    """Looks at the catalog on every trigger, so a promoted model takes over without a restart.
+
+    A model that cannot be loaded is reported in the log and in ``rejected``, and the one before it stays ``in_force``.
+    """
 
     def __init__(self, spark: SparkSession, deployment: Deployment, catalog: ModelCatalog):
-        self.spark, self.deployment, self.catalog = spark, deployment, catalog
-        self._table = deployment.table(f"scored-{catalog.spec.dataset}")
+        self.spark, self.deployment, self.catalog, self.dataset = spark, deployment, catalog, catalog.spec.dataset
+        self.in_force: str | None = None
+        self.rejected: dict[str, str] = {}
+        self._table = deployment.table(f"scored-{self.dataset}")
         self._models: dict[str, Classifier] = {}
 
     def start(self, messages: DataFrame, live: bool = False) -> StreamingQuery:
-        spec = self.catalog.spec
-        events = parse_events(messages, [spec]).select(
-            "message_id", "event_id", F.unix_micros("received_at").alias("arrival"), *spec.features
-        )
-        return start_stream(events, self._process, self.deployment.state(f"scoring-{spec.dataset}"), live)
+        return start_scoring([self], messages, live)
 
     def scored(self) -> DataFrame:
         """Every event so far with the version that scored it; all null for one that came before any promotion."""
         return storage.read_instalments(self.spark, self._table, SCORED)
 
-    def _process(self, events: DataFrame, epoch: int) -> None:
+    def process(self, messages: DataFrame, epoch: int, stream: str) -> None:
+        """Score the events of this dataset among one trigger's messages."""
+        spec = self.catalog.spec
+        storage.claim(self.spark, self._table, stream)
+        arrival = F.unix_micros("received_at").alias("arrival")
+        events = parse_events(messages, [spec]).select("message_id", "event_id", arrival, *spec.features)
         with persisted(events):
             first, last = events.agg(F.min("arrival"), F.max("arrival")).first()
             if first is not None:
                 storage.replace_table(self._score(events, first, last + 1), f"{self._table}/{epoch_folder(epoch)}")
 
     def _score(self, events: DataFrame, start: int, stop: int) -> DataFrame:
-        periods = self._periods(start, stop)
-        needed = [version for version in periods if version is not None]
-        if new := [version for version in needed if version not in self._models]:
-            self._models |= self.catalog.load_many(new)
-        self._models = {version: self._models[version] for version in needed}
-
+        changes = [(start, None), *self._serving(start, stop)]
         parts = []
-        for version, period in periods.items():
-            part = events.where(F.col("arrival").between(period[0], period[-1]))
-            if version is not None:
-                part = score(part, self._models[version]).withColumn("model_version", F.lit(version))
-            parts.append(part)
+        for (since, version), (until, _) in zip(changes, [*changes[1:], (stop, None)]):
+            if period := range(max(since, start), until):
+                part = events.where(F.col("arrival").between(period[0], period[-1]))
+                if version is not None:
+                    part = score(part, self._models[version]).withColumn("model_version", F.lit(version))
+                parts.append(part)
         return conform(union_all(parts), SCORED)
 
-    def _periods(self, start: int, stop: int) -> dict[str | None, range]:
-        """The arrival times, within the trigger's, at which each version served; ``None`` before the first one."""
-        changes = [(start, None), *self.catalog.promotions()]
-        ends = [since for since, _ in changes[1:]] + [stop]
-        periods = {version: range(max(since, start), min(end, stop)) for (since, version), end in zip(changes, ends)}
-        return {version: period for version, period in periods.items() if period}
+    def _serving(self, start: int, stop: int) -> list[Promotion]:
+        """The promotions that hold at some time between the two instants, with their models loaded."""
+        serving = []
+        for promotion in reversed(self.catalog.promotions()):
+            if promotion.since < stop and self._load(promotion.version):
+                serving.insert(0, promotion)
+                if promotion.since <= start:
+                    break
+        self._models = {version: self._models[version] for _, version in serving}
+        if serving and serving[-1].version != self.in_force:
+            self.in_force = serving[-1].version
+            logger.info("Model %s is in force for %s.", self.in_force, self.dataset)
+        return serving
+
+    def _load(self, version: str) -> bool:
+        if version not in self._models and version not in self.rejected:
+            try:
+                self._models[version] = self.catalog.load(version)
+            except ModelError as error:
+                self.rejected[version] = str(error)
+                logger.error("Model %s cannot serve %s, so the earlier one stays: %s", version, self.dataset, error)
+        return version in self._models
+
+
+def start_scoring(scorers: Sequence[StreamScorer], messages: DataFrame, live: bool = False) -> StreamingQuery:
+    """Serve the datasets of one deployment's scorers from a single stream."""
+    stream = "-".join(["scoring", *[scorer.dataset for scorer in scorers]])
+
+    def score_all(arrived: DataFrame, epoch: int) -> None:
+        with persisted(arrived):
+            concurrently(arrived.sparkSession, [partial(scorer.process, arrived, epoch, stream) for scorer in scorers])
+
+    return start_stream(messages, score_all, scorers[0].deployment.state(stream), live)

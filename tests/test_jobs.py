@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from leeway.errors import MissingInputError
+from leeway.jobs import history as history_job
 from leeway.jobs import reports
 from leeway.jobs.baseline import build_numeric_baseline
 from leeway.jobs.history import retrain_through_history
@@ -130,6 +131,24 @@ def test_a_promoted_candidate_is_released_once(spark, small, deployment, monkeyp
     assert list(line) == RETRAIN_FIELDS and line["retrained_v2_f1"] == round(outcome.new_f1, 4)
 
 
+def test_a_successor_is_new_to_both_catalogs_and_serves_from_either(spark, tiny, deployment):
+    shared = ModelCatalog(spark, table_path(tiny, "stored_models"), CARD, successors=deployment.catalog)
+    retrainer = Retrainer.for_catalog(load(spark, tiny, "card_transactions"), deployment, shared, trees=2)
+    assert retrainer.run("first", load(spark, tiny, "card_lake"), "v1", FixedAnswer("0D")).version == "v5"
+    assert shared.serving_version() == "v5" and shared.load("v5").model_type == "forest"
+
+
+def test_models_that_are_only_onnx_files_are_published_and_gated_in_groups(spark, tiny, deployment, monkeypatch):
+    load(spark, tiny, "stored_models").drop("nodes").write.parquet(deployment.catalog)
+    source, files = table_path(tiny, "card_transactions"), ModelCatalog(spark, deployment.catalog, CARD)
+    expected = reports.gate_candidates(spark, source, catalog(spark, tiny), "v1", deployment).collect()
+    monkeypatch.setattr("leeway.sources.catalog.MAX_LOADED_MODELS", 3)
+    assert_same_rows(reports.gate_candidates(spark, source, files, "v1", deployment), expected)
+    traffic = unchanged_traffic(spark.read.parquet(source), CARD)
+    sent = [score_and_publish(traffic, own, "v1", deployment.table("topic")) for own in (files, catalog(spark, tiny))]
+    assert_same_rows(*(rows.drop("payload") for rows in sent), tolerance=1e-5)
+
+
 def test_a_rejected_candidate_leaves_only_its_log_line(spark, small, deployment):
     retrainer = Retrainer(load(spark, small, "card_transactions"), deployment, trees=2)
     outcome = retrainer.run("first", load(spark, small, "card_lake").where("false"), "v1", FixedAnswer("double(label)"))
@@ -147,8 +166,14 @@ def test_retraining_needs_a_model_but_no_lake(spark, tiny, deployment):
     assert outcome.corpus_rows + outcome.eval_rows == usable_rows(load(spark, tiny, "card_transactions"), CARD).count()
 
 
-def test_versions_succeed_each_other_through_the_history(spark, small, deployment):
-    lake = load(spark, small, "card_lake").where("batch_id < 30")
+def test_versions_succeed_each_other_through_the_history(spark, small, deployment, monkeypatch):
+    lake, judged = load(spark, small, "card_lake").where("batch_id < 30"), []
+
+    def counted_drift(rows, judge=history_job.numeric_drift, **arguments):
+        judged.append(rows.select("batch_id").distinct().count())
+        return judge(rows, **arguments)
+
+    monkeypatch.setattr(history_job, "numeric_drift", counted_drift)
     retrainer = Retrainer(
         load(spark, small, "card_transactions"), deployment, shift={}, trees=TREES, hold_out_traffic=True
     )
@@ -156,6 +181,7 @@ def test_versions_succeed_each_other_through_the_history(spark, small, deploymen
         retrain_through_history(lake, retrainer, card_baseline(spark, small), "v1", FixedAnswer("0D")).collect()
     )
     assert len(history) >= 2 and sum(row.served_rows for row in history) == lake.count()
+    assert sum(judged) <= 1.5 * 30 + history_job.FIRST_STRETCH * (len(history) - 1) and judged[0] <= 8
     for earlier, later in zip(history, history[1:]):
         assert (earlier.status, earlier.successor) == ("SUCCESS", later.model_version)
         assert earlier.last_batch == earlier.request_batch < later.first_batch

@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from leeway.errors import MissingInputError, ModelError
+from leeway.errors import MissingInputError, ModelError, TooLargeError
 from leeway.models.classifier import StoredForest
-from leeway.models.onnx import score_onnx
+from leeway.models.onnx import read_outputs, score_onnx
 from leeway.models.trained import DEEPEST, TrainedModel, fit_boosted, fit_forest
 from leeway.operators.attribution import attributions, shap_importance, shap_values
 from leeway.operators.labelled import usable_rows
@@ -155,6 +155,45 @@ def test_a_deep_trained_forest_is_explained_exactly_and_fitted_repeatably(cards)
     )
 
 
+def test_a_forest_is_full_grown_and_the_same_for_any_layout_of_keyless_rows(cards, monkeypatch):
+    corpus = cards.drop(CARD.key)
+    model, again = (fit_forest(rows, CARD, DEEPEST) for rows in (corpus, corpus.orderBy("amount").repartition(3)))
+    forest = model.pipeline.stages[-1]
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMinWeightFractionPerNode()) == (100, 30, 0)
+    assert_same_rows(*(score(cards, own).select("txn_id", "probability") for own in (model, again)), tolerance=0)
+    assert largest_unexplained(score(cards, model), model, "probability") < 1e-9
+    as_nodes = StoredForest(CARD, model.trees)
+    assert_same_rows(*(score(cards, own).select("txn_id", "probability") for own in (model, as_nodes)))
+    monkeypatch.setattr("leeway.models.trained.MAX_NODES", 2)
+    with pytest.raises(TooLargeError, match="nodes"):
+        fit_forest(corpus, CARD, depth=1, trees=2)
+
+
+def test_every_category_has_an_indicator_and_only_small_parents_are_not_split(spark, small):
+    rows = usable_rows(load(spark, small, "bank_contacts"), BANK)
+    trees = fit_forest(rows, BANK, depth=12, balanced=False, min_split_rows=5, trees=4).trees
+    values = {(name, row[name]) for row in rows.collect() for name in BANK.categorical}
+    indicators = {f"{name}={'__null__' if value is None else value}" for name, value in values}
+    assert set(trees.slots) == {*BANK.numeric, *indicators}
+    assert (trees.cover[trees.slot >= 0].min(), trees.cover.min()) == (5, 1)
+
+
+@pytest.mark.parametrize(
+    "outputs, probabilities, labels",
+    [
+        ([np.array([1, 1]), [{0: 0.75, 1: 0.25}, {0: 0.0, 1: 1.0}]], [0.25, 1], [1, 1]),
+        ([np.array([[0.75, 0.25], [0, 1]]), np.array([[0], [0]])], [0.25, 1], [0, 0]),
+        ([np.array([0.25, 1], np.float32)], [0.25, 1], [0, 1]),
+        ([np.array([[0.25], [1]])], [0.25, 1], [0, 1]),
+        ([np.array([1, 0])], [NAN, NAN], [1, 0]),
+    ],
+)
+def test_every_usual_form_of_onnx_output_is_read(outputs, probabilities, labels):
+    np.testing.assert_array_equal(read_outputs(outputs, 2), [probabilities, labels])
+    with pytest.raises(ModelError, match="neither"):
+        read_outputs([np.zeros((2, 5))], 2)
+
+
 def test_boosted_attributions_add_up_to_the_log_odds(cards):
     model = fit_boosted(cards, CARD, trees=4)
     rows = model.log_odds(score(cards, model))

@@ -1,5 +1,7 @@
 """JSON messages and CSV lines. All malformed texts here are made up for the tests."""
 
+import json
+import random
 from datetime import datetime, timezone
 
 import pytest
@@ -68,6 +70,10 @@ def test_every_message_is_an_event_or_has_one_reason(spark):
         None: "empty",
         "  ": "empty",
         '{"event_id": "a", "dataset": "creditcard"': "not_json_object",
+        '{"event_id":"a","dataset":"creditcard"}],"x":[': "not_json_object",
+        '{"event_id":"a","dataset":"creditcard"}],"__whole__":true} junk': "not_json_object",
+        '{"event_id":"a","dataset":"creditcard"},{"__seal__":0}] junk': "not_json_object",
+        '{"event_id":"a","dataset":"creditcard","features":{]"v1":1.0},"true_label":1}': "not_json_object",
         '{"event_id": 7, "dataset": "other"}': "no_event_id",
         '{"trace": {"event_id": "a"}, "dataset": "creditcard"}': "no_event_id",
         '{"event_id": "a", "dataset": "CreditCard"}': "unknown_dataset",
@@ -80,8 +86,31 @@ def test_every_message_is_an_event_or_has_one_reason(spark):
     )
 
 
-def test_a_payload_is_parsed_once(spark, tiny):
-    assert physical_plan(ingestion.parse_card_events(spark, tiny)).count("from_json") == 1
+def test_mutated_messages_are_events_exactly_when_python_reads_them_as_such(spark):
+    def is_event(payload: str) -> bool:
+        try:
+            event = json.loads(payload)
+        except ValueError:
+            return False
+        has_id = isinstance(event, dict) and isinstance(event.get("event_id"), str)
+        return has_id and event.get("dataset") == CARD.dataset
+
+    chance, payloads = random.Random(3), []
+    for _ in range(20_000):
+        letters = list('{"event_id":"a","features":{"v1":1.5,"v2":NaN},"x":[{},"y"],"dataset":"creditcard"}')
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(letters) + 1)
+            letters[place : place + chance.randrange(2)] = chance.choices('{}[]",: \\01e.-', k=chance.randrange(2))
+        payloads.append("".join(letters))
+    messages = small_table(spark, [(number, NOON, text) for number, text in enumerate(payloads)], schemas.MESSAGES)
+    events = parse_events(messages, [CARD]).select("message_id", F.lit(True))
+    rejected = rejected_messages(messages, [CARD]).select("message_id", F.lit(False))
+    assert_same_rows(events.union(rejected), enumerate(map(is_event, payloads)))
+
+
+def test_a_payload_is_checked_once_and_parsed_once(spark, tiny):
+    plan = physical_plan(ingestion.parse_card_events(spark, tiny))
+    assert (plan.count("from_json(ArrayType"), plan.count("from_json(StructField")) == (1, 1)
 
 
 def test_kafka_records_become_messages(spark):

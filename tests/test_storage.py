@@ -1,6 +1,7 @@
 """Round trips and reruns of everything that is stored."""
 
 import json
+import re
 from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from leeway.errors import LeewayError, MissingInputError
 from leeway.jobs import ingest
 from leeway.jobs.baseline import store_mixed_profile
+from leeway.plans import ingestion
 from leeway.session import materialize, shared_folder, small_table
 from leeway.sources import metric_logs, profiles, schemas, storage
 from leeway.sources.audit_logs import JSON_LINES, audit_lines, parse_audit
-from leeway.sources.lake import add_delivery, read_lake, replace_batches
+from leeway.sources.lake import add_delivery, compact_lake, number_patterns, read_lake, replace_batches
 from leeway.sources.registry import read_registry
 from leeway.sources.tables import load, spread_over_cores
 from leeway.sources.telemetry import Telemetry
@@ -66,6 +68,55 @@ def test_a_filter_on_the_batch_does_not_open_other_files(spark, deployment):
     assert stored_keys(spark, lake, range(2, 1000)) == [(2, "b")]
 
 
+def test_a_long_stretch_lists_only_its_own_folders(spark, deployment):
+    lake = deployment.lake(TOY)
+    replace_batches(events(spark, (-70, "a"), (-3, "b"), (120, "c"), (1200, "d")), lake, TOY)
+    assert len(read_lake(spark, lake, TOY, range(-5, 1200)).inputFiles()) == 2
+    for start, stop in (-130, -7), (-15, 15), (0, 1000), (87, 1234):
+        pattern = re.compile("|".join(number_patterns(start, stop)))
+        assert [n for n in range(-2000, 2000) if pattern.fullmatch(str(n))] == list(range(start, stop))
+
+
+def test_compaction_survives_a_stop_and_takes_up_late_deliveries(spark, deployment, monkeypatch):
+    lake, keys = deployment.lake(TOY), [(-1, "a"), (0, "b"), (1, "c"), (1, "c"), (2, "d"), (3, "e")]
+    add_delivery(events(spark, *keys), lake, TOY, 0)
+    with monkeypatch.context() as stopped, pytest.raises(NameError):
+        stopped.delattr(storage, "parts_of")
+        compact_lake(spark, lake, TOY, 2)
+    assert stored_keys(spark, lake) == keys
+    assert [compact_lake(spark, lake, TOY, 2) for _ in range(2)] == [2, 0]
+    add_delivery(events(spark, *keys), lake, TOY, 0)
+    add_delivery(events(spark, (1, "late")), lake, TOY, 1)
+    for merged in (1, 0):
+        assert_same_rows(read_lake(spark, lake, TOY), events(spark, *keys, (1, "late")))
+        assert compact_lake(spark, lake, TOY, 2) == merged
+    # Made up for the test: a superseded file that would fail any task that opened it.
+    Path(lake, "batch_id=1", "delivery=0", "unreadable.parquet").write_text("not Parquet")
+    assert stored_keys(spark, lake, range(1, 3)) == [(1, "c"), (1, "c"), (1, "late"), (2, "d")]
+    with pytest.raises(LeewayError, match="compacted"):
+        replace_batches(events(spark, (1, "x")), lake, TOY)
+
+
+def test_closed_periods_of_both_lakes_become_one_file(spark, tiny):
+    periods = ingestion.compact_lake(spark, tiny).collect()
+    stored = sum(load(spark, tiny, name).count() for name in ("card_lake", "bank_lake"))
+    assert sum(row.row_count for row in periods) == stored
+    assert sum(not row.is_closed for row in periods) == 2
+    assert all(row.files_after == (1 if row.is_closed else row.files_before) for row in periods)
+    assert all(row.files_before >= row.batch_count for row in periods)
+
+
+def test_a_small_merge_leaves_the_other_parts_as_they_were(spark, deployment):
+    def merged(*lines: tuple):
+        rows = [(line_id, 1, MOMENT, batch, 10, "v1", 0.5, 0.5, 0.5) for line_id, batch in lines]
+        return metric_logs.ACCURACY.merge(small_table(spark, rows, schemas.ACCURACY_LOG), deployment.table("log"))
+
+    before, after = merged((1, 5), (2, 9000)), merged((3, 9000))
+    (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
+    assert "part=0" in untouched
+    assert_same_rows(after.select("batch_id", "line_id", "times_logged"), [(5, 1, 1), (9000, 3, 2)])
+
+
 def test_merged_log_keeps_awkward_values_exactly(spark, deployment):
     versions = [
         None, "", " padded ", 'a "quoted", comma', "two\nlines", "return\rfeed\r\n", "back\\slash\\", "#", "null", "版"

@@ -1,12 +1,16 @@
 """Streams that are cut, stopped, crashed and resumed must end like one uninterrupted run."""
 
-from datetime import timedelta, timezone
+import json
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from threading import Event
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from leeway.errors import LeewayError
 from leeway.functions.times import batch_of
 from leeway.jobs.retrain import Retrainer
 from leeway.operators.numeric_drift import numeric_drift
@@ -22,6 +26,7 @@ from leeway.sources.channels import read_messages, stream_table
 from leeway.sources.deployment import Deployment
 from leeway.sources.events import parse_events
 from leeway.sources.lake import read_lake
+from leeway.sources.measurements import is_retrain_requested
 from leeway.sources.profiles import NumericBaseline
 from leeway.sources.tables import load, table_path
 from leeway.spec import BANK, CARD
@@ -74,6 +79,13 @@ def forget_last_commit(checkpoint: str):
             file.unlink()
 
 
+def arrivals_in(spark, batch: int, values, payload: str | None = None):
+    """Made-up card events of one batch with these values of v14, or as many messages with another payload."""
+    events = [{"event_id": "e", "dataset": CARD.dataset, "model_version": "v1", "features": {"v14": v}} for v in values]
+    moment = datetime.fromtimestamp(10 * batch, timezone.utc)
+    return small_table(spark, [(0, moment, payload or json.dumps(event)) for event in events], schemas.MESSAGES)
+
+
 def figures(table):
     return table.drop("line_id", "window_end")
 
@@ -135,6 +147,36 @@ def test_messages_later_than_allowed_revise_their_batches(spark, messages, card_
     assert len(set(alerts)) == len(alerts) and set(alerts) >= set(logged_alerts(uninterrupted.deployment))
 
 
+def test_messages_dated_ahead_close_no_batch(spark, card_watch, deployment):
+    usual, far_future = card_watch.numeric.samples["v14"], 10**9
+    monitor = DriftMonitor(spark, deployment, Watch(CARD, card_watch.numeric))
+    strays = [arrivals_in(spark, 9000, [0] * 20, "junk"), arrivals_in(spark, 9000, [0])]
+    strays.append(arrivals_in(spark, far_future, [0] * 20))
+    monitor.process(union_all([*[arrivals_in(spark, batch, [99] * 10) for batch in (1, 2, 3)], *strays]), 0)
+    monitor.process(union_all(arrivals_in(spark, batch, usual) for batch in (1, 2, 3)), 1)
+    monitor.finish()
+    monitor.process(arrivals_in(spark, 4, [99] * 10), 2)
+    monitor.process(arrivals_in(spark, 4, usual), 3)
+    monitor.finish()
+    lines = metric_logs.PSI.read(spark, deployment.log("psi")).select("batch_id", "record_count", "is_drift")
+    assert_same_rows(lines, [(batch, len(usual) + 10, False) for batch in (1, 2, 3, 4)])
+    assert logged_alerts(deployment) == [] and not Path(deployment.requests).exists()
+
+
+def test_a_withdrawn_alert_starts_no_retrain(spark, card_watch, deployment):
+    monitor = DriftMonitor(spark, deployment, Watch(CARD, card_watch.numeric))
+    monitor.process(union_all(arrivals_in(spark, batch, [99] * 10) for batch in (1, 2, 3, 7)), 0)
+    assert is_retrain_requested(spark, deployment, CARD, "v1")
+    monitor.process(arrivals_in(spark, 2, card_watch.numeric.samples["v14"]), 1)
+    assert logged_alerts(deployment) == [(3, "v14")] and not is_retrain_requested(spark, deployment, CARD, "v1")
+
+
+def test_a_lake_refuses_a_second_stream(spark, small, uninterrupted):
+    messages = read_messages(spark, table_path(small, "inference_messages"))
+    with pytest.raises(LeewayError, match="written by the stream monitor-creditcard"):
+        start_landing(messages, uninterrupted.deployment, [CARD, BANK])
+
+
 def test_bank_backfill_in_slices_equals_one_trigger(spark, small, deployment):
     watch, triggers = Watch(BANK, category_shares=bank_shares(spark, small)), 0
     for stream in replay_in_order(
@@ -213,6 +255,27 @@ def test_a_running_scorer_picks_up_a_promotion(spark, small, messages, topic, de
     assert_same_rows(scorer.scored(), [*expected, (-1, "early", None, None, None)])
 
 
+def test_onnx_files_serve_both_datasets_like_their_forests(spark, tiny):
+    served, expected = streams.serve_onnx_stream(spark, tiny), streams.score_stream_hot_reload(spark, tiny)
+    assert_same_rows(served.where(F.col("dataset") == CARD.dataset).drop("dataset"), expected, tolerance=1e-5)
+    complete = parse_events(load(spark, tiny, "inference_messages"), [BANK]).dropna(subset=BANK.numeric)
+    assert served.where("model_version = 'v1_bank' AND probability IS NOT NULL").count() == complete.count() > 0
+
+
+def test_a_file_is_picked_up_and_a_broken_one_leaves_it_in_force(spark, tiny, deployment):
+    def promote(version: str, batch: int, file: bytes) -> None:
+        row = version, CARD.dataset, datetime.fromtimestamp(10 * batch, timezone.utc), None, file, None
+        deliver(small_table(spark, [row], schemas.STORED_MODELS), deployment.catalog)
+
+    scorer, file = StreamScorer(spark, deployment, ModelCatalog(spark, deployment.catalog, CARD)), b""
+    for batch, version in enumerate(["v1", "v2", "broken"]):
+        file = file[:200] if version == "broken" else catalog(spark, tiny).onnx_file(version)
+        promote(version, batch, file)
+        scorer.process(arrivals_in(spark, batch, [0]), batch, "scoring")
+    assert rows_of(scorer.scored().select("model_version")) == [("v1",), ("v2",), ("v2",)]
+    assert scorer.in_force == "v2" and "cannot load" in scorer.rejected["broken"]
+
+
 def test_run_lengths_outlive_restarts(spark, small, deployment):
     for verdicts in replay_in_order(spark, table_path(small, "psi_log"), schemas.PSI_LOG, F.col("line_id"), 800):
         start_alerting(verdicts, deployment).awaitTermination()
@@ -263,3 +326,17 @@ def test_the_loop_retrains_once_and_resumes_with_the_winner(
     assert all(row.model_version == ("v1" if row.batch_id <= request_batch else "v2") for row in served)
     assert sum(row.record_count for row in served) == parse_events(messages, [CARD]).count()
     assert [line["status"] for line in json_lines(deployment.log(RETRAIN_LOG))] == ["SUCCESS"]
+
+
+def test_monitoring_goes_on_while_the_loop_retrains(spark, card_watch, deployment):
+    may_end, winner = Event(), SimpleNamespace(is_promoted=True, version="v2")
+    retrainer = SimpleNamespace(spark=spark, deployment=deployment, model_of=lambda _: FixedAnswer("1D"))
+    retrainer.run = lambda *_: may_end.wait(300) and winner
+    loop = ClosedLoop(retrainer, Watch(CARD, card_watch.numeric), "v1", FixedAnswer("0D"), 0, in_background=True)
+    for epoch, batches in enumerate([(1, 2, 3, 4), (5, 6)]):
+        loop.process(union_all(arrivals_in(spark, batch, [99] * 10) for batch in batches), epoch)
+    assert logged_alerts(deployment) == [(3, "v14"), (6, "v14")] and loop.served().count() == 3
+    may_end.set()
+    loop.finish()
+    expected = [(batch, "v1" if batch <= 3 else "v2", int(batch % 3 == 0)) for batch in range(1, 7)]
+    assert_same_rows(loop.served().select("batch_id", "model_version", "alerts"), expected)
