@@ -37,7 +37,11 @@ def category(name: str) -> Column:
 
 
 def is_complete(numeric: Sequence[str], categorical: Sequence[str] = ()) -> Column:
-    """True where none of the columns is null or NaN."""
+    """True where none of the columns is null or NaN.
+
+    Unlike ``dropna`` this is one test per column. A single test over many renamed columns makes the planner try every
+    combination of their old and new names.
+    """
     tests = [f"nanvl(double({quoted(name)}), NULL)" for name in numeric] + [quoted(name) for name in categorical]
     return F.expr(" AND ".join(f"{test} IS NOT NULL" for test in tests) or "true")
 

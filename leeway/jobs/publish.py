@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leeway import scenarios
-from leeway.functions.columns import constant
+from leeway.functions.columns import constant, is_complete
 from leeway.operators.labelled import assign_cohort, label_of
 from leeway.operators.sampling import ordered_holdout
 from leeway.operators.scoring import score
@@ -54,7 +54,7 @@ def score_and_publish(traffic: DataFrame, catalog: ModelCatalog, version: str, c
     """
     spec, model = catalog.spec, catalog.load(version)
     label = label_of(spec) if spec.positive_text else F.col(spec.label)
-    scored = score(traffic.dropna(subset=spec.numeric).withColumn("label", label), model)
+    scored = score(traffic.where(is_complete(spec.numeric)).withColumn("label", label), model)
     tags = {"drift_mode": F.col("drift_mode"), "phase": constant(PHASES, "map<string, string>")[F.col("scenario")]}
     payload = event_payload(spec, version, tags).alias("payload")
     sent = materialize(scored.select(spec.key, "scenario", "probability", "predicted_label", payload))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leeway.functions.columns import NOISE_FLOOR
+from leeway.functions.columns import NOISE_FLOOR, is_complete
 from leeway.models.classifier import Classifier, slot_columns, slot_feature
 from leeway.models.shapley import Explainer
 from leeway.models.trees import input_matrix
@@ -48,7 +48,7 @@ def shap_values(rows: DataFrame, model: Classifier, keep: Sequence[str]) -> Data
     """``shap`` for every complete row and ``feature``. With ``base_value`` they add up to the model's output."""
     features = model.spec.features
     return (
-        rows.dropna(subset=model.spec.numeric)
+        rows.where(is_complete(model.spec.numeric))
         .select(*keep, F.posexplode(attributions(model, features)).alias("feature_no", "shap"))
         .select(*keep, feature_name(features), "shap", F.lit(model.trees.base_value).alias("base_value"))
     )
@@ -107,7 +107,7 @@ def sampled_shap_drift(
     seed: int = SEED,
 ) -> DataFrame:
     """``shap_drift`` estimated from ``size`` complete rows per group, so the cost of explaining stays flat."""
-    complete = rows.select(*by, key, *model.spec.features).dropna(subset=model.spec.numeric)
+    complete = rows.select(*by, key, *model.spec.features).where(is_complete(model.spec.numeric))
     explained = sample_per_group(complete, size, key, by, seed).select(*by, attributions(model, features).alias("shap"))
     large_enough = rows.groupBy(*by).count().where(F.col("count") >= policy.min_values)
     means = _mean_magnitudes(join_groups(large_enough, explained, by, "left"), features, by)

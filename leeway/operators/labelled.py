@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leeway.functions.columns import constant
+from leeway.functions.columns import constant, is_complete
 from leeway.operators.reshape import tagged_union
 from leeway.spec import FeatureSpec
 
@@ -24,7 +24,8 @@ def label_of(spec: FeatureSpec) -> Column:
 
 def usable_rows(table: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Key, features and ``label`` of the training rows that have a label and miss no number."""
-    return table.select(spec.key, *spec.features, label_of(spec).alias("label")).dropna(subset=[*spec.numeric, "label"])
+    labelled = table.select(spec.key, *spec.features, label_of(spec).alias("label"))
+    return labelled.where(is_complete([*spec.numeric, "label"]))
 
 
 def usable_events(events: DataFrame, spec: FeatureSpec) -> DataFrame:

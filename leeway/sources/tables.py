@@ -63,4 +63,4 @@ def described_columns(rows: DataFrame, spec: FeatureSpec, names: Sequence[str],
     found = [theirs if (theirs := spec.source_name(name)) in rows.columns else name for name in names]
     if missing := [spec.source_name(name) for name, own in zip(names, found) if own not in rows.columns]:
         raise MissingInputError(f"{source} lacks the columns {', '.join(missing)}")
-    return [F.col(quoted(own)).alias(name) for name, own in zip(names, found)]
+    return [F.col(quoted(own)) if own == name else F.col(quoted(own)).alias(name) for name, own in zip(names, found)]

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from leeway.cli import main
 from leeway.errors import DescriptionError, MissingInputError
+from leeway.jobs.retrain import retrain_and_promote
 from leeway.jobs.review import review_table
 from leeway.plans import drift
+from leeway.plans.inputs import catalog
 from leeway.session import small_table
 from leeway.sources.audit_logs import ALERT_LOG
 from leeway.sources.lake import read_lake
@@ -95,3 +97,10 @@ def test_csv_rows_get_the_same_keys_however_the_file_is_split(spark, tiny, tmp_p
         assert_same_rows(read_training_table(spark, file, CARD), whole)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_parquet_table_with_mapped_names_is_retrained_on(spark, tiny, tmp_path, deployment):
+    names, source = {own: theirs for theirs, own in CAPITALISED.items()}, str(tmp_path / "cards")
+    load(spark, tiny, "card_transactions").withColumnsRenamed(names).write.parquet(source)
+    models = catalog(spark, tiny, replace(CARD, columns=CAPITALISED))
+    assert retrain_and_promote(spark, source, deployment.lake(CARD), models, deployment, trees=2).corpus_rows > 0
