@@ -69,6 +69,8 @@ def pack_documents(
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = in_id_order(pool)
         ids, lengths = encode(pool["text"], shared.value)
+        # The worker lives on, and Arrow would keep the room of its word table for nothing.
+        pa.default_memory_pool().release_unused()
         ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4", copy=False)
         lengths, doc_ids = (lengths + 1).tolist(), pool["doc_id"].to_pylist()
         firsts, base = [0, *accumulate(lengths)], pool["block"][0].as_py() << 32
