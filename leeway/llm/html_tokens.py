@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
+from operator import attrgetter
 from typing import NamedTuple
 
 # Elements by their part in a page's layout.
@@ -21,11 +22,11 @@ FURNITURE = frozenset("nav menu header footer aside form button select dialog sv
 # Words by which class names, ids and roles mark page furniture, and the main text.
 FURNITURE_NAMES = frozenset(
     """
-    ad ads advert adverts advertisement advertising sponsor sponsored promo banner
+    ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead footer contentinfo copyright sidebar aside complementary widget related recommended
-    comment comments replies respond share sharing social newsletter subscribe signup login search
-    cookie cookies consent notice alert popup modal dialog
+    header masthead footer foot contentinfo copyright sidebar side aside complementary widget related recommended
+    comment comments reply replies respond share sharing social newsletter subscribe signup login search
+    cookie cookies consent gdpr notice alert popup modal dialog
     """.split()
 )
 ARTICLE_NAMES = frozenset("article post entry story".split())
@@ -38,6 +39,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Headings of readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:reader )?comments?|replies|leave a reply|kommentare|commentaires|comentarios)[\W\d]*+", re.I
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -58,14 +63,19 @@ class Page(NamedTuple):
     core: range
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
+    """``block`` and ``container`` are the nearest of these around it, itself included. ``prose`` is its own words."""
+
     name: str
     start: int
     stop: int = 0
     is_furniture: bool = False
-    mark: str | None = None
+    is_article: bool = False
+    style: str = ""
+    has_blocks: bool = False
     text_kind: str = "loose"
+    parent: "_Element | None" = None
     block: "_Element | None" = None
     container: "_Element | None" = None
     prose: int = 0
@@ -104,6 +114,8 @@ class _Reader:
         text, parent = _decoded(raw), self._stack[-1]
         words = len(text.split())
         self._tokens.append(Token(parent.text_kind, text, words))
+        if parent.text_kind == "heading" and not parent.container.prose and _COMMENTS_HEADING.fullmatch(text):
+            parent.container.is_furniture |= parent.container.start >= parent.start - 2
         if parent.text_kind != "link":
             parent.container.prose += words
 
@@ -114,16 +126,17 @@ class _Reader:
             while (unclosed := self._stack[-1].block.name) == "p" or unclosed in _IMPLIED_ENDS.get(name, ()):
                 self.close(unclosed)
         self._tokens.append(Token(_kind(name), breaks=name in BLOCKS))
+        parent = self._stack[-1]
+        parent.container.has_blocks |= name in BLOCKS
         if name in VOID or (attributes.endswith("/") and name not in BLOCKS and name != "a"):
             return
-        parent = self._stack[-1]
-        element = _Element(name, len(self._tokens) - 1, text_kind=parent.text_kind)
+        element = _Element(name, len(self._tokens) - 1, text_kind=parent.text_kind, parent=parent)
         element.block = element if name in BLOCKS else parent.block
         element.container = element if name in CONTAINERS or name == "td" else parent.container
         if name == "a" or parent.text_kind == "link":
             element.text_kind = "link"
         elif name in HEADINGS or name in PARAGRAPHS:
-            element.text_kind = "heading" if name in HEADINGS else "paragraph"
+            element.text_kind = "title" if name == "h1" else "heading" if name in HEADINGS else "paragraph"
         if attributes or name in CONTAINERS or name in FURNITURE:
             self._classify(element, attributes)
         self._elements.append(element)
@@ -157,14 +170,37 @@ class _Reader:
             hints.discard("header")
         is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         element.is_furniture = bool(hints) or is_hidden or (name == "article" and self._open["article"] > 0)
-        element.mark = next((mark for mark in ("article", "main") if mark in (name, values.get("role"))), None)
+        element.is_article, element.style = "article" in (name, values.get("role")), values.get("class", "")
 
     def page(self) -> Page:
+        tokens, spans = self._without_furniture()
+        prose, titles = _running_counts(tokens)
+
+        def weight(span: range) -> int:
+            return prose[span.stop] - prose[span.start]
+
+        def density(element: _Element) -> int:
+            return element.prose * (4 if titles[spans[element].stop] > titles[spans[element].start] else 1)
+
+        article = max((span for element, span in spans.items() if element.is_article), key=weight, default=range(0))
+        # Sections and paragraphs of one text are siblings that are built alike. What has the title is the whole text.
+        build = attrgetter("parent", "name", "style", "has_blocks")
+        densest = max(spans, key=density)
+        alike = [span for element, span in spans.items() if element.prose and build(element) == build(densest)]
+        is_whole = not alike or densest.name == "td" or density(densest) > densest.prose
+        core = spans[densest] if is_whole else range(alike[0].start, alike[-1].stop)
+        # A title that no other words part from the core belongs to it.
+        before = max((place for place in range(core.start) if tokens[place].words), default=core.start)
+        core = range(before, core.stop) if before < core.start and tokens[before].kind == "title" else core
+        is_teaser = 5 * weight(article) <= prose[-1] and titles[article.stop] == titles[article.start]
+        return Page(tokens, None if is_teaser else article, core)
+
+    def _without_furniture(self) -> tuple[list[Token], dict[_Element, range]]:
+        """The tokens that are left, and the span among them of each element that is left."""
         for element in self._stack:
             element.stop = len(self._tokens)
-        prose = [0, *accumulate(token.words * (token.kind != "link") for token in self._tokens)]
-        titles = [0, *accumulate(token.kind in ("<h1>", "<main>") for token in self._tokens)]
-        tokens, places, readable, done = [], [], [self._root], 0
+        prose, titles = _running_counts(self._tokens)
+        tokens, places, readable, done = [], [], [], 0
         for element in self._elements:
             start, stop = element.start, element.stop
             if start < done:
@@ -181,22 +217,14 @@ class _Reader:
             places += [len(tokens)] * (done - start)
         places += range(len(tokens), len(tokens) + len(self._tokens) - done + 1)
         tokens += self._tokens[done:]
+        spans = {element: range(places[element.start] + 1, places[element.stop]) for element in readable}
+        return tokens, {self._root: range(len(tokens))} | spans
 
-        prose = [0, *accumulate(token.words * (token.kind != "link") for token in tokens)]
-
-        def span(element: _Element) -> range:
-            return range(places[element.start] + 1 if element.name else 0, places[element.stop])
-
-        def weight(tokens: range) -> int:
-            return prose[tokens.stop] - prose[tokens.start]
 
-        # A marked element with little of the page's prose is a teaser, not the article.
-        marked = (
-            max((span(element) for element in readable if element.mark == mark), key=weight, default=range(0))
-            for mark in ("article", "main")
-        )
-        article = next((tokens for tokens in marked if 5 * weight(tokens) > prose[-1]), None)
-        return Page(tokens, article, span(max(readable, key=lambda element: element.prose)))
+def _running_counts(tokens: list[Token]) -> tuple[list[int], list[int]]:
+    """How many words outside links, and how many titles, come before each token."""
+    prose = accumulate((token.words * (token.kind != "link") for token in tokens), initial=0)
+    return list(prose), list(accumulate((token.kind in ("<h1>", "<main>") for token in tokens), initial=0))
 
 
 def _kind(name: str, slash: str = "") -> str:

@@ -4,7 +4,7 @@ Words score above zero and tags below. How much depends on how often such a toke
 pages. One linear scan then finds the contiguous region with the greatest sum.
 
 A token's *feature* is its kind together with its *zone*: in or beside the article on a page that marks one, and
-otherwise in or beside the element that directly holds the most prose.
+otherwise in or beside the *core*, the element that directly holds the most prose together with its like.
 """
 
 from collections import Counter
@@ -63,7 +63,7 @@ def fit_weights(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Wei
     """Learn from a repeatable sample of at most ``max_pages`` rows of ``html``, with their ``main_text`` if known.
 
     A page without a ``main_text``, or a table without that column, is labelled by its own markup: the main text is
-    what its ``<article>`` or ``<main>`` holds. Other pages teach nothing, and without any the weights are the priors.
+    what its ``<article>`` holds. Other pages teach nothing, and without any the weights are the priors.
     """
     columns = ["html", "main_text"] if "main_text" in labelled.columns else ["html"]
     pages = only(labelled, *columns).withColumn("lot", Draw(["html"], purpose="training pages").uniform())
@@ -102,9 +102,9 @@ def _prior(zone: str, kind: str) -> float:
         return 0.99 if zone == "article" else 0.02
     name, is_core = kind.strip("</>"), zone == "core"
     if not kind.startswith("<"):
-        return {"link": 0.2, "loose": 0.6}.get(kind, 0.95) * (1 if is_core or kind == "heading" else 0.3)
+        return {"link": 0.2, "loose": 0.6}.get(kind, 0.95) * (1 if is_core or kind == "title" else 0.1)
     if name in CONTAINERS or name == "furniture":
-        return 0.9 if is_core else 0.6
+        return 0.97 if is_core else 0.6
     return 0.85 if name == "a" else 0.98 if is_core else 0.9
 
 

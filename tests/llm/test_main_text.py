@@ -31,6 +31,11 @@ LAYOUTS = {
         <div class="ad">{COMMENT}</div>
         <!-- <p>no</p> --><form><label>Mail</label></form><p hidden>No</p><div>{SECOND}</div><ul><li>End.</ul>
         <article><p>{COMMENT}</p></article></ARTICLE>""",
+    "unnamed comments": f"<main><div class=a>{BODY}</div><div class=b>"
+    + f"<div class=c><span>Kim</span><p>{COMMENT}</p></div>" * 8,
+    "headed comments": f"<article>{BODY}<div>\n<h3>Comments (1)</h3><p>{COMMENT}</p></div></article>",
+    "sections": f"""<div>{LINKS}</div><div><h1>Fish &amp; chips</h1><div class=s>{FIRST}</div>
+        <div class=s>{SECOND}</div><div class=s>End.</div></div><div>All rights are reserved by us</div>""",
     "many comments": f"<div>{BODY}</div><section id='comments'>" + f"<article><p>{COMMENT}</p></article>" * 30,
     "wrapped in a form": f"<body><form><div>{LINKS}</div><div>{BODY}</div></form>",
     "line breaks": f"<div>{LINKS}</div><div><b>Fish &amp;\n\t chips</b><br>{FIRST}<br><br>{SECOND}<br/>End.</div>",
@@ -60,13 +65,13 @@ def test_words_score_above_zero_and_tags_below(learned):
 
 def test_labelled_pages_teach_what_the_markup_does_not_say(spark):
     def page(seed: int) -> tuple[str, str]:
-        first, second, remark = (prose(seed + step, 60) for step in (0, 100, 200))
-        return f"<div><p>{first}</p><p>{second}</p></div><div><p>{remark}</p></div>", f"{first}\n{second}"
+        first, second, remark = (prose(seed + step, 100) for step in (0, 100, 200))
+        return f"<div class=a><p>{first}<p>{second}</div><div class=b><p>{remark}</div>", f"{first}\n{second}"
 
     labelled = small_table(spark, map(page, range(40)), "html string, main_text string")
     weights, (html, text) = fit_weights(labelled, max_pages=25), page(50)
     assert main_text(html, weights) == text != main_text(html, Weights())
-    assert weights.counts["core", "paragraph"] == (25 * 120, 25 * 120)
+    assert weights.counts["core", "paragraph"] == (25 * 200, 25 * 200)
 
 
 @settings(deadline=None, max_examples=300)
