@@ -26,11 +26,8 @@ class Explainer:
     def explain(self, inputs: np.ndarray) -> np.ndarray:
         """An outputs-by-rows matrix for a slots-by-rows matrix."""
         values = np.zeros((self._outputs, inputs.shape[1]))
-        for start in range(0, inputs.shape[1], _ROWS_AT_ONCE):
-            rows = slice(start, start + _ROWS_AT_ONCE)
-            some = np.ascontiguousarray(inputs[:, rows])
-            for games in self._games:
-                values[games.outputs, rows] += games.solve(some)
+        for games in self._games:
+            games.add_to(values, inputs)
         return values
 
 
@@ -43,24 +40,45 @@ class _Games:
 
     def __init__(self, value: np.ndarray, outputs: np.ndarray, *players: np.ndarray):
         self._slot, low, high, share = players
-        self._low, self._high, self._asked = low[..., None], high[..., None], outputs.shape[1]
+        self._low, self._high, self._outputs = low[..., None], high[..., None], outputs
         points, weights = np.polynomial.legendre.leggauss((share.shape[1] + 1) // 2)
         t, share = (points + 1) / 2, np.maximum(share, 1e-300)[..., None]
         off_path, on_path = share * (1 - t), share * (1 - t) + t
         worth = value[:, None, None] * on_path.prod(axis=1, keepdims=True) * weights / 2
         self._stray_logs = np.log(off_path / on_path).transpose(0, 2, 1).copy()
         # One row for each asked player who keeps to the path, and a last one for any who leaves it.
-        self._gains = np.concatenate([((1 - share) / on_path)[:, : self._asked] * worth, -worth / (1 - t)], axis=1)
-        self.outputs = np.unique(outputs)
-        self._sums = (self.outputs[:, None] == outputs.ravel()).astype(float)
-
-    def solve(self, inputs: np.ndarray) -> np.ndarray:
-        """What these leaves add to each of ``outputs``, for each row."""
-        values = inputs[self._slot]
-        strays = ((values <= self._low) | (values > self._high)).astype(float)
+        keeping = ((1 - share) / on_path)[:, : outputs.shape[1]]
+        self._gains = np.concatenate([keeping * worth, -worth / (1 - t)], axis=1)
+
+    def add_to(self, values: np.ndarray, inputs: np.ndarray) -> None:
+        """A row matters only through which players stray from the path. Far more rows than patterns are looked up."""
+        players, count = self._slot.shape[1], inputs.shape[1]
+        if count >= 2 << players:
+            self._add_from_tables(values, inputs)
+            return
+        sums = (np.arange(len(values))[:, None] == self._outputs.ravel()).astype(float)
+        for start in range(0, count, _ROWS_AT_ONCE):
+            some = inputs[self._slot, start : start + _ROWS_AT_ONCE]
+            solved = self._solve(((some <= self._low) | (some > self._high)).astype(float))
+            values[:, start : start + _ROWS_AT_ONCE] += sums @ solved.reshape(-1, some.shape[2])
+
+    def _add_from_tables(self, values: np.ndarray, inputs: np.ndarray) -> None:
+        bits = 1 << np.arange(self._slot.shape[1])
+        tables = self._solve((np.arange(2 * bits[-1]) & bits[None, :, None] > 0).astype(float))
+        bits = bits.astype(np.min_scalar_type(bits[-1]))
+        for table, outputs, *players in zip(tables, self._outputs, self._slot, self._low, self._high):
+            patterns = np.zeros(inputs.shape[1], bits.dtype)
+            for bit, slot, low, high in zip(bits, *players):
+                patterns |= ((inputs[slot] <= low) | (inputs[slot] > high)).view(np.uint8) * bit
+            patterns = patterns.astype(np.intp)
+            for output, solved in zip(outputs, table):
+                values[output] += solved.take(patterns)
+
+    def _solve(self, strays: np.ndarray) -> np.ndarray:
+        """The values by leaf, asked player and row, given by leaf, player and row whether the player strays."""
         gains = self._gains @ np.exp(self._stray_logs @ strays)
         keeping, leaving = gains[:, :-1], gains[:, -1:]
-        return self._sums @ (keeping + strays[:, : self._asked] * (leaving - keeping)).reshape(-1, inputs.shape[1])
+        return keeping + strays[:, : keeping.shape[1]] * (leaving - keeping)
 
 
 def _leaf_games(trees: TreeEnsemble, output_of: np.ndarray) -> Iterator[_Games]:
