@@ -36,7 +36,9 @@ class Shielded:
 
     def attach(self, decisions: DataFrame) -> DataFrame:
         """Each decision beside the row that its ``key`` names. The rows cross the network once."""
-        return self.rows.withColumn("key", self.key()).dropDuplicates(["key"]).join(decisions, "key")
+        # A join that had to cast the key, if only to make a field nullable, would shuffle the rows again.
+        key = self.key().cast(decisions.schema["key"].dataType)
+        return self.rows.withColumn("key", key).dropDuplicates(["key"]).join(decisions, "key")
 
     def restore(self, result: DataFrame, *outputs: str) -> DataFrame:
         """The caller's columns under their own names, then the outputs, which replace columns of the same name."""

@@ -13,6 +13,7 @@ from leeway.llm.rows import Shielded, staged
 from leeway.llm.words import Words
 from leeway.session import small_table
 from tests.llm.corpus import smallest_reachable, words
+from tests.support import physical_plan
 
 TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\x0c\r\x00\xa0é😀", max_size=90), max_size=6)
 
@@ -69,6 +70,13 @@ def test_columns_of_one_name_pass_through_and_outputs_replace_theirs(spark):
         Shielded(restored, "doc_id")
 
 
+def test_decisions_meet_their_rows_after_one_shuffle_of_each_side(spark, as_if_large):
+    shielded = Shielded(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text"), "doc_id", "text")
+    attached = shielded.attach(staged(shielded.rows.where("doc_id < 3").select(shielded.key().alias("key"))))
+    assert physical_plan(attached).count("Exchange") == 2
+    assert sorted(row.text for row in attached.collect()) == ["0", "1", "2"]
+
+
 def test_staging_leaves_the_session_as_it_was(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)
