@@ -163,3 +163,32 @@ DASHBOARD_SNAPSHOT = f"""
         FROM accuracy_log GROUP BY ALL) USING (monitor_id)
     LEFT JOIN (SELECT monitor_id, count(doc) FILTER (kind = 'alert') AS alerts,
         count(doc) FILTER (kind = 'retrain') AS retrains FROM {sql.AUDIT_LINES} GROUP BY ALL) USING (monitor_id)"""
+
+FLEET_RECOVERY_REPORT = """
+WITH served AS (
+    SELECT * FROM accuracy_log QUALIFY line_id = max(line_id) OVER (PARTITION BY monitor_id, batch_id)
+), verdicts AS (
+    SELECT monitor_id, batch_id, bool_or(is_drift) AS is_drift
+    FROM (SELECT * FROM psi_log QUALIFY line_id = max(line_id) OVER (PARTITION BY monitor_id, batch_id, feature))
+    GROUP BY ALL
+), batches AS (
+    SELECT monitor_id, batch_id, model_version, is_drift, if(isnan(fraud_f1), NULL, fraud_f1) AS f1,
+        model_version IS DISTINCT FROM lag(model_version) OVER (PARTITION BY monitor_id ORDER BY batch_id) AS is_new
+    FROM served LEFT JOIN verdicts USING (monitor_id, batch_id) WHERE model_version IS NOT NULL
+), stints AS (
+    SELECT monitor_id, stint_no, model_version, min(batch_id) AS first_batch, count(*) AS batch_count,
+        count(*) FILTER (is_drift) AS drifting_batches, avg(f1) FILTER (NOT is_drift) AS calm_f1,
+        avg(f1) FILTER (is_drift) AS drifted_f1, min(f1) AS lowest_f1,
+        first(batch_id ORDER BY f1, batch_id) FILTER (f1 IS NOT NULL) AS lowest_batch
+    FROM (SELECT *, sum(is_new::INT) OVER (PARTITION BY monitor_id ORDER BY batch_id)::INT AS stint_no FROM batches)
+    GROUP BY ALL
+)
+SELECT * REPLACE (
+    if(abs(collapse) < 1e-12, 0, collapse) AS collapse, if(abs(recovery) < 1e-12, 0, recovery) AS recovery
+)
+FROM (
+    SELECT *, calm_f1 - drifted_f1 AS collapse,
+        drifted_f1 - lag(drifted_f1) OVER (PARTITION BY monitor_id ORDER BY stint_no) AS recovery
+    FROM stints
+)
+"""
