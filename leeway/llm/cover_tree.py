@@ -1,4 +1,7 @@
-"""A cover tree over unit vectors, and the traversal of two such trees for all pairs within a distance."""
+"""A cover tree over unit vectors, and the traversal of two such trees for all pairs within a distance.
+
+Distances are angles. On a sphere their triangle inequality is tight, so they rule out more than straight lines would.
+"""
 
 import math
 from collections.abc import Iterator
@@ -58,8 +61,8 @@ class CoverTree:
 
 
 def distance(cosine):
-    """The Euclidean distance of unit vectors with this cosine."""
-    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
+    """The angle with this cosine."""
+    return np.arccos(np.clip(cosine, -1, 1))
 
 
 def traverse(left: CoverTree, right: CoverTree, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -100,12 +103,13 @@ def _child_pairs(
     for one, other in zip(a[is_dense], b[is_dense]):
         columns = right.first_child[other] + np.arange(right.children[other])
         centres, within = right.points[right.start[columns]].T.copy(), right.radius[columns] + reach + MARGIN
+        least = _least_cosine(within)
         for done in range(0, left.children[one], _ROWS_AT_ONCE):
             rows = left.first_child[one] + np.arange(done, min(done + _ROWS_AT_ONCE, left.children[one]))
             cosines = left.points[left.start[rows]] @ centres
-            is_near = cosines >= 1 - within**2 / 2
+            is_near = cosines >= least
             wide = np.flatnonzero(left.radius[rows])
-            is_near[wide] = cosines[wide] >= 1 - (left.radius[rows[wide], None] + within) ** 2 / 2
+            is_near[wide] = cosines[wide] >= _least_cosine(left.radius[rows[wide], None] + within)
             row, column = np.divmod(np.flatnonzero(is_near), len(columns))
             yield rows[row], columns[column], cosines[row, column]
     a, b = a[~is_dense], b[~is_dense]
@@ -117,12 +121,16 @@ def _child_pairs(
         yield rows, columns, np.einsum("ij,ij->i", left.points[left.start[rows]], right.points[right.start[columns]])
 
 
+def _least_cosine(angle):
+    return np.where(angle < math.pi, np.cos(angle), -np.inf)
+
+
 def _net(points: np.ndarray, scale: float) -> np.ndarray:
     """For each point the centre that covers it. Going through them in order, each uncovered point becomes a centre."""
     centres, is_free = np.arange(len(points)), np.ones(len(points), bool)
     for done in range(0, len(points), _ROWS_AT_ONCE):
         candidates = done + np.flatnonzero(is_free[done : done + _ROWS_AT_ONCE])
-        for candidate, is_near in zip(candidates, points[candidates] @ points[done:].T >= 1 - scale**2 / 2):
+        for candidate, is_near in zip(candidates, points[candidates] @ points[done:].T >= _least_cosine(scale)):
             if is_free[candidate]:
                 is_free[candidate] = False
                 covered = done + np.flatnonzero(is_near & is_free[done:])

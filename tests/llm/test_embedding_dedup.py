@@ -28,7 +28,7 @@ def test_children_are_nested_covering_and_separated_at_halving_radii():
         scale, centres = 2 ** np.floor(np.log2(tree.radius[node] - MARGIN)), tree.points[tree.start[children]]
         assert [*tree.start[children], tree.stop[node]] == [tree.start[node], *tree.stop[children]]
         assert tree.radius[children].max() <= scale + MARGIN
-        assert (np.linalg.norm(centres[:, None] - centres, axis=2) + 2 * np.eye(len(centres))).min() > scale - MARGIN
+        assert (cover_tree.distance(centres @ centres.T) + 4 * np.eye(len(centres))).min() > scale - MARGIN
 
 
 def test_the_traversal_measures_few_pairs_in_few_dimensions(monkeypatch):
