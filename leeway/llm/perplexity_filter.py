@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from leeway.llm.kneser_ney import fit_language_model, log_probabilities, perplexities
 from leeway.llm.rows import only, staged
 from leeway.operators.joins import lookup_join
-from leeway.operators.ordering import RANGE, running_totals
-
-_RANGES_PER_NAT = 256
+from leeway.operators.ordering import running_totals, split_by_value
 
 
 def filter_by_perplexity(docs: DataFrame, trusted: DataFrame, keep_quantile: float = 0.9, folds: int = 2) -> DataFrame:
@@ -41,7 +39,6 @@ def filter_by_perplexity(docs: DataFrame, trusted: DataFrame, keep_quantile: flo
 def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Per ``lang``, the smallest perplexity that at least this share of its documents do not exceed."""
     counts = scored.where("perplexity IS NOT NULL").groupBy("lang", "perplexity").agg(F.count("*").alias("docs"))
-    ranged = counts.withColumn(RANGE, F.floor(F.log("perplexity") * _RANGES_PER_NAT))
-    totals = running_totals(ranged, ["lang"], ["perplexity"], ["docs"])
+    totals = running_totals(split_by_value(counts, "perplexity", like=scored), ["lang"], ["perplexity"], ["docs"])
     enough = totals.where(F.col("docs_upto") / F.col("docs_total") >= quantile)
     return enough.groupBy("lang").agg(F.min("perplexity").alias("threshold"))
