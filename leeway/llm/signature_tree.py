@@ -5,6 +5,9 @@ are opened only if some set below one could overlap enough with some set below t
 *Tiles* are subtrees small enough for a task, where every token has a bit of its own. The nodes above them are rows of
 DataFrames with hashed bitmaps, and are traversed by joins.
 
+Among near copies no pair can be ruled out, so tiles also bound the overlap from below. Their *core* is the tokens that
+most of their sets hold. Two nodes whose sets all hold enough of the core are linked whole, without being opened.
+
 A member of the tree is a set within one ``group``, and links are sought within groups only. A set that belongs to
 several lists the smaller ones in ``earlier_groups``, and a pair counts only in the first group that it shares.
 """
@@ -49,7 +52,7 @@ def find_links(members: DataFrame, percent: int, tile_sets: int = TILE_SETS) ->
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sides in zip(*batch.columns):
-                yield from _traverse_tiles([thaw(side) for side in sides], percent).batches()
+                yield from traverse_tiles([thaw(side) for side in sides], percent).batches()
 
     order = ["group", F.get("earlier_groups", 0), "size", "digest"]
     in_order = members.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -137,26 +140,32 @@ def _signature(tile: pa.Table) -> dict:
 
 
 class _Level(NamedTuple):
-    """The nodes at one depth of a tile. ``seen_in`` has a bit for each earlier group that all their sets are in."""
+    """The nodes at one depth of a tile.
+
+    ``all_in`` has a bit for each earlier group that all their sets are in, and ``any_in`` for each that some set is in.
+    ``low_core`` is the fewest tokens of the core that one of their sets holds.
+    """
 
     bitmap: np.ndarray
-    seen_in: np.ndarray
+    all_in: np.ndarray
+    any_in: np.ndarray
     low_group: np.ndarray
     high_group: np.ndarray
     low_size: np.ndarray
     high_size: np.ndarray
+    low_core: np.ndarray
 
     def parents(self) -> "_Level":
         starts = np.arange(0, len(self.bitmap), _TILE_FAN_OUT)
-        merges = np.bitwise_or, np.bitwise_and, np.minimum, np.maximum, np.minimum, np.maximum
+        low, high = np.minimum, np.maximum
+        merges = np.bitwise_or, np.bitwise_and, np.bitwise_or, low, high, low, high, low
         return _Level(*[merge.reduceat(values, starts) for merge, values in zip(merges, self)])
 
 
-def _traverse_tiles(tiles: list[pa.Table], percent: int) -> Tally:
+def traverse_tiles(tiles: list[pa.Table], percent: int) -> Tally:
     """Descend one tile against itself, or two against each other. At the leaves the bound is the exact overlap."""
     members = pa.concat_tables(tiles)
-    groups, sizes = members["group"].to_numpy(), members["size"].to_numpy()
-    leaves = _Level(_bitmaps(members["tokens"]), _bitmaps(members["earlier_groups"]), groups, groups, sizes, sizes)
+    leaves, core_size = _leaves(members)
     right_start = len(members) - len(tiles[-1])
     sides = slice(len(tiles[0])), slice(right_start, None)
     levels = [[_Level(*[values[side] for values in leaves]) for side in sides]]
@@ -164,7 +173,7 @@ def _traverse_tiles(tiles: list[pa.Table], percent: int) -> Tally:
         levels.append([side.parents() for side in levels[-1]])
 
     tally, root = Tally(members), np.zeros(1, np.int64)
-    pairs_at_once = max(1, _WORDS_AT_ONCE // (leaves.bitmap.shape[1] + leaves.seen_in.shape[1]))
+    pairs_at_once = max(1, _WORDS_AT_ONCE // (leaves.bitmap.shape[1] + leaves.all_in.shape[1]))
     left_child, right_child = np.divmod(np.arange(_TILE_FAN_OUT**2), _TILE_FAN_OUT)
     stack = [(len(levels) - 1, root, root)]
     while stack:
@@ -179,15 +188,33 @@ def _traverse_tiles(tiles: list[pa.Table], percent: int) -> Tally:
         a, b = _surviving(left, right, a[wanted], b[wanted], percent)
         if height == 0:
             tally.link(a, b + right_start)
-        elif len(a):
+            continue
+        is_certain = _all_linked(left, right, a, b, core_size, percent) & ((a != b) | (len(tiles) > 1))
+        if is_certain.any():
+            span = _TILE_FAN_OUT**height
+            first, other = a[is_certain] * span, b[is_certain] * span + right_start
+            stop, other_stop = np.minimum(first + span, len(tiles[0])), np.minimum(other + span, len(members))
+            tally.link_runs(first, stop, other, other_stop)
+            a, b = a[~is_certain], b[~is_certain]
+        if len(a):
             children = a[:, None] * _TILE_FAN_OUT + left_child, b[:, None] * _TILE_FAN_OUT + right_child
             stack.append((height - 1, children[0].ravel(), children[1].ravel()))
     return tally
 
 
+def _leaves(members: pa.Table) -> tuple[_Level, int]:
+    """A node for each member, and the size of the members' core."""
+    groups, sizes = members["group"].to_numpy(), members["size"].to_numpy()
+    owners, codes = _coded(members["tokens"])
+    is_core = 2 * np.bincount(codes) > len(members)
+    of_core = np.bincount(owners[is_core[codes]], minlength=len(members))
+    tokens, earlier = _bitmaps(owners, codes, len(members)), _bitmaps(*_coded(members["earlier_groups"]), len(members))
+    return _Level(tokens, earlier, earlier, groups, groups, sizes, sizes, of_core), int(is_core.sum())
+
+
 def _surviving(left: _Level, right: _Level, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
     is_due = (left.low_group[a] <= right.high_group[b]) & (right.low_group[b] <= left.high_group[a])
-    is_due &= ~(left.seen_in[a] & right.seen_in[b]).any(axis=1)
+    is_due &= ~(left.all_in[a] & right.all_in[b]).any(axis=1)
     a, b = a[is_due], b[is_due]
     common = np.bitwise_count(left.bitmap[a] & right.bitmap[b]).sum(axis=1, dtype=np.int64)
     most = np.minimum(common, np.minimum(left.high_size[a], right.high_size[b]))
@@ -195,16 +222,27 @@ def _surviving(left: _Level, right: _Level, a: np.ndarray, b: np.ndarray, percen
     return a[is_open], b[is_open]
 
 
-def _bitmaps(sets: pa.ChunkedArray) -> np.ndarray:
+def _all_linked(left: _Level, right: _Level, a: np.ndarray, b: np.ndarray, core_size: int, percent: int) -> np.ndarray:
+    """Whether every pair of sets below two nodes is similar enough and has its first shared group here."""
+    least = left.low_core[a] + right.low_core[b] - core_size
+    in_one_group = (left.low_group[a] == right.high_group[b]) & (left.high_group[a] == right.low_group[b])
+    are_due = in_one_group & ~(left.any_in[a] & right.any_in[b]).any(axis=1)
+    return are_due & _suffices(least, left.high_size[a], right.high_size[b], percent)
+
+
+def _bitmaps(owners: np.ndarray, codes: np.ndarray, sets: int) -> np.ndarray:
     """A row of 64-bit words per set, with one bit for each value that at least two of the sets hold."""
-    owners, values = _flattened(sets)
-    codes = values.dictionary_encode().indices.to_numpy()
     is_shared = np.bincount(codes) > 1
     bits = (np.cumsum(is_shared) - 1)[codes[is_shared[codes]]]
     width = is_shared.sum() // 64 + 1
-    words = np.zeros(len(sets) * width, np.uint64)
+    words = np.zeros(sets * width, np.uint64)
     np.add.at(words, owners[is_shared[codes]] * width + bits // 64, np.uint64(1) << (bits % 64).astype(np.uint64))
-    return words.reshape(len(sets), width)
+    return words.reshape(sets, width)
+
+
+def _coded(sets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    owners, values = _flattened(sets)
+    return owners, values.dictionary_encode().indices.to_numpy()
 
 
 def _flattened(sets: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:

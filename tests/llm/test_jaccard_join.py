@@ -1,8 +1,13 @@
+import random
 import re
-from itertools import combinations
+from itertools import combinations, product
+
+import pyarrow as pa
+import pytest
 
 from leeway.llm.jaccard_join import drop_near_duplicates, similarity_classes
-from leeway.llm.signature_tree import open_pairs
+from leeway.llm.links import Tally
+from leeway.llm.signature_tree import open_pairs, traverse_tiles
 from leeway.session import small_table
 from tests.llm.corpus import (
     documents,
@@ -30,6 +35,23 @@ def brute_force(rows: list[tuple], percent: int = 80) -> list[tuple]:
     return [(node[0], len(sets[node]), roots[node][0], sum(node in link for link in links)) for node in sets]
 
 
+def family(draw: random.Random, ids: range, most_edits: int, stray_share: float) -> list[dict]:
+    """Members of a tree that lack a few of 100 tokens. A stray one is in another group or was in an earlier one."""
+    members = [
+        {
+            "id": member,
+            "digest": bytes([member]),
+            "copies": draw.randint(1, 3),
+            "group": 5 + (draw.random() < stray_share),
+            "earlier_groups": [1 if draw.random() < stray_share else -member],
+            "size": 100 + draw.randint(0, most_edits),
+            "tokens": draw.sample(range(100), 100 - draw.randint(0, most_edits)),
+        }
+        for member in ids
+    ]
+    return sorted(members, key=lambda member: (member["group"], member["size"]))
+
+
 def test_families_chains_and_boilerplate_match_brute_force_across_many_tiles(spark):
     stream, notice = prose(1, 700).split(), prose(2, 60)
     texts = [
@@ -43,6 +65,31 @@ def test_families_chains_and_boilerplate_match_brute_force_across_many_tiles(spa
     assert_same_rows(similarity_classes(documents(spark, rows), block_bytes=8000, tile_sets=7), brute_force(rows))
 
 
+@pytest.mark.parametrize("most_edits, stray_share, tile_count", list(product([2, 5, 7, 12], [0, 0.1], [1, 2])))
+def test_tiles_of_near_copies_tally_each_link_once(most_edits, stray_share, tile_count):
+    def is_link(a: dict, b: dict) -> bool:
+        overlap = len({*a["tokens"]} & {*b["tokens"]})
+        is_due = a["group"] == b["group"] and a["earlier_groups"] != b["earlier_groups"]
+        return is_due and 100 * overlap >= 80 * (a["size"] + b["size"] - overlap)
+
+    draw = random.Random(most_edits)
+    tiles = [family(draw, ids, most_edits, stray_share) for ids in (range(50, 153), range(37))[:tile_count]]
+    links = [pair for pair in (product(*tiles) if tile_count == 2 else combinations(*tiles, 2)) if is_link(*pair)]
+    counts = {}
+    for one, other in links + [link[::-1] for link in links]:
+        counts[one["id"]] = counts.get(one["id"], 0) + other["copies"]
+    roots = smallest_reachable(counts, [(a["id"], b["id"]) for a, b in links])
+    found = pa.Table.from_batches(traverse_tiles(list(map(pa.Table.from_pylist, tiles)), 80).batches()).to_pylist()
+    expected = [(member, count, roots[member]) for member, count in counts.items()]
+    assert_same_rows([(row["id"], row["links"], row["root_id"]) for row in found], expected)
+
+
+def test_tiles_of_close_copies_are_linked_without_comparing_single_sets(monkeypatch):
+    monkeypatch.setattr(Tally, "link", lambda *_: pytest.fail("the traversal reached the leaves"))
+    tiles = [pa.Table.from_pylist(family(random.Random(0), ids, 2, 0)) for ids in (range(100), range(100, 200))]
+    assert pa.Table.from_batches(traverse_tiles(tiles, 80).batches())["root_id"].to_pylist() == [0] * 200
+
+
 def test_odd_rows_and_a_tie_at_the_threshold(spark):
     eight_shingles, long = prose(4, 12), prose(5, 300_000, vocabulary=10**6)
     rows = [
