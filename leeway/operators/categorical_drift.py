@@ -6,7 +6,7 @@ feature any number of categories.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leeway.functions.columns import denoised
@@ -49,23 +49,7 @@ def drift_of_counts(
     counts: DataFrame, baseline: DataFrame, by: Sequence[str], policy: DriftPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """``categorical_drift`` from the positive ``category_count`` of each group, ``feature`` and ``category``."""
-    size = F.col("sample_size")
-    observed = F.greatest(F.col("count"), F.lit(COUNT_FLOOR))
-    expected = F.greatest(F.col("share") * size, F.lit(COUNT_FLOOR))
-    actual_share = F.coalesce(F.col("count") / size, F.lit(0.0)) + SHARE_SMOOTHING
-    expected_share = F.coalesce("share", F.lit(0.0)) + SHARE_SMOOTHING
-    sums = (
-        _aligned_categories(counts, baseline, by)
-        .groupBy(*by, "feature", "sample_size")
-        .agg(
-            F.count("*").alias("category_count"),
-            F.count("share").alias("known"),
-            F.sum(psi_term(actual_share, expected_share)).alias("psi"),
-            F.sum(expected).alias("expected"),
-            F.sum(observed - expected).alias("excess"),
-            F.sum((observed - expected) ** 2 / expected).alias("misfit"),
-        )
-    )
+    sums = _sums_over_categories(counts, baseline, by)
     # The statistic after scaling the expected counts to the observed total, written so that one pass is enough.
     chi2 = F.expr("if(category_count > 1, (misfit - excess * excess / expected) / (1 + excess / expected), 0)")
     cramers_v = F.expr("if(known > 1, least(1, sqrt(chi2 / sample_size / (known - 1))), 0)")
@@ -98,10 +82,53 @@ def compare_scenarios(
     return categorical_drift(stacked, baseline, features, ["scenario"], policy)
 
 
-def _aligned_categories(counts: DataFrame, baseline: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A group's ``count`` beside the baseline's ``share``; either is null where that side lacks the category."""
-    keys = [*by, "feature", "category", "sample_size"]
-    seen = with_sample_sizes(counts, by).select(*keys, F.col("category_count").alias("count"))
-    shares = baseline.select("feature", "category", "share")
-    due = lookup_join(sample_sizes(counts, by), shares, ["feature"], spread_by=[*by, "feature"])
-    return union_all([seen, due]).groupBy(*keys).agg(F.max("count").alias("count"), F.max("share").alias("share"))
+def _sums_over_categories(counts: DataFrame, baseline: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The terms of both statistics, summed per group and feature over the union of both sides' categories.
+
+    The categories that a group lacks are never listed. Their terms are those of the whole baseline, taken as absent,
+    less those of the categories that the group has.
+    """
+    size, count, share, categories = map(F.col, ["sample_size", "category_count", "share", "categories"])
+    seen = with_sample_sizes(counts, by).withColumn("sign", F.lit(-1))
+    whole = sample_sizes(counts, by).withColumn("sign", F.lit(1))
+    keys = ["feature", "category", "sign"]
+    terms = lookup_join(union_all([seen, whole]), _absent_terms(baseline), keys, [*by, "feature"], "left")
+
+    known_share = F.coalesce(share, F.lit(0.0))
+    observed, expected = F.greatest(count, F.lit(COUNT_FLOOR)), F.greatest(known_share * size, F.lit(COUNT_FLOOR))
+    floors, is_above_floor = COUNT_FLOOR * categories, size >= F.col("least_size")
+    missed = F.when(is_above_floor, share * size).otherwise(floors)
+    missed_misfit = F.when(is_above_floor, COUNT_FLOOR**2 * F.col("inverse_share") / size - 2 * floors + missed)
+
+    def total(if_seen: Column, if_absent: Column) -> Column:
+        # Where nothing is absent, the difference would be rounding error alone.
+        absent = F.when(F.sum(F.col("sign") * categories) > 0, F.sum(F.col("sign") * if_absent))
+        return F.sum(F.when(count.isNotNull(), if_seen)) + F.coalesce(absent, F.lit(0))
+
+    return terms.groupBy(*by, "feature", "sample_size").agg(
+        total(F.lit(1), categories).alias("category_count"),
+        F.sum(F.when(count.isNull(), categories)).alias("known"),
+        total(psi_term(count / size + SHARE_SMOOTHING, known_share + SHARE_SMOOTHING), F.col("psi")).alias("psi"),
+        total(expected, missed).alias("expected"),
+        total(observed - expected, floors - missed).alias("excess"),
+        total((observed - expected) ** 2 / expected, missed_misfit).alias("misfit"),
+    )
+
+
+def _absent_terms(baseline: DataFrame) -> DataFrame:
+    """What the absence of baseline categories adds: of each alone, with ``sign`` -1, and of all, with ``sign`` 1.
+
+    All are summed by ``least_size``, the sample size from which their expected count is above the floor. That is one
+    row for all shares of 0.1% or more, and about sqrt(n / 250) rows at most for a baseline of n rows.
+    """
+    share = F.col("share")
+    terms = {
+        "categories": F.lit(1),
+        "share": share,
+        "inverse_share": F.try_divide(F.lit(1.0), share),
+        "psi": psi_term(F.lit(SHARE_SMOOTHING), share + SHARE_SMOOTHING),
+    }
+    shares = baseline.where(share.isNotNull()).groupBy("feature", "category").agg(F.max(share).alias("share"))
+    each = shares.withColumns(terms | {"least_size": F.ceil(F.try_divide(F.lit(COUNT_FLOOR), share))})
+    summed = each.groupBy("feature", "least_size").agg(*[F.sum(name).alias(name) for name in terms])
+    return union_all([each.withColumn("sign", F.lit(-1)), summed.withColumn("sign", F.lit(1))])

@@ -150,6 +150,34 @@ def test_categorical_known_answers(spark, shares, counts, expected, as_if_large)
     assert_same_rows(report.select("psi", "chi2", "p_value", "cramers_v", "is_drift"), [expected], tolerance=1e-6)
 
 
+def test_free_text_that_batches_mostly_lack_equals_the_direct_calculation(spark, as_if_large):
+    chance, weights = random.Random(5), 1 / np.arange(1, 3001) ** 2
+    shares = {f"c{rank}": float(share) for rank, share in enumerate(weights / weights.sum())} | {"never": 0.0}
+    batches = {size: chance.choices(list(shares)[:-1], weights, k=size) for size in (1, 30, 5000)}
+    batches[0] = ["new", "never", "c2999", "c0", "c0"]
+
+    def direct(values: list[str]) -> tuple:
+        union = sorted({*shares, *values})
+        counts = pd.Series(values).value_counts().reindex(union, fill_value=0).to_numpy()
+        known = np.array([shares.get(name, 0.0) for name in union])
+        actual, due = counts / len(values) + 1e-4, known + 1e-4
+        observed, expected = np.maximum(counts, 1e-3), np.maximum(known * len(values), 1e-3)
+        expected *= observed.sum() / expected.sum()
+        psi, chi2 = (actual - due) * np.log(actual / due), (observed - expected) ** 2 / expected
+        return len(union), float(psi.sum()), float(chi2.sum())
+
+    rows = small_table(spark, [(key, name) for key, names in batches.items() for name in names], "key int, kind string")
+    baseline = small_table(spark, [("kind", *share) for share in shares.items()], SHARES)
+    report = categorical_drift(rows, baseline, ["kind"], ["key"]).select("key", "category_count", "psi", "chi2")
+    assert_same_rows(report, [(key, *direct(names)) for key, names in batches.items()])
+
+
+def test_a_feature_without_a_baseline_has_only_new_categories(spark):
+    rows = small_table(spark, [("a",), ("b",)], "kind string")
+    report = categorical_drift(rows, small_table(spark, [], SHARES), ["kind"], [])
+    assert_same_rows(report.select("category_count", "psi", "chi2", "cramers_v"), [(2, 8.517393, 0.0, 0.0)], 1e-6)
+
+
 def test_grades_at_the_thresholds(spark):
     cases = [
         (0.25, 0.049, "CRITICAL DRIFT", "red"),
