@@ -1,15 +1,14 @@
 """Live model quality by event time."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leeway.functions.times import BATCH_SECONDS, batch_of, instant
-from leeway.operators.metrics import confusion_counts, if_judged, with_ratios
+from leeway.operators.metrics import CELLS, confusion_counts, if_judged, with_ratios
 from leeway.session import persisted
 from leeway.sources import storage
 from leeway.sources.deployment import Deployment
@@ -18,68 +17,70 @@ from leeway.spec import FeatureSpec
 from leeway.streaming.triggers import start_stream
 
 _KEY = ["dataset", "window_start"]
-_STORED = (
-    "dataset string, window_start timestamp, event_count bigint, judged_count bigint, positive_f1 double, "
-    "accuracy double, hour bigint"
-)
+_COUNTS = ["event_count", *CELLS]
+_STORED = f"dataset string, window_start timestamp, {', '.join(f'{name} bigint' for name in _COUNTS)}, hour bigint"
 
 
 def quality_by_event_time(messages: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
-    """Counts and quality per dataset and ten-second window of event time, for a stream or a table.
+    """Counts and quality of a table's events per dataset and ten seconds of event time. A retry counts once."""
+    return _quality(_window_counts(_timed_events(messages, specs).distinct()))
 
-    A retried message counts once. There is no watermark, because no event may be dropped for being late.
+
+def start_quality_tracking(
+    messages: DataFrame, deployment: Deployment, specs: Sequence[FeatureSpec], live: bool = False
+) -> StreamingQuery:
+    """Keep one stored row per window of ``quality_by_event_time`` up to date.
+
+    There is no watermark, because no event may be dropped for being late, so the state grows by one digest per message.
+    It is kept by an aggregation, which unlike ``dropDuplicates`` merges a storm of retries before the shuffle.
     """
+    events, is_new = _timed_events(messages, specs), (F.min("trigger") == F.max("trigger")).alias("is_new")
+    sightings = events.withColumn("trigger", F.current_timestamp()).groupBy(*events.columns).agg(is_new)
+    checkpoint = deployment.state("quality/checkpoint")
+    return start_stream(sightings.where("is_new"), partial(_add_events, deployment), checkpoint, live, mode="update")
+
+
+def read_quality(spark: SparkSession, deployment: Deployment) -> DataFrame:
+    return _quality(storage.read_or_empty(spark, deployment.table("quality"), _STORED))
+
+
+def _timed_events(messages: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
     events = parse_events(messages, specs, with_features=False).select(
         F.unhex(F.sha2("payload", 256)).alias("digest"),
         "dataset",
-        batch_of(instant("event_time")).alias("window_no"),
+        F.timestamp_seconds(batch_of(instant("event_time")) * BATCH_SECONDS).alias("window_start"),
         "true_label",
         "predicted_label",
     )
-    counts = (
-        events.mapInArrow(_thin_out_copies, events.schema)
-        .where("window_no IS NOT NULL")
-        .dropDuplicates(["digest"])
-        .groupBy("dataset", F.timestamp_seconds(F.col("window_no") * BATCH_SECONDS).alias("window_start"))
-        .agg(F.count("*").alias("event_count"), *confusion_counts("true_label", "predicted_label"))
-    )
-    quality = map(if_judged, ["positive_f1", "accuracy"])
-    return with_ratios(counts).select(*_KEY, "event_count", "judged_count", *quality)
-
-
-def start_quality_tracking(
-    messages: DataFrame, deployment: Deployment, specs: Sequence[FeatureSpec], live: bool = False
-) -> StreamingQuery:
-    """Keep one stored row per window up to date. The state grows by one digest per message."""
-    windows, checkpoint = quality_by_event_time(messages, specs), deployment.state("quality/checkpoint")
-    return start_stream(windows, partial(_upsert, deployment), checkpoint, live, mode="update")
+    return events.where("window_start IS NOT NULL")
 
 
-def read_quality(spark: SparkSession, deployment: Deployment) -> DataFrame:
-    return storage.read_or_empty(spark, deployment.table("quality"), _STORED).drop("hour")
+def _window_counts(events: DataFrame) -> DataFrame:
+    cells = confusion_counts("true_label", "predicted_label")
+    return events.groupBy(*_KEY).agg(F.count("*").alias("event_count"), *cells)
 
 
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream drops duplicates only after its shuffle, where a storm of retries would all reach one task."""
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+def _quality(counts: DataFrame) -> DataFrame:
+    quality = map(if_judged, ["positive_f1", "accuracy"])
+    return with_ratios(counts).select(*_KEY, "event_count", "judged_count", *quality)
 
 
-def _upsert(deployment: Deployment, changed: DataFrame, epoch: int) -> None:
-    """Rewrite the hours that have a changed window.
+def _add_events(deployment: Deployment, new_events: DataFrame, epoch: int) -> None:
+    """Add the events to their windows' counts, and rewrite the hours that have a changed window.
 
-    The merged hours are staged first. If the rewrite fails half way, the repeated epoch finishes it from there.
+    The merged hours are staged first. A repeated epoch rewrites them from there, and so adds nothing twice.
     """
-    spark, table = changed.sparkSession, deployment.table("quality")
+    spark, table = new_events.sparkSession, deployment.table("quality")
     staged, staged_epoch = deployment.state("quality/staged"), deployment.state("quality/staged-epoch")
-    with persisted(changed.withColumn("hour", F.floor(F.unix_seconds("window_start") / 3600))) as windows:
+    added = _window_counts(new_events).withColumn("hour", F.floor(F.unix_seconds("window_start") / 3600))
+    with persisted(added):
         # Spark commits the state of a partition only when the sink has read that partition to its end.
-        first, last = windows.agg(F.min("hour"), F.max("hour")).first()
+        first, last = added.agg(F.min("hour"), F.max("hour")).first()
         if not storage.exists(spark, staged_epoch) or storage.read_document(spark, staged_epoch) != str(epoch):
             stored = storage.read_or_empty(spark, table, _STORED).where(F.col("hour").between(first, last))
-            kept = stored.join(windows, "hour", "left_semi").join(windows, _KEY, "left_anti")
-            storage.replace_table(windows.unionByName(kept).repartition("hour"), staged)
+            both = added.unionByName(stored.join(added, "hour", "left_semi")).repartition("hour")
+            merged = both.groupBy(*_KEY, "hour").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+            storage.replace_table(merged, staged)
             storage.write_document(spark, staged_epoch, str(epoch))
     hours = storage.read_or_empty(spark, staged, _STORED)
     hours.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(table)
