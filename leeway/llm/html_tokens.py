@@ -39,6 +39,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The part of a name that tells what an element is beside or about, not what it is: "with-sidebar", "tag-social".
+_QUALIFIER = re.compile(r"(?<![a-zA-Z])(?:has|with|without|no)(?=[-_A-Z])\S*+")
+_TOPIC = re.compile(r"(?<!\S)(?:tag|category)-\S*+")
 # Headings of readers' comments, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
     r"[\W\d]*+(?:(?:reader )?comments?|replies|leave a reply|kommentare|commentaires|comentarios)[\W\d]*+", re.I
@@ -161,6 +164,7 @@ class _Reader:
         name = element.name
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         labels = " ".join(values.get(key, "") for key in ("class", "role") + ("id",) * (name not in HEADINGS))
+        labels = _QUALIFIER.sub("", _TOPIC.sub("", labels) if name == "article" else labels)
         names = set(map(str.lower, _NAME_PART.findall(labels)))
         if name in ("html", "body", "main") or self._open["pre"] or self._open["code"]:
             names = set()

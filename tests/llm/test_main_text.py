@@ -26,6 +26,11 @@ LAYOUTS = {
         <div class="site-footer">{prose(5, 20)}</div>""",
     "unnamed": f"""{HEAD}<body><div class=c1><div>{LINKS}</div></div><div class=c2>Buy this now</div>
         <div class=c3>{BODY}</div><div class=c4><div>{LINKS}</div><div>All rights are reserved by us</div></div>""",
+    "named after its neighbours": f"""<div>{LINKS}</div><h1>Fish &amp; chips</h1>
+        <div class="text-with-sidebar no-ads"><p>{FIRST}<p class=hasComments>{SECOND}<p>End.</div>
+        <div class="sidebar-with-text">{COMMENT}</div>""",
+    "tagged": f"""<article class="post tag-social category-cookies">{BODY}</article><div id=comments>"""
+    + f"<p>{COMMENT}</p>" * 8,
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</tr><tr><td><a href=/>Imprint</a></table>",
     "interrupted": f"""<ARTICLE><header><H1>Fish &#38; <i>chi</i>ps</H1></header><p>{FIRST}</p>
         <div class="ad">{COMMENT}</div>
