@@ -1,132 +1,125 @@
 """An interpolated modified Kneser-Ney trigram model over words (Chen and Goodman, 1998), kept and applied in shards.
 
-The trigram and bigram counts are tables that grow with the trusted text; none is pruned. Only what is bounded by the
-vocabulary is broadcast. With b the share of a context's mass that discounting frees, and r an n-gram's discounted
-count relative to that freed mass, the model is
+The vocabulary and the trigram and bigram counts are tables that grow with the trusted text; none is pruned, collected
+or broadcast. With b the share of a context's mass that discounting frees, and r an n-gram's discounted count relative
+to that freed mass, the model is
 
-    P(w | u v) = b(u v) * (r(u v w) + b(v) * (r(v w) + P(w))).
+    P(w | u v) = b(u v) * (r(u v w) + b(v) * (r(v w) + P(w)))
+               = b(v) * P(w) * b(u v) * (1 + r(v w) / P(w) + r(u v w) / (b(v) * P(w))).
 
-The bracket needs only n-grams that end in (v w), and b(u v) can be charged to the word before, whose n-gram ends in
-(u v). So scoring sends each word once, to the shard of its last two words, and joins it to the counts there.
+The first two factors belong to single words, and a text gets them when it looks up its words' ids. The bracket needs
+only n-grams that end in (v w) and is 1 if there are none, and b(u v) can be charged to the word before, whose n-gram
+ends in (u v). So scoring then sends each word once, to the shard of its last two words, and joins it to the counts.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leeway.llm.parcels import PARCELS, gather, records, scatter
-from leeway.llm.rows import only, staged
+from leeway.llm.rows import only, staged, text_bytes
 from leeway.llm.words import Words, in_slices, ranges, run_starts, scramble
 from leeway.session import core_count
 
 SHARD_WORDS = 500_000
 LANE_WORDS = 8_000_000
 
-# Three word ids fit one 64-bit key. The first ids are reserved: for rare words, for the edge of a text, for the open
-# first place of a bigram, and to mark a pair of words as a context.
-_ID_BITS = 21
-_RARE, _EDGE, _ANY, _AS_CONTEXT, _RESERVED = range(5)
-MAX_VOCABULARY = (1 << _ID_BITS) - _RESERVED
+# The first word ids are reserved: for rare words, for the edge of a text, for the open first place of a bigram, to
+# mark a pair of words as a context, and to mark the probability that a pair would have if it had not been seen.
+_RARE, _EDGE, _ANY, _AS_CONTEXT, _AS_UNSEEN, _RESERVED = range(6)
 
 _MAX_SHARDS = 1 << 20
+_BLOCK_BYTES = 8 << 20
 _REQUEST_BYTES_AT_ONCE = 2 << 20
 # Log-probabilities are added up as multiples of this, so that sums do not depend on the order of their terms.
 _LOG_UNIT = 2.0**-24
 
-_IDS = [("u", "<u4"), ("v", "<u4"), ("w", "<u4")]
+_USES = np.dtype([("hash", "<u8"), ("value", "<i8")])
+_WORD = np.dtype([("hash", "<u8"), ("id", "<i8"), ("probability", "<f4"), ("backoff", "<f4")])
+_QUESTION = np.dtype([("hash", "<u8"), ("block", "<i8")])
+_TOKEN = np.dtype([("row", "<u4"), ("id", "<i8")])
+_IDS = [("u", "<i8"), ("v", "<i8"), ("w", "<i8")]
 _COUNT = np.dtype([*_IDS, ("value", "<i8")])
+_PAIR = np.dtype([*_IDS[1:], ("ratio", "<f4"), ("backoff", "<f4")])
 _WEIGHT = np.dtype([*_IDS, ("value", "<f4")])
 _REQUEST = np.dtype([("doc_id", "<i8"), *_IDS])
-_SUM = np.dtype([("doc_id", "<i8"), ("units", "<i8"), ("tokens", "<i8")])
+_SUM = np.dtype([("doc_id", "<i8"), ("value", "<i8")])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the words that have ids, commonest first, and how many other words share the id for rare ones."""
+    """The words that have ids as one parcel per shard, and how many other words share the id for rare ones.
 
-    shared: Broadcast
+    A word's shard follows from its hash as well as from its id. Common words have small ids, which take far less room
+    in parcels than hashes would. ``reserved`` has the entries of the rare class and of the edge of a text.
+    """
+
+    shards: DataFrame
+    shard_count: int
+    reserved: np.ndarray
     size: int
     rare_types: int
-    total_words: int
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The text and the three ids of a trigram for each word and for the end of each text that has words.
-
-        Before those comes a trigram of edges alone, which predicts nothing but opens the first context.
-        """
-        words, state = Words(texts), self.shared.value
-        if "index" not in state:
-            state["index"] = pd.Index(state["hashes"])
-        places = state["index"].get_indexer(words.hashes())
-        rows = np.flatnonzero(words.counts)
-        counts, starts = words.counts[rows], words.first[rows] + 4 * np.arange(len(rows))
-        stream = np.full(len(words) + 4 * len(rows), _EDGE, np.uint32)
-        stream[ranges(starts + 3, counts)] = np.where(places < 0, _RARE, places + _RESERVED)
-        at = ranges(starts, counts + 2)
-        return np.repeat(rows, counts + 2), stream[at], stream[1:][at], stream[2:][at]
 
 
 @dataclass(frozen=True)
 class CountTable:
-    """N-gram counts as one parcel per shard, all followers of a context together, with their three discounts."""
+    """N-gram counts as one parcel per shard, with how many of them are 0, 1, 2, 3, 4 and more."""
 
     shards: DataFrame
-    discounts: np.ndarray
+    spectrum: tuple[int, ...]
+
+    @property
+    def discounts(self) -> np.ndarray:
+        return discounts(self.spectrum[1:5])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     vocabulary: Vocabulary
-    shard_count: int
     trigrams: CountTable
     bigrams: CountTable
-    unigrams: Broadcast
 
 
-def fit_language_model(
-    trusted: DataFrame, min_count: int = 2, max_vocabulary: int = MAX_VOCABULARY, shard_words: int = SHARD_WORDS
-) -> LanguageModel:
+def fit_language_model(trusted: DataFrame, min_count: int = 2, shard_words: int = SHARD_WORDS) -> LanguageModel:
     """Count all of the trusted ``text``. Words keep their case and punctuation, and a text is one sequence.
 
-    Words seen fewer than ``min_count`` times, or too seldom to be among the ``max_vocabulary`` commonest, are counted
-    as one class, and each word of that class, seen or not, gets an even share of its probability. Null and wordless
-    texts add nothing; without any words the model gives all texts the same perplexity.
+    Words seen fewer than ``min_count`` times are counted as one class, and each word of that class, seen or not, gets
+    an even share of its probability. All others are told apart, however many they are. Null and wordless texts add
+    nothing; without any words the model gives all texts the same perplexity.
     """
-    if not 0 <= max_vocabulary <= MAX_VOCABULARY:
-        raise ValueError(f"the vocabulary can hold at most {MAX_VOCABULARY} words")
-    spark = trusted.sparkSession
+    # Copies of a text would all fall into one block, so they go as one row.
     texts = only(trusted, "text").selectExpr("string(text) AS text")
-    vocabulary = _fit_vocabulary(texts, min_count, max_vocabulary)
-    shards = min(max(math.ceil(vocabulary.total_words / shard_words), core_count(spark)), _MAX_SHARDS)
+    distinct = texts.groupBy("text").agg(F.count("*").alias("copies"))
+    vocabulary = _fit_vocabulary(texts, min_count, shard_words)
+    shards = vocabulary.shard_count
 
-    def count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            keys = _key(*vocabulary.trigrams(batch["text"])[1:])
-            yield from _counted(keys[keys != _key(_EDGE, _EDGE, _EDGE)], shards)
+    def count_trigrams(batch: pa.RecordBatch, lengths: np.ndarray, words: np.ndarray) -> pa.Table:
+        rows, u, v, w = _trigrams(lengths, words["id"])
+        counts = records(_COUNT, u=u, v=v, w=w, value=batch["copies"].to_numpy()[rows])
+        return _counted(counts.compress((v != _EDGE) | (w != _EDGE)), shards)
 
     # Below the highest order, an n-gram counts once for each different word that it follows.
     def count_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in _each_shard(batches):
-            yield from _counted(_key(_ANY, counts["v"], counts["w"]), shards)
+            yield from _counted(records(_COUNT, w=counts["w"], v=counts["v"], u=_ANY, value=1), shards).to_batches()
 
     def count_unigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in _each_shard(batches):
-            yield from _counted(_key(_ANY, _ANY, counts["w"]), shards)
+            ids, uses = np.unique(counts["w"], return_counts=True)
+            yield from scatter(records(_COUNT, w=ids, v=_ANY, u=_ANY, value=uses), _home(ids, shards)).to_batches()
 
-    trigrams = _count_table(texts.mapInArrow(count_trigrams, PARCELS), shards)
+    trigrams = _count_table(_with_words(distinct, text_bytes(texts), vocabulary, count_trigrams, PARCELS), shards)
     bigrams = _count_table(trigrams.shards.mapInArrow(count_bigrams, PARCELS), shards)
-    unigram_counts = _summed(bigrams.shards.mapInArrow(count_unigrams, PARCELS), shards)
-    probabilities = _unigram_probabilities(gather(unigram_counts.toArrow(), _COUNT), vocabulary.size)
-    unigrams = spark.sparkContext.broadcast((probabilities, _word_backoffs(bigrams, vocabulary.size)))
-    return LanguageModel(vocabulary, shards, trigrams, bigrams, unigrams)
+    unigrams = _sealed(bigrams.shards.mapInArrow(count_unigrams, PARCELS))
+    return LanguageModel(_weigh_words(vocabulary, unigrams, bigrams), trigrams, bigrams)
 
 
 def log_probabilities(
@@ -134,13 +127,17 @@ def log_probabilities(
 ) -> DataFrame:
     """Partial sums (``doc_id``, ``n_tokens``, ``log_units``) over the words and the end of each text.
 
-    The shards are joined in ``passes`` instalments, which trades scans of the text for shuffle space. A shard that is
-    asked for more than ``lane_words`` words, as that of a very common phrase is, is copied to several lanes.
+    Words are looked up and shards are joined in ``passes`` instalments, which trades scans for shuffle space. A shard
+    that is asked for more than ``lane_words`` words, as that of a very common phrase is, is copied to several lanes.
     """
     texts = only(docs, "doc_id", "text").selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").dropna()
-    lanes = -(-_shard_loads(texts, model.vocabulary, model.shard_count) // lane_words)
+    part_of, part_bytes = F.pmod(F.hash("doc_id", "text"), F.lit(passes)), text_bytes(texts) // passes
+    parts = [staged(_encoded(texts.where(part_of == part), part_bytes, model.vocabulary)) for part in range(passes)]
+    encoded = reduce(DataFrame.union, parts)
+    lanes = -(-_shard_loads(encoded, model.vocabulary.shard_count) // lane_words)
     instalments = [lanes * (np.arange(len(lanes)) % passes == instalment) for instalment in range(passes)]
-    return reduce(DataFrame.union, [staged(_join_counts(texts, model, lanes)) for lanes in instalments])
+    word_sums = encoded.select(F.inline(F.arrays_zip("doc_id", "n_tokens", "log_units")))
+    return reduce(DataFrame.union, [staged(_join_counts(encoded, model, lanes)) for lanes in instalments], word_sums)
 
 
 def perplexities(partial_sums: DataFrame) -> DataFrame:
@@ -160,199 +157,333 @@ def discounts(counts_of_counts: Iterable[int]) -> np.ndarray:
     return np.array([0, 0.5, 1, 1.5])
 
 
-def _fit_vocabulary(texts: DataFrame, min_count: int, max_size: int) -> Vocabulary:
+def _fit_vocabulary(texts: DataFrame, min_count: int, shard_words: int) -> Vocabulary:
+    """Ids for the words; their probabilities and backoffs are 1 until they are weighed."""
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            yield pa.record_batch({"words": [len(Words(batch["text"]))]})
+
+    total_words = texts.mapInArrow(measure, "words long").agg(F.sum("words")).first()[0] or 0
+    shards = min(max(math.ceil(total_words / shard_words), core_count(texts.sparkSession)), _MAX_SHARDS)
+
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            hashes, counts = np.unique(Words(batch["text"]).hashes().view(np.int64), return_counts=True)
-            yield pa.record_batch({"word": hashes, "uses": counts})
+            hashes, uses = np.unique(Words(batch["text"]).hashes(), return_counts=True)
+            yield from scatter(records(_USES, hash=hashes, value=uses), _shard(shards, hashes)).to_batches()
+
+    def number(parcels: pa.Table) -> pa.Table:
+        uses, shard = _added_up(gather(parcels, _USES)), parcels["target"][0].as_py()
+        known = uses[uses["value"] >= min_count]
+        hashes = known["hash"][np.argsort(-known["value"], kind="stable")]
+        ids = _RESERVED + shard + shards * np.arange(len(known))
+        words = scatter(records(_WORD, hash=hashes, id=ids, probability=1, backoff=1), _home(ids, shards))
+        parcel = words["parcel"] if len(known) else pa.nulls(1, pa.binary())
+        return pa.table({"target": [shard], "parcel": parcel, "known": [len(known)], "rare": [len(uses) - len(known)]})
+
+    partial_counts = texts.mapInArrow(count_words, PARCELS)
+    table = staged(partial_counts.groupBy("target").applyInArrow(number, f"{PARCELS}, known long, rare long"))
+    size, rare_types = table.agg(F.sum("known"), F.sum("rare")).first()
+    reserved = records(_WORD, id=[_RARE, _EDGE], hash=0, probability=1, backoff=1)
+    return Vocabulary(table.select("target", "parcel").dropna(), shards, reserved, size or 0, rare_types or 1)
+
+
+def _with_words(
+    texts: DataFrame, total_bytes: int, vocabulary: Vocabulary, use: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """What ``use`` makes of each slice of rows, the lengths of its texts and the vocabulary's entry for every word.
 
-    partial_counts = texts.mapInArrow(count_words, "word long, uses long")
-    words = staged(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
-    # n words have fewer than sqrt(2n) different counts.
-    spectrum = words.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
-    uses, types = spectrum["uses"].to_numpy(), spectrum["count"].to_numpy()
-    too_rare = uses[(uses < min_count) | (np.cumsum(types) > max_size)].max(initial=0)
-    known = words.where(f"uses > {too_rare}").toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-    shared = texts.sparkSession.sparkContext.broadcast({"hashes": known["word"].to_numpy().view(np.uint64)})
-    return Vocabulary(shared, len(known), max(int(types.sum()) - len(known), 1), int(uses @ types))
+    Texts are dealt into blocks by their content, and a block asks the vocabulary once for each different word.
+    """
+    shards, rare = vocabulary.shard_count, vocabulary.reserved[[_RARE]]
+
+    def ask(block: pa.Table) -> pa.Table:
+        seen = [pd.unique(Words(batch["text"]).hashes()) for batch in in_slices(block.to_batches())]
+        hashes = np.sort(pd.unique(np.concatenate(seen)))
+        return scatter(records(_QUESTION, hash=hashes, block=block["block"][0].as_py()), _shard(shards, hashes))
+
+    def answer(words: pa.Table, questions: pa.Table) -> pa.Table:
+        words, asked = gather(words, _WORD), gather(questions, _QUESTION)
+        words = words[words["id"] >= _RESERVED]
+        places = pd.Index(words["hash"]).get_indexer(asked["hash"])
+        return scatter(words.take(places[places >= 0]), asked["block"][places >= 0])
+
+    def read(block: pa.Table, answers: pa.Table) -> pa.Table:
+        known = gather(answers, _WORD)
+        index, entries, results = pd.Index(known["hash"]), np.concatenate([known, rare]), []
+        for batch in in_slices(block.to_batches()):
+            words = Words(batch["text"])
+            results.append(use(batch, words.counts, entries.take(index.get_indexer(words.hashes()))))
+        return pa.concat_tables(results)
+
+    count = max(math.ceil(total_bytes / _BLOCK_BYTES), core_count(texts.sparkSession))
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns, F.lit("block")), F.lit(count)))
+    questions = blocks.groupBy("block").applyInArrow(ask, PARCELS)
+    answers = vocabulary.shards.groupBy("target").cogroup(questions.groupBy("target")).applyInArrow(answer, PARCELS)
+    return blocks.groupBy("block").cogroup(answers.groupBy("target")).applyInArrow(read, schema)
+
+
+def _trigrams(lengths: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the three ids of a trigram for each word and for the end of each text that has words.
+
+    Before those comes a trigram of edges alone, which predicts nothing but opens the first context.
+    """
+    rows = np.flatnonzero(lengths)
+    counts = lengths[rows]
+    starts = np.cumsum(counts + 4) - (counts + 4)
+    stream = np.full(len(ids) + 4 * len(rows), _EDGE, np.int64)
+    stream[ranges(starts + 3, counts)] = ids
+    at = ranges(starts, counts + 2)
+    return np.repeat(rows, counts + 2), stream[at], stream[1:][at], stream[2:][at]
 
 
-def _counted(keys: np.ndarray, shards: int) -> list[pa.RecordBatch]:
-    keys, counts = np.unique(keys, return_counts=True)
-    return scatter(_entries(_COUNT, keys, counts), _shard(keys, shards)).to_batches()
+def _counted(counts: np.ndarray, shards: int) -> pa.Table:
+    counts = _added_up(counts)
+    return scatter(counts, _shard(shards, counts["u"], counts["v"], counts["w"]))
 
 
-def _summed(partial_counts: DataFrame, shards: int) -> DataFrame:
+def _count_table(partial_counts: DataFrame, shards: int) -> CountTable:
     """Add up counts by whole n-gram, and only then send them to their context, which so gets each follower once."""
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        keys, counts = _sorted_counts(parcels)
-        return scatter(_entries(_COUNT, keys, counts), _shard(keys >> _ID_BITS, shards))
+        counts = _added_up(gather(parcels, _COUNT))
+        return scatter(counts, _shard(shards, counts["u"], counts["v"]))
 
-    return partial_counts.groupBy("target").applyInArrow(add_up, PARCELS)
+    return _sealed(partial_counts.groupBy("target").applyInArrow(add_up, PARCELS))
 
 
-def _count_table(partial_counts: DataFrame, shards: int) -> CountTable:
+def _sealed(partial_counts: DataFrame) -> CountTable:
     def seal(parcels: pa.Table) -> pa.Table:
-        keys, counts = _sorted_counts(parcels)
-        shard = scatter(_entries(_COUNT, keys, counts), np.full(len(keys), parcels["target"][0].as_py()))
-        return shard.append_column("spectrum", pa.array([np.bincount(np.minimum(counts, 5), minlength=5)]))
-
-    sealed = _summed(partial_counts, shards).groupBy("target").applyInArrow(seal, f"{PARCELS}, spectrum array<long>")
-    table = staged(sealed)
-    spectrum = table.agg(*[F.sum(F.col("spectrum")[count]) for count in range(1, 5)]).first()
-    return CountTable(table.drop("spectrum"), discounts(spectrum))
-
+        counts = _added_up(gather(parcels, _COUNT))
+        shard = scatter(counts, np.full(len(counts), parcels["target"][0].as_py()))
+        return shard.append_column("spectrum", pa.array([np.bincount(np.minimum(counts["value"], 5), minlength=6)]))
 
-def _unigram_probabilities(counts: np.ndarray, vocabulary_size: int) -> np.ndarray:
-    """Interpolated with the even distribution over the vocabulary, the rare class and the end of a text."""
-    taken = discounts(np.bincount(np.minimum(counts["value"], 5), minlength=5)[1:5])[np.minimum(counts["value"], 3)]
-    total = counts["value"].sum()
-    freed = math.fsum(taken) / total if total else 1
-    probabilities = np.full(vocabulary_size + _RESERVED, freed / (vocabulary_size + 2))
-    probabilities[counts["w"]] += (counts["value"] - taken) / total
-    return probabilities.astype(np.float32)
+    table = staged(partial_counts.groupBy("target").applyInArrow(seal, f"{PARCELS}, spectrum array<long>"))
+    spectrum = table.agg(*[F.sum(F.col("spectrum")[count]) for count in range(6)]).first()
+    return CountTable(table.drop("spectrum"), tuple(types or 0 for types in spectrum))
 
 
-def _word_backoffs(bigrams: CountTable, vocabulary_size: int) -> np.ndarray:
-    taken = bigrams.discounts
+def _weigh_words(vocabulary: Vocabulary, unigrams: CountTable, bigrams: CountTable) -> Vocabulary:
+    """Give each word its P and b. P is interpolated with an even share for all words, the rare class and the end."""
+    shards, taken, taken_from_pairs = vocabulary.shard_count, unigrams.discounts, bigrams.discounts
+    total = sum(bigrams.spectrum)
+    freed = math.fsum(taken[min(count, 3)] * types for count, types in enumerate(unigrams.spectrum))
+    even_share = (freed / total if total else 1) / (vocabulary.size + 2)
 
     def backoffs_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in _each_shard(batches):
-            _, contexts, backoffs = _discounted(counts, taken)
-            yield pa.record_batch({"word": contexts["v"].astype(np.int32), "backoff": backoffs.astype(np.float32)})
-
-    known = bigrams.shards.mapInArrow(backoffs_of, "word int, backoff float").toArrow()
-    backoffs = np.ones(vocabulary_size + _RESERVED, np.float32)
-    backoffs[known["word"].to_numpy()] = known["backoff"].to_numpy()
-    return backoffs
+            _, contexts, backoffs = _discounted(counts, taken_from_pairs)
+            entries = records(_WEIGHT, w=contexts["v"], v=_ANY, u=_AS_CONTEXT, value=backoffs)
+            yield from scatter(entries, _home(entries["w"], shards)).to_batches()
+
+    def weigh(parcels: pa.Table) -> pa.Table:
+        layouts = enumerate([_WORD, _COUNT, _WEIGHT])
+        known, counts, backoffs = (gather(parcels.filter(pc.field("part") == part), layout) for part, layout in layouts)
+        probabilities = even_share + (counts["value"] - taken[np.minimum(counts["value"], 3)]) / total
+        words = records(_WORD, id=counts["w"], hash=0, probability=probabilities, backoff=1)
+        words["hash"][np.searchsorted(words["id"], known["id"])] = known["hash"]
+        words["backoff"][np.searchsorted(words["id"], backoffs["w"])] = backoffs["value"]
+        return scatter(words, _home(words["id"], shards))
+
+    def reserved_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _each_shard(batches, _WORD):
+            words = words[words["id"] < _RESERVED]
+            yield from scatter(words, words["id"]).to_batches()
+
+    parts = vocabulary.shards, unigrams.shards, bigrams.shards.mapInArrow(backoffs_of, PARCELS)
+    parcels = reduce(DataFrame.union, [table.withColumn("part", F.lit(part)) for part, table in enumerate(parts)])
+    table = staged(parcels.groupBy("target").applyInArrow(weigh, PARCELS))
+    reserved = records(_WORD, id=[_RARE, _EDGE], hash=0, probability=even_share, backoff=1)
+    seen = gather(table.mapInArrow(reserved_of, PARCELS).toArrow(), _WORD)
+    reserved[seen["id"]] = seen
+    return replace(vocabulary, shards=table, reserved=reserved)
 
 
 def _discounted(counts: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of sorted counts: r for each n-gram, then the first n-gram and b of each context."""
-    taken, starts = taken[np.minimum(counts["value"], 3)], run_starts(counts["u"], counts["v"])
-    freed = np.add.reduceat(taken, starts)
-    ratios = (counts["value"] - taken) / np.repeat(freed, np.diff(starts, append=len(counts)))
+    levels, starts = np.minimum(counts["value"], 3), run_starts(counts["u"], counts["v"])
+    # Whole numbers are added, so that the result does not depend on the order of the ids.
+    freed = sum(taken[level] * np.add.reduceat(levels == level, starts, dtype=np.int64) for level in (1, 2, 3))
+    ratios = (counts["value"] - taken[levels]) / np.repeat(freed, np.diff(starts, append=len(counts)))
     return ratios, counts.take(starts), freed / np.add.reduceat(counts["value"], starts)
 
 
-def _shard_loads(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> np.ndarray:
+def _encoded(texts: DataFrame, total_bytes: int, vocabulary: Vocabulary) -> DataFrame:
+    """A row per slice of texts: the parcel of its word ids, and each text's sum over the factors of single words."""
+    edge, rare_types = vocabulary.reserved[[_EDGE]], vocabulary.rare_types
+
+    def units_of(words: np.ndarray) -> np.ndarray:
+        shares = np.where(words["id"] == _RARE, 1 / rare_types, 1.0)
+        return _log_units(shares * words["probability"] * words["backoff"])
+
+    def encode(batch: pa.RecordBatch, lengths: np.ndarray, words: np.ndarray) -> pa.Table:
+        doc_ids, lengths = batch["doc_id"].to_numpy()[lengths > 0], lengths[lengths > 0]
+        tokens = records(_TOKEN, row=np.repeat(np.arange(len(lengths)), lengths), id=words["id"])
+        units = np.add.reduceat(units_of(words), np.cumsum(lengths) - lengths) + units_of(edge)
+        row = scatter(tokens, np.zeros(len(tokens), np.uint8)).select(["parcel"])
+        for name, values in {"doc_id": doc_ids, "n_tokens": lengths + 1, "log_units": units}.items():
+            row = row.append_column(name, pa.array([values] * len(row), pa.list_(pa.int64())))
+        return row
+
+    schema = "parcel binary, doc_id array<long>, n_tokens array<long>, log_units array<long>"
+    return _with_words(texts, total_bytes, vocabulary, encode, schema)
+
+
+def _each_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each slice of encoded texts, its ``doc_id`` values and then its trigrams."""
+    for batch in batches:
+        for row in range(len(batch)):
+            doc_ids, tokens = batch["doc_id"][row].values.to_numpy(), gather(batch.slice(row, 1), _TOKEN)
+            yield doc_ids, *_trigrams(np.bincount(tokens["row"]), tokens["id"])
+
+
+def _shard_loads(encoded: DataFrame, shards: int) -> np.ndarray:
     def count_requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = np.zeros(shards, np.int64)
-        for batch in in_slices(batches):
-            _, _, v, w = vocabulary.trigrams(batch["text"])
-            loads += np.bincount(_shard(_key(0, v, w), shards), minlength=shards)
+        for *_, v, w in _each_slice(batches):
+            loads += np.bincount(_shard(shards, v, w), minlength=shards)
         yield pa.record_batch({"shard": np.flatnonzero(loads), "load": loads[loads > 0]})
 
-    asked = texts.mapInArrow(count_requests, "shard long, load long").groupBy("shard").sum("load").toArrow()
+    asked = encoded.mapInArrow(count_requests, "shard long, load long").groupBy("shard").sum("load").toArrow()
     return np.bincount(asked[0].to_numpy(), asked[1].to_numpy(), shards).astype(np.int64)
 
 
-def _join_counts(texts: DataFrame, model: LanguageModel, lanes: np.ndarray) -> DataFrame:
-    """The sums over those words whose shard has lanes."""
-    vocabulary, unigrams, shards = model.vocabulary, model.unigrams, model.shard_count
+def _join_counts(encoded: DataFrame, model: LanguageModel, lanes: np.ndarray) -> DataFrame:
+    """The sums over the factors of pairs and triples, for those words whose shard has lanes."""
     first_lane, lane_count = np.cumsum(lanes) - lanes, max(int(lanes.sum()), 1)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            rows, u, v, w = vocabulary.trigrams(batch["text"])
-            shard, doc_ids = _shard(_key(0, v, w), shards), batch["doc_id"].to_numpy()
+        for doc_ids, rows, u, v, w in _each_slice(batches):
+            shard = _shard(len(lanes), v, w)
             due = np.flatnonzero(lanes[shard])
             requests = records(_REQUEST, doc_id=doc_ids[rows[due]], u=u[due], v=v[due], w=w[due])
             # The lane follows from the document alone, so a retried task sends every word where it went before.
-            lane = _shard(doc_ids, 1 << 31)[rows[due]] % lanes[shard[due]]
+            lane = _shard(1 << 31, doc_ids)[rows[due]] % lanes[shard[due]]
             yield from scatter(requests, first_lane[shard[due]] + lane).to_batches()
 
     def answer(weights: pa.Table, requests: pa.Table) -> pa.Table:
-        weights = gather(weights, _WEIGHT)
-        index, values = pd.Index(_key(weights["u"], weights["v"], weights["w"])), weights["value"].astype(np.float64)
-        tables = index, np.append(values, 0), np.append(values, 1), *unigrams.value
+        scorer = _Scorer(gather(weights, _WEIGHT))
         step = max(1, len(requests) * _REQUEST_BYTES_AT_ONCE // max(requests.nbytes, 1))
         slices = (gather(requests.slice(start, step), _REQUEST) for start in range(0, len(requests) + 1, step))
-        sums = np.concatenate([_score(asked, *tables, vocabulary.rare_types) for asked in slices])
-        return scatter(sums, _shard(sums["doc_id"], lane_count))
+        sums = np.concatenate([scorer.sums(asked) for asked in slices])
+        return scatter(sums, _shard(lane_count, sums["doc_id"]))
 
-    weights = _weights(model.trigrams, lanes, True).union(_weights(model.bigrams, lanes, False))
-    requests = texts.mapInArrow(ask, PARCELS)
+    weights = _trigram_weights(model.trigrams, lanes).union(_bigram_weights(model.bigrams, model.vocabulary, lanes))
+    requests = encoded.mapInArrow(ask, PARCELS)
     sums = weights.groupBy("target").cogroup(requests.groupBy("target")).applyInArrow(answer, PARCELS)
     return sums.groupBy("target").applyInArrow(_sum_by_document, "doc_id long, n_tokens long, log_units long")
 
 
-def _weights(table: CountTable, lanes: np.ndarray, with_contexts: bool) -> DataFrame:
-    """r of each n-gram, and b of each context, sent to every lane of the shard of its last two words."""
-    taken, first_lane = table.discounts, np.cumsum(lanes) - lanes
-
-    def sent(u, v: np.ndarray, w: np.ndarray, values: np.ndarray) -> list[pa.RecordBatch]:
-        shard = _shard(_key(0, v, w), len(lanes))
-        due = np.flatnonzero(lanes[shard])
-        parcels = scatter(_entries(_WEIGHT, _key(u, v, w)[due], values[due]), shard[due])
-        shard = parcels["target"].to_numpy()
-        copies = parcels["parcel"].take(np.repeat(np.arange(len(shard)), lanes[shard]))
-        return pa.table({"target": ranges(first_lane[shard], lanes[shard]), "parcel": copies}).to_batches()
+def _trigram_weights(trigrams: CountTable, lanes: np.ndarray) -> DataFrame:
+    """r of each trigram and b of each context."""
+    taken = trigrams.discounts
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in _each_shard(batches):
             ratios, contexts, backoffs = _discounted(counts, taken)
-            yield from sent(counts["u"], counts["v"], counts["w"], ratios)
-            if with_contexts:
-                yield from sent(_AS_CONTEXT, contexts["u"], contexts["v"], backoffs)
-
-    return table.shards.mapInArrow(weigh, PARCELS)
-
-
-def _score(
-    requests: np.ndarray,
-    index: pd.Index,
-    ratios: np.ndarray,
-    backoffs: np.ndarray,
-    word_probabilities: np.ndarray,
-    word_backoffs: np.ndarray,
-    rare_types: int,
-) -> np.ndarray:
-    """The last of ``ratios`` and of ``backoffs`` stands for what the index lacks."""
-    u, v, w = requests["u"], requests["v"], requests["w"]
-    bigram = index.get_indexer(_key(_ANY, v, w))
-    probability = word_backoffs[v] * (ratios[bigram] + word_probabilities[w])
-    is_token = (v != _EDGE) | (w != _EDGE)
-    probability[~is_token] = 1
-    # A pair that ends no trigram begins none either, except at the opening of a text.
-    seen = np.flatnonzero((bigram >= 0) | ~is_token)
-    probability[seen] += ratios[index.get_indexer(_key(u[seen], v[seen], w[seen]))]
-    probability[seen] *= backoffs[index.get_indexer(_key(_AS_CONTEXT, v[seen], w[seen]))]
-    probability[w == _RARE] /= rare_types
-    units, starts = np.rint(np.log(probability) / _LOG_UNIT).astype(np.int64), run_starts(requests["doc_id"])
-    tokens = np.add.reduceat(is_token, starts, dtype=np.int64)
-    return records(_SUM, doc_id=requests["doc_id"][starts], units=np.add.reduceat(units, starts), tokens=tokens)
+            yield from _to_lanes(lanes, counts["u"], counts["v"], counts["w"], ratios).to_batches()
+            yield from _to_lanes(lanes, _AS_CONTEXT, contexts["u"], contexts["v"], backoffs).to_batches()
+
+    return trigrams.shards.mapInArrow(weigh, PARCELS)
+
+
+def _bigram_weights(bigrams: CountTable, vocabulary: Vocabulary, lanes: np.ndarray) -> DataFrame:
+    """1 + r(v w) / P(w) and b(v) * P(w) of each bigram, which fetches P from the vocabulary shard of its last word."""
+    taken, shards = bigrams.discounts, vocabulary.shard_count
+
+    def discount(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in _each_shard(batches):
+            ratios, contexts, backoffs = _discounted(counts, taken)
+            due = np.flatnonzero(lanes[_shard(shards, counts["v"], counts["w"])])
+            v, w = counts["v"][due], counts["w"][due]
+            pairs = records(_PAIR, v=v, w=w, ratio=ratios[due], backoff=backoffs[np.searchsorted(contexts["v"], v)])
+            yield from scatter(pairs, _home(w, shards)).to_batches()
+
+    def weigh(words: pa.Table, pairs: pa.Table) -> pa.Table:
+        words, pairs = gather(words, _WORD), gather(pairs, _PAIR)
+        probabilities = words["probability"][np.searchsorted(words["id"], pairs["w"])].astype(np.float64)
+        values = {_ANY: 1 + pairs["ratio"] / probabilities, _AS_UNSEEN: pairs["backoff"] * probabilities}
+        return pa.concat_tables(_to_lanes(lanes, mark, pairs["v"], pairs["w"], values[mark]) for mark in values)
+
+    discounted = bigrams.shards.mapInArrow(discount, PARCELS)
+    return vocabulary.shards.groupBy("target").cogroup(discounted.groupBy("target")).applyInArrow(weigh, PARCELS)
+
+
+def _to_lanes(lanes: np.ndarray, u, v: np.ndarray, w: np.ndarray, values: np.ndarray) -> pa.Table:
+    """Parcels that take weights to every lane of the shard of their last two words."""
+    shard, first_lane = _shard(len(lanes), v, w), np.cumsum(lanes) - lanes
+    due = np.flatnonzero(lanes[shard])
+    parcels = scatter(records(_WEIGHT, w=w, v=v, u=u, value=values).take(due), shard[due])
+    shard = parcels["target"].to_numpy()
+    copies = parcels["parcel"].take(np.repeat(np.arange(len(shard)), lanes[shard]))
+    return pa.table({"target": ranges(first_lane[shard], lanes[shard]), "parcel": copies})
+
+
+class _Scorer:
+    """The weights of one lane. Its words and pairs are numbered afresh, so keys are exact however large ids are."""
+
+    def __init__(self, weights: np.ndarray):
+        codes, self._words = pd.Index(np.concatenate([weights[name] for name in "uvw"])).factorize()
+        u, v, w = np.split(codes, 3)
+        pairs, self._pairs = pd.Index(self._key(v, w)).factorize()
+        self._triples = pd.Index(self._key(pairs, u))
+        # The last ratio stands for the trigrams that the index lacks.
+        self._ratios = np.append(weights["value"].astype(np.float64), 0)
+        self._of_pair = {mark: np.ones(len(self._pairs)) for mark in (_ANY, _AS_UNSEEN, _AS_CONTEXT)}
+        for mark, values in self._of_pair.items():
+            marked = np.flatnonzero(weights["u"] == mark)
+            values[pairs[marked]] = weights["value"][marked]
+
+    def sums(self, requests: np.ndarray) -> np.ndarray:
+        code = self._words.get_indexer
+        pairs = self._pairs.get_indexer(self._key(code(requests["v"]), code(requests["w"])))
+        seen = np.flatnonzero(pairs >= 0)
+        pairs, doc_ids = pairs[seen], requests["doc_id"][seen]
+        ratios = self._ratios[self._triples.get_indexer(self._key(pairs, code(requests["u"][seen])))]
+        gain, unseen, backoff = (values[pairs] for values in self._of_pair.values())
+        units, starts = _log_units(backoff * (gain + ratios / unseen)), run_starts(doc_ids)
+        return records(_SUM, doc_id=doc_ids[starts], value=np.add.reduceat(units, starts))
+
+    def _key(self, first: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """A code of -1, for a word that the lane lacks, gives a key that none of its own has."""
+        return first * (len(self._words) + 1) + word
 
 
 def _sum_by_document(parcels: pa.Table) -> pa.Table:
-    sums = gather(parcels, _SUM)
-    sums = sums.take(np.argsort(sums["doc_id"]))
-    starts = run_starts(sums["doc_id"])
-    tokens, units = (np.add.reduceat(sums[name], starts) for name in ("tokens", "units"))
-    return pa.table({"doc_id": sums["doc_id"][starts], "n_tokens": tokens, "log_units": units})
+    sums = _added_up(gather(parcels, _SUM))
+    return pa.table({"doc_id": sums["doc_id"], "n_tokens": np.zeros(len(sums), np.int64), "log_units": sums["value"]})
+
+
+def _log_units(factors: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(factors) / _LOG_UNIT).astype(np.int64)
 
 
-def _sorted_counts(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    counts = gather(parcels, _COUNT)
-    keys = _key(counts["u"], counts["v"], counts["w"])
-    order = np.argsort(keys, kind="stable")
+def _added_up(items: np.ndarray) -> np.ndarray:
+    """The sum of ``value`` for each combination of the fields before it, in the order of those."""
+    keys = reduce(_sort_key, [items[name] for name in items.dtype.names[:-1]])
+    order = np.argsort(keys)
     starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(counts["value"][order], starts)
+    sums = items.take(order[starts])
+    sums["value"] = np.add.reduceat(items["value"][order], starts)
+    return sums
 
 
-def _each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (gather(batch.slice(row, 1), _COUNT) for batch in batches for row in range(len(batch)))
+def _sort_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number that orders these pairs. Values too large to share 64 bits are replaced by their ranks."""
+    if (int(first.max(initial=0)) + 1) * (int(second.max(initial=0)) + 1) >= 1 << 63:
+        first, second = (np.unique(values, return_inverse=True)[1] for values in (first, second))
+    return first * (second.max(initial=0) + 1) + second
 
 
-def _key(u, v, w) -> np.ndarray:
-    return (np.asarray(u, np.int64) << _ID_BITS | v) << _ID_BITS | w
+def _each_shard(batches: Iterable[pa.RecordBatch], layout: np.dtype = _COUNT) -> Iterator[np.ndarray]:
+    return (gather(batch.slice(row, 1), layout) for batch in batches for row in range(len(batch)))
 
 
-def _entries(layout: np.dtype, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    mask = (1 << _ID_BITS) - 1
-    return records(layout, u=keys >> 2 * _ID_BITS, v=keys >> _ID_BITS & mask, w=keys & mask, value=values)
+def _home(ids: np.ndarray, shards: int) -> np.ndarray:
+    """The vocabulary shard of each word."""
+    return (ids - _RESERVED) % shards
 
 
-def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (scramble(keys.astype(np.uint64)) >> np.uint64(32)).view(np.int64) * shards >> 32
+def _shard(shards: int, *columns: np.ndarray) -> np.ndarray:
+    hashes = reduce(lambda mixed, column: scramble(mixed + column.astype(np.uint64)), columns, np.uint64(0))
+    return (hashes >> np.uint64(32)).view(np.int64) * shards >> 32

@@ -74,6 +74,28 @@ def test_sharded_scores_equal_the_textbook_model(spark):
     assert_same_rows(found, expected, tolerance=1e-5)
 
 
+@pytest.mark.parametrize("trusted", [["each word once"], ["no rare word"] * 2, [chained(0, 90)] * 5 + [chained(1, 90)]])
+def test_copies_count_and_either_class_of_words_may_be_empty(spark, trusted):
+    texts = [trusted[0], trusted[-1], "no word seen"]
+    model, textbook = fit_language_model(documents(spark, enumerate(trusted))), TextbookModel(trusted)
+    found = perplexities(log_probabilities(documents(spark, enumerate(texts)), model, passes=1))
+    expected = [(doc_id, len(words(text)) + 1, textbook.perplexity(text)) for doc_id, text in enumerate(texts)]
+    assert_same_rows(found, expected, tolerance=1e-5)
+
+
+def test_millions_of_repeated_words_are_all_told_apart(spark):
+    # Made-up texts that share no word, each given twice. Three of so many ids do not fit 64 bits.
+    count, length = 2700, 1000
+    text = f"array_join(transform(sequence(1, {length}), place -> hex(id % {count} * {length} + place)), ' ') AS text"
+    trusted = spark.range(2 * count).selectExpr("id AS doc_id", text)
+    model = fit_language_model(trusted)
+    assert model.vocabulary.size == count * length
+    found = perplexities(log_probabilities(trusted.where(f"doc_id < {count}"), model, passes=1))
+    # A word gets 1/2 from its trigram and 1/4 from its bigram; the texts' first words share that among them.
+    expected = 4 / 3 * count ** (1 / (length + 1))
+    assert [row.perplexity for row in found.collect()] == pytest.approx([expected] * count, rel=1e-5)
+
+
 def test_shuffled_text_is_rejected_and_odd_rows_get_a_verdict(spark):
     good = [(seed, chained(seed, 150), ["en", None][seed % 2]) for seed in range(180)]
     draw = random.Random(0)
