@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
@@ -30,6 +31,15 @@ FURNITURE_NAMES = frozenset(
     """.split()
 )
 ARTICLE_NAMES = frozenset("article post entry story".split())
+# Words that say where or how an element is set, and nothing of what it holds.
+LAYOUT_NAMES = frozenset(
+    """
+    area bar block body bottom box btn button buttons container content form icons inline inner item items js left link
+    links list main module page panel posts right section site slot text top unit wrap wrapper
+    """.split()
+)
+# How a hint begins if the name speaks of furniture alone, like "ad-slot", and if it says more, like "related-work".
+NAMED, PARTLY_NAMED = "named ", "partly named "
 
 # An opening tag of the first kind ends an unclosed element of the second.
 _IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
@@ -50,12 +60,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Token(NamedTuple):
-    """A tag, whose ``kind`` is like ``<p>``, or a run of text, whose kind says what holds it."""
+    """A tag, whose ``kind`` is like ``<p>``, or a run of text, whose kind says what holds it.
+
+    Text within an article has a ``hint`` if the name of an element around it suggests furniture.
+    """
 
     kind: str
     text: str = ""
     words: int = 0
     breaks: bool = False
+    hint: str = ""
 
 
 class Page(NamedTuple):
@@ -68,25 +82,32 @@ class Page(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """``block`` and ``container`` are the nearest of these around it, itself included. ``prose`` is its own words."""
+    """``block``, ``container`` and ``hinted`` are the nearest such, itself included. ``prose`` is its own words."""
 
     name: str
     start: int
     stop: int = 0
     is_furniture: bool = False
     is_article: bool = False
+    in_article: bool = False
+    hint: str = ""
+    merit: float = 0
     style: str = ""
     has_blocks: bool = False
     text_kind: str = "loose"
     parent: "_Element | None" = None
     block: "_Element | None" = None
     container: "_Element | None" = None
+    hinted: "_Element | None" = None
     prose: int = 0
 
 
-def read_page(html: str) -> Page:
-    """Tokenise any text, however broken, in linear time. Each piece of furniture becomes one ``<furniture>`` tag."""
-    reader = _Reader()
+def read_page(html: str, merit: Callable[[Token], float]) -> Page:
+    """Tokenise any text, however broken, in linear time. Each piece of furniture becomes one ``<furniture>`` tag.
+
+    Within an article a name is only a hint: its element is furniture if the ``merit`` of its text sums to below zero.
+    """
+    reader = _Reader(merit)
     position = 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -108,15 +129,17 @@ def read_page(html: str) -> Page:
 
 
 class _Reader:
-    def __init__(self):
-        self._root = _Element("", -1)
-        self._root.block = self._root.container = self._root
+    def __init__(self, merit: Callable[[Token], float]):
+        self._root, self._merit = _Element("", -1), merit
+        self._root.block = self._root.container = self._root.hinted = self._root
         self._tokens, self._elements, self._stack, self._open = [], [], [self._root], Counter()
 
     def text(self, raw: str) -> None:
         text, parent = _decoded(raw), self._stack[-1]
         words = len(text.split())
-        self._tokens.append(Token(parent.text_kind, text, words))
+        self._tokens.append(Token(parent.text_kind, text, words, hint=parent.hinted.hint))
+        if parent.hinted.hint:
+            parent.hinted.merit += self._merit(self._tokens[-1])
         if parent.text_kind == "heading" and not parent.container.prose and _COMMENTS_HEADING.fullmatch(text):
             parent.container.is_furniture |= parent.container.start >= parent.start - 2
         if parent.text_kind != "link":
@@ -134,6 +157,7 @@ class _Reader:
         if name in VOID or (attributes.endswith("/") and name not in BLOCKS and name != "a"):
             return
         element = _Element(name, len(self._tokens) - 1, text_kind=parent.text_kind, parent=parent)
+        element.in_article, element.hinted = parent.in_article, parent.hinted
         element.block = element if name in BLOCKS else parent.block
         element.container = element if name in CONTAINERS or name == "td" else parent.container
         if name == "a" or parent.text_kind == "link":
@@ -173,8 +197,14 @@ class _Reader:
         if self._open["article"] or self._open["main"] or names & ARTICLE_NAMES:
             hints.discard("header")
         is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        element.is_furniture = bool(hints) or is_hidden or (name == "article" and self._open["article"] > 0)
         element.is_article, element.style = "article" in (name, values.get("role")), values.get("class", "")
+        element.in_article |= element.is_article
+        if element.in_article and hints and name not in hints:
+            # The parts of what is plainly named as furniture are judged with it.
+            if not element.hinted.hint.startswith(NAMED):
+                element.hint, element.hinted = _hint(labels, hints), element
+            hints = set()
+        element.is_furniture = bool(hints) or is_hidden or (name == "article" and self._open["article"] > 0)
 
     def page(self) -> Page:
         tokens, spans = self._without_furniture()
@@ -211,7 +241,7 @@ class _Reader:
                 continue
             # What has the title and most of the prose wraps the page, whatever it is called, or was never closed.
             is_wrapper = titles[stop] > titles[start] and 2 * (prose[stop] - prose[start]) > prose[-1]
-            if is_wrapper or not element.is_furniture:
+            if is_wrapper or not (element.is_furniture or element.merit < 0):
                 readable.append(element)
                 continue
             has_end_tag = stop < len(self._tokens) and self._tokens[stop].kind == _kind(element.name, "/")
@@ -225,6 +255,17 @@ class _Reader:
         return tokens, {self._root: range(len(tokens))} | spans
 
 
+def _hint(labels: str, furniture: set[str]) -> str:
+    """Of the labels that hold one of these words, the one that most plainly names furniture."""
+    names = ([part.lower() for part in _NAME_PART.findall(label)] for label in labels.split())
+    says_more, name = min(
+        (bool(set(name) - FURNITURE_NAMES - ARTICLE_NAMES - LAYOUT_NAMES), name)
+        for name in names
+        if furniture.intersection(name)
+    )
+    return (PARTLY_NAMED if says_more else NAMED) + " ".join(name)
+
+
 def _running_counts(tokens: list[Token]) -> tuple[list[int], list[int]]:
     """How many words outside links, and how many titles, come before each token."""
     prose = accumulate((token.words * (token.kind != "link") for token in tokens), initial=0)

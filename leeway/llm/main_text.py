@@ -5,6 +5,9 @@ pages. One linear scan then finds the contiguous region with the greatest sum.
 
 A token's *feature* is its kind together with its *zone*: in or beside the article on a page that marks one, and
 otherwise in or beside the *core*, the element that directly holds the most prose together with its like.
+
+Within an article, a class, id or role that suggests furniture gives words a second feature, that *hint* with their
+kind. A contiguous region cannot skip an advert, so such an element is judged by these features before the scan.
 """
 
 from collections import Counter
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leeway.functions.draws import Draw
-from leeway.llm.html_tokens import CONTAINERS, Page, Token, read_page
+from leeway.llm.html_tokens import CONTAINERS, NAMED, PARTLY_NAMED, Page, Token, read_page
 from leeway.llm.rows import Shielded, only
 
 MAX_TRAINING_PAGES = 2000
@@ -29,23 +32,31 @@ _PRIOR_TOKENS = 20
 
 @dataclass(frozen=True)
 class Weights:
-    """For each (zone, kind), how many labelled tokens lay inside the main text, and how many there were."""
+    """For each (zone or hint, kind), how many labelled tokens lay inside the main text, and how many there were."""
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
     def score(self, zone: str, kind: str) -> float:
         """The score of one tag or one word."""
-        inside, total = self.counts.get((zone, kind), (0, 0))
-        share = (inside + _PRIOR_TOKENS * _prior(zone, kind)) / (total + _PRIOR_TOKENS)
+        share = self._share(zone, kind)
         return -_TAG_COST * (1 - share) if kind.startswith("<") else share
 
+    def merit(self, token: Token) -> float:
+        """How many more of a hinted run's words are expected inside the main text than outside it."""
+        return token.words * (2 * self._share(token.hint, token.kind) - 1)
+
+    def _share(self, zone: str, kind: str) -> float:
+        inside, total = self.counts.get((zone, kind), (0, 0))
+        return (inside + _PRIOR_TOKENS * _prior(zone, kind)) / (total + _PRIOR_TOKENS)
+
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """Add the main ``text`` of each page's ``html``, without a shuffle.
 
     The text is the blocks that the best region touches, in page order and joined by line breaks, with character
     references decoded and white space made single. Scripts, styles and whatever the markup names as furniture (menus,
-    adverts, forms, comments and so on) are left out even inside the region.
+    adverts, forms, comments and so on) are left out even inside the region. Within an article, the weights decide
+    whether a class, id or role does name furniture.
 
     Null html, or a page without words, gives an empty text. Broken markup and pages of any length are read whole. Each
     row is treated alone, so repeats and empty tables need no care. Other columns pass through, except ``text``.
@@ -63,7 +74,8 @@ def fit_weights(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Wei
     """Learn from a repeatable sample of at most ``max_pages`` rows of ``html``, with their ``main_text`` if known.
 
     A page without a ``main_text``, or a table without that column, is labelled by its own markup: the main text is
-    what its ``<article>`` holds. Other pages teach nothing, and without any the weights are the priors.
+    what its ``<article>`` holds. Other pages teach nothing, and without any the weights are the priors. Hints are
+    learned only from a given ``main_text``, since an ``<article>`` holds its adverts as well.
     """
     columns = ["html", "main_text"] if "main_text" in labelled.columns else ["html"]
     pages = only(labelled, *columns).withColumn("lot", Draw(["html"], purpose="training pages").uniform())
@@ -76,7 +88,7 @@ def fit_weights(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Wei
 
 
 def main_text(html: str, weights: Weights) -> str:
-    page = read_page(html)
+    page = read_page(html, weights.merit)
     features = _features(page, page.article is not None)
     scores = {feature: weights.score(*feature) for feature in set(features)}
     region = best_region([scores[feature] * _size(token) for feature, token in zip(features, page.tokens)])
@@ -100,6 +112,10 @@ def _prior(zone: str, kind: str) -> float:
     """The share of such tokens that is taken to be inside the main text before any page has been seen."""
     if zone in ("article", "beside article"):
         return 0.99 if zone == "article" else 0.02
+    if zone.startswith(NAMED):
+        return 0.1
+    if zone.startswith(PARTLY_NAMED):
+        return _prior("core", kind)
     name, is_core = kind.strip("</>"), zone == "core"
     if not kind.startswith("<"):
         return {"link": 0.2, "loose": 0.6}.get(kind, 0.95) * (1 if is_core or kind == "title" else 0.1)
@@ -112,7 +128,12 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     inside, total = Counter(), Counter()
     for batch in batches:
         for html, truth in zip(_strings(batch["html"]), batch["main_text"].to_pylist()):
-            page = read_page(html)
+            verdicts = Counter()
+            for token, is_inside in _labelled_hints(html, truth):
+                total[token.hint, token.kind] += token.words
+                inside[token.hint, token.kind] += token.words * is_inside
+                verdicts[token] = token.words if is_inside else -token.words
+            page = read_page(html, Weights().merit if truth is None else verdicts.__getitem__)
             if not (region := _labelled_region(page, truth)):
                 continue
             # A page that marks its article also shows how it would look unmarked.
@@ -125,11 +146,24 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(map(list, zip(*rows))), names=["zone", "kind", "inside", "total"])
 
 
+def _labelled_hints(html: str, truth: str | None) -> Iterator[tuple[Token, bool]]:
+    """Each run of words that has a hint, and whether its block is a line of the given main text."""
+    if truth is None:
+        return
+    tokens, lines = read_page(html, lambda token: 0).tokens, _lines(truth)
+    for span, text in _blocks(tokens):
+        yield from ((token, text in lines) for token in tokens[span.start : span.stop] if token.hint and token.words)
+
+
+def _lines(text: str) -> set[str]:
+    return {" ".join(line.split()) for line in text.splitlines()}
+
+
 def _labelled_region(page: Page, truth: str | None) -> range | None:
     """The tokens of the given main text, with the tags around it as far as the article or core reaches."""
     if truth is None:
         return page.article
-    lines = {" ".join(line.split()) for line in truth.splitlines()}
+    lines = _lines(truth)
     agreement = [0] * len(page.tokens)
     for span, text in _blocks(page.tokens):
         agreement[span.start : span.stop] = [page.tokens[place].words * (1 if text in lines else -1) for place in span]

@@ -79,6 +79,32 @@ def test_labelled_pages_teach_what_the_markup_does_not_say(spark):
     assert weights.counts["core", "paragraph"] == (25 * 200, 25 * 200)
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        f'<section id="related-work"><p>{SECOND}</p><div class="ad-slot"><p>{COMMENT}</p></div></section>',
+        f'<table class="side-by-side"><tr><td>{SECOND}</table><div class="related-reading">{LINKS}</div>',
+        f'<p><span class="searchTerm">{SECOND}</span></p><div id=comments><p class="comment-by-kim">{COMMENT}</div>',
+    ],
+    ids=["section", "table", "inline"],
+)
+def test_article_text_is_not_lost_to_a_word_in_its_name(part, learned):
+    html = f"<nav>{LINKS}</nav><article><h1>Fish &amp; chips</h1><p>{FIRST}</p>{part}<p>End.</p></article>"
+    assert main_text(html, learned) == main_text(html, Weights()) == ARTICLE
+
+
+def test_labelled_pages_teach_what_names_within_the_article_mean(spark):
+    html = f"""<article><h1>Fish &amp; chips</h1><p>{FIRST}</p><p class="notice">{SECOND}</p>
+        <p class="sponsor-message">{COMMENT}</p><p>End.</p></article>"""
+    weights = fit_weights(small_table(spark, [(html, ARTICLE)], "html string, main_text string"))
+    assert main_text(html, weights) == ARTICLE != main_text(html, Weights())
+
+
+def test_an_article_does_not_vouch_for_its_own_adverts(spark):
+    weights = fit_weights(small_table(spark, [(LAYOUTS["interrupted"],)] * 5, "html string"))
+    assert main_text(LAYOUTS["interrupted"], weights) == ARTICLE
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([" ", *SCRAPS.split()])))
 def test_any_soup_of_markup_gives_tidy_lines(parts):
