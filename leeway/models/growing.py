@@ -92,7 +92,9 @@ class Growth:
                 yield task, {"block_no": block_no, "matrix": matrix, "labels": labels, "bags": dict.fromkeys(trees)}
 
         vector, label = labelled.columns
-        encoded = labelled.select(F.unwrap_udt(vector), label).mapInArrow(encode, "matrix binary, labels binary").rdd
+        binned = labelled.select(F.unwrap_udt(vector), label).mapInArrow(encode, "matrix binary, labels binary")
+        # The checkpoint keeps the partitions, and spares each task from feeding one Python worker from another.
+        encoded = binned.checkpoint().rdd
         pairs = encoded.getNumPartitions() * self.trees
         return encoded.mapPartitionsWithIndex(deal).partitionBy(tasks, int).values()
 
