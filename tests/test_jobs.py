@@ -190,6 +190,20 @@ def test_versions_succeed_each_other_through_the_history(spark, small, deploymen
     assert len(json_lines(deployment.log(RETRAIN_LOG))) == len(requested)
 
 
+def test_a_long_calm_history_is_judged_whole_in_few_stretches(spark, tiny, deployment, monkeypatch):
+    features = [f"0D AS {name}" for name in CARD.numeric]
+    lake, judged = spark.range(5000).selectExpr("id AS batch_id", "0 AS true_label", *features), []
+
+    def calm(rows, **arguments):
+        judged.append(rows.count())
+        return rows.selectExpr("batch_id", "false AS is_drift")
+
+    monkeypatch.setattr(history_job, "numeric_drift", calm)
+    retrainer, baseline = Retrainer(lake, deployment), card_baseline(spark, tiny)
+    (tenure,) = retrain_through_history(lake, retrainer, baseline, "v1", FixedAnswer("0D")).collect()
+    assert tenure.served_rows == sum(judged) == 5000 and len(judged) <= 4
+
+
 def test_a_dashboard_refresh_replaces_every_panel(spark, tiny, deployment):
     stored = table_path(tiny, "profile_files")
     for source, has_rows in ((tiny, True), (deployment.table("no logs"), False)):
