@@ -340,3 +340,16 @@ def test_monitoring_goes_on_while_the_loop_retrains(spark, card_watch, deploymen
     loop.finish()
     expected = [(batch, "v1" if batch <= 3 else "v2", int(batch % 3 == 0)) for batch in range(1, 7)]
     assert_same_rows(loop.served().select("batch_id", "model_version", "alerts"), expected)
+
+
+def test_the_loop_promotes_and_resumes_with_a_forest_too_large_for_mllib(
+    spark, small, card_watch, deployment, monkeypatch
+):
+    monkeypatch.setattr("leeway.models.trained.MAX_MLLIB_FOREST_ROWS", 0)
+    monkeypatch.setattr("leeway.models.trained.MAX_NODES", 2)
+    for epoch, batches in enumerate([(1, 2, 3, 4), (5,)]):
+        retrainer = Retrainer(load(spark, small, "card_transactions"), deployment, trees=4)
+        loop = ClosedLoop(retrainer, Watch(CARD, card_watch.numeric), "v1", FixedAnswer("0D"), 0)
+        loop.process(union_all(arrivals_in(spark, batch, [99] * 10) for batch in batches), epoch)
+    expected = [(batch, "v1" if batch <= 3 else "v2") for batch in range(1, 6)]
+    assert_same_rows(loop.served().select("batch_id", "model_version"), expected)
