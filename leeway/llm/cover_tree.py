@@ -101,17 +101,8 @@ def _child_pairs(
     sizes = left.children[a] * right.children[b]
     is_dense = sizes >= _DENSE_PAIRS
     for one, other in zip(a[is_dense], b[is_dense]):
-        columns = right.first_child[other] + np.arange(right.children[other])
-        centres, within = right.points[right.start[columns]].T.copy(), right.radius[columns] + reach + MARGIN
-        least = _least_cosine(within)
-        for done in range(0, left.children[one], _ROWS_AT_ONCE):
-            rows = left.first_child[one] + np.arange(done, min(done + _ROWS_AT_ONCE, left.children[one]))
-            cosines = left.points[left.start[rows]] @ centres
-            is_near = cosines >= least
-            wide = np.flatnonzero(left.radius[rows])
-            is_near[wide] = cosines[wide] >= _least_cosine(left.radius[rows[wide], None] + within)
-            row, column = np.divmod(np.flatnonzero(is_near), len(columns))
-            yield rows[row], columns[column], cosines[row, column]
+        rows = left.first_child[one] + np.arange(left.children[one])
+        yield from _near_pairs(left, right, rows, right.first_child[other] + np.arange(right.children[other]), reach)
     a, b = a[~is_dense], b[~is_dense]
     cuts = run_starts(np.cumsum(sizes[~is_dense]) * left.points.shape[1] // _NUMBERS_AT_ONCE)[1:]
     for ones, others in zip(np.split(a, cuts), np.split(b, cuts)):
@@ -121,6 +112,40 @@ def _child_pairs(
         yield rows, columns, np.einsum("ij,ij->i", left.points[left.start[rows]], right.points[right.start[columns]])
 
 
+def _near_pairs(
+    left: CoverTree, right: CoverTree, rows: np.ndarray, columns: np.ndarray, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of nodes whose balls may come within reach, with the cosines of their centres in double precision.
+
+    One product in single precision screens all pairs. It rules out only those that miss by more than it can be off.
+    """
+    ones, others = left.points[left.start[rows]], right.points[right.start[columns]]
+    probes = _with_angles(ones, left.radius[rows], -1)
+    targets = _with_angles(others, right.radius[columns] + reach + MARGIN, 1)
+    error, step = 2 * (probes.shape[1] + 2) * np.finfo(np.float32).eps, max(1, _NUMBERS_AT_ONCE // len(columns))
+    slack = np.empty((min(step, len(rows)), len(columns)), np.float32)
+    for done in range(0, len(rows), step):
+        some = probes[done : done + step]
+        is_near = np.matmul(some, targets.T, out=slack[: len(some)]) >= -error
+        row, column = np.divmod(np.flatnonzero(is_near), len(columns))
+        if len(row) * ones.shape[1] <= is_near.size:
+            cosines = np.einsum("ij,ij->i", ones[done + row], others[column])
+        else:
+            cosines = (ones[done : done + step] @ others.T)[row, column]
+        yield rows[done + row], columns[column], cosines
+
+
+def _with_angles(centres: np.ndarray, angles: np.ndarray, side: int) -> np.ndarray:
+    """Rows whose product, across the sides -1 and 1, is the centres' cosine less the cosine of the angles' sum.
+
+    From a right angle on that sum may pass half a turn. Such a row is 0, so that none of its pairs is ruled out.
+    """
+    extended = np.empty((len(centres), centres.shape[1] + 2), np.float32)
+    extended[:, :-2], extended[:, -2], extended[:, -1] = centres, np.sin(angles), side * np.cos(angles)
+    extended[angles >= math.pi / 2] = 0
+    return extended
+
+
 def _least_cosine(angle):
     return np.where(angle < math.pi, np.cos(angle), -np.inf)
 

@@ -68,3 +68,14 @@ def test_odd_vectors_and_a_tie_at_the_threshold(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert embedding_classes(vectors(spark, [])).collect() == []
+
+
+def test_the_single_precision_screen_drops_far_pairs_and_none_at_the_threshold():
+    centres, turns = np.random.default_rng(0).normal(size=(2, 300, 64))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    turns -= (turns * centres).sum(axis=1, keepdims=True) * centres
+    partners = 0.9 * centres + np.sqrt(0.19) * turns / np.linalg.norm(turns, axis=1, keepdims=True)
+    left, right = CoverTree.build(centres)[0], CoverTree.build(partners)[0]
+    leaves = [np.flatnonzero(tree.stop - tree.start == 1) for tree in (left, right)]
+    ((_, _, cosines),) = cover_tree._near_pairs(left, right, *leaves, cover_tree.distance(0.9))
+    assert cosines == pytest.approx([0.9] * 300, abs=1e-12)
