@@ -89,3 +89,17 @@ def test_one_class_gives_leaves_and_too_many_nodes_are_refused(spark, monkeypatc
     monkeypatch.setattr("leeway.models.growing.MAX_GROWN_NODES", 2)
     with pytest.raises(TooLargeError, match="nodes"):
         fit_forest(rows, NUMBERS, depth=1, trees=2)
+
+
+def test_a_forest_takes_one_job_a_level_and_is_the_same_on_any_cluster(spark, monkeypatch):
+    rows, context = table(spark, toy_rows(600)).drop("id"), spark.sparkContext
+    model, jobs = fit_forest(rows, NUMBERS, depth=4, trees=10), {}
+    monkeypatch.setattr("leeway.models.growing.core_count", lambda spark: 3)
+    monkeypatch.setattr("leeway.models.growing._CELLS_PER_GROUP", 1)
+    for depth in 1, 4:
+        context.setLocalProperty("spark.jobGroup.id", f"depth {depth}")
+        again = fit_forest(rows.orderBy("a").repartition(3), NUMBERS, depth, trees=10)
+        jobs[depth] = len(context.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[4] - jobs[1] == 3
+    pd.testing.assert_frame_equal(*(own.pipeline.stages[-1].nodes() for own in (model, again)), check_exact=True)
