@@ -103,3 +103,19 @@ def test_a_forest_takes_one_job_a_level_and_is_the_same_on_any_cluster(spark, mo
     context.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[4] - jobs[1] == 3
     pd.testing.assert_frame_equal(*(own.pipeline.stages[-1].nodes() for own in (model, again)), check_exact=True)
+
+
+def test_a_mixed_row_takes_a_byte_per_feature_and_keeps_every_indicator(spark, tmp_path):
+    spec, plain = FeatureSpec("toy", {**NUMBERS.types, "job": "string"}, key="id", label="label"), toy_rows(600)
+    plain["job"] = [None if key % 40 == 0 else f"job {key % 40}" for key in plain.id]
+    plain.loc[plain.job.isna(), "label"] = 1
+    fitted = fit_forest(table(spark, plain), spec, depth=12, balanced=False, min_split_rows=5, trees=20)
+    fitted.save(str(tmp_path / "model"))
+    model = TrainedModel.load(spark, spec, str(tmp_path / "model"))
+    trees, binning = model.trees, model.pipeline.stages[-1].binning
+    assert (binning.columns * binning.dtype.itemsize, len(trees.slots)) == (4, 43)
+    assert (trees.cover[trees.slot >= 0].min(), trees.cover.min()) == (5, 1)
+    assert trees.slots.index("job=__null__") in trees.slot
+    rows = table(spark, toy_rows(600, seed=1).assign(job=plain.job.replace("job 1", "unseen")))
+    assert_same_rows(scores(StoredForest(spec, trees), rows), scores(model, rows))
+    assert_same_rows(scores(fitted, rows), scores(model, rows), tolerance=0)
