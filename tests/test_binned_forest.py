@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 
 from leeway.errors import TooLargeError
+from leeway.models.bags import Bag
 from leeway.models.binning import BINS, Binning
 from leeway.models.classifier import StoredForest
 from leeway.models.growing import Growth
@@ -119,3 +120,42 @@ def test_a_mixed_row_takes_a_byte_per_feature_and_keeps_every_indicator(spark, t
     rows = table(spark, toy_rows(600, seed=1).assign(job=plain.job.replace("job 1", "unseen")))
     assert_same_rows(scores(StoredForest(spec, trees), rows), scores(model, rows))
     assert_same_rows(scores(fitted, rows), scores(model, rows), tolerance=0)
+
+
+@pytest.mark.parametrize("categories", [[], [3, 2], [300]])
+def test_crowds_and_other_rows_are_counted_as_if_row_by_row(categories):
+    chance, size = np.random.default_rng(0), 40_000
+    binning = Binning([list(range(BINS - 1))] * 3, categories)
+    column_of = np.repeat(np.arange(binning.columns), [1, 1, 1, *categories])
+    hot = [chance.choice(np.flatnonzero(column_of == column), size) for column in range(3, binning.columns)]
+    matrix = np.stack([*chance.integers(BINS, size=(3, size)), *hot]).astype(binning.dtype)
+    labels, draws = chance.integers(2, size=size, dtype=np.uint8), chance.poisson(size=size).astype(np.uint8)
+    bag, rows, nodes, width, kinds = Bag.at_root(draws), np.arange(size), np.zeros(size, int), 1, set()
+
+    def bins(slots: np.ndarray) -> np.ndarray:
+        values = matrix[column_of[slots], rows]
+        return np.where(slots < 3, values, values == slots)
+
+    for level in range(6):
+        candidates = chance.integers([[3], [binning.slots], [binning.slots]], size=(3, width))
+        expected = np.zeros((3, width, 2, BINS), int)
+        for slot_of, own in zip(candidates, expected):
+            np.add.at(own, (nodes, labels[rows], bins(slot_of[nodes])), draws[rows])
+        np.testing.assert_array_equal(bag.counts(binning, matrix, labels, candidates), expected)
+        kinds.add((bool(bag.crowds), bool(len(bag.rows))))
+        slot, successors = candidates[level % 2], np.arange(2 * width) - (level == 2)
+        cut = np.where(slot < 3, chance.integers(4, 28, size=width), 0).astype(np.uint8)
+        bag = Bag.unpacked(*bag.packed()).moved(binning, matrix, slot, cut, successors)
+        nodes = successors[2 * nodes + (bins(slot[nodes]) > cut[nodes])]
+        rows, nodes, width = rows[nodes >= 0], nodes[nodes >= 0], successors.max() + 1
+    assert {(True, False), (True, True)} <= kinds
+
+
+def test_dense_and_sparse_vectors_get_the_bins_of_a_binary_search():
+    binning = Binning([[-1.0, 0.0, 2.5], []], [])
+    numbers = [-np.inf, -1.0, -0.5, 0.0, 2.5, 2.6, np.inf, NAN]
+    dense = [{"type": 1, "indices": None, "values": [number, 7.0]} for number in numbers]
+    vectors = pa.array([*dense, {"type": 0, "indices": [1], "values": [7.0]}])
+    expected = [[own, 0] for own in np.searchsorted(binning.thresholds[0], [*numbers, 0.0])]
+    assert binning.encode(vectors).tolist() == expected
+    assert binning.encode(vectors[1:-1]).tolist() == expected[1:-1]

@@ -99,3 +99,12 @@ def test_the_loop_reports_the_baseline_models_own_quality(spark, small, result_o
     expected = binary_metrics(events, ["batch_id"], "true_label").selectExpr("batch_id", "'v1'", "positive_f1")
     so_far = F.col("batch_id") <= request.batch_id
     assert_same_rows(served.where(so_far).select("batch_id", "model_version", "positive_f1"), expected.where(so_far))
+
+
+def test_later_rows_are_scored_by_many_tasks_though_they_lie_in_the_last_files(spark, tmp_path, as_if_large):
+    rows = spark.range(0, 2000, numPartitions=10).toDF(CARD.key)
+    filled = rows.withColumns({**dict.fromkeys(CARD.numeric, F.lit(1.0)), CARD.label: F.lit(0)})
+    filled.write.parquet(str(tmp_path / "card_transactions.parquet"))
+    _, later = training._split_in_time(spark, str(tmp_path))
+    sizes = [size for _, size in later.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
