@@ -14,7 +14,7 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leeway.models.binning import Binning
+from leeway.models.binning import BINS, Binning, narrowed, pick
 from leeway.models.growing import Growth, Tree
 from leeway.operators.labelled import ClassSizes
 
@@ -68,18 +68,16 @@ class BinnedForestModel(Model, MLReadable, MLWritable):
                 "left_no": np.where(is_inner, 2 * is_inner.cumsum() - 1, -1),
                 "right_no": np.where(is_inner, 2 * is_inner.cumsum(), -1),
                 "cover": weights.sum(axis=1),
-                "value": _positive_share(weights),
+                "value": _positive_share(tree["draws"], self.class_weights),
             }
             tables.append(pd.DataFrame(columns))
         return pd.concat(tables, ignore_index=True)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        trees, binning, weights = self.shared_trees, self.binning, self.class_weights
+        scorer = _Scorer(self.shared_trees, self.binning, self.class_weights)
 
         def class_probabilities(vectors: pa.Array) -> pa.Array:
-            matrix = binning.encode(vectors)
-            leaves = (tree["draws"].take(_leaves(tree, binning, matrix), axis=0) for tree in trees.value)
-            positive = sum(_positive_share(draws * weights) for draws in leaves) / len(trees.value)
+            positive = scorer.probabilities(vectors)
             starts = np.arange(0, 2 * len(positive) + 1, 2, dtype=np.int32)
             return pa.ListArray.from_arrays(starts, np.column_stack([1 - positive, positive]).ravel())
 
@@ -87,6 +85,36 @@ class BinnedForestModel(Model, MLReadable, MLWritable):
         return rows.withColumn("_probability", array_to_vector(probabilities))
 
 
+class _Scorer:
+    """Lives for one task and prepares the trees once, so that a batch costs the same however many nodes they have."""
+
+    def __init__(self, trees: Broadcast, binning: Binning, class_weights: Sequence[float]):
+        self._trees, self._binning, self._class_weights = trees, binning, class_weights
+
+    @cached_property
+    def _routed(self) -> list[tuple[Tree, np.ndarray]]:
+        return [(tree, _routes(tree)) for tree in self._trees.value]
+
+    def probabilities(self, vectors: pa.StructArray) -> np.ndarray:
+        matrix, total = self._binning.encode(vectors), np.zeros(len(vectors))
+        for tree, routes in self._routed:
+            leaves = self._leaves(tree["slot"], routes, matrix)
+            total += _positive_share(tree["draws"].take(leaves, axis=0), self._class_weights)
+        return total / len(self._routed)
+
+    def _leaves(self, slot: np.ndarray, routes: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches. Rows that have arrived are set aside now and then."""
+        rows, reached = np.arange(len(matrix)), np.zeros(len(matrix), np.intp)
+        while len(rows):
+            nodes, starts = pick(reached, rows), rows * self._binning.columns
+            for _ in range(_STEPS_AT_ONCE):
+                bins = self._binning.bins_at(matrix, starts, pick(slot, nodes))
+                nodes = ((pick(routes, nodes) + bins) // BINS).astype(np.intp)
+            reached[rows] = nodes
+            rows = rows[pick(slot, nodes) >= 0]
+        return reached
+
+
 class _Writer(MLWriter):
     def __init__(self, model: BinnedForestModel):
         super().__init__()
@@ -117,20 +145,13 @@ def _archive(tree: Tree) -> bytes:
     return content.getvalue()
 
 
-def _leaves(tree: Tree, binning: Binning, matrix: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches. A leaf leads to itself, so rows that have arrived are set aside now and then."""
+def _routes(tree: Tree) -> np.ndarray:
+    """A node's route plus a row's bin, divided by ``BINS``, is the row's next node. A leaf leads to itself."""
     is_inner = tree["slot"] >= 0
-    left = np.where(is_inner, 2 * is_inner.cumsum() - 1, np.arange(len(is_inner)))
-    cut = np.where(is_inner, tree["cut"], 255)
-    rows, reached = np.arange(len(matrix)), np.zeros(len(matrix), np.intp)
-    while len(rows):
-        nodes, starts = reached.take(rows), rows * binning.columns
-        for _ in range(_STEPS_AT_ONCE):
-            nodes = left.take(nodes) + (binning.bins_at(matrix, starts, tree["slot"].take(nodes)) > cut.take(nodes))
-        reached[rows] = nodes
-        rows = rows.compress(is_inner.take(nodes))
-    return reached
-
-
-def _positive_share(weights: np.ndarray) -> np.ndarray:
-    return weights[:, 1] / np.maximum(weights[:, 0] + weights[:, 1], np.finfo(float).tiny)
+    to_children = 2 * is_inner.cumsum() * BINS - 1 - tree["cut"]
+    return narrowed(np.where(is_inner, to_children, np.arange(len(is_inner)) * BINS))
+
+
+def _positive_share(draws: np.ndarray, class_weights: Sequence[float]) -> np.ndarray:
+    negative, positive = (own * float(weight) for own, weight in zip(draws.T, class_weights))
+    return positive / np.maximum(negative + positive, np.finfo(float).tiny)

@@ -1,5 +1,8 @@
 """Forests on many rows, against a plain recursive learner. The row limit is lowered so that few rows take that path."""
 
+from types import SimpleNamespace
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -7,6 +10,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 
 from leeway.errors import TooLargeError
+from leeway.models import binned_forest
 from leeway.models.bags import Bag
 from leeway.models.binning import BINS, Binning
 from leeway.models.classifier import StoredForest
@@ -159,3 +163,16 @@ def test_dense_and_sparse_vectors_get_the_bins_of_a_binary_search():
     expected = [[own, 0] for own in np.searchsorted(binning.thresholds[0], [*numbers, 0.0])]
     assert binning.encode(vectors).tolist() == expected
     assert binning.encode(vectors[1:-1]).tolist() == expected[1:-1]
+
+
+def test_a_task_prepares_each_tree_once_however_many_batches_it_scores(monkeypatch):
+    monkeypatch.setattr(binned_forest, "_routes", prepare := Mock(wraps=binned_forest._routes))
+    tree = {
+        "slot": np.array([0, -1, 0, -1, -1], np.int8),
+        "cut": np.array([0, 9, BINS - 2, 9, 9], np.uint8),
+        "draws": np.array([[8, 4], [6, 0], [2, 4], [2, 3], [0, 1]], np.uint8),
+    }
+    scorer = binned_forest._Scorer(SimpleNamespace(value=[tree, tree]), Binning([list(range(BINS - 1))], []), (0.5, 1))
+    for number, share in (-5.0, 0), (0.0, 0), (0.5, 0.75), (30.0, 0.75), (30.5, 1):
+        assert scorer.probabilities(pa.array([{"type": 1, "values": [number]}])).tolist() == [share]
+    assert prepare.call_count == 2
