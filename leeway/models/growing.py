@@ -49,14 +49,16 @@ class Growth:
     def grow(self, labelled: DataFrame, rows: int) -> list[Tree]:
         """The trees for a table of vectors and labels. Each partition is a block, whose draws follow its row order."""
         context, cores = labelled.sparkSession.sparkContext, core_count(labelled.sparkSession)
-        blocks = self._blocks(labelled, cores * math.ceil(rows * self.trees / (cores * _DRAWS_PER_TASK)))
+        # Counts grow with the draws, so as many tasks add them up as make them.
+        tasks = cores * math.ceil(rows * self.trees / (cores * _DRAWS_PER_TASK))
+        blocks = self._blocks(labelled, tasks)
         saplings = [_Sapling(self, tree_no) for tree_no in range(self.trees)]
         previous = blocks
         try:
             while steps := {tree_no: sapling.step for tree_no, sapling in enumerate(saplings) if sapling.step}:
                 shared = context.broadcast(steps)
                 blocks = previous.map(partial(self._descend, shared)).persist(StorageLevel.MEMORY_AND_DISK)
-                splits = blocks.flatMap(itemgetter("counts")).groupByKey(cores).mapValues(self._best_splits).collect()
+                splits = blocks.flatMap(itemgetter("counts")).groupByKey(tasks).mapValues(self._best_splits).collect()
                 previous.unpersist()
                 shared.unpersist()
                 previous = blocks

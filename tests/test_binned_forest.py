@@ -176,3 +176,19 @@ def test_a_task_prepares_each_tree_once_however_many_batches_it_scores(monkeypat
     for number, share in (-5.0, 0), (0.0, 0), (0.5, 0.75), (30.0, 0.75), (30.5, 1):
         assert scorer.probabilities(pa.array([{"type": 1, "values": [number]}])).tolist() == [share]
     assert prepare.call_count == 2
+
+
+def test_more_draws_are_added_up_by_more_tasks_into_the_same_trees(spark, monkeypatch):
+    monkeypatch.setattr("leeway.models.growing.core_count", lambda spark: 2)
+    rows, context, tracker = table(spark, toy_rows(600)), spark.sparkContext, spark.sparkContext.statusTracker()
+    labelled = VectorAssembler(inputCols=list("abc"), outputCol="x").transform(rows).select("x", "label")
+    binning = Binning.fit(labelled.select("x"), 600, 3, [], seed=1)
+    growth = Growth(binning, (1.0, 1.0), trees=10, depth=2, min_split_rows=2, seed=1)
+    expected = growth.grow(labelled, 600)
+    monkeypatch.setattr("leeway.models.growing._DRAWS_PER_TASK", 1000)
+    context.setLocalProperty("spark.jobGroup.id", "many draws")
+    trees = growth.grow(labelled, 600)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    last_level = tracker.getJobInfo(max(tracker.getJobIdsForGroup("many draws")))
+    assert tracker.getStageInfo(max(last_level.stageIds)).numTasks == 6
+    np.testing.assert_equal(trees, expected)
